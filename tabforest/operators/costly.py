@@ -1,0 +1,16 @@
+"""Adding a column that is too costly to be computed more than once per row."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabforest.functions.sql_text import quoted
+
+
+def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but later filters on the column use its value instead of its formula.
+
+    Catalyst pushes a filter below a projection by copying the column's expression into every
+    mention of it, so a filter on thirty parsed fields would parse each line thirty times. It does
+    not do that to the output of a generator. Filters on other columns still reach the scan.
+    """
+    return df.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(quoted(name)))
