@@ -7,7 +7,7 @@ from tabforest.operators.model import FullModel
 from tabforest.operators.stages import CodeBookEncoder, ColumnDropper, FeatureAssembler, Stage
 from tabforest.operators.vocabulary import CategoryIndexer
 from tabforest.plans.features import featurize
-from tabforest.plans.scoring import open_model
+from tabforest.plans.scoring import open_model, score_rows
 from tabforest.plans.serving import answer
 from tabforest.plans.training import train
 from tabforest.sources.csv_files import read_csv
@@ -38,5 +38,6 @@ __all__ = [
     "open_model",
     "read_csv",
     "save_model",
+    "score_rows",
     "train",
 ]

@@ -11,18 +11,23 @@ from tabforest.functions.sql_text import quoted
 from tabforest.spec import FeatureSpec
 
 
-def all_present(schema: StructType, names: Iterable[str]) -> Column:
-    """Whether none of the named columns is null or NaN."""
+def values_sql(schema: StructType, names: Iterable[str]) -> list[str]:
+    """SQL for each named column, with null in place of NaN."""
     floating = {
         column.name.lower()
         for column in schema
         if isinstance(column.dataType, (DoubleType, FloatType))
     }
-    values = (
+    return [
         f"nanvl({quoted(name)}, NULL)" if name.lower() in floating else quoted(name)
         for name in names
-    )
-    return F.expr(" AND ".join(f"{value} IS NOT NULL" for value in values) or "true")
+    ]
+
+
+def all_present(schema: StructType, names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null or NaN."""
+    conditions = (f"{value} IS NOT NULL" for value in values_sql(schema, names))
+    return F.expr(" AND ".join(conditions) or "true")
 
 
 def is_complete(schema: StructType, spec: FeatureSpec) -> Column:

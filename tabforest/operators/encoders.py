@@ -3,13 +3,14 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.sql import DataFrame
 
 from tabforest.errors import ModelError
 from tabforest.operators.stages import CodeBookEncoder, ColumnDropper, FeatureAssembler
 from tabforest.operators.vocabulary import (
     CategoryIndexer,
+    IndexerModel,
     InlineIndexerModel,
-    TableIndexerModel,
     index_column,
 )
 from tabforest.spec import CodeBook, FeatureSpec
@@ -73,31 +74,49 @@ def _leaves(stage: Transformer) -> Iterator[Transformer]:
         yield stage
 
 
-def encoded_spec(encoders: PipelineModel) -> FeatureSpec:
-    """The specification of the features that a fitted chain reads."""
-    books, indexed, sources, packed = {}, [], {}, None
-    for stage in _leaves(encoders):
-        if isinstance(stage, CodeBookEncoder):
-            books[stage.getInputCol()] = stage.getCodes()
-            sources[stage.getOutputCol()] = stage.getInputCol()
-        elif isinstance(stage, (InlineIndexerModel, TableIndexerModel)):
-            indexed += stage.getInputCols()
-            sources |= {index_column(name): name for name in stage.getInputCols()}
-        elif isinstance(stage, FeatureAssembler) and stage.isSet(stage.inputCols):
-            packed = stage.getInputCols()
-    if packed is None:
-        raise ModelError("the encoders have no stage that assembles listed columns")
-    return FeatureSpec([sources.get(name, name) for name in packed], books, indexed)
-
-
-def encoder_codes(encoders: PipelineModel) -> dict[str, CodeBook]:
-    """The code books and vocabularies of a fitted chain, by column."""
-    codes = {}
-    for stage in _leaves(encoders):
-        if isinstance(stage, CodeBookEncoder):
-            codes[stage.getInputCol()] = stage.getCodes()
-        elif isinstance(stage, InlineIndexerModel):
+class Coding:
+    """What a fitted chain does before it assembles: the part that trees need.
+
+    Attributes:
+        slots: The numeric column that holds each slot once :meth:`apply` has run.
+        spec: The features that those columns come from, in the same order.
+    """
+
+    def __init__(self, encoders: PipelineModel) -> None:
+        stages = list(_leaves(encoders))
+        while stages and isinstance(stages[-1], ColumnDropper):
+            stages.pop()
+        assembler = stages.pop() if stages else None
+        if not isinstance(assembler, FeatureAssembler) or not assembler.isSet(assembler.inputCols):
+            raise ModelError("the encoders must end by assembling listed columns")
+        self._stages = stages
+        self._books = [stage for stage in stages if isinstance(stage, CodeBookEncoder)]
+        self._indexers = [stage for stage in stages if isinstance(stage, IndexerModel)]
+        self.slots: list[str] = assembler.getInputCols()
+
+        books = {stage.getInputCol(): stage.getCodes() for stage in self._books}
+        indexed = [name for stage in self._indexers for name in stage.getInputCols()]
+        sources = {stage.getOutputCol(): stage.getInputCol() for stage in self._books}
+        sources |= {index_column(name): name for name in indexed}
+        features = [sources.get(name, name) for name in self.slots]
+        self.spec = FeatureSpec(
+            features,
+            {name: codes for name, codes in books.items() if name in features},
+            [name for name in indexed if name in features],
+        )
+
+    def codes(self) -> dict[str, CodeBook]:
+        """The code books and vocabularies, by column."""
+        codes = dict(self.spec.code_books)
+        for stage in self._indexers:
+            if not isinstance(stage, InlineIndexerModel):
+                raise ModelError("the vocabularies are too large to list; read the stage's table")
             codes |= stage.getVocabularies()
-        elif isinstance(stage, TableIndexerModel):
-            raise ModelError("the vocabularies are too large to list; read the stage's table")
-    return codes
+        return codes
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Check the table's columns and add the coded ones."""
+        # A stage of the user's own may derive a feature that the table does not have.
+        if len(self._books) + len(self._indexers) == len(self._stages):
+            self.spec.check(df.schema)
+        return PipelineModel(self._stages).transform(df)

@@ -14,14 +14,13 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasWeightCol
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tabforest.functions.sql_text import quoted
-from tabforest.operators.parallelism import has_few_files
 from tabforest.operators.stages import Stage, stage_param
-from tabforest.operators.tree_outputs import mean_output, with_tree_outputs
+from tabforest.operators.tree_outputs import with_predictions
 from tabforest.sources.scratch import scratch_folder
 from tabforest.trees import Forest, NodeRow
 
@@ -67,20 +66,14 @@ class ForestModel(Stage, Model, HasFeaturesCol, HasPredictionCol):
         return Forest.from_rows(self.getOrDefault(self.nodes))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = self.getFeaturesCol()
-        if isinstance(dataset.schema[features].dataType, VectorUDT):
-            dataset = dataset.withColumn("_features", vector_to_array(F.col(quoted(features))))
-            features = "_features"
-        scored = with_prediction(dataset, self.forest, features, self.getPredictionCol())
-        return scored.drop("_features")
-
-
-def with_prediction(
-    df: DataFrame, forest: Forest, features: str = "features", output: str = "prediction"
-) -> DataFrame:
-    """Add the forest's score of the array column ``features``."""
-    outputs = with_tree_outputs(df, forest, features, output)
-    return outputs.withColumn(output, mean_output(range(len(forest.trees)), output))
+        forest = self.forest
+        arrays = dataset.withColumn("_features", _as_array(dataset.schema[self.getFeaturesCol()]))
+        slots = [f"_slot{slot}" for slot in range(max(forest.slots, default=0) + 1)]
+        unpacked = arrays.selectExpr(
+            "*", *(f"get(_features, {slot}) AS {name}" for slot, name in enumerate(slots))
+        )
+        scored = with_predictions(unpacked, {self.getPredictionCol(): forest}, slots)
+        return scored.drop("_features", *slots)
 
 
 class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCol):
@@ -135,22 +128,23 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
         return ForestModel(read_mllib_forest(spark, path, slots), self.getFeaturesCol())
 
     def _points(self, df: DataFrame, column: StructField, slots: list[int] | None) -> DataFrame:
-        """``features``, ``label`` and ``weight``, in enough partitions to use the cluster."""
+        """``features`` as an array of the slots to train on, ``label`` and ``weight``."""
         features = quoted(column.name)
-        if isinstance(column.dataType, VectorUDT):
-            df = df.withColumn(column.name, vector_to_array(F.col(features)))
         if slots is not None:
-            features = f"array({', '.join(f'{features}[{slot}]' for slot in slots)})"
+            features = f"array({', '.join(f'get({features}, {slot})' for slot in slots)})"
         weight = quoted(self.getWeightCol()) if self.isSet(self.weightCol) else "1D"
-        points = df.selectExpr(
+        return df.withColumn(column.name, _as_array(column)).selectExpr(
             f"{features} AS features",
             f"{quoted(self.getLabelCol())} AS label",
             f"{weight} AS weight",
         )
-        if not has_few_files(points):
-            return points
-        # MLlib draws its bootstrap by row position, so a recomputed partition must keep its order.
-        return points.hint("rebalance").sortWithinPartitions(F.xxhash64(*points.columns))
+
+
+def _as_array(column: StructField) -> Column:
+    values = F.col(quoted(column.name))
+    if isinstance(column.dataType, VectorUDT):
+        return F.when(values.isNotNull(), vector_to_array(values))
+    return values
 
 
 def _category_sizes(column: StructField, slots: Sequence[int] | None) -> dict[int, int]:

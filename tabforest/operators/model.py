@@ -4,8 +4,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from tabforest.errors import ModelError
-from tabforest.operators.encoders import encoded_spec, encoder_codes
+from tabforest.operators.encoders import Coding
 from tabforest.operators.forest import ForestModel
+from tabforest.operators.tree_outputs import with_predictions
 from tabforest.spec import CodeBook, FeatureSpec
 from tabforest.trees import Forest
 
@@ -25,26 +26,32 @@ class FullModel(PipelineModel):
         super().__init__([encoders, forest_model])
         self.encoders = encoders
         self.forest_model = forest_model
+        self.coding = Coding(encoders)
 
     @property
     def spec(self) -> FeatureSpec:
         """The features that the model reads, in slot order."""
-        return encoded_spec(self.encoders)
+        return self.coding.spec
 
     @property
     def codes(self) -> dict[str, CodeBook]:
         """The codes of the text features, by column."""
-        return encoder_codes(self.encoders)
+        return self.coding.codes()
 
     @property
     def forest(self) -> Forest:
         """The trees."""
         return self.forest_model.forest
 
-    def encode(self, df: DataFrame) -> DataFrame:
-        """Check the table's columns and add ``features``, null where a row is not scorable."""
-        self.spec.check(df.schema)
-        return self.encoders.transform(df)
+    def transform_in_steps(self, df: DataFrame) -> DataFrame:
+        """Add ``features`` with the encoders, and then ``prediction`` with the bare forest.
+
+        The predictions are those of ``transform``, which is quicker because it builds no vectors.
+        """
+        return self.forest_model.transform(self.encoders.transform(df))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.forest_model.transform(self.encode(dataset)).drop("features")
+        output = self.forest_model.getPredictionCol()
+        coded = self.coding.apply(dataset)
+        scored = with_predictions(coded, {output: self.forest}, self.coding.slots)
+        return scored.drop(*(set(coded.columns) - set(dataset.columns)))

@@ -6,7 +6,9 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabforest.sources.scratch import materialize
 from tabforest.sources.storage import input_file_count
 
 Item = TypeVar("Item")
@@ -33,6 +35,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def spread_for_reuse(df: DataFrame) -> DataFrame:
+    """Like :func:`spread` for a table that many passes will read: the shuffle is done only once.
+
+    The parts are sized by adaptive execution and sorted, so that seeded draws by row position give
+    the same result in every run.
+    """
+    if not has_few_files(df):
+        return df
+    hashed = df.withColumn("_row_hash", F.expr("xxhash64(*)"))
+    dealt = hashed.hint("rebalance", "_row_hash").sortWithinPartitions("_row_hash")
+    return materialize(dealt.drop("_row_hash"))
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

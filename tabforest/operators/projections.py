@@ -1,4 +1,4 @@
-"""Adding a column that is too costly to be computed more than once per row."""
+"""Keeping costly expressions fast once Catalyst has merged them with the rest of a plan."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +14,13 @@ def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     not do that to the output of a generator. Filters on other columns still reach the scan.
     """
     return df.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(quoted(name)))
+
+
+def compiled_apart(value: Column) -> Column:
+    """``value``, in a projection whose code Spark generates apart from the rest of its stage.
+
+    Whole-stage code generation puts a scan and all expressions over it into one method. The JVM
+    leaves a method of more than 8,000 bytes to its interpreter, which makes the whole stage several
+    times slower. A projection that holds a lambda is generated on its own, in small methods.
+    """
+    return F.when(F.expr("exists(array(true), always -> always)"), value)

@@ -1,7 +1,7 @@
 """Spark ML stages that learn nothing: dropping, coding and packing columns.
 
-They emit native expressions only, so a chain of them collapses into one projection and works on
-streams as it does on tables.
+They emit native expressions only, so a chain of them needs no shuffle and no Python worker, and
+works on streams as it does on tables.
 """
 
 from __future__ import annotations
@@ -21,8 +21,13 @@ from pyspark.sql.types import StructType
 from tabforest.functions.codes import encode
 from tabforest.functions.sql_text import quoted
 from tabforest.functions.validity import all_present
+from tabforest.functions.vectors import packed
+from tabforest.operators.projections import compiled_apart
 from tabforest.spec import CodeBook
 
+# A longer vector would not fit into one compiled method together with the scan that feeds it.
+_MAX_FUSED_SLOTS = 16
+
 
 def stage_param(name: str, doc: str, converter=None) -> Param:
     """Declare a parameter in the body of a stage class."""
@@ -145,7 +150,7 @@ class FeatureAssembler(Stage, Transformer, HasInputCols, HasOutputCol):
         schema = dataset.schema
         names = self._packed_columns(schema)
         present = all_present(schema, names)
-        vector = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
+        vector = packed(names)
         match self.getOrDefault(self.handleInvalid):
             case "skip":
                 dataset = dataset.where(present)
@@ -154,6 +159,8 @@ class FeatureAssembler(Stage, Transformer, HasInputCols, HasOutputCol):
             case "error":
                 failure = F.raise_error("cannot assemble a row with a null or NaN feature")
                 vector = F.when(present, vector).otherwise(failure)
+        if len(names) > _MAX_FUSED_SLOTS:
+            vector = compiled_apart(vector)
         output = self.getOutputCol()
         return dataset.withColumn(output, vector.alias(output, metadata=_slots(schema, names)))
 

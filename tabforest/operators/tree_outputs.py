@@ -1,6 +1,11 @@
-"""Sending rows down the trees of a forest. It is a projection: nothing is joined or shuffled."""
+"""Sending rows down the trees of a forest. It is a projection: nothing is joined or shuffled.
 
-from collections.abc import Iterable
+The trees read ``slots``, the names of the numeric columns that make up a feature vector, so no
+vector has to be built. A row with a null or NaN in one of them has no outputs.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,64 +13,104 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforest.functions.sql_text import double, quoted
-from tabforest.operators.costly import with_computed_once
+from tabforest.functions.validity import all_present
+from tabforest.functions.vectors import packed
+from tabforest.operators.projections import compiled_apart, with_computed_once
 from tabforest.trees import Forest, Node
 
 # Beyond these, generating and compiling code for a forest costs more than it saves.
 MAX_COMPILED_SPLITS = 700
 MAX_COMPILED_DEPTH = 10
+MAX_COMPILED_CODE = 1_000
+
+_MAX_UNROLLED_TREES = 16
+_MASK_BITS = 63
+_WALKED_TOGETHER = 1_024
 
 
 def with_tree_outputs(
-    df: DataFrame, forest: Forest, features: str = "features", output: str = "tree_outputs"
+    df: DataFrame, forest: Forest, slots: Sequence[str], wanted: Column | None = None
 ) -> DataFrame:
-    """Add an array with the mean of the leaf reached in each tree; null where ``features`` is.
+    """Add ``tree_outputs``, an array with the mean of the leaf that the row reaches in each tree.
 
-    A forest of the usual size becomes a native expression. A larger one is walked with NumPy over
-    Arrow batches. Both give the same values.
+    Rows that are not ``wanted`` get null at no cost. A forest of the usual size becomes a native
+    expression. A larger one is walked with NumPy over Arrow batches. Both give the same values.
     """
-    if len(forest.splits) > MAX_COMPILED_SPLITS or forest.depth > MAX_COMPILED_DEPTH:
-        return df.withColumn(output, _walked(forest, features))
-    return _with_compiled(df, forest, features, output)
+    scorable = all_present(df.schema, slots)
+    if wanted is not None:
+        scorable = wanted & scorable
+    if _is_small(forest):
+        return _with_compiled(df, forest, slots, scorable)
+    vectors = compiled_apart(F.when(scorable, packed(slots)))
+    return with_computed_once(df, "tree_outputs", _walked(forest, vectors))
+
+
+def with_predictions(
+    df: DataFrame, forests: Mapping[str, Forest], slots: Sequence[str], wanted: Column | None = None
+) -> DataFrame:
+    """Add each forest's score, in the column that its key names."""
+    means, together = {}, Forest(())
+    for name, forest in forests.items():
+        first = len(together.trees)
+        together += forest
+        means[name] = mean_output(range(first, len(together.trees)))
+    return with_tree_outputs(df, together, slots, wanted).withColumns(means).drop("tree_outputs")
 
 
-def mean_output(trees: Iterable[int], outputs: str = "tree_outputs") -> Column:
+def mean_output(tree_nos: range) -> Column:
     """The mean of the given trees' outputs, added up in order so that it is reproducible."""
-    terms = [f"get({quoted(outputs)}, {tree_no})" for tree_no in trees]
-    return F.expr(f"({' + '.join(terms)}) / {len(terms)}")
-
-
-def _tree_sql(node: Node) -> str:
-    if not node.children:
-        return double(node.mean)
-    left, right = map(_tree_sql, node.children)
-    if node.kind == "threshold":
-        return f"IF(_slot{node.slot} <= {double(node.threshold)}, {left}, {right})"
-    if not node.left_codes:
-        return right
-    return f"IF(_code{node.slot} IN ({', '.join(map(str, node.left_codes))}), {left}, {right})"
-
-
-def _with_compiled(df: DataFrame, forest: Forest, features: str, output: str) -> DataFrame:
-    # Tested slots are unpacked once and made non-null, which spares every node its null checks.
-    slots = {}
-    for node in forest.splits:
-        value = f"coalesce(get({quoted(features)}, {node.slot}), 0D)"
+    if len(tree_nos) <= _MAX_UNROLLED_TREES:
+        total = " + ".join(f"get(tree_outputs, {tree_no})" for tree_no in tree_nos)
+    else:
+        outputs = f"slice(tree_outputs, {tree_nos.start + 1}, {len(tree_nos)})"
+        total = f"aggregate({outputs}, 0D, (total, output) -> total + output)"
+    return F.expr(f"({total}) / {len(tree_nos)}")
+
+
+def _is_small(forest: Forest) -> bool:
+    splits = forest.splits
+    return (
+        len(splits) <= MAX_COMPILED_SPLITS
+        and forest.depth <= MAX_COMPILED_DEPTH
+        and all(code <= MAX_COMPILED_CODE for node in splits for code in node.left_codes)
+    )
+
+
+def _with_compiled(
+    df: DataFrame, forest: Forest, slots: Sequence[str], scorable: Column
+) -> DataFrame:
+    # A row's category becomes a single bit, so a split tests a whole set of codes with one mask.
+    bit_columns: dict[str, str] = {}
+
+    def is_among(slot: int, codes: Iterable[int]) -> str:
+        masks: dict[str, int] = defaultdict(int)
+        for word, bit in (divmod(code, _MASK_BITS) for code in codes):
+            name = f"_bits_{slot}_{word}"
+            bit_columns[name] = _single_bit(f"int({quoted(slots[slot])}) - {word * _MASK_BITS}")
+            masks[name] |= 1 << bit
+        return " OR ".join(f"({name} & {mask}L) > 0L" for name, mask in masks.items()) or "false"
+
+    def output(node: Node) -> str:
+        if not node.children:
+            return double(node.mean)
         if node.kind == "threshold":
-            slots[f"_slot{node.slot}"] = value
+            goes_left = f"{quoted(slots[node.slot])} <= {double(node.threshold)}"
         else:
-            slots[f"_code{node.slot}"] = f"coalesce(int({value}), -1)"
-    unpacked = df.selectExpr("*", *(f"{slots[name]} AS {name}" for name in sorted(slots)))
+            goes_left = is_among(node.slot, node.left_codes)
+        return f"IF({goes_left}, {', '.join(map(output, node.children))})"
+
+    outputs = F.expr(f"array({', '.join(map(output, forest.trees))})")
+    bits = df.selectExpr("*", *(f"{bit} AS {name}" for name, bit in bit_columns.items()))
+    scored = with_computed_once(bits, "tree_outputs", compiled_apart(F.when(scorable, outputs)))
+    return scored.drop(*bit_columns)
 
-    # Whole-stage code generation would put all trees into one method, too long for the JVM to
-    # compile. The lambda makes Spark generate this projection on its own, in small methods.
-    has_features = f"exists({quoted(features)}, value -> value IS NOT NULL)"
-    trees = ", ".join(map(_tree_sql, forest.trees))
-    outputs = F.expr(f"IF({has_features}, array({trees}), NULL)")
-    return with_computed_once(unpacked, output, outputs).drop(*slots)
 
+def _single_bit(place: str) -> str:
+    in_word = f"{place} >= 0 AND {place} < {_MASK_BITS}"
+    return f"coalesce(IF({in_word}, shiftleft(1L, {place}), 0L), 0L)"
 
-def _walked(forest: Forest, features: str) -> Column:
+
+def _walked(forest: Forest, vectors: Column) -> Column:
     rows = forest.rows()
     roots = np.flatnonzero([row.node_no == 0 for row in rows])
     slots = np.array([max(row.slot, 0) for row in rows])
@@ -85,23 +130,29 @@ def _walked(forest: Forest, features: str) -> Column:
     left_codes = np.zeros((len(rows), width), dtype=bool)
     for no, row in enumerate(rows):
         left_codes[no, row.left_codes] = True
-    depth = forest.depth
+    depth, block_rows = forest.depth, _WALKED_TOGETHER
 
-    @F.arrow_udf("array<double>")
-    def walk(vectors: pa.Array) -> pa.Array:
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        if not present.any():
-            return pa.nulls(len(vectors), pa.list_(pa.float64()))
-        values = vectors.flatten().to_numpy().reshape(present.sum(), -1)
+    def leaf_means(values: np.ndarray) -> np.ndarray:
         codes = np.clip(values, 0, width - 1).astype(np.intp)
         row_starts = np.arange(0, values.size, values.shape[1])[:, None]
         nodes = np.tile(roots, (len(values), 1))
         for _ in range(depth):
-            cells = row_starts + slots[nodes]
-            go_left = values.take(cells) <= limits[nodes]
+            cells = row_starts + slots.take(nodes)
+            go_left = values.take(cells) <= limits.take(nodes)
             go_left |= left_codes.take(nodes * width + codes.take(cells))
-            nodes = steps[2 * nodes + go_left]
+            nodes = steps.take(2 * nodes + go_left)
+        return means.take(nodes).ravel()
+
+    @F.arrow_udf("array<double>")
+    def walk(batch: pa.Array) -> pa.Array:
+        present = batch.is_valid().to_numpy(zero_copy_only=False)
+        if not present.any():
+            return pa.nulls(len(batch), pa.list_(pa.float64()))
+        values = batch.flatten().to_numpy().reshape(present.sum(), -1)
+        # Blocks of rows keep the intermediate arrays within the processor's cache.
+        blocks = np.split(values, range(block_rows, len(values), block_rows))
+        outputs = np.concatenate([leaf_means(block) for block in blocks])
         offsets = np.append(0, present.cumsum() * len(roots)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, means[nodes].ravel(), mask=pa.array(~present))
+        return pa.ListArray.from_arrays(offsets, outputs, mask=pa.array(~present))
 
-    return walk(quoted(features))
+    return walk(vectors)

@@ -77,7 +77,7 @@ class CategoryIndexer(Stage, Estimator, _IndexerParams):
     ) -> None:
         super().__init__(inputCols=inputCols, handleInvalid=handleInvalid, maxInline=maxInline)
 
-    def _fit(self, dataset: DataFrame) -> InlineIndexerModel | TableIndexerModel:
+    def _fit(self, dataset: DataFrame) -> IndexerModel:
         columns, on_invalid = self.getInputCols(), self.getOrDefault(self.handleInvalid)
         limit = self.getOrDefault(self.maxInline)
         counts = category_counts(dataset, columns)
@@ -90,7 +90,9 @@ class CategoryIndexer(Stage, Estimator, _IndexerParams):
         return InlineIndexerModel(vocabularies, on_invalid)
 
 
-class _IndexerModel(Model, _IndexerParams):
+class IndexerModel(Model, _IndexerParams):
+    """Adds ``<column>_idx`` for each text column, marked as categorical for the trees."""
+
     def _size(self, name: str) -> int:
         raise NotImplementedError
 
@@ -117,7 +119,7 @@ class _IndexerModel(Model, _IndexerParams):
         return dataset.withColumns(outputs)
 
 
-class InlineIndexerModel(Stage, _IndexerModel):
+class InlineIndexerModel(Stage, IndexerModel):
     """Applies small vocabularies without a shuffle."""
 
     vocabularies = stage_param("vocabularies", "per column, the index of each value", dict)
@@ -141,7 +143,7 @@ class InlineIndexerModel(Stage, _IndexerModel):
         return dataset, encode(name, self.getVocabularies()[name])
 
 
-class TableIndexerModel(Stage, _IndexerModel):
+class TableIndexerModel(Stage, IndexerModel):
     """Applies vocabularies of any size by joining with their table.
 
     Adaptive execution chooses each join's strategy from measured sizes, and splits the partition

@@ -1,7 +1,8 @@
 """Why a model scores as it does, for single rows and for a table as a whole."""
 
+import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from tabforest.functions.draws import choice_sql, uniform_sql
 from tabforest.functions.metrics import rmse
 from tabforest.functions.sql_text import double, quoted, text_literal
-from tabforest.operators.costly import with_computed_once
-from tabforest.operators.forest import with_prediction
+from tabforest.functions.validity import all_present
 from tabforest.operators.model import FullModel
 from tabforest.operators.parallelism import spread
+from tabforest.operators.projections import compiled_apart
 from tabforest.operators.split import SEED
-from tabforest.operators.tree_outputs import mean_output, with_tree_outputs
+from tabforest.operators.tree_outputs import mean_output, with_predictions, with_tree_outputs
+from tabforest.sources.tables import small_table
 from tabforest.trees import Forest, Node
 
 
@@ -23,7 +25,8 @@ def feature_importance(spark: SparkSession, model: FullModel) -> DataFrame:
     """Rank a trained model's features by their share of the fall in squared error."""
     features = model.spec.features
     ranking = enumerate(model.forest.importances(range(len(features))).items(), start=1)
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [(slot, features[slot], importance, rank) for rank, (slot, importance) in ranking],
         "slot int, col_name string, importance double, importance_rank int",
     )
@@ -31,8 +34,8 @@ def feature_importance(spark: SparkSession, model: FullModel) -> DataFrame:
 
 def _distinct_outputs(rows: DataFrame, model: FullModel, forest: Forest, key: str) -> DataFrame:
     """``key`` and ``tree_outputs``, once for each scorable row and its copies."""
-    outputs = with_tree_outputs(model.encode(rows), forest).select(quoted(key), "tree_outputs")
-    return outputs.where("tree_outputs IS NOT NULL").distinct()
+    outputs = with_tree_outputs(model.coding.apply(rows), forest, model.coding.slots)
+    return outputs.select(quoted(key), "tree_outputs").where("tree_outputs IS NOT NULL").distinct()
 
 
 def tree_spread(rows: DataFrame, model: FullModel, key: str) -> DataFrame:
@@ -111,20 +114,19 @@ def reasons(rows: DataFrame, model: FullModel, key: str, top: int = 3) -> DataFr
 
 
 def _scorable(rows: DataFrame, model: FullModel, *columns: str) -> DataFrame:
-    """``columns`` and ``features`` of the scorable rows, spread for work that multiplies them."""
-    encoded = model.encode(rows).select(*columns, "features")
-    vectors = with_computed_once(encoded, "features", F.col("features"))
-    return spread(vectors.where("features IS NOT NULL"))
+    """``columns`` and ``_slot<n>`` of the scorable rows, spread for work that multiplies them."""
+    coded, slots = model.coding.apply(rows), model.coding.slots
+    numbered = (f"{quoted(name)} AS _slot{slot}" for slot, name in enumerate(slots))
+    return spread(coded.where(all_present(coded.schema, slots)).selectExpr(*columns, *numbered))
 
 
-def _score_altered(variants: DataFrame, model: FullModel, slots: Sequence[int]) -> DataFrame:
-    """Score ``features`` with ``value`` put in the place that ``slot``, one of ``slots``, names."""
-    altered = ", ".join(
-        f"IF(slot = {no}, value, get(features, {no}))" if no in slots else f"get(features, {no})"
-        for no in range(len(model.spec.features))
+def _score_altered(variants: DataFrame, model: FullModel, altered: Iterable[int]) -> DataFrame:
+    """Score the rows with ``value`` put in the place that ``slot``, one of ``altered``, names."""
+    variants = variants.withColumns(
+        {f"_slot{no}": F.expr(f"IF(slot = {no}, value, double(_slot{no}))") for no in altered}
     )
-    variants = variants.withColumn("features", F.expr(f"array({altered})"))
-    return with_prediction(variants, model.forest)
+    slots = [f"_slot{slot}" for slot in range(len(model.coding.slots))]
+    return with_predictions(variants, {"prediction": model.forest}, slots)
 
 
 def partial_dependence(
@@ -137,13 +139,12 @@ def partial_dependence(
     features = model.spec.features
     points = [(features.index(name), float(value)) for name in grids for value in grids[name]]
     listed = ", ".join(f"({slot}, {double(value)})" for slot, value in dict.fromkeys(points))
-    variants = _scorable(rows, model).selectExpr(
-        "features", f"inline(array({listed})) AS (slot, value)"
-    )
+    variants = _scorable(rows, model).selectExpr("*", f"inline(array({listed})) AS (slot, value)")
     scored = _score_altered(variants, model, [slot for slot, _ in points])
     means = scored.groupBy("slot", "value").agg(F.count("*"), F.avg("prediction")).collect()
     found = {(slot, value): figures for slot, value, *figures in means}
-    return rows.sparkSession.createDataFrame(
+    return small_table(
+        rows.sparkSession,
         [(features[slot], value, *found.get((slot, value), (0, None))) for slot, value in points],
         "col_name string, grid_value double, scored_rows long, prediction_mean double",
     )
@@ -155,27 +156,21 @@ def _donor_values(vectors: DataFrame, forest: Forest) -> dict[int, list[tuple[fl
     A range is a category, or lies between neighbouring thresholds. So the size of the result
     follows from the model, not from the data.
     """
-    thresholds, categorical = defaultdict(set), set()
-    for node in forest.splits:
-        if node.kind == "category":
-            categorical.add(node.slot)
-        else:
-            thresholds[node.slot].add(node.threshold)
-
-    def entry(slot: int) -> str:
-        value = f"get(features, {slot})"
-        passed = " + ".join(f"int({value} > {double(limit)})" for limit in thresholds[slot])
-        return f"{slot}, int({value if slot in categorical else passed}), {value}"
-
-    entries = ", ".join(map(entry, forest.slots))
-    ranges = (
-        vectors.selectExpr(f"stack({len(forest.slots)}, {entries}) AS (slot, range_no, value)")
-        .groupBy("slot", "range_no")
-        .agg(F.min("value"), F.count("*"))
-    )
+    categorical = {node.slot for node in forest.splits if node.kind == "category"}
+
+    def stand_in(slot: int) -> str:
+        if slot in categorical:
+            return f"double(_slot{slot})"
+        limits = map(double, sorted({node.threshold for node in forest.splits if node.slot == slot}))
+        cases = " ".join(f"WHEN _slot{slot} <= {limit} THEN {limit}" for limit in limits)
+        return f"CASE {cases} ELSE {double(math.inf)} END"
+
+    slots = forest.slots
+    stand_ins = compiled_apart(F.expr(f"array({', '.join(map(stand_in, slots))})"))
+    ranges = vectors.select(stand_ins.alias("values")).select(F.posexplode_outer("values"))
     donors = defaultdict(list)
-    for slot, _, value, count in sorted(ranges.collect()):
-        donors[slot].append((value, count))
+    for place, value, count in sorted(ranges.groupBy("pos", "col").count().collect()):
+        donors[slots[place]].append((value, count))
     return donors
 
 
@@ -191,21 +186,21 @@ def permutation_importance(
     vectors = _scorable(rows.where("label IS NOT NULL"), model, quoted(row_id), "label")
     donors = _donor_values(vectors, forest) if forest.slots else {}
 
-    cases = "".join(
-        f"WHEN {slot} THEN "
-        + choice_sql("draw", [double(value) for value, _ in ranges], [rows for _, rows in ranges])
-        + " "
-        for slot, ranges in donors.items()
-    )
+    def drawn(slot: int) -> str:
+        values, counts = zip(*donors[slot])
+        return f"WHEN {slot} THEN {choice_sql('draw', list(map(double, values)), counts)}"
+
+    donated = F.expr(f"CASE slot WHEN {unchanged} THEN 0D {' '.join(map(drawn, donors))} END")
     variants = (
         vectors.withColumn("slot", F.explode(F.lit([unchanged, *donors])))
         .withColumn("draw", F.expr(uniform_sql(seed, "slot", quoted(row_id))))
-        .withColumn("value", F.expr(f"CASE slot WHEN {unchanged} THEN 0D {cases}END"))
+        .withColumn("value", compiled_apart(donated))
     )
     scored = _score_altered(variants, model, list(donors))
     errors = dict(scored.groupBy("slot").agg(rmse()).collect())
     base = errors.get(unchanged)
-    return rows.sparkSession.createDataFrame(
+    return small_table(
+        rows.sparkSession,
         [(no, name, base, errors.get(no, base)) for no, name in enumerate(model.spec.features)],
         "slot int, col_name string, base_rmse double, shuffled_rmse double",
     )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tabforest.functions.codes import encode
 from tabforest.functions.sql_text import double, quoted, text_literal
+from tabforest.functions.validity import values_sql
 from tabforest.operators.vocabulary import category_counts, index_categories
+from tabforest.sources.tables import small_table
 from tabforest.spec import CodeBook, FeatureSpec
 
 
@@ -23,13 +25,14 @@ def training_readiness(table: DataFrame, spec: FeatureSpec) -> DataFrame:
         books[spec.target] = spec.target_codes
     names = [*spec.features, spec.target]
 
-    # A value is at fault if it has no code, or if it is null where there is no book.
+    # A value is at fault if it has no code, or if it is missing where there is no book.
+    values = dict(zip(names, values_sql(table.schema, names)))
     coded = {name: f"_code{no}" for no, name in enumerate(books)}
+    faults = {name: f"{coded.get(name, values[name])} IS NULL" for name in names}
     rows = table.withColumns({coded[name]: encode(name, books[name]) for name in books})
-    fault = {name: f"{quoted(coded.get(name, name))} IS NULL" for name in names}
-    rows = rows.withColumn("_faults", F.expr(" + ".join(f"int({is_bad})" for is_bad in fault.values())))
+    rows = rows.withColumn("_faults", F.expr(" + ".join(f"int({bad})" for bad in faults.values())))
     listed = ", ".join(
-        f"{text_literal(name)}, {quoted(name)} IS NULL, {fault[name]}" for name in names
+        f"{text_literal(name)}, {values[name]} IS NULL, {faults[name]}" for name in names
     )
     counts = (
         rows.where("_faults > 0")
@@ -42,7 +45,7 @@ def training_readiness(table: DataFrame, spec: FeatureSpec) -> DataFrame:
             F.expr("count_if(_faults = 1) AS sole_fault_rows"),
         )
     )
-    columns = table.sparkSession.createDataFrame([(name,) for name in names], "col_name string")
+    columns = small_table(table.sparkSession, [(name,) for name in names], "col_name string")
     return columns.join(counts, "col_name", "left").fillna(0)
 
 
@@ -101,7 +104,8 @@ def vocabulary_shift(rows: DataFrame, saved: Mapping[str, CodeBook]) -> DataFram
 
     Each category's ``shift`` is ``same``, ``moved``, ``added`` or ``gone``.
     """
-    stored = rows.sparkSession.createDataFrame(
+    stored = small_table(
+        rows.sparkSession,
         [(name, category, code) for name in saved for category, code in saved[name].items()],
         "col_name string, category string, saved_code int",
     )

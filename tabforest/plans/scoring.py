@@ -6,12 +6,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabforest.functions.times import within
 from tabforest.operators.model import FullModel
 from tabforest.presets import STAFF_SPEC
 from tabforest.sources.catalog import ModelCatalog
 from tabforest.sources.model_store import load_model
+from tabforest.sources.row_batches import from_rows
 from tabforest.sources.tables import PartitionedTable, StoredTable
 from tabforest.spec import FeatureSpec
 
@@ -57,6 +59,14 @@ def score_table(
     return write_predictions(model.transform(spark.read.parquet(input_path)), output, keys)
 
 
+def score_rows(
+    spark: SparkSession, model: FullModel, rows: Sequence[Sequence], schema: StructType
+) -> list[float | None]:
+    """The predictions, in order, for one batch of positional rows that is already in memory."""
+    scored = model.transform(from_rows(spark, rows, schema)).select("row_pos", "prediction")
+    return [prediction for _, prediction in sorted(scored.collect())]
+
+
 def publish_daily(
     feed: DataFrame, model: FullModel, key: str, table: PartitionedTable, day: date | None = None
 ) -> None:

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,8 +18,9 @@ from tabforest.operators.model import FullModel
 from tabforest.operators.parallelism import run_together
 from tabforest.operators.split import TRAIN, VALID, side
 from tabforest.plans.evaluation import compare_models
-from tabforest.plans.training import Assessment, Holdout
+from tabforest.plans.training import Holdout
 from tabforest.sources.model_store import save_model
+from tabforest.sources.tables import small_table
 from tabforest.spec import FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -28,27 +29,23 @@ _ERRORS = "scored_rows long, baseline_rmse double, rmse double"
 
 
 def _report(rows: DataFrame, records: Iterable[Mapping], columns: str) -> DataFrame:
-    schema = StructType.fromDDL(columns)
-    values = [[record[name] for name in schema.names] for record in records]
-    return rows.sparkSession.createDataFrame(values, schema)
+    names = StructType.fromDDL(columns).names
+    values = ([record[name] for name in names] for record in records)
+    return small_table(rows.sparkSession, values, columns)
 
 
-def _assess_resplit(rows: DataFrame, spec: FeatureSpec, train: str, valid: str) -> Assessment:
-    """Fit and assess the standard forest, with the usable rows given new sides by conditions."""
-    sides = f"""
-        CASE WHEN split_name IS NULL THEN NULL
-             WHEN {valid} THEN '{VALID}'
-             WHEN {train} THEN '{TRAIN}' END"""
-    holdout = Holdout(rows.withColumn("split_name", F.expr(sides)), spec)
-    return holdout.assess(holdout.fit())
+def _resplit(rows: DataFrame, spec: FeatureSpec, new_side: Column) -> Holdout:
+    """The usable rows, each on a new side or, where that is null, on none."""
+    return Holdout(rows.withColumn("split_name", F.when(F.isnotnull("split_name"), new_side)), spec)
 
 
 def cross_validate(rows: DataFrame, spec: FeatureSpec, folds: int = 5) -> DataFrame:
     """One row per fold: the error on that range of buckets of a forest fitted on the others."""
 
     def assess(fold_no: int) -> dict:
-        held_out = f"bucket_no * {folds} DIV {BUCKETS} = {fold_no}"
-        return {"fold_no": fold_no, **_assess_resplit(rows, spec, "true", held_out)._asdict()}
+        sides = F.lit([VALID if no == fold_no else TRAIN for no in range(folds)])
+        holdout = _resplit(rows, spec, sides[F.expr(f"int(bucket_no * {folds} DIV {BUCKETS})")])
+        return {"fold_no": fold_no, **holdout.assess(holdout.fit())._asdict()}
 
     results = run_together(rows.sparkSession, assess, range(folds))
     return _report(rows, results, f"fold_no int, train_rows long, valid_rows long, {_ERRORS}")
@@ -58,8 +55,9 @@ def learning_curve(rows: DataFrame, spec: FeatureSpec, bucket_limits: Sequence[i
     """One row per limit: the errors of a forest fitted on the training buckets below it."""
 
     def assess(limit: int) -> dict:
-        result = _assess_resplit(rows, spec, f"bucket_no < {limit:d}", f"split_name = '{VALID}'")
-        return {"bucket_limit": limit, **result._asdict()}
+        in_use = F.expr(f"split_name = '{VALID}' OR bucket_no < {limit:d}")
+        holdout = _resplit(rows, spec, F.when(in_use, F.col("split_name")))
+        return {"bucket_limit": limit, **holdout.assess(holdout.fit(), both_sides=True)._asdict()}
 
     return _report(
         rows,
@@ -199,7 +197,8 @@ def promote_if_better(
     kept = "new" if scored_rows and errors["new"] < errors["saved"] else "saved"
     log.info("RMSE saved %s, new %s: keeping the %s model", errors["saved"], errors["new"], kept)
     save_model(rows.sparkSession, contenders[kept], serving_dir)
-    return rows.sparkSession.createDataFrame(
+    return small_table(
+        rows.sparkSession,
         [(name, scored_rows, errors["saved"], errors[name], name == kept) for name in errors],
         "contender string, scored_rows long, saved_rmse double, rmse double, kept boolean",
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tabforest.functions.codes import encode
 from tabforest.functions.sql_text import quoted, text_literal
 from tabforest.functions.times import month_of, within
-from tabforest.operators.costly import with_computed_once
+from tabforest.operators.projections import with_computed_once
 from tabforest.operators.model import FullModel
 from tabforest.operators.parallelism import spread
 from tabforest.plans.scoring import open_model
@@ -71,10 +71,14 @@ def answer(requests: DataFrame, model: FullModel | None, schema: StructType) ->
 
 
 def answer_table(
-    spark: SparkSession, model_location: str, requests_path: str, output: str, schema: StructType
+    spark: SparkSession, model: FullModel | str, requests_path: str, output: str, schema: StructType
 ) -> DataFrame:
-    """The serving job: store one reply per request of a Parquet table, and return the replies."""
-    model = open_model(spark, model_location)
+    """The serving job: store one reply per request of a Parquet table, and return the replies.
+
+    ``model`` is a loaded model, or the location of one.
+    """
+    if isinstance(model, str):
+        model = open_model(spark, model)
     replies = answer(spark.read.parquet(requests_path), model, schema)
     return StoredTable(spark, output).replace(replies)
 

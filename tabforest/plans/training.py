@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from tabforest.errors import NoTrainingRowsError
 from tabforest.functions.metrics import rmse
 from tabforest.functions.validity import is_usable
-from tabforest.operators.encoders import feature_pipeline
-from tabforest.operators.forest import ForestModel, ForestRegressor, with_prediction
+from tabforest.operators.encoders import Coding, feature_pipeline
+from tabforest.operators.forest import ForestModel, ForestRegressor
 from tabforest.operators.labels import labelled
 from tabforest.operators.model import FullModel
+from tabforest.operators.parallelism import spread_for_reuse
 from tabforest.operators.split import TRAIN, VALID, keyed_split, random_split, side
+from tabforest.operators.tree_outputs import with_predictions
 from tabforest.sources.model_store import save_model
+from tabforest.sources.tables import small_table
 from tabforest.spec import FeatureSpec
 from tabforest.trees import Forest
 
@@ -43,7 +46,7 @@ class Assessment(NamedTuple):
         """The figures as a table of one row."""
         counts = "input_rows long, train_rows long, valid_rows long, scored_rows long"
         errors = "baseline_rmse double, train_rmse double, rmse double"
-        return spark.createDataFrame([self], f"{counts}, {errors}")
+        return small_table(spark, [self], f"{counts}, {errors}")
 
 
 class TrainingRun(NamedTuple):
@@ -61,7 +64,8 @@ def split_rows(table: DataFrame, spec: FeatureSpec, key: str | None = None) -> D
     """
     rows = labelled(table, spec)
     rows = keyed_split(rows, key) if key else random_split(rows)
-    return rows.withColumn("split_name", F.when(is_usable(rows.schema, spec), rows.split_name))
+    usable_side = F.when(is_usable(rows.schema, spec), rows.split_name)
+    return spread_for_reuse(rows.withColumn("split_name", usable_side))
 
 
 def fit_encoders(rows: DataFrame, spec: FeatureSpec) -> PipelineModel:
@@ -73,6 +77,7 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, **settings) -> FullModel:
     """Learn encoders and forest from all ``rows``, which must be usable."""
     if rows.isEmpty():
         raise NoTrainingRowsError("there is no usable row to train on")
+    rows = spread_for_reuse(rows)
     encoders = fit_encoders(rows, spec)
     return FullModel(encoders, ForestRegressor(**settings).fit(encoders.transform(rows)))
 
@@ -88,13 +93,14 @@ class Holdout:
         training = side(rows, TRAIN)
         self.can_fit = not training.isEmpty()
         self.encoders = fit_encoders(training, spec)
-        self._encoded = self.encoders.transform(rows).select("split_name", "label", "features")
+        self._rows = rows
+        self._points = self.encoders.transform(training).select("label", "features")
 
     def fit(self, **settings) -> Forest | None:
         """A forest with the given :class:`ForestRegressor` arguments; ``None`` without rows."""
         if not self.can_fit:
             return None
-        return ForestRegressor(**settings).fit(side(self._encoded, TRAIN)).forest
+        return ForestRegressor(**settings).fit(self._points).forest
 
     def model(self, forest: Forest | None) -> FullModel:
         """The forest together with the encoders."""
@@ -102,22 +108,25 @@ class Holdout:
             raise NoTrainingRowsError("there is no usable row to train on")
         return FullModel(self.encoders, ForestModel(forest))
 
-    def assess(self, forest: Forest | None) -> Assessment:
-        """Count the rows and measure the forest on both sides, in one pass."""
-        return self._assess([forest], self._encoded)[0]
+    def assess(self, forest: Forest | None, both_sides: bool = False) -> Assessment:
+        """Count the rows and measure one forest, as :meth:`compare` does."""
+        return self.compare([forest], both_sides)[0]
 
-    def compare(self, forests: Sequence[Forest | None]) -> list[Assessment]:
-        """Measure several forests in one pass. Training rows are counted but not scored."""
-        unscored = F.expr(f"IF(split_name = '{VALID}', features, NULL)")
-        return self._assess(forests, self._encoded.withColumn("features", unscored))
+    def compare(
+        self, forests: Sequence[Forest | None], both_sides: bool = False
+    ) -> list[Assessment]:
+        """Count the rows and measure results of :meth:`fit`, all in one pass.
 
-    def _assess(self, forests: Sequence[Forest | None], rows: DataFrame) -> list[Assessment]:
+        Training rows are scored, for ``train_rmse``, only with ``both_sides``.
+        """
         names = [f"prediction_{no}" for no in range(len(forests))]
-        for name, forest in zip(names, forests):
-            if forest is None:
-                rows = rows.withColumn(name, F.expr("double(NULL)"))
-            else:
-                rows = with_prediction(rows, forest, output=name)
+        if self.can_fit:
+            coding, split_name = Coding(self.encoders), F.col("split_name")
+            wanted = split_name.isNotNull() if both_sides else split_name == VALID
+            named = dict(zip(names, forests))
+            rows = with_predictions(coding.apply(self._rows), named, coding.slots, wanted)
+        else:
+            rows = self._rows.withColumns(dict.fromkeys(names, F.expr("double(NULL)")))
         scored_label = F.expr(f"IF({names[0]} IS NOT NULL, label, NULL)")
         totals = rows.groupBy("split_name").agg(
             F.count("*").alias("rows"),

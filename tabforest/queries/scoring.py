@@ -27,7 +27,7 @@ def score_with_bare_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = ModelCatalog(spark, data_dir)
     bare = catalog.newest("bare")
     model = FullModel(catalog.encoders(bare), catalog.forest_model(bare))
-    scored = model.transform(inputs.snapshots(spark, data_dir))
+    scored = model.transform_in_steps(inputs.snapshots(spark, data_dir))
     return scoring.write_predictions(scored, scratch_folder(spark, "predictions"), ["snapshot_id"])
 
 

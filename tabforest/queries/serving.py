@@ -22,7 +22,7 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's stored reply to each request."""
     return serving.answer_table(
         spark,
-        model_location=data_dir,
+        model=data_dir,
         requests_path=table_path(data_dir, "score_requests"),
         output=scratch_folder(spark, "replies"),
         schema=SCORING_SCHEMA,

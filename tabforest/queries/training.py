@@ -7,6 +7,7 @@ from tabforest.functions.validity import is_usable
 from tabforest.operators import split
 from tabforest.operators.labels import usable_rows
 from tabforest.operators.model import FullModel
+from tabforest.operators.parallelism import spread_for_reuse
 from tabforest.plans import selection, special_forests
 from tabforest.plans.explanation import feature_importance
 from tabforest.plans.features import screen
@@ -17,7 +18,7 @@ from tabforest.presets import SCORING_SCHEMA, STAFF_SPEC
 from tabforest.queries import inputs
 from tabforest.sources.model_store import save_model
 from tabforest.sources.scratch import materialize, scratch_folder
-from tabforest.sources.tables import table_path
+from tabforest.sources.tables import small_table, table_path
 from tabforest.trees import NODE_COLUMNS
 
 
@@ -74,7 +75,7 @@ def retrain_replace_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = scratch_folder(spark, "model")
     exported = usable_rows(inputs.exported_staff(spark, data_dir), STAFF_SPEC)
     exported = materialize(exported.drop("file_name"))
-    records = inputs.usable_employees(spark, data_dir).drop("record_id")
+    records = spread_for_reuse(inputs.usable_employees(spark, data_dir).drop("record_id"))
     for rows in (exported, exported.unionByName(records)):
         save_model(spark, fit_model(rows, STAFF_SPEC), model_dir)
     scored = open_model(spark, model_dir).transform(inputs.snapshots(spark, data_dir))
@@ -98,7 +99,7 @@ def bare_forest_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_fit_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table of the standard forest, fitted on all usable records."""
     model, _ = _fit_on_all_records(spark, data_dir)
-    return spark.createDataFrame(model.forest.rows(), NODE_COLUMNS)
+    return small_table(spark, model.forest.rows(), NODE_COLUMNS)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tabforest.errors import SchemaError
 from tabforest.functions.sql_text import quoted
-from tabforest.operators.costly import with_computed_once
+from tabforest.operators.projections import with_computed_once
 
 BAD_WIDTH, BAD_VALUE = "bad_width", "bad_value"
 NOT_BLANK = "trim(line_text) != ''"

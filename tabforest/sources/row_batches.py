@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tabforest.errors import SchemaError
 from tabforest.functions.sql_text import quoted, text_literal
-from tabforest.operators.costly import with_computed_once
+from tabforest.operators.projections import with_computed_once
 
 _REJECTION = """
     CASE

@@ -1,5 +1,8 @@
 """Parquet tables: plain ones to read from, and three kinds of output that change atomically."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A table of figures that are already in memory. Reading it starts no Python worker."""
+    schema, rows = StructType.fromDDL(columns), list(rows)
+    values = {name: [row[no] for row in rows] for no, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)
+
+
 class _Output:
     """A versioned folder of Parquet files. With a schema, it reads as empty before any write."""
 

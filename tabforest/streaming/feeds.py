@@ -1,5 +1,9 @@
 """Reading Parquet feeds as streams, and starting queries on them."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,6 +22,21 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, **options: str
     return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """The stream without the rows whose ``key`` has come before, however long ago.
+
+    Spark shuffles every row of a stream to the task that remembers its key. So copies are first
+    thinned out where they are read, and a flood of one row cannot pile up in that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), keys))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:

@@ -14,7 +14,7 @@ from tabforest.functions.metrics import rmse
 from tabforest.operators.model import FullModel
 from tabforest.plans.evaluation import scored_rows
 from tabforest.sources.tables import StoredTable
-from tabforest.streaming.feeds import start
+from tabforest.streaming.feeds import first_deliveries, start
 
 
 def publish(
@@ -34,10 +34,11 @@ def publish(
 
 def daily_scores(snapshots: DataFrame, model: FullModel) -> DataFrame:
     """Per day taken and department: distinct snapshots, how many were scorable, and their mean."""
+    scored = model.transform(snapshots.where("taken_at IS NOT NULL")).selectExpr(
+        "snapshot_id", "to_date(taken_at) AS taken_day", "department", "prediction"
+    )
     return (
-        model.transform(snapshots.where("taken_at IS NOT NULL"))
-        .selectExpr("snapshot_id", "to_date(taken_at) AS taken_day", "department", "prediction")
-        .dropDuplicates(["snapshot_id"])
+        first_deliveries(scored, "snapshot_id")
         .groupBy("taken_day", "department")
         .agg(
             F.count("*").alias("snapshots"),

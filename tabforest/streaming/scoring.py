@@ -10,7 +10,7 @@ from tabforest.operators.model import FullModel
 from tabforest.plans.serving import answer
 from tabforest.plans.workforce import LatestScores
 from tabforest.sources.tables import GrowingTable
-from tabforest.streaming.feeds import append_to_folder, start
+from tabforest.streaming.feeds import append_to_folder, first_deliveries, start
 
 REPLY_COLUMNS = "request_id long, status string, predictions array<double>"
 
@@ -43,7 +43,7 @@ def reply_once(
     A redelivery may come at any time, so the state keeps every ``request_id`` and nothing else.
     A batch that runs again after a failure is stored only if it was not stored before.
     """
-    fresh = requests.select("request_id", "payload").dropDuplicates(["request_id"])
+    fresh = first_deliveries(requests.select("request_id", "payload"), "request_id")
 
     def store(batch: DataFrame, batch_no: int) -> None:
         if not replies.append(reply(batch), batch_no):
