@@ -81,9 +81,10 @@ class Job:
 
     def table(self) -> DataFrame:
         """The input as a table."""
-        if self.options.csv:
-            return read_csv(self.spark, self.options.input, self.schema(), self.options.check_header)
-        return self.spark.read.parquet(self.options.input)
+        options = self.options
+        if options.csv:
+            return read_csv(self.spark, options.input, self.schema(), options.check_header)
+        return self.spark.read.parquet(options.input)
 
     def feed(self) -> DataFrame:
         """The input as a stream, with the columns of the files that it has so far."""

@@ -22,7 +22,7 @@ from tabforest.functions.sql_text import quoted
 from tabforest.operators.stages import Stage, stage_param
 from tabforest.operators.tree_outputs import with_predictions
 from tabforest.sources.scratch import scratch_folder
-from tabforest.trees import Forest, NodeRow
+from tabforest.trees import Forest, Node, NodeRow
 
 # The standard forest, in the terms of MLlib's RandomForestRegressor.
 FOREST_SETTINGS = {
@@ -39,7 +39,9 @@ _MLLIB_NODES = """
     treeID int,
     nodeData struct<
         id: int, prediction: double, impurityStats: array<double>, leftChild: int, rightChild: int,
-        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>
+        split: struct<
+            featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int
+        >
     >"""
 
 
@@ -125,7 +127,8 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
         # MLlib shows the means and weights of its nodes only in its saved form.
         path = f"{scratch_folder(spark, 'forest')}/model"
         fitted.write().session(spark).save(path)
-        return ForestModel(read_mllib_forest(spark, path, slots), self.getFeaturesCol())
+        forest = _without_empty_trees(read_mllib_forest(spark, path, slots), points)
+        return ForestModel(forest, self.getFeaturesCol())
 
     def _points(self, df: DataFrame, column: StructField, slots: list[int] | None) -> DataFrame:
         """``features`` as an array of the slots to train on, ``label`` and ``weight``."""
@@ -140,6 +143,14 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
         )
 
 
+def _without_empty_trees(forest: Forest, points: DataFrame) -> Forest:
+    """Of very few rows a tree may draw none. It gets the mean label, where MLlib would give 0."""
+    if all(tree.weight > 0 for tree in forest.trees):
+        return forest
+    mean, rows = points.agg(F.avg("label"), F.count("*")).first()
+    return Forest(tuple(tree if tree.weight else Node(mean, float(rows)) for tree in forest.trees))
+
+
 def _as_array(column: StructField) -> Column:
     values = F.col(quoted(column.name))
     if isinstance(column.dataType, VectorUDT):

@@ -161,7 +161,8 @@ def _donor_values(vectors: DataFrame, forest: Forest) -> dict[int, list[tuple[fl
     def stand_in(slot: int) -> str:
         if slot in categorical:
             return f"double(_slot{slot})"
-        limits = map(double, sorted({node.threshold for node in forest.splits if node.slot == slot}))
+        thresholds = {node.threshold for node in forest.splits if node.slot == slot}
+        limits = map(double, sorted(thresholds))
         cases = " ".join(f"WHEN _slot{slot} <= {limit} THEN {limit}" for limit in limits)
         return f"CASE {cases} ELSE {double(math.inf)} END"
 

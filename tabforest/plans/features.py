@@ -32,7 +32,7 @@ class Featurized(NamedTuple):
 
 
 def screen(df: DataFrame, condition: Column, fault: str) -> Screened:
-    """Set aside the rows that fail ``condition``, and log how many there are with that ``fault``."""
+    """Set aside the rows that fail ``condition``, and log how many have that ``fault``."""
     set_aside = df.where(~condition)
     count = set_aside.count()
     log.info("set aside %d %s rows", count, fault)

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def accept_batches(bound: DataFrame, keys: Sequence[str], report_dir: str) -> DataFrame:
-    """The typed rows of the sound batches. The others are listed in ``report_dir``, with reasons."""
+    """The typed rows of the sound batches. ``report_dir`` lists the others, with reasons."""
     # Written down so that the report and the rows do not each parse the batches.
     bound = materialize(bound.select(*keys, "rows"))
     report = StoredTable(bound.sparkSession, report_dir).replace(rejections(bound, keys))

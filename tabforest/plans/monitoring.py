@@ -59,8 +59,8 @@ def bin_edges(
     """
     ranks = ", ".join(double(edge_no / bins) for edge_no in range(1, bins))
     sketches = ", ".join(
-        f"{text_literal(name)}, "
-        f"IF(count({quoted(name)}) > 0, kll_sketch_agg_bigint({quoted(name)}, {sketch_size:d}), NULL)"
+        f"{text_literal(name)}, IF(count({quoted(name)}) > 0, "
+        f"kll_sketch_agg_bigint({quoted(name)}, {sketch_size:d}), NULL)"
         for name in columns
     )
     edges = f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({ranks})))"

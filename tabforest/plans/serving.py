@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 from tabforest.functions.codes import encode
 from tabforest.functions.sql_text import quoted, text_literal
 from tabforest.functions.times import month_of, within
-from tabforest.operators.projections import with_computed_once
 from tabforest.operators.model import FullModel
 from tabforest.operators.parallelism import spread
+from tabforest.operators.projections import with_computed_once
 from tabforest.plans.scoring import open_model
 from tabforest.sources.catalog import ModelCatalog
 from tabforest.sources.payloads import bind_payloads
@@ -110,7 +110,9 @@ def _checked_rows(
 ) -> DataFrame:
     """Every submitted row with its first ``fault`` and that fault's ``col_name``, if any."""
     features = [name for name in schema.names if name in spec.features]
-    missing = " ".join(f"WHEN {quoted(name)} IS NULL THEN {text_literal(name)}" for name in features)
+    missing = " ".join(
+        f"WHEN {quoted(name)} IS NULL THEN {text_literal(name)}" for name in features
+    )
     unknown = [
         F.when(F.isnull(encode(name, codes[name])), name) for name in features if name in codes
     ]

@@ -108,9 +108,10 @@ def score_quantiles(snapshots: DataFrame, model: FullModel, accuracy: int = 2_00
     They come from mergeable summaries, with a rank error of at most ``1 / accuracy``.
     """
     quantiles = F.expr(f"percentile_approx(prediction, array(0.5, 0.9, 0.99), {accuracy:d}) AS q")
+    month_start = month_of("taken_at").alias("month_start")
     return (
         dated_scores(snapshots, model, "department")
-        .select("snapshot_id", month_of("taken_at").alias("month_start"), "department", "prediction")
+        .select("snapshot_id", month_start, "department", "prediction")
         .distinct()
         .groupBy("month_start", "department")
         .agg(F.count("*").alias("scored_rows"), quantiles)

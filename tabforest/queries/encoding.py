@@ -62,7 +62,8 @@ def codebook_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def codebook_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff records coded in place, plus ``travels`` from a stage with a replaced book."""
-    travels = CodeBookEncoder(STAFF_SPEC.code_books["business_travel"], "business_travel", "travels")
+    standard_book = STAFF_SPEC.code_books["business_travel"]
+    travels = CodeBookEncoder(standard_book, "business_travel", "travels")
     travels.setCodes(travels.getCodes() | {"Travel_Frequently": 1})
     return _code_books_in_place().transform(travels.transform(inputs.employees(spark, data_dir)))
 

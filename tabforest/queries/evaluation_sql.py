@@ -37,7 +37,8 @@ SCORE_GAINS_CURVE = f"""
                prediction AS lowest_score
         FROM scorable WINDOW so_far AS (ORDER BY prediction DESC, record_id)),
     cuts AS (
-        SELECT range::INT AS pct, ((SELECT count(*) FROM scorable) * pct + 99) // 100 AS reached_rows
+        SELECT range::INT AS pct,
+               ((SELECT count(*) FROM scorable) * pct + 99) // 100 AS reached_rows
         FROM range(1, 101))
     SELECT * FROM cuts JOIN running USING (reached_rows)"""
 

@@ -70,7 +70,7 @@ _BATCH_FIELDS = {f"texts[{no}]": column for no, column in enumerate(SCORING_SCHE
 
 def _typed_columns(texts: Mapping[str, StructField]) -> str:
     """The typed columns, and ``bad_column``, the first whose text is not of its type."""
-    columns = ", ".join(f"{_typed(text, column)} AS {column.name}" for text, column in texts.items())
+    columns = ", ".join(f"{_typed(text, field)} AS {field.name}" for text, field in texts.items())
     faults = " ".join(
         f"WHEN {text} IS NOT NULL AND {column.name} IS NULL THEN '{column.name}'"
         for text, column in texts.items()
@@ -127,7 +127,9 @@ def indexed(rows: str, learned_from: str, spec: FeatureSpec = STAFF_SPEC) -> str
         f"ON {name}_entry.col_name = '{name}' AND {name}_entry.category = {name}"
         for name in spec.indexed
     )
-    indices = ", ".join(f"{name}_entry.category_index::DOUBLE AS {name}_idx" for name in spec.indexed)
+    indices = ", ".join(
+        f"{name}_entry.category_index::DOUBLE AS {name}_idx" for name in spec.indexed
+    )
     coded = {name: code(name, codes) for name, codes in spec.code_books.items()}
     coded |= {name: f"{name}_idx" for name in spec.indexed}
     slots = f"[{', '.join(f'({coded.get(name, name)})::DOUBLE' for name in spec.features)}]"
@@ -145,7 +147,9 @@ def with_scores(rows: str, model_id: str = CURRENT) -> str:
     ``prediction``; and ``scorable``, those of them that have a prediction.
     """
     texts = STAFF_SPEC.text_features
-    slots = ", ".join(f"{name}_entry.code" if name in texts else name for name in STAFF_SPEC.features)
+    slots = ", ".join(
+        f"{name}_entry.code" if name in texts else name for name in STAFF_SPEC.features
+    )
     joins = " ".join(
         f"JOIN model_codes AS {name}_entry ON {name}_entry.model_id = model.codes_model_id "
         f"AND {name}_entry.col_name = '{name}' AND {name}_entry.category = {name}"

@@ -107,7 +107,8 @@ def stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's error per department, kept up to date as labelled records arrive."""
     records = labelled(_records(spark, data_dir), STAFF_SPEC)
-    errors = monitoring.running_error(records, inputs.current_model(spark, data_dir), ["department"])
+    model = inputs.current_model(spark, data_dir)
+    errors = monitoring.running_error(records, model, ["department"])
     return _published(errors.withColumnRenamed("positives", "leavers"))
 
 

@@ -17,7 +17,8 @@ HIGHEST_RISK_PER_DEPARTMENT = f"""
     {_SCORED_FEED}
     SELECT department,
            (row_number() OVER (
-               PARTITION BY department ORDER BY prediction DESC, employee_number))::INT AS risk_rank,
+               PARTITION BY department ORDER BY prediction DESC, employee_number))::INT
+               AS risk_rank,
            employee_number, snapshot_id, prediction
     FROM ({LATEST_PER_PERSON}) QUALIFY risk_rank <= 20"""
 

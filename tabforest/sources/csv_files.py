@@ -105,7 +105,7 @@ def header_report(lines: DataFrame, names: Sequence[str], order: Sequence[str])
 
 def require_headers(spark: SparkSession, path: str, names: Sequence[str]) -> None:
     """Raise :class:`SchemaError`, with some examples, if any file's header is not ``names``."""
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_id"),
