@@ -8,6 +8,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,11 +19,12 @@ from tabforest.operators.model import FullModel
 from tabforest.plans.evaluation import error_summary
 from tabforest.plans.ingest import CsvLoader
 from tabforest.plans.scoring import open_model, write_predictions
-from tabforest.plans.serving import answer_table
+from tabforest.plans.serving import accepting_literals, answer
 from tabforest.plans.training import train
 from tabforest.presets import REQUEST_SCHEMA, STAFF_SCHEMA, STAFF_SPEC
 from tabforest.queries.listing import all_queries
 from tabforest.sources import storage
+from tabforest.sources.catalog import ModelCatalog
 from tabforest.sources.csv_files import read_csv
 from tabforest.sources.tables import GrowingTable, StoredTable
 from tabforest.spec import FeatureSpec
@@ -33,6 +35,7 @@ from tabforest.streaming.training import NewestModelReplies, retrain_on_arrival
 _OPTIONS = {
     "--input": {"required": True, "help": "the table, feed or folder of CSV files to read"},
     "--requests": {"required": True, "help": "Parquet files with request_id and payload"},
+    "--literals": {"action": "store_true", "help": "also accept rows in Python's notation"},
     "--model": {"required": True, "help": "a model folder; for reading, also model tables"},
     "--encoders": {"help": "the saved encoders, if the model is a bare forest"},
     "--output": {"required": True, "help": "the folder to write to"},
@@ -91,6 +94,10 @@ class Job:
         path = self.options.input
         return read_feed(self.spark, path, self.spark.read.parquet(path).schema)
 
+    def payloads(self, requests: DataFrame) -> DataFrame:
+        """The requests, with JSON for every payload in an accepted notation."""
+        return accepting_literals(requests) if self.options.literals else requests
+
 
 def _train(job: Job) -> None:
     """Fit a forest on four fifths of a labelled table, validate it and replace the saved model."""
@@ -112,7 +119,15 @@ def _score(job: Job) -> None:
 def _answer(job: Job) -> None:
     """Store one reply to each request of a table, in place of earlier output."""
     schema = job.spec().scoring_schema(job.schema())
-    answer_table(job.spark, job.model(), job.options.requests, job.options.output, schema)
+    requests = job.payloads(job.spark.read.parquet(job.options.requests))
+    StoredTable(job.spark, job.options.output).replace(answer(requests, job.model(), schema))
+
+
+def _publish(job: Job) -> None:
+    """Add a saved model to the model tables of a data folder, where it becomes the current one."""
+    catalog = ModelCatalog(job.spark, job.options.data, job.spec())
+    entry = catalog.add(job.model(), datetime.now(UTC).replace(tzinfo=None))
+    print(f"published as model {entry.model_id}")
 
 
 def _load_csv(job: Job) -> None:
@@ -133,7 +148,7 @@ def _stream_score(job: Job) -> None:
 def _stream_answer(job: Job) -> None:
     """Reply once to every request that arrives in a folder of Parquet files."""
     options, schema = job.options, job.spec().scoring_schema(job.schema())
-    requests = read_feed(job.spark, options.requests, REQUEST_SCHEMA)
+    requests = job.payloads(read_feed(job.spark, options.requests, REQUEST_SCHEMA))
     sink = (GrowingTable(job.spark, options.output), options.checkpoint, options.every)
     if options.follow:
         query = reply_once(requests, NewestModelReplies(job.spark, options.model, schema), *sink)
@@ -173,15 +188,17 @@ def _query(job: Job) -> None:
 
 _TABLE = ("--input", "--csv", "--check-header", "--schema")
 _MODEL = ("--model", "--encoders", "--spec")
+_REQUESTS = ("--requests", "--literals", "--schema")
 _STREAM = ("--output", "--checkpoint", "--every")
 _COMMANDS: dict[str, tuple[Callable[[Job], None], Sequence[str]]] = {
     "train": (_train, [*_TABLE, "--model", "--spec", "--split-key", "--trees", "--depth"]),
     "evaluate": (_evaluate, [*_MODEL, *_TABLE]),
     "score": (_score, [*_MODEL, *_TABLE, "--output", "--keys"]),
-    "answer": (_answer, [*_MODEL, "--requests", "--schema", "--output"]),
+    "answer": (_answer, [*_MODEL, *_REQUESTS, "--output"]),
+    "publish": (_publish, [*_MODEL, "--data"]),
     "load-csv": (_load_csv, ["--input", "--schema", "--output"]),
     "stream-score": (_stream_score, [*_MODEL, "--input", "--keys", *_STREAM]),
-    "stream-answer": (_stream_answer, [*_MODEL, "--requests", "--schema", "--follow", *_STREAM]),
+    "stream-answer": (_stream_answer, [*_MODEL, *_REQUESTS, "--follow", *_STREAM]),
     "stream-train": (_stream_train, ["--input", "--model", "--spec", "--split-key", *_STREAM]),
     "list": (_list, []),
     "query": (_query, ["--name", "--data", "--store"]),

@@ -8,6 +8,9 @@ class SchemaError(ValueError):
 class NoTrainingRowsError(ValueError):
     """No row is left to fit a model on."""
 
+    def __init__(self, message: str = "there is no usable row to train on") -> None:
+        super().__init__(message)
+
 
 class ModelError(ValueError):
     """A saved model is missing, of an unknown kind, or not the kind that the job needs."""

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tabforest.errors import NoTrainingRowsError
 from tabforest.functions.sql_text import quoted
 from tabforest.operators.stages import Stage, stage_param
 from tabforest.operators.tree_outputs import with_predictions
@@ -84,7 +85,7 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
     ``settings`` are parameters of MLlib's ``RandomForestRegressor`` that differ from
     ``FOREST_SETTINGS``. The number of bins rises to the size of the largest vocabulary. With
     ``slots`` the trees test those slots only, but still read the whole vector. A null label or
-    vector fails the fit.
+    vector fails the fit, and no rows at all raise :class:`NoTrainingRowsError`.
     """
 
     settings = stage_param("settings", "parameters for MLlib's RandomForestRegressor", dict)
@@ -121,8 +122,14 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
             width = len(slots) if slots else column.metadata["ml_attr"]["num_attrs"]
             described = {"ml_attr": {"attrs": {"nominal": attributes}, "num_attrs": width}}
             vector = vector.alias("features", metadata=described)
-        estimator = RandomForestRegressor(weightCol="weight", **settings)
-        fitted = estimator.fit(points.withColumn("features", vector))
+        # MLlib reads its input three times before it makes a binned copy of its own.
+        vectors = points.withColumn("features", vector).persist()
+        try:
+            if not vectors.count():
+                raise NoTrainingRowsError
+            fitted = RandomForestRegressor(weightCol="weight", **settings).fit(vectors)
+        finally:
+            vectors.unpersist()
 
         # MLlib shows the means and weights of its nodes only in its saved form.
         path = f"{scratch_folder(spark, 'forest')}/model"

@@ -35,17 +35,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def spread_for_reuse(df: DataFrame) -> DataFrame:
-    """Like :func:`spread` for a table that many passes will read: the shuffle is done only once.
+def store_for_reuse(df: DataFrame) -> DataFrame:
+    """Write down rows that many passes will read, in enough files for each pass to use all cores.
 
-    The parts are sized by adaptive execution and sorted, so that seeded draws by row position give
-    the same result in every run.
+    Rows that have to be dealt out for that are also sorted, so that seeded draws by row position
+    give the same result in every run.
     """
-    if not has_few_files(df):
-        return df
-    hashed = df.withColumn("_row_hash", F.expr("xxhash64(*)"))
-    dealt = hashed.hint("rebalance", "_row_hash").sortWithinPartitions("_row_hash")
-    return materialize(dealt.drop("_row_hash"))
+    if has_few_files(df):
+        hashed = df.withColumn("_row_hash", F.expr("xxhash64(*)"))
+        dealt = hashed.hint("rebalance", "_row_hash").sortWithinPartitions("_row_hash")
+        df = dealt.drop("_row_hash")
+    return materialize(df)
+
+
+def spread_for_reuse(df: DataFrame) -> DataFrame:
+    """For a few passes: store a table that has few files, and leave any other to be read again."""
+    return store_for_reuse(df) if has_few_files(df) else df
 
 
 def run_together(

@@ -41,8 +41,9 @@ def with_tree_outputs(
         scorable = wanted & scorable
     if _is_small(forest):
         return _with_compiled(df, forest, slots, scorable)
-    vectors = compiled_apart(F.when(scorable, packed(slots)))
-    return with_computed_once(df, "tree_outputs", _walked(forest, vectors))
+    # Packed beforehand, so that Spark need not hold the slots while Python works on the batch.
+    vectors = with_computed_once(df, "_vector", compiled_apart(F.when(scorable, packed(slots))))
+    return with_computed_once(vectors, "tree_outputs", _walked(forest, "_vector")).drop("_vector")
 
 
 def with_predictions(
@@ -110,7 +111,7 @@ def _single_bit(place: str) -> str:
     return f"coalesce(IF({in_word}, shiftleft(1L, {place}), 0L), 0L)"
 
 
-def _walked(forest: Forest, vectors: Column) -> Column:
+def _walked(forest: Forest, vectors: str) -> Column:
     rows = forest.rows()
     roots = np.flatnonzero([row.node_no == 0 for row in rows])
     slots = np.array([max(row.slot, 0) for row in rows])

@@ -4,7 +4,7 @@ Most jobs take *scored rows*, the result of :func:`scored_rows`, and are one sca
 aggregation that is combined within each task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from tabforest.functions.metrics import rmse, squared_error
 from tabforest.functions.sql_text import double, quoted, text_literal
+from tabforest.functions.validity import all_present
 from tabforest.operators.model import FullModel
 from tabforest.operators.ordering import with_position
+from tabforest.operators.parallelism import spread
+from tabforest.operators.projections import compiled_apart
+from tabforest.operators.tree_outputs import with_predictions
 
 
 def scored_rows(rows: DataFrame, model: FullModel) -> DataFrame:
@@ -46,26 +50,40 @@ def error_by_segment(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _side_by_side(rows: DataFrame, models: Iterable[FullModel]) -> DataFrame:
+    """Add ``scorable_<n>`` for each model and, where all of them are true, ``prediction_<n>``.
+
+    Each model codes the rows in its own way. All trees then read from the one, wider row.
+    """
+    shared = {name.lower() for name in rows.columns}
+    places: dict[str, int] = {}
+    forests, scorable = {}, {}
+    for no, model in enumerate(models):
+        slots = model.coding.slots
+        own = {name: f"_{no}_{name}" for name in slots if name.lower() not in shared}
+        coded = {alias: compiled_apart(F.expr(quoted(name))) for name, alias in own.items()}
+        rows = model.coding.apply(rows).withColumns(coded)
+        slots = [own.get(name, name) for name in slots]
+        scorable[f"scorable_{no}"] = all_present(rows.schema, slots)
+        in_wide_row = [places.setdefault(name, len(places)) for name in slots]
+        forests[f"prediction_{no}"] = model.forest.moved(in_wide_row)
+    return with_predictions(rows.withColumns(scorable), forests, list(places))
+
+
 def compare_models(rows: DataFrame, models: Mapping[int | str, FullModel]) -> DataFrame:
     """Rank models by their error on the labelled rows that all of them can score, in one scan.
 
     One row per ``model``, with ``scorable_rows``, ``common_rows``, ``rmse`` and ``rmse_rank``.
     """
-    columns = {name: f"prediction_{no}" for no, name in enumerate(models)}
-    scored = rows.where("label IS NOT NULL")
-    for name, model in models.items():
-        scored = model.transform(scored).withColumnRenamed("prediction", columns[name])
-    common = " AND ".join(f"{column} IS NOT NULL" for column in columns.values())
-    scored = scored.withColumn("label", F.expr(f"IF({common}, label, NULL)"))
-
+    scored = _side_by_side(spread(rows.where("label IS NOT NULL")), models.values())
     results = [
         F.struct(
             F.lit(name).alias("model"),
-            F.count(column).alias("scorable_rows"),
-            F.count("label").alias("common_rows"),
-            rmse(column).alias("rmse"),
+            F.count_if(f"scorable_{no}").alias("scorable_rows"),
+            F.count(f"prediction_{no}").alias("common_rows"),
+            rmse(f"prediction_{no}").alias("rmse"),
         )
-        for name, column in columns.items()
+        for no, name in enumerate(models)
     ]
     better = "size(filter(results, other -> other.rmse < rmse))"
     return (

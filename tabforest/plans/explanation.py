@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforest.functions.draws import choice_sql, uniform_sql
@@ -32,10 +32,10 @@ def feature_importance(spark: SparkSession, model: FullModel) -> DataFrame:
     )
 
 
-def _distinct_outputs(rows: DataFrame, model: FullModel, forest: Forest, key: str) -> DataFrame:
-    """``key`` and ``tree_outputs``, once for each scorable row and its copies."""
+def _outputs(rows: DataFrame, model: FullModel, forest: Forest) -> DataFrame:
+    """The rows that ``model`` can score, with the ``tree_outputs`` of ``forest``."""
     outputs = with_tree_outputs(model.coding.apply(rows), forest, model.coding.slots)
-    return outputs.select(quoted(key), "tree_outputs").where("tree_outputs IS NOT NULL").distinct()
+    return outputs.where("tree_outputs IS NOT NULL")
 
 
 def tree_spread(rows: DataFrame, model: FullModel, key: str) -> DataFrame:
@@ -44,7 +44,7 @@ def tree_spread(rows: DataFrame, model: FullModel, key: str) -> DataFrame:
     tree_nos = range(len(forest.trees))
     squares = " + ".join(f"pow(tree_outputs[{no}] - prediction, 2)" for no in tree_nos)
     return (
-        _distinct_outputs(rows, model, forest, key)
+        _outputs(rows, model, forest)
         .withColumn("prediction", mean_output(tree_nos))
         .selectExpr(
             quoted(key),
@@ -53,6 +53,7 @@ def tree_spread(rows: DataFrame, model: FullModel, key: str) -> DataFrame:
             "array_max(tree_outputs) AS highest_tree",
             f"sqrt(({squares}) / {len(tree_nos)}) AS tree_stddev",
         )
+        .distinct()
     )
 
 
@@ -69,12 +70,10 @@ def _number_leaves(node: Node, credits: dict[int, float], paths: list[dict[int,
     return replace(node, children=tuple(children))
 
 
-def reasons(rows: DataFrame, model: FullModel, key: str, top: int = 3) -> DataFrame:
-    """Per scorable ``key``, the ``top`` features that moved its score most.
+def _contributions(rows: DataFrame, model: FullModel, key: str) -> DataFrame:
+    """Per scorable ``key``, a column ``_amount<n>`` with each slot's mean credit per tree.
 
-    Each step down a tree credits the change in the node mean to the feature that was tested. A
-    feature's ``contribution`` is its mean credit per tree, so the contributions and the mean of the
-    roots add up to the score. The credits depend on the leaf alone, so they are looked up.
+    A row's credits in a tree depend on its leaf alone, so they are looked up by leaf number.
     """
     trees = model.forest.trees
     numbered, credits = [], defaultdict(list)
@@ -83,24 +82,38 @@ def reasons(rows: DataFrame, model: FullModel, key: str, top: int = 3) -> DataFr
         numbered.append(_number_leaves(tree, {}, paths))
         for slot in {slot for path in paths for slot in path}:
             by_leaf = ", ".join(double(path.get(slot, 0)) for path in paths)
-            credits[slot].append(f"get(array({by_leaf}), leaves[{tree_no}])")
+            credits[slot].append(f"get(array({by_leaf}), _leaf{tree_no})")
+
+    def amount(slot: int) -> Column:
+        mean = F.expr(f"({' + '.join(credits[slot]) or '0D'}) / {len(trees)}")
+        return compiled_apart(mean).alias(f"_amount{slot}")
+
+    leaf_nos = (f"int(tree_outputs[{no}]) AS _leaf{no}" for no in range(len(trees)))
+    leaves = _outputs(rows, model, Forest(tuple(numbered))).selectExpr(quoted(key), *leaf_nos)
+    return leaves.distinct().select(quoted(key), *map(amount, range(len(model.spec.features))))
+
 
-    contributions = ", ".join(
-        f"({' + '.join(credits[slot]) or '0D'}) / {len(trees)}"
-        for slot in range(len(model.spec.features))
+def reasons(rows: DataFrame, model: FullModel, key: str, top: int = 3) -> DataFrame:
+    """Per scorable ``key``, the ``top`` features that moved its score most.
+
+    Each step down a tree credits the change in the node mean to the feature that was tested. A
+    feature's ``contribution`` is its mean credit per tree, so the contributions and the mean of the
+    roots add up to the score.
+    """
+    contributions = _contributions(rows, model, key)
+    amounts = contributions.columns[1:]
+    # Sorting plain numbers is quick. Only the slots that reach the cut-off are sorted as entries.
+    sizes = f"array({', '.join(f'abs({amount})' for amount in amounts)})"
+    cut_off = f"get(sort_array({sizes}), {max(len(amounts) - top, 0)})"
+    entries = ", ".join(
+        f"IF(abs({amount}) >= _cut_off AND {amount} != 0, "
+        f"struct(-abs({amount}) AS size, {slot} AS slot, {amount} AS amount), NULL)"
+        for slot, amount in enumerate(amounts)
     )
-    leading = f"""
-        slice(
-            sort_array(filter(
-                transform(contributions, (amount, slot) -> struct(-abs(amount), slot, amount)),
-                entry -> entry.amount != 0)),
-            1, {top:d})"""
+    leading = f"slice(sort_array(array_compact(array({entries}))), 1, {top:d})"
     names = ", ".join(map(text_literal, model.spec.features))
-    leaves = _distinct_outputs(rows, model, Forest(tuple(numbered)), key).selectExpr(
-        quoted(key), "CAST(tree_outputs AS array<int>) AS leaves"
-    )
     return (
-        leaves.withColumn("contributions", F.expr(f"array({contributions})"))
+        contributions.withColumn("_cut_off", F.expr(cut_off))
         .selectExpr(quoted(key), f"{leading} AS leading")
         .select(quoted(key), F.posexplode_outer("leading"))
         .where("pos IS NOT NULL")

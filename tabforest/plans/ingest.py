@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabforest.sources.csv_files import BAD_VALUE, BAD_WIDTH, data_lines, parse_lines
+from tabforest.sources.csv_files import BAD_VALUE, BAD_WIDTH, scan_lines
 from tabforest.sources.row_batches import accepted_rows, rejections
-from tabforest.sources.scratch import materialize
+from tabforest.sources.scratch import materialize, short_lived_scratch
 from tabforest.sources.tables import GrowingTable, StoredTable
 
 log = logging.getLogger(__name__)
@@ -41,13 +41,11 @@ class CsvLoader:
             spark, f"{folder}/quarantine", "file_name STRING, line_text STRING, reason STRING"
         )
 
+    @short_lived_scratch()
     def load(self, path: str) -> None:
         """Load the files at ``path`` that have not been loaded before."""
-        lines = parse_lines(data_lines(self.spark.read, path), self.schema)
-        # Written down so that the files are parsed once for both tables.
-        lines = materialize(
-            lines.withColumn("line_text", F.expr("IF(fault IS NULL, NULL, line_text)"))
-        )
+        # Written down so that the files are parsed once, and in full, for both tables.
+        lines = materialize(scan_lines(self.spark.read, path, self.schema))
         sound = lines.where("fault IS NULL").drop("line_text", "fault")
         malformed = lines.where("fault IS NOT NULL").selectExpr(
             "file_name", "line_text", "fault AS reason"

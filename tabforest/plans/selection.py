@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tabforest.functions.draws import BUCKETS
 from tabforest.operators.forest import FOREST_SETTINGS
 from tabforest.operators.model import FullModel
-from tabforest.operators.parallelism import run_together
+from tabforest.operators.parallelism import run_together, spread_for_reuse, store_for_reuse
 from tabforest.operators.split import TRAIN, VALID, side
 from tabforest.plans.evaluation import compare_models
 from tabforest.plans.training import Holdout
@@ -41,6 +41,7 @@ def _resplit(rows: DataFrame, spec: FeatureSpec, new_side: Column) -> Holdout:
 
 def cross_validate(rows: DataFrame, spec: FeatureSpec, folds: int = 5) -> DataFrame:
     """One row per fold: the error on that range of buckets of a forest fitted on the others."""
+    rows = store_for_reuse(rows)
 
     def assess(fold_no: int) -> dict:
         sides = F.lit([VALID if no == fold_no else TRAIN for no in range(folds)])
@@ -53,6 +54,7 @@ def cross_validate(rows: DataFrame, spec: FeatureSpec, folds: int = 5) -> DataFr
 
 def learning_curve(rows: DataFrame, spec: FeatureSpec, bucket_limits: Sequence[int]) -> DataFrame:
     """One row per limit: the errors of a forest fitted on the training buckets below it."""
+    rows = store_for_reuse(rows)
 
     def assess(limit: int) -> dict:
         in_use = F.expr(f"split_name = '{VALID}' OR bucket_no < {limit:d}")
@@ -80,7 +82,7 @@ def compare_feature_sets(
         [slot for slot, name in enumerate(spec.features) if name not in names]
         for names in left_out.values()
     ]
-    holdout = Holdout(rows, spec)
+    holdout = Holdout(store_for_reuse(rows), spec)
     forests = run_together(rows.sparkSession, lambda slots: holdout.fit(slots=slots), slot_sets)
     results = (
         {"feature_set": name, "feature_count": len(slots), **result._asdict()}
@@ -102,7 +104,7 @@ def tune_grid(
     its settings would, without further passes over the data.
     """
     grid = sorted(product(tree_counts, depths))
-    holdout = Holdout(rows, spec)
+    holdout = Holdout(spread_for_reuse(rows), spec)
     largest = holdout.fit(numTrees=max(tree_counts), maxDepth=max(depths))
     forests = [largest.cut(*setting) if largest else None for setting in grid]
     results = holdout.compare(forests)
@@ -131,7 +133,7 @@ def grow_until_stable(
 
     Earlier trees are kept, so each size costs only the fit of its new trees.
     """
-    holdout = Holdout(rows, spec)
+    holdout = Holdout(store_for_reuse(rows), spec)
     forest, tried = None, []
     for size in range(step, max_trees + 1, step):
         # MLlib adds the partition number to the seed, so seeds lie far apart.
@@ -161,7 +163,7 @@ def eliminate_features(rows: DataFrame, spec: FeatureSpec, fits: int, drop: int)
     """
     if (fits - 1) * drop >= len(spec.features):
         raise ValueError("no feature would be left for the last fit")
-    holdout = Holdout(rows, spec)
+    holdout = Holdout(store_for_reuse(rows), spec)
     slots = list(range(len(spec.features)))
     forests, rankings = [], []
     for _ in range(fits):
@@ -186,11 +188,12 @@ def promote_if_better(
 
     Both are measured on the validation rows that both can score. A tie keeps the saved model.
     """
+    rows = spread_for_reuse(rows)
     holdout = Holdout(rows, spec)
     contenders = {"saved": saved}
     scored_rows, errors = 0, {"saved": None, "new": None}
-    if holdout.can_fit:
-        contenders["new"] = holdout.model(holdout.fit())
+    if forest := holdout.fit():
+        contenders["new"] = holdout.model(forest)
         for result in compare_models(side(rows, VALID), contenders).collect():
             scored_rows, errors[result.model] = result.common_rows, result.rmse
 

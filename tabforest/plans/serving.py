@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabforest.functions.codes import encode
+from tabforest.functions.literals import literal_as_json
 from tabforest.functions.sql_text import quoted, text_literal
 from tabforest.functions.times import month_of, within
 from tabforest.operators.model import FullModel
@@ -70,15 +71,16 @@ def answer(requests: DataFrame, model: FullModel | None, schema: StructType) ->
     return answer_batches(_bound_requests(requests, schema, keys), model, keys)
 
 
+def accepting_literals(requests: DataFrame) -> DataFrame:
+    """The requests, a table or a stream, with payloads in Python's notation turned into JSON."""
+    return requests.withColumn("payload", literal_as_json(requests.payload))
+
+
 def answer_table(
-    spark: SparkSession, model: FullModel | str, requests_path: str, output: str, schema: StructType
+    spark: SparkSession, model_location: str, requests_path: str, output: str, schema: StructType
 ) -> DataFrame:
-    """The serving job: store one reply per request of a Parquet table, and return the replies.
-
-    ``model`` is a loaded model, or the location of one.
-    """
-    if isinstance(model, str):
-        model = open_model(spark, model)
+    """The serving job: store one reply per request of a Parquet table, and return the replies."""
+    model = open_model(spark, model_location)
     replies = answer(spark.read.parquet(requests_path), model, schema)
     return StoredTable(spark, output).replace(replies)
 

@@ -64,8 +64,7 @@ def split_rows(table: DataFrame, spec: FeatureSpec, key: str | None = None) -> D
     """
     rows = labelled(table, spec)
     rows = keyed_split(rows, key) if key else random_split(rows)
-    usable_side = F.when(is_usable(rows.schema, spec), rows.split_name)
-    return spread_for_reuse(rows.withColumn("split_name", usable_side))
+    return rows.withColumn("split_name", F.when(is_usable(rows.schema, spec), rows.split_name))
 
 
 def fit_encoders(rows: DataFrame, spec: FeatureSpec) -> PipelineModel:
@@ -75,8 +74,6 @@ def fit_encoders(rows: DataFrame, spec: FeatureSpec) -> PipelineModel:
 
 def fit_model(rows: DataFrame, spec: FeatureSpec, **settings) -> FullModel:
     """Learn encoders and forest from all ``rows``, which must be usable."""
-    if rows.isEmpty():
-        raise NoTrainingRowsError("there is no usable row to train on")
     rows = spread_for_reuse(rows)
     encoders = fit_encoders(rows, spec)
     return FullModel(encoders, ForestRegressor(**settings).fit(encoders.transform(rows)))
@@ -85,27 +82,26 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, **settings) -> FullModel:
 class Holdout:
     """Split rows with encoders learned from the training side, ready to try forests on.
 
-    Nothing is cached: MLlib keeps its own binned copy of the training rows during a fit, and every
-    other pass is a plain scan.
+    The rows are read once for the encoders, once per fit and once per assessment.
     """
 
     def __init__(self, rows: DataFrame, spec: FeatureSpec) -> None:
         training = side(rows, TRAIN)
-        self.can_fit = not training.isEmpty()
         self.encoders = fit_encoders(training, spec)
         self._rows = rows
         self._points = self.encoders.transform(training).select("label", "features")
 
     def fit(self, **settings) -> Forest | None:
         """A forest with the given :class:`ForestRegressor` arguments; ``None`` without rows."""
-        if not self.can_fit:
+        try:
+            return ForestRegressor(**settings).fit(self._points).forest
+        except NoTrainingRowsError:
             return None
-        return ForestRegressor(**settings).fit(self._points).forest
 
     def model(self, forest: Forest | None) -> FullModel:
         """The forest together with the encoders."""
         if forest is None:
-            raise NoTrainingRowsError("there is no usable row to train on")
+            raise NoTrainingRowsError
         return FullModel(self.encoders, ForestModel(forest))
 
     def assess(self, forest: Forest | None, both_sides: bool = False) -> Assessment:
@@ -120,7 +116,7 @@ class Holdout:
         Training rows are scored, for ``train_rmse``, only with ``both_sides``.
         """
         names = [f"prediction_{no}" for no in range(len(forests))]
-        if self.can_fit:
+        if all(forests):
             coding, split_name = Coding(self.encoders), F.col("split_name")
             wanted = split_name.isNotNull() if both_sides else split_name == VALID
             named = dict(zip(names, forests))
@@ -164,7 +160,7 @@ def train(
     The new model replaces any earlier one in ``model_dir``. If none can be fitted, this raises and
     leaves the earlier one in force.
     """
-    rows = split_rows(table, spec, split_key)
+    rows = spread_for_reuse(split_rows(table, spec, split_key))
     holdout = Holdout(rows, spec)
     model = holdout.model(holdout.fit(**settings))
     result = holdout.assess(model.forest)

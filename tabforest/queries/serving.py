@@ -22,13 +22,19 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's stored reply to each request."""
     return serving.answer_table(
         spark,
-        model=data_dir,
+        model_location=data_dir,
         requests_path=table_path(data_dir, "score_requests"),
         output=scratch_folder(spark, "replies"),
         schema=SCORING_SCHEMA,
     )
 
 
+def answer_literal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to each request when rows may also be written as Python lists and tuples."""
+    requests = serving.accepting_literals(inputs.requests(spark, data_dir))
+    return serving.answer(requests, inputs.current_model(spark, data_dir), SCORING_SCHEMA)
+
+
 def requests_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to each request from the model that was current when it came in."""
     requests = inputs.requests(spark, data_dir)

@@ -7,11 +7,11 @@ whose codes it was trained with.
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tabforest.errors import ModelError
 from tabforest.operators.encoders import stored_encoders
@@ -19,7 +19,7 @@ from tabforest.operators.forest import ForestModel
 from tabforest.operators.model import FullModel
 from tabforest.presets import STAFF_SPEC
 from tabforest.sources import storage
-from tabforest.sources.tables import table_path
+from tabforest.sources.tables import small_table, table_path
 from tabforest.spec import CodeBook, FeatureSpec
 from tabforest.trees import Forest
 
@@ -46,22 +46,25 @@ class CatalogEntry(NamedTuple):
 
 
 class ModelCatalog:
-    """Reads the model tables of a folder. ``spec`` says which column each slot stands for."""
+    """The model tables of a folder. ``spec`` says which column each slot stands for."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = STAFF_SPEC) -> None:
         self.spark = spark
         self.folder = folder
         self.spec = spec
+        self._entries: list[CatalogEntry] | None = None
 
     def exists(self) -> bool:
         """Whether the folder holds model tables."""
         return storage.exists(self.spark, table_path(self.folder, "saved_models"))
 
-    @cached_property
+    @property
     def entries(self) -> list[CatalogEntry]:
-        """All models, oldest first."""
-        entries = (CatalogEntry(*row) for row in self._rows("saved_models"))
-        return sorted(entries, key=lambda entry: entry.saved_at)
+        """All models, oldest first. They are listed once, so a job sees the same throughout."""
+        if self._entries is None:
+            entries = (CatalogEntry(*row) for row in self._rows("saved_models"))
+            self._entries = sorted(entries, key=lambda entry: entry.saved_at)
+        return self._entries
 
     def of_kind(self, kind: str) -> list[CatalogEntry]:
         """The ``full`` or the ``bare`` models, oldest first."""
@@ -99,6 +102,30 @@ class ModelCatalog:
         """A model's forest, without encoders."""
         return self._forests([entry.model_id])[entry.model_id]
 
+    def add(self, model: FullModel, saved_at: datetime) -> CatalogEntry:
+        """Append a full model to tables that are folders, or start them. ``saved_at`` is in UTC.
+
+        The model is listed last, so one that was only half written is never seen.
+        """
+        if model.spec.features != self.spec.features:
+            raise ModelError(f"the model does not have the features of those in {self.folder}")
+        model_id = 1
+        if storage.exists(self.spark, table_path(self.folder, "forest_nodes")):
+            model_id += self._table("forest_nodes").agg(F.max("model_id")).first()[0] or 0
+        codes = [(name, *entry) for name, book in model.codes.items() for entry in book.items()]
+        nodes = [node[:-1] for node in model.forest.rows()]
+        for name, key, rows in (("forest_nodes", "node", nodes), ("model_codes", "entry", codes)):
+            keyed = (((model_id << 32) + no, model_id, *row) for no, row in enumerate(rows))
+            self._append(name, keyed, f"{key}_id long, {_SCHEMAS[name]}")
+        entry = CatalogEntry(model_id, "full", saved_at, model_id)
+        self._append("saved_models", [entry], _SCHEMAS["saved_models"])
+        self._entries = None
+        return entry
+
+    def _append(self, name: str, rows: Iterable[Sequence], columns: str) -> None:
+        table = small_table(self.spark, rows, columns)
+        table.coalesce(1).write.parquet(table_path(self.folder, name), mode="append")
+
     def _codes(self, model_ids: Iterable[int]) -> dict[int, dict[str, CodeBook]]:
         codes = {model_id: {name: {} for name in self.spec.text_features} for model_id in model_ids}
         for model_id, name, category, code in self._rows("model_codes", list(codes)):
@@ -120,8 +147,11 @@ class ModelCatalog:
             raise ModelError(f"{self.folder} has no trees for the models {missing}")
         return {model_id: ForestModel(Forest.from_rows(rows)) for model_id, rows in nodes.items()}
 
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(table_path(self.folder, name))
+
     def _rows(self, name: str, model_ids: list[int] | None = None) -> list[Row]:
-        table = self.spark.read.schema(_SCHEMAS[name]).parquet(table_path(self.folder, name))
+        table = self._table(name)
         if model_ids is not None:
             table = table.where(table.model_id.isin(model_ids))
         rows = table.limit(MAX_MODEL_ROWS + 1).collect()

@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabforest.errors import SchemaError
 from tabforest.functions.sql_text import quoted
-from tabforest.operators.projections import with_computed_once
+from tabforest.operators.projections import compiled_apart
 
 BAD_WIDTH, BAD_VALUE = "bad_width", "bad_value"
 NOT_BLANK = "trim(line_text) != ''"
@@ -32,40 +32,47 @@ def read_csv(
     """
     if check_header:
         require_headers(spark, path, schema.names)
-    return parse_lines(data_lines(spark.read, path), schema).drop("line_text", "fault")
+    return scan_lines(spark.read, path, schema).drop("fault", "line_text")
 
 
 def stream_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of :func:`read_csv`, as files land in the folder."""
-    return parse_lines(data_lines(spark.readStream, path), schema).drop("line_text", "fault")
-
-
-def data_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of the lines after each header. Large files are split."""
-    # No line holds a carriage return, so with that separator a line is a single field.
-    options = {"header": True, "sep": "\r", "quote": "", "recursiveFileLookup": True}
-    lines = reader.schema("line_text string").csv(path, **options)
-    return lines.select(_export_name().alias("file_name"), "line_text")
-
-
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the typed fields of ``line_text`` and its ``fault``: bad width, bad value or null."""
-    # Java reads the digits of any script as a number. A carriage return before the foreign ones
-    # spoils such a number, and is taken out of text fields again.
-    guarded = F.regexp_replace("line_text", r"[^\x00-\x7f\P{Nd}]", "\r$0")
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_faulty_line"}
-    fields = F.from_csv(guarded, f"{schema.toDDL()}, _faulty_line STRING", options)
-
-    def value(column) -> str:
-        field = f"_fields.{quoted(column.name)}"
-        return rf"replace({field}, '\r')" if isinstance(column.dataType, StringType) else field
-
-    has_width = F.size(split_fields(F.col("line_text"))) == len(schema)
-    fault = F.when(has_width, BAD_VALUE).otherwise(BAD_WIDTH)
-    return with_computed_once(lines, "_fields", fields).select(
-        *lines.columns,
-        *(F.expr(f"{value(column)} AS {quoted(column.name)}") for column in schema),
-        F.when(F.isnotnull("_fields._faulty_line"), fault).alias("fault"),
+    return scan_lines(spark.readStream, path, schema).drop("fault", "line_text")
+
+
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+) -> DataFrame:
+    """The rows of :func:`read_csv`, with the ``fault`` and ``line_text`` of a malformed line.
+
+    The fault is a bad width or else a bad value. Spark parses only the columns that a query uses,
+    so a query that asks for faults must use them all. Large files are split among tasks.
+    """
+    # Java reads the digits of any script as a number. Taken as Latin-1, the bytes of UTF-8 have no
+    # digits but 0 to 9, and text fields can be turned back into the same bytes.
+    fields = reader.schema(f"{schema.toDDL()}, line_text STRING").csv(
+        path,
+        header=True,
+        encoding="ISO-8859-1",
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="line_text",
+        recursiveFileLookup=True,
+    )
+
+    def value(column: StructField) -> Column:
+        name = quoted(column.name)
+        if not isinstance(column.dataType, StringType):
+            return F.expr(name)
+        as_utf8 = compiled_apart(F.expr(f"make_valid_utf8(string(encode({name}, 'ISO-8859-1')))"))
+        is_ascii = F.expr(f"length({name}) = octet_length({name})")
+        return F.when(is_ascii, F.expr(name)).otherwise(as_utf8).alias(column.name)
+
+    width = F.array_size(split_fields(F.col("line_text")))
+    return fields.select(
+        F.expr(_export_name()).alias("file_name"),
+        *map(value, schema),
+        "line_text",
+        F.when(width == len(schema), BAD_VALUE).when(width.isNotNull(), BAD_WIDTH).alias("fault"),
     )
 
 
@@ -117,14 +124,17 @@ def require_headers(spark: SparkSession, path: str, names: Sequence[str]) -> Non
         raise SchemaError(f"headers disagree with the schema, as in {examples}")
 
 
-def _export_name() -> Column:
-    """The name in the path's ``file_name=`` folder, or else the name of the file itself."""
+def _export_name() -> str:
+    """SQL for the name in the path's ``file_name=`` folder, or else that of the file itself."""
 
-    def unescaped(text: str) -> str:
-        return f"url_decode(replace({text}, '+', '%2B'))"
+    def unescaped(text: str, times: int) -> str:
+        plain = text
+        for _ in range(times):
+            plain = f"url_decode(replace({plain}, '+', '%2B'))"
+        return f"IF(contains(_metadata.file_path, '%'), {plain}, {text})"
 
     # Spark escapes a value to make a folder name of it, and again to make a URI of the path.
     folder = "substring_index(substring_index(_metadata.file_path, '/file_name=', -1), '/', 1)"
-    named = unescaped(unescaped(f"replace({folder}, '__HIVE_DEFAULT_PARTITION__')"))
+    named = unescaped(f"replace({folder}, '__HIVE_DEFAULT_PARTITION__')", times=2)
     in_parts = "contains(_metadata.file_path, '/file_name=')"
-    return F.expr(f"IF({in_parts}, {named}, {unescaped('_metadata.file_name')})")
+    return f"IF({in_parts}, {named}, {unescaped('_metadata.file_name', times=1)})"

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforest.sources.storage import OwnPath
 
+_short_lived: ContextVar[list[OwnPath]] = ContextVar("short_lived")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,9 +26,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
     folder = OwnPath(spark, f"{_shared_folder(spark)}/tabforest-{purpose}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
+    _short_lived.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread takes within the block, when the block ends.
+
+    It is for steps whose results are stored elsewhere, above all those that a stream repeats.
+    """
+    folders: list[OwnPath] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to shared storage and return the written table.
 

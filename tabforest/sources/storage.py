@@ -63,6 +63,7 @@ class OwnPath:
     def remove(self) -> None:
         """Remove what was written to the path."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Create the path as a folder that is removed when the application ends."""

@@ -1,5 +1,6 @@
 """Reading Parquet feeds as streams, and starting queries on them."""
 
+import threading
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -8,8 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB need not fit on the executors' heaps, and a batch uploads only its changes.
+# Counting the rows in it would cost a further read for every write.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -43,18 +52,20 @@ def start(
     """Start or resume a query that looks for input every ``interval``, such as ``"1 minute"``.
 
     Without an interval the query works off what has arrived and then ends. Unless the session
-    names a state store, state is kept in RocksDB, so that it need not fit on the executors' heaps.
+    names a state store, state is kept in RocksDB. The session's settings are left as they were.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
     # A query copies the session's settings when it starts.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def append_to_folder(

@@ -11,6 +11,7 @@ from tabforest.errors import NoTrainingRowsError
 from tabforest.plans.serving import answer
 from tabforest.plans.training import train
 from tabforest.sources.model_store import load_model
+from tabforest.sources.scratch import short_lived_scratch
 from tabforest.sources.tables import GrowingTable
 from tabforest.sources.versions import VersionedFolder
 from tabforest.spec import FeatureSpec
@@ -37,7 +38,8 @@ def retrain_on_arrival(
     def retrain(batch: DataFrame, batch_no: int) -> None:
         history.append(batch, batch_no)
         try:
-            train(history.read(), spec, model_dir, split_key)
+            with short_lived_scratch():
+                train(history.read(), spec, model_dir, split_key)
         except NoTrainingRowsError:
             log.warning("no usable training row has arrived yet, so there is no model")
 

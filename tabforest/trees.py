@@ -69,6 +69,13 @@ class Node:
             return Node(self.mean, self.weight)
         return replace(self, children=tuple(child.cut(depth - 1) for child in self.children))
 
+    def moved(self, places: Sequence[int]) -> Node:
+        """This tree for vectors that hold slot ``n`` at ``places[n]``."""
+        if not self.children:
+            return self
+        children = tuple(child.moved(places) for child in self.children)
+        return replace(self, slot=places[self.slot], children=children)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -127,6 +134,10 @@ class Forest:
         """
         return Forest(tuple(tree.cut(depth) for tree in self.trees[:num_trees]))
 
+    def moved(self, places: Sequence[int]) -> Forest:
+        """This forest for vectors that hold slot ``n`` at ``places[n]``."""
+        return Forest(tuple(tree.moved(places) for tree in self.trees))
+
     def importances(self, slots: Iterable[int]) -> dict[int, float]:
         """Each slot's share of a tree's fall in squared error, averaged over trees that split.
 

@@ -11,7 +11,7 @@ import pytest
 from tabforest import FeatureSpec, StoredTable, load_model
 from tabforest.cli import main
 from tabforest.presets import STAFF_SCHEMA
-from tabforest.queries import serving_sql, streams_sql, training_sql
+from tabforest.queries import scoring_sql, serving_sql, streams_sql, training_sql
 from tabforest.sources.tables import GrowingTable, table_path
 from tests import by_hand, made_up
 from tests.duck import assert_matches_sql
@@ -93,11 +93,22 @@ def test_stream_train_feeds_a_following_server(spark, odd_dir, tmp_path):
 
     run("stream-train", input=table_path(odd_dir, "employees"), **folders("history"))
     requests = table_path(odd_dir, "score_requests")
-    run("stream-answer", "--follow", requests=requests, **folders("replies"))
+    run("stream-answer", "--follow", "--literals", requests=requests, **folders("replies"))
     replies = GrowingTable(spark, str(tmp_path / "replies")).read().collect()
     assert {row.status for row in replies if row.model_version == 1} == {"ok", "empty", "error"}
 
 
+def test_a_published_model_can_be_scored_with_sql_alone(spark, odd_tables, tmp_path):
+    tables = {name: odd_tables[name] for name in ("employees", "staff_snapshots")}
+    data_dir, model_dir = made_up.write_tables(tables, tmp_path / "data"), tmp_path / "model"
+    run("train", input=table_path(data_dir, "employees"), model=model_dir)
+    run("publish", model=model_dir, data=data_dir)
+    feed = spark.read.parquet(table_path(data_dir, "staff_snapshots"))
+    scored = load_model(spark, str(model_dir)).transform(feed)
+    predictions = scored.select("snapshot_id", "employee_number", "prediction")
+    assert_matches_sql(predictions, scoring_sql.SCORE_WITH_SAVED_MODEL, data_dir)
+
+
 def test_load_csv_shows_its_totals(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text("size\n1\n2\nthree\n")
     run("load-csv", input=tmp_path / "a.csv", schema="size int", output=tmp_path / "store")

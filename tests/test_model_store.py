@@ -2,6 +2,7 @@
 
 import json
 import sys
+from datetime import datetime
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -25,6 +26,7 @@ from tabforest import (
 from tabforest.operators.stages import stage_param
 from tabforest.presets import STAFF_SPEC
 from tabforest.sources import catalog
+from tabforest.sources.tables import read_table
 
 
 class Capper(Stage, Transformer):
@@ -142,6 +144,28 @@ def test_model_tables_are_ordered_by_time_of_saving_and_kind(spark, odd_dir):
         models.newest("bare", skip=1)
 
 
+def test_added_models_read_back_and_a_half_written_one_is_never_seen(
+    spark, odd_dir, folder, monkeypatch
+):
+    given = catalog.ModelCatalog(spark, odd_dir)
+    older, newer = given.load(given.entries[:2])
+    tables = catalog.ModelCatalog(spark, folder)
+    tables.add(older, datetime(2025, 3, 1))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(catalog, "CatalogEntry", None)
+        tables.add(older, datetime(2025, 3, 2))
+    tables.add(newer, datetime(2025, 3, 3))
+
+    assert tables.entries == [
+        (1, "full", datetime(2025, 3, 1), 1),
+        (3, "full", datetime(2025, 3, 3), 3),
+    ]
+    current = open_model(spark, folder)
+    assert (current.forest, current.codes) == (newer.forest, newer.codes)
+    for name in ("saved_models", "model_codes", "forest_nodes"):
+        assert read_table(spark, folder, name).dtypes == read_table(spark, odd_dir, name).dtypes
+
+
 def test_a_model_too_large_for_memory_is_refused_not_cut_short(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(catalog, "MAX_MODEL_ROWS", 50)
     with pytest.raises(ModelError, match="more than 50 rows of forest_nodes"):

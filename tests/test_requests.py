@@ -1,18 +1,23 @@
 """Row batches and request payloads. The damaged payloads are made up for the tests."""
 
+import ast
 import json
 import logging
 import random
+from contextlib import suppress
 
 import pytest
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tabforest import SchemaError, StoredTable, answer, from_rows, score_rows
 from tabforest.plans.ingest import accept_batches
+from tabforest.plans.serving import accepting_literals
 from tabforest.presets import SCORING_SCHEMA
+from tabforest.queries.serving import answer_literal_requests
+from tabforest.sources.catalog import ModelCatalog
 from tabforest.sources.payloads import bind_payloads
 from tabforest.sources.row_batches import accepted_rows, bind_batches, rejections
-from tabforest.sources.tables import small_table
+from tabforest.sources.tables import read_table, small_table
 from tests import by_hand, made_up
 from tests.duck import assert_same_rows
 
@@ -107,3 +112,50 @@ def test_without_a_model_every_request_with_rows_fails(spark):
     requests = small_table(spark, enumerate(payloads), "request_id long, payload string")
     replies = answer(requests, None, SCHEMA).collect()
     assert_same_rows(replies, [(0, "empty", None), (1, "error", None), (2, "error", None)])
+
+
+def as_json(spark, payloads) -> list:
+    requests = accepting_literals(small_table(spark, zip(payloads), "payload string"))
+    return [by_hand.read_payload(row.payload) for row in requests.collect()]
+
+
+def test_rows_in_pythons_notation_and_in_json_keep_their_values(spark):
+    rng = random.Random(2)
+    parts = ["'", '"', "\\", "x41", "(", ")", ",]", "None", "\n", "\x07", "\xa0", "é", "\U0001f600"]
+
+    def value():
+        text = "".join(rng.choices(parts, k=rng.randint(0, 4)))
+        return rng.choice([text, text, -7, 2.5, None, True, False])
+
+    batches = [
+        [[value() for _ in range(rng.randint(0, 4))] for _ in range(rng.randint(0, 3))]
+        for _ in range(2_000)
+    ]
+    for write in (repr, lambda rows: repr(tuple(map(tuple, rows))), json.dumps):
+        assert as_json(spark, list(map(write, batches))) == batches
+
+
+def test_broken_literals_stay_unreadable(spark):
+    broken = ["[(1, 'a)]", "[(1, 'a'", "[,]", "[(1,, 2)]", "[(1, a)]", "[(1, 'a\")]", "print('a')"]
+    assert as_json(spark, broken) == [None] * len(broken)
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
+def test_literal_requests_are_answered_as_if_python_had_read_them(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    model = ModelCatalog(spark, folder).current_model()
+    forest, codes, expected, literals = model.forest, model.codes, {}, set()
+    for request_id, _, _, payload in read_table(spark, folder, "score_requests").collect():
+        if by_hand.read_payload(payload) is None:
+            with suppress(SyntaxError, ValueError):
+                payload = json.dumps(ast.literal_eval(payload))
+                literals.add(request_id)
+        fault, scores = by_hand.payload_fault(payload, SCORING_SCHEMA), [None]
+        if not fault:
+            rows = (dict(zip(SCORING_SCHEMA.names, row)) for row in json.loads(payload))
+            scores = [by_hand.score(forest, by_hand.vector(row, codes)) for row in rows]
+        failure = "empty" if fault == "empty" else "error"
+        expected[request_id] = (failure, None) if None in scores else ("ok", scores)
+    assert any(expected[request_id][0] == "ok" for request_id in literals)
+    replies = answer_literal_requests(spark, folder).collect()
+    assert_same_rows(replies, [(key, *reply) for key, reply in expected.items()])

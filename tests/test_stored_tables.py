@@ -8,8 +8,8 @@ import pytest
 
 from tabforest.plans import scoring
 from tabforest.plans.workforce import LatestScores, arrival_months
-from tabforest.sources.scratch import scratch_folder
-from tabforest.sources.storage import OwnPath
+from tabforest.sources.scratch import scratch_folder, short_lived_scratch
+from tabforest.sources.storage import OwnPath, exists
 from tabforest.sources.tables import GrowingTable, PartitionedTable, StoredTable, read_table
 from tests.duck import assert_same_rows
 
@@ -109,6 +109,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark, tmp_path):
     assert scratch_folder(session, "test").startswith(f"{tmp_path}/tabforest-test-")
 
 
+def test_short_lived_scratch_is_removed_and_no_other(spark):
+    lasting = scratch_folder(spark, "test")
+    with short_lived_scratch():
+        short_lived = scratch_folder(spark, "test")
+        assert exists(spark, short_lived)
+    assert exists(spark, lasting) and not exists(spark, short_lived)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_an_error(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
