@@ -58,10 +58,11 @@ def feature_pipeline(
     return Pipeline(stages=_chain(spec, indexer, on_invalid, drop_inputs))
 
 
-def stored_encoders(spec: FeatureSpec, codes: Mapping[str, CodeBook]) -> PipelineModel:
-    """The fitted chain for codes that were stored with a model. It learns nothing."""
-    books = {name: codes.get(name, {}) for name in spec.code_books}
-    indexer = InlineIndexerModel({name: codes.get(name, {}) for name in spec.indexed}, "null")
+def stored_encoders(
+    spec: FeatureSpec, codes: Mapping[str, CodeBook], indexer: IndexerModel
+) -> PipelineModel:
+    """The fitted chain for code books and vocabularies that were stored. It learns nothing."""
+    books = {name: codes[name] for name in spec.code_books}
     stored = FeatureSpec(spec.features, books, spec.indexed)
     return PipelineModel(_chain(stored, indexer, "null", drop_inputs=False))
 

@@ -3,45 +3,60 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforest.sources import storage
 from tabforest.sources.scratch import materialize
-from tabforest.sources.storage import input_file_count
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 6
+SMALL_INPUT_BYTES = 2**30
+_MAX_FILES_MEASURED = 64
 
 
-def has_few_files(df: DataFrame) -> bool:
-    """Whether ``df`` is read from fewer files than there are cores.
+def is_small_input(df: DataFrame) -> bool:
+    """Whether ``df`` is read from few bytes, in fewer files than there are cores.
 
-    Such input may not split into enough tasks, and is worth a shuffle before costly row work. A
-    large table has more files than that and is left as it is.
+    Such input may not split into enough tasks, and is worth a shuffle before costly row work.
     """
-    if df.isStreaming:
+    spark = df.sparkSession
+    file_limit = min(spark.sparkContext.defaultParallelism, _MAX_FILES_MEASURED)
+    if df.isStreaming or not 0 < storage.input_file_count(df) < file_limit:
         return False
-    return 0 < input_file_count(df) < df.sparkSession.sparkContext.defaultParallelism
+    sizes = (storage.size(spark, unquote(uri)) for uri in df.inputFiles())
+    return sum(sizes) <= SMALL_INPUT_BYTES
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a table with few files out to all cores; leave any other table alone."""
-    if has_few_files(df):
+    """Deal the rows of a small input out to all cores; leave any other table alone."""
+    if is_small_input(df):
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
+def gather_by(df: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value together, so that writing by ``column`` makes few files.
+
+    In a large table, a value with too many rows for one task is split among several.
+    """
+    if is_small_input(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, column)
+    return df.hint("rebalance", column)
+
+
 def store_for_reuse(df: DataFrame) -> DataFrame:
     """Write down rows that many passes will read, in enough files for each pass to use all cores.
 
     Rows that have to be dealt out for that are also sorted, so that seeded draws by row position
     give the same result in every run.
     """
-    if has_few_files(df):
+    if is_small_input(df):
         hashed = df.withColumn("_row_hash", F.expr("xxhash64(*)"))
         dealt = hashed.hint("rebalance", "_row_hash").sortWithinPartitions("_row_hash")
         df = dealt.drop("_row_hash")
@@ -49,8 +64,8 @@ def store_for_reuse(df: DataFrame) -> DataFrame:
 
 
 def spread_for_reuse(df: DataFrame) -> DataFrame:
-    """For a few passes: store a table that has few files, and leave any other to be read again."""
-    return store_for_reuse(df) if has_few_files(df) else df
+    """For a few passes: store a small input, and leave any other table to be read again."""
+    return store_for_reuse(df) if is_small_input(df) else df
 
 
 def run_together(

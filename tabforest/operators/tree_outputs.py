@@ -126,23 +126,24 @@ def _walked(forest: Forest, vectors: str) -> Column:
             for child in (row.right_no, row.left_no)
         ]
     )
-    # Per node, which codes go left. The last column stands for all higher codes.
-    width = max((code for row in rows for code in row.left_codes), default=0) + 2
-    left_codes = np.zeros((len(rows), width), dtype=bool)
-    for no, row in enumerate(rows):
-        left_codes[no, row.left_codes] = True
+    by_category = np.array([len(row.left_codes) > 0 for row in rows])
+    # Each pair of a code and a node that sends it left, as one number.
+    left_pairs = np.sort(
+        [code * len(rows) + no for no, row in enumerate(rows) for code in row.left_codes]
+    )
     depth, block_rows = forest.depth, _WALKED_TOGETHER
 
     def leaf_means(values: np.ndarray) -> np.ndarray:
-        codes = np.clip(values, 0, width - 1).astype(np.intp)
-        row_starts = np.arange(0, values.size, values.shape[1])[:, None]
-        nodes = np.tile(roots, (len(values), 1))
+        row_starts = np.arange(0, values.size, values.shape[1]).repeat(len(roots))
+        nodes = np.tile(roots, len(values))
         for _ in range(depth):
-            cells = row_starts + slots.take(nodes)
-            go_left = values.take(cells) <= limits.take(nodes)
-            go_left |= left_codes.take(nodes * width + codes.take(cells))
+            tested = values.take(row_starts + slots.take(nodes))
+            go_left = tested <= limits.take(nodes)
+            asking = np.flatnonzero(by_category.take(nodes))
+            pairs = tested.take(asking).astype(np.int64) * len(means) + nodes.take(asking)
+            go_left[asking] = left_pairs.take(left_pairs.searchsorted(pairs), mode="clip") == pairs
             nodes = steps.take(2 * nodes + go_left)
-        return means.take(nodes).ravel()
+        return means.take(nodes)
 
     @F.arrow_udf("array<double>")
     def walk(batch: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from tabforest.functions.metrics import rmse
 from tabforest.functions.times import month_of, within
 from tabforest.operators.model import FullModel
 from tabforest.operators.ordering import latest, with_previous
-from tabforest.sources.tables import StoredTable
+from tabforest.sources.tables import UpsertTable
 
 PERSON = "employee_number"
 RECENCY = ("taken_at", "snapshot_id")
@@ -148,7 +148,6 @@ class LatestScores:
     """A stored table with one row per person: their latest score, and their highest so far.
 
     Merging takes maxima, so the order of loads, redeliveries and repeated loads make no difference.
-    A merge rewrites the table, whose size follows the number of people and not that of snapshots.
     """
 
     _COLUMNS = (
@@ -157,7 +156,7 @@ class LatestScores:
     )
 
     def __init__(self, spark: SparkSession, path: str, model: FullModel) -> None:
-        self._table = StoredTable(spark, path, self._COLUMNS)
+        self._table = UpsertTable(spark, path, self._combine, self._COLUMNS)
         self._model = model
 
     def read(self) -> DataFrame:
@@ -167,17 +166,18 @@ class LatestScores:
     def merge(self, snapshots: DataFrame) -> None:
         """Score a load, insert the people who are new and update those it has newer values for."""
         scores = dated_scores(snapshots, self._model, "department")
-        scores = scores.withColumn("peak_prediction", scores.prediction)
-        if self._table.exists():
-            scores = scores.unionByName(self.read())
-        merged = latest(scores, [PERSON], RECENCY, F.max("peak_prediction").alias("peak"))
-        self._table.replace(merged.withColumn("peak_prediction", merged.peak).drop("peak"))
+        self._table.merge(scores.withColumn("peak_prediction", scores.prediction))
 
     def merge_month(self, snapshots: DataFrame, month_start: date) -> None:
         """Merge the snapshots that were received in one calendar month."""
         next_month = (month_start + timedelta(days=31)).replace(day=1)
         self.merge(snapshots.where(within("received_at", month_start, next_month)))
 
+    @staticmethod
+    def _combine(scores: DataFrame) -> DataFrame:
+        merged = latest(scores, [PERSON], RECENCY, F.max("peak_prediction").alias("peak"))
+        return merged.withColumn("peak_prediction", merged.peak).drop("peak")
+
 
 def arrival_months(snapshots: DataFrame) -> list[date]:
     """The first days of the months in which snapshots were received."""

@@ -24,7 +24,7 @@ from tabforest.sources.catalog import ModelCatalog
 from tabforest.sources.csv_files import stream_csv
 from tabforest.sources.line_archive import restore_exports
 from tabforest.sources.scratch import scratch_folder
-from tabforest.sources.tables import GrowingTable, StoredTable, table_path
+from tabforest.sources.tables import GrowingTable, table_path
 from tabforest.streaming import monitoring, scoring, training
 from tabforest.streaming.feeds import append_to_folder, read_feed
 
@@ -48,10 +48,10 @@ def _waves(table: DataFrame, key: str, count: int = 2) -> Iterator[DataFrame]:
         yield table.where(f"floor({uniform_sql(key)} * {count}) = {wave_no}")
 
 
-def _published(figures: DataFrame) -> DataFrame:
+def _published(figures: DataFrame, *keys: str) -> DataFrame:
     output, checkpoint = _output_and_checkpoint(figures.sparkSession)
-    table = StoredTable(figures.sparkSession, output, figures.schema)
-    monitoring.publish(figures, table, checkpoint).awaitTermination()
+    table = monitoring.RunningFigures(figures, keys, output)
+    table.publish(checkpoint).awaitTermination()
     return table.read()
 
 
@@ -101,7 +101,8 @@ def stream_latest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and department, how much of the feed could be scored, and its mean score."""
     model = inputs.current_model(spark, data_dir)
-    return _published(monitoring.daily_scores(_snapshots(spark, data_dir), model))
+    figures = monitoring.daily_scores(_snapshots(spark, data_dir), model)
+    return _published(figures, "taken_day", "department")
 
 
 def stream_running_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +110,14 @@ def stream_running_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     records = labelled(_records(spark, data_dir), STAFF_SPEC)
     model = inputs.current_model(spark, data_dir)
     errors = monitoring.running_error(records, model, ["department"])
-    return _published(errors.withColumnRenamed("positives", "leavers"))
+    return _published(errors.withColumnRenamed("positives", "leavers"), "department")
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabularies of the usable records, from counts that are kept as the records arrive."""
     records = usable_rows(_records(spark, data_dir), STAFF_SPEC)
-    return index_categories(_published(category_counts(records, STAFF_SPEC.indexed)))
+    counts = category_counts(records, STAFF_SPEC.indexed)
+    return index_categories(_published(counts, "col_name", "category"))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

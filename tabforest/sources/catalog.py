@@ -5,7 +5,7 @@
 whose codes it was trained with.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -17,6 +17,11 @@ from tabforest.errors import ModelError
 from tabforest.operators.encoders import stored_encoders
 from tabforest.operators.forest import ForestModel
 from tabforest.operators.model import FullModel
+from tabforest.operators.vocabulary import (
+    MAX_INLINE_CATEGORIES,
+    InlineIndexerModel,
+    TableIndexerModel,
+)
 from tabforest.presets import STAFF_SPEC
 from tabforest.sources import storage
 from tabforest.sources.tables import small_table, table_path
@@ -86,7 +91,7 @@ class ModelCatalog:
         codes = self._codes(entry.codes_model_id for entry in entries)
         forests = self._forests(entry.model_id for entry in entries)
         return [
-            FullModel(stored_encoders(self.spec, codes[codes_model_id]), forests[model_id])
+            FullModel(self._encoders(codes_model_id, codes[codes_model_id]), forests[model_id])
             for model_id, _, _, codes_model_id in entries
         ]
 
@@ -96,7 +101,7 @@ class ModelCatalog:
 
     def encoders(self, entry: CatalogEntry) -> PipelineModel:
         """The encoders that a model uses, without its forest."""
-        return stored_encoders(self.spec, self.codes(entry))
+        return self._encoders(entry.codes_model_id, self.codes(entry))
 
     def forest_model(self, entry: CatalogEntry) -> ForestModel:
         """A model's forest, without encoders."""
@@ -126,6 +131,16 @@ class ModelCatalog:
         table = small_table(self.spark, rows, columns)
         table.coalesce(1).write.parquet(table_path(self.folder, name), mode="append")
 
+    def _encoders(self, model_id: int, codes: Mapping[str, CodeBook]) -> PipelineModel:
+        vocabularies = {name: codes[name] for name in self.spec.indexed}
+        if sum(map(len, vocabularies.values())) <= MAX_INLINE_CATEGORIES:
+            indexer = InlineIndexerModel(vocabularies, "null")
+        else:
+            entries = self._table("model_codes").where(F.col("model_id") == model_id)
+            table = entries.selectExpr("col_name", "category", "code AS category_index")
+            indexer = TableIndexerModel.of(table, self.spec.indexed, "null")
+        return stored_encoders(self.spec, codes, indexer)
+
     def _codes(self, model_ids: Iterable[int]) -> dict[int, dict[str, CodeBook]]:
         codes = {model_id: {name: {} for name in self.spec.text_features} for model_id in model_ids}
         for model_id, name, category, code in self._rows("model_codes", list(codes)):

@@ -17,6 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files of a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, pattern)

@@ -1,12 +1,13 @@
-"""Parquet tables: plain ones to read from, and three kinds of output that change atomically."""
+"""Parquet tables: plain ones to read from, and four kinds of output that change atomically."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabforest.operators.parallelism import gather_by
 from tabforest.sources import storage
 from tabforest.sources.versions import Version, VersionedFolder
 
@@ -71,6 +72,61 @@ class StoredTable(_Output):
         return self._scan([self.folder.path_of(version)])
 
 
+class UpsertTable(_Output):
+    """A table with one row per key, into which loads are merged.
+
+    ``combine`` reduces any rows to one per key. A small table is rewritten by every merge. Beside
+    a large one, loads wait until they are worth a rewrite and are combined on reading meanwhile,
+    so the frequent small batches of a stream do not each cost a pass over the table.
+    """
+
+    versions_kept = 3
+    small_bytes = 128 * 2**20
+    max_waiting_loads = 200
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        schema: StructType | str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._combine = combine
+        self._loads = VersionedFolder(spark, f"{path}/loads", keep=2 * self.max_waiting_loads)
+
+    def read(self) -> DataFrame:
+        """Each key's row as it is now."""
+        paths = list(self._parts().values())
+        return self._combine(self._scan(paths)) if len(paths) > 1 else self._scan(paths)
+
+    def merge(self, load: DataFrame) -> None:
+        """Insert the keys that are new and update the others, in one step."""
+        parts = self._parts()
+        paths, target = list(parts.values()), self.folder
+        if self._can_wait(paths):
+            target = self._loads
+        elif paths:
+            load = load.unionByName(self._scan(paths))
+        with target.new_version(max(parts, default=0) + 1) as version:
+            self._combine(load).write.parquet(target.path_of(version))
+
+    def _parts(self) -> dict[int, str]:
+        """By the number of their merge, the paths of the last rewrite and of the loads since."""
+        rewrite = self.folder.current()
+        if rewrite is None:
+            return {}
+        waiting = (load for load in self._loads.versions() if load.number > rewrite.number)
+        parts = {rewrite.number: self.folder.path_of(rewrite)}
+        return parts | {load.number: self._loads.path_of(load) for load in waiting}
+
+    def _can_wait(self, paths: list[str]) -> bool:
+        if not 0 < len(paths) <= self.max_waiting_loads:
+            return False
+        table_bytes, *load_bytes = (storage.size(self.spark, path) for path in paths)
+        return table_bytes > max(self.small_bytes, 2 * sum(load_bytes))
+
+
 class GrowingTable(_Output):
     """A table that grows by numbered batches, each of which is stored at most once."""
 
@@ -106,8 +162,7 @@ class PartitionedTable(_Output):
 
     def replace_partitions(self, df: DataFrame, column: str) -> None:
         """Replace the partitions that ``df`` has rows for, and leave the others untouched."""
-        # Rebalancing gathers a partition into few files, but splits one that is too large.
-        gathered = df.hint("rebalance", column)
+        gathered = gather_by(df, column)
         with self.folder.new_version() as version:
             gathered.withColumn("version", F.lit(str(version))).write.parquet(
                 self.folder.path, mode="append", partitionBy=[column, "version"]

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tabforest.sources import storage
+
 # State in RocksDB need not fit on the executors' heaps, and a batch uploads only its changes.
 # Counting the rows in it would cost a further read for every write.
 _STATE_SETTINGS = {
@@ -26,9 +28,11 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, **options: str
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
-    # The source refuses the path of a single file, but takes a pattern that matches only it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+    if storage.is_file(spark, path):
+        # The source refuses the path of a single file, but takes a pattern that matches only it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:

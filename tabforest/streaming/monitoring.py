@@ -12,24 +12,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabforest.functions.metrics import rmse
 from tabforest.operators.model import FullModel
+from tabforest.operators.ordering import latest
 from tabforest.plans.evaluation import scored_rows
-from tabforest.sources.tables import StoredTable
+from tabforest.sources.tables import UpsertTable
 from tabforest.streaming.feeds import first_deliveries, start
 
 
-def publish(
-    figures: DataFrame, table: StoredTable, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregation.
+class RunningFigures:
+    """A stored table that follows ``figures``, a streaming aggregation grouped by ``keys``.
 
-    Each batch replaces the table in one step, so readers see whole batches and replays do no harm.
+    A batch stores only the groups that it changed, in one step and under its own number. So readers
+    see whole batches, and a batch that runs again does no harm.
     """
 
-    def store(batch: DataFrame, _: int) -> None:
-        table.replace(batch)
+    def __init__(self, figures: DataFrame, keys: Sequence[str], path: str) -> None:
+        self._figures = figures
+        self._table = UpsertTable(
+            figures.sparkSession,
+            path,
+            combine=lambda rows: latest(rows, keys, ["batch_no"]),
+            schema=f"{figures.schema.toDDL()}, batch_no BIGINT",
+        )
+
+    def publish(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream."""
+
+        def store(changed: DataFrame, batch_no: int) -> None:
+            self._table.merge(changed.withColumn("batch_no", F.lit(batch_no).cast("long")))
+
+        writer = self._figures.writeStream.outputMode("update").foreachBatch(store)
+        return start(self._figures.sparkSession, writer, checkpoint, interval)
 
-    writer = figures.writeStream.outputMode("complete").foreachBatch(store)
-    return start(figures.sparkSession, writer, checkpoint, interval)
+    def read(self) -> DataFrame:
+        """The figures as of the last batch."""
+        return self._table.read().select(*self._figures.columns)
 
 
 def daily_scores(snapshots: DataFrame, model: FullModel) -> DataFrame:

@@ -27,6 +27,7 @@ from tabforest.operators.stages import stage_param
 from tabforest.presets import STAFF_SPEC
 from tabforest.sources import catalog
 from tabforest.sources.tables import read_table
+from tests.duck import assert_same_rows
 
 
 class Capper(Stage, Transformer):
@@ -166,6 +167,16 @@ def test_added_models_read_back_and_a_half_written_one_is_never_seen(
         assert read_table(spark, folder, name).dtypes == read_table(spark, odd_dir, name).dtypes
 
 
+def test_large_stored_vocabularies_are_joined_and_give_the_same_scores(
+    spark, odd_dir, model, monkeypatch
+):
+    monkeypatch.setattr(catalog, "MAX_INLINE_CATEGORIES", 5)
+    feed = read_table(spark, odd_dir, "staff_snapshots")
+    joined = open_model(spark, odd_dir).transform(feed)
+    assert any("model_codes" in path for path in joined.inputFiles())
+    assert_same_rows(joined.collect(), model.transform(feed).collect())
+
+
 def test_a_model_too_large_for_memory_is_refused_not_cut_short(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(catalog, "MAX_MODEL_ROWS", 50)
     with pytest.raises(ModelError, match="more than 50 rows of forest_nodes"):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tabforest import answer, featurize
+from tabforest.operators import parallelism
 from tabforest.plans import evaluation, workforce
 from tabforest.presets import SCORING_SCHEMA, STAFF_SPEC
 from tabforest.queries import inputs
@@ -69,6 +70,15 @@ def test_payloads_are_parsed_once_and_only_scores_are_grouped(plan, session, sma
     assert "payload" not in shuffled
 
 
+def test_only_a_small_input_is_shuffled_to_fill_the_cores(plan, session, tmp_path, monkeypatch):
+    folder = str(tmp_path / "100% odd+name")
+    session.range(1_000).coalesce(1).write.parquet(folder)
+    table = session.read.parquet(folder)
+    assert "Exchange" in plan(parallelism.spread(table))
+    monkeypatch.setattr(parallelism, "SMALL_INPUT_BYTES", 100)
+    assert parallelism.spread(table) is parallelism.spread_for_reuse(table) is table
+
+
 def test_people_and_departments_are_reduced_before_their_shuffles(plan, feed, current):
     text = plan(workforce.highest_risk(feed, current))
     assert "partial_max(struct(" in text

@@ -6,11 +6,18 @@ from types import SimpleNamespace
 
 import pytest
 
+from tabforest.operators.ordering import latest
 from tabforest.plans import scoring
 from tabforest.plans.workforce import LatestScores, arrival_months
 from tabforest.sources.scratch import scratch_folder, short_lived_scratch
 from tabforest.sources.storage import OwnPath, exists
-from tabforest.sources.tables import GrowingTable, PartitionedTable, StoredTable, read_table
+from tabforest.sources.tables import (
+    GrowingTable,
+    PartitionedTable,
+    StoredTable,
+    UpsertTable,
+    read_table,
+)
 from tests.duck import assert_same_rows
 
 
@@ -53,6 +60,25 @@ def test_a_numbered_batch_is_stored_once(spark, tmp_path, crashing):
     assert (stored, ids(table)) == ([True, True, False], [0, 1])
 
 
+def test_a_large_table_is_rewritten_only_for_many_or_large_loads(
+    spark, tmp_path, monkeypatch, crashing
+):
+    monkeypatch.setattr(UpsertTable, "small_bytes", 0)
+    monkeypatch.setattr(UpsertTable, "max_waiting_loads", 2)
+    table = UpsertTable(spark, str(tmp_path), lambda rows: latest(rows, ["id"], ["time"]))
+    small = [(0, 5), (3, 9), (19_998, 20_004), (0, 1), (1, 2), (2, 3)]
+    expected, rewrites = {}, []
+    for time, span in enumerate([(0, 20_000), *small, (100, 30_000), (7, 8), (8, 9), (9, 10)]):
+        load = spark.range(*span).selectExpr("id", f"{time} AS time")
+        with crashing():
+            table.merge(load)
+        table.merge(load)
+        expected |= dict.fromkeys(range(*span), time)
+        assert dict(table.read().collect()) == expected
+        rewrites.append(table.folder.current().number)
+    assert rewrites == [1, 1, 1, 4, 4, 4, 7, 7, 9, 9, 9]
+
+
 def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path, feed, model, crashing):
     table, day = PartitionedTable(spark, str(tmp_path)), date(2025, 2, 1)
     scoring.publish_daily(feed, model, "snapshot_id", table)

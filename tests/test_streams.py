@@ -17,7 +17,7 @@ from tabforest.presets import (
 )
 from tabforest.queries import streams_sql
 from tabforest.sources.csv_files import stream_csv
-from tabforest.sources.tables import GrowingTable, StoredTable
+from tabforest.sources.tables import GrowingTable
 from tabforest.streaming import monitoring, scoring, training
 from tabforest.streaming.feeds import append_to_folder, read_feed
 from tests import by_hand, made_up
@@ -98,13 +98,13 @@ def test_latest_scores_survive_late_rows_and_a_stop(spark, feed_of, model, odd_d
     assert_matches_sql(final, streams_sql.STREAM_LATEST_SCORE, odd_dir)
 
 
-def published(feed, figures, crashing):
-    table = StoredTable(figures.sparkSession, feed.output)
+def published(feed, figures, keys, crashing):
     for wave_no in feed.waves():
+        table = monitoring.RunningFigures(figures, keys, feed.output)
         if wave_no:
             with crashing():
-                monitoring.publish(figures, table, feed.checkpoint).awaitTermination()
-        monitoring.publish(figures, table, feed.checkpoint).awaitTermination()
+                table.publish(feed.checkpoint).awaitTermination()
+        table.publish(feed.checkpoint).awaitTermination()
         assert not table.read().isEmpty()
     return table.read()
 
@@ -113,20 +113,23 @@ def test_daily_figures_are_revised_by_late_rows_but_not_by_copies(
     feed_of, model, odd_dir, crashing
 ):
     feed = feed_of("staff_snapshots")
-    final = published(feed, monitoring.daily_scores(feed.stream, model), crashing)
+    figures = monitoring.daily_scores(feed.stream, model)
+    final = published(feed, figures, ["taken_day", "department"], crashing)
     assert_matches_sql(final, streams_sql.STREAM_DAILY_SCORES, odd_dir)
 
 
 def test_running_error_covers_all_rows_so_far(feed_of, model, odd_dir, crashing):
     feed = feed_of("employees")
     errors = monitoring.running_error(labelled(feed.stream, STAFF_SPEC), model, ["department"])
-    final = published(feed, errors.withColumnRenamed("positives", "leavers"), crashing)
+    figures = errors.withColumnRenamed("positives", "leavers")
+    final = published(feed, figures, ["department"], crashing)
     assert_matches_sql(final, streams_sql.STREAM_RUNNING_RMSE, odd_dir)
 
 
 def test_category_counts_add_up_across_runs(feed_of, crashing):
     feed = feed_of("employees")
-    final = published(feed, category_counts(feed.stream, STAFF_SPEC.indexed), crashing)
+    counts = category_counts(feed.stream, STAFF_SPEC.indexed)
+    final = published(feed, counts, ["col_name", "category"], crashing)
     assert_same_rows(final.collect(), category_counts(feed.whole(), STAFF_SPEC.indexed).collect())
 
 
