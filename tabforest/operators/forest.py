@@ -6,7 +6,8 @@ from a node table are scored, saved and explained in the same way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,7 +23,7 @@ from tabforest.errors import NoTrainingRowsError
 from tabforest.functions.sql_text import quoted
 from tabforest.operators.stages import Stage, stage_param
 from tabforest.operators.tree_outputs import with_predictions
-from tabforest.sources.scratch import scratch_folder
+from tabforest.sources.scratch import scratch_folder, short_lived_scratch
 from tabforest.trees import Forest, Node, NodeRow
 
 # The standard forest, in the terms of MLlib's RandomForestRegressor.
@@ -83,13 +84,17 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
     """Fits a random regression forest on feature arrays or MLlib vectors.
 
     ``settings`` are parameters of MLlib's ``RandomForestRegressor`` that differ from
-    ``FOREST_SETTINGS``. The number of bins rises to the size of the largest vocabulary. With
-    ``slots`` the trees test those slots only, but still read the whole vector. A null label or
-    vector fails the fit, and no rows at all raise :class:`NoTrainingRowsError`.
+    ``FOREST_SETTINGS``. With ``slots`` the trees test those slots only, but still read the whole
+    vector. A null label or vector fails the fit, and no rows raise :class:`NoTrainingRowsError`.
+
+    The number of bins rises to the size of the largest vocabulary. The cost of a fit grows with the
+    square of that, so in a vocabulary beyond ``maxCategories`` the rarest values share the last
+    bin. Their rows are trained on and scored like all others; no split tells them apart.
     """
 
     settings = stage_param("settings", "parameters for MLlib's RandomForestRegressor", dict)
     slots = stage_param("slots", "the slots that trees may test", TypeConverters.toListInt)
+    maxCategories = stage_param("maxCategories", "the most bins of a categorical slot", int)
 
     def __init__(
         self,
@@ -97,6 +102,7 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
         labelCol: str | None = None,
         weightCol: str | None = None,
         slots: Sequence[int] | None = None,
+        maxCategories: int = 1_000,
         **settings,
     ) -> None:
         super().__init__(
@@ -104,52 +110,84 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
             labelCol=labelCol,
             weightCol=weightCol,
             slots=slots,
+            maxCategories=maxCategories,
             settings=FOREST_SETTINGS | settings,
         )
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
-        spark = dataset.sparkSession
         column = dataset.schema[self.getFeaturesCol()]
-        slots = self.getOrDefault(self.slots) if self.isSet(self.slots) else None
-        categories = _category_sizes(column, slots)
+        limit, sizes = self.getOrDefault(self.maxCategories), _category_sizes(column)
+        pooled = {slot: limit - 1 for slot, size in sizes.items() if size > limit}
+        slots = None
+        if self.isSet(self.slots):
+            slots = self.getOrDefault(self.slots)
+        elif sizes:
+            slots = range(column.metadata["ml_attr"]["num_attrs"])
+        bins = {no: min(sizes[slot], limit) for no, slot in enumerate(slots or ()) if slot in sizes}
+
+        points = self._points(dataset, column, slots, pooled)
+        if bins:
+            nominal = [{"idx": no, "num_vals": size} for no, size in bins.items()]
+            described = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(slots)}}
+            points = points.withMetadata("features", described)
         settings = dict(self.getOrDefault(self.settings))
-        settings["maxBins"] = max([settings["maxBins"], *categories.values()])
-
-        points = self._points(dataset, column, slots)
-        attributes = [{"idx": slot, "num_vals": size} for slot, size in categories.items()]
-        vector = array_to_vector(F.col("features"))
-        if attributes:
-            width = len(slots) if slots else column.metadata["ml_attr"]["num_attrs"]
-            described = {"ml_attr": {"attrs": {"nominal": attributes}, "num_attrs": width}}
-            vector = vector.alias("features", metadata=described)
-        # MLlib reads its input three times before it makes a binned copy of its own.
-        vectors = points.withColumn("features", vector).persist()
-        try:
-            if not vectors.count():
-                raise NoTrainingRowsError
-            fitted = RandomForestRegressor(weightCol="weight", **settings).fit(vectors)
-        finally:
-            vectors.unpersist()
-
-        # MLlib shows the means and weights of its nodes only in its saved form.
-        path = f"{scratch_folder(spark, 'forest')}/model"
-        fitted.write().session(spark).save(path)
-        forest = _without_empty_trees(read_mllib_forest(spark, path, slots), points)
-        return ForestModel(forest, self.getFeaturesCol())
+        settings["maxBins"] = max([settings["maxBins"], *bins.values()])
+
+        forest = _without_empty_trees(_grow(points, settings, slots), points)
+        trees = tuple(_with_pools_on_the_right(tree, pooled) for tree in forest.trees)
+        return ForestModel(Forest(trees), self.getFeaturesCol())
 
-    def _points(self, df: DataFrame, column: StructField, slots: list[int] | None) -> DataFrame:
-        """``features`` as an array of the slots to train on, ``label`` and ``weight``."""
+    def _points(
+        self,
+        df: DataFrame,
+        column: StructField,
+        slots: Sequence[int] | None,
+        pooled: Mapping[int, int],
+    ) -> DataFrame:
+        """``features`` as MLlib's vector of the slots to train on, ``label`` and ``weight``."""
         features = quoted(column.name)
-        if slots is not None:
-            features = f"array({', '.join(f'get({features}, {slot})' for slot in slots)})"
+
+        def value(slot: int) -> str:
+            own = f"get({quoted(column.name)}, {slot})"
+            return f"IF({own} > {pooled[slot]}, {pooled[slot]}, {own})" if slot in pooled else own
+
+        if pooled or self.isSet(self.slots):
+            features = f"array({', '.join(map(value, slots))})"
         weight = quoted(self.getWeightCol()) if self.isSet(self.weightCol) else "1D"
-        return df.withColumn(column.name, _as_array(column)).selectExpr(
-            f"{features} AS features",
-            f"{quoted(self.getLabelCol())} AS label",
-            f"{weight} AS weight",
+        return df.withColumn(column.name, _as_array(column)).select(
+            array_to_vector(F.expr(features)).alias("features"),
+            F.expr(f"{quoted(self.getLabelCol())} AS label"),
+            F.expr(f"{weight} AS weight"),
         )
 
 
+def _grow(points: DataFrame, settings: Mapping, slots: Sequence[int] | None) -> Forest:
+    # MLlib reads its input three times before it makes a binned copy of its own.
+    points.persist()
+    try:
+        if not points.count():
+            raise NoTrainingRowsError
+        fitted = RandomForestRegressor(weightCol="weight", **settings).fit(points)
+    finally:
+        points.unpersist()
+
+    # MLlib shows the means and weights of its nodes only in its saved form.
+    spark = points.sparkSession
+    with short_lived_scratch():
+        path = f"{scratch_folder(spark, 'forest')}/model"
+        fitted.write().session(spark).save(path)
+        return read_mllib_forest(spark, path, slots)
+
+
+def _with_pools_on_the_right(node: Node, pooled: Mapping[int, int]) -> Node:
+    """Mirror the splits that send a slot's ``pooled`` code left, so that higher codes follow it."""
+    children = tuple(_with_pools_on_the_right(child, pooled) for child in node.children)
+    if pooled.get(node.slot) not in node.left_codes:
+        return replace(node, children=children)
+    others = sorted(set(range(pooled[node.slot])) - set(node.left_codes))
+    return replace(node, left_codes=tuple(others), children=children[::-1])
+
+
 def _without_empty_trees(forest: Forest, points: DataFrame) -> Forest:
     """Of very few rows a tree may draw none. It gets the mean label, where MLlib would give 0."""
     if all(tree.weight > 0 for tree in forest.trees):
@@ -165,13 +203,11 @@ def _as_array(column: StructField) -> Column:
     return values
 
 
-def _category_sizes(column: StructField, slots: Sequence[int] | None) -> dict[int, int]:
-    """The number of categories at each categorical position of the vector that is trained on."""
+def _category_sizes(column: StructField) -> dict[int, int]:
+    """The number of categories in each slot that has more than one."""
     nominal = column.metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
     sizes = {entry["idx"]: entry.get("num_vals", len(entry.get("vals", ()))) for entry in nominal}
-    if slots is not None:
-        sizes = {place: sizes[slot] for place, slot in enumerate(slots) if slot in sizes}
-    return {place: size for place, size in sizes.items() if size > 1}
+    return {slot: size for slot, size in sizes.items() if size > 1}
 
 
 def read_mllib_forest(spark: SparkSession, path: str, slots: Sequence[int] | None = None) -> Forest:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabforest.errors import SchemaError
 from tabforest.functions.times import within
 from tabforest.operators.model import FullModel
 from tabforest.presets import STAFF_SPEC
@@ -49,14 +50,23 @@ def write_predictions(scored: DataFrame, output: str, keys: Sequence[str]) -> Da
 
 
 def score_table(
-    spark: SparkSession, model_location: str, input_path: str, output: str, keys: Sequence[str]
+    spark: SparkSession,
+    model_location: str,
+    input_path: str,
+    output: str,
+    keys: Sequence[str],
+    schema: StructType,
 ) -> DataFrame:
     """The batch scoring job: one stored prediction per row of a Parquet table.
 
-    The table must have the model's feature columns. An unscorable row gets a null prediction.
+    The table must have the columns of the scoring ``schema``, with their types. An unscorable row
+    gets a null prediction.
     """
-    model = open_model(spark, model_location)
-    return write_predictions(model.transform(spark.read.parquet(input_path)), output, keys)
+    table = spark.read.parquet(input_path)
+    found = {column.name.lower(): column.dataType for column in table.schema}
+    if wrong := [field.name for field in schema if found.get(field.name.lower()) != field.dataType]:
+        raise SchemaError(f"{input_path} lacks these columns, or has them in other types: {wrong}")
+    return write_predictions(open_model(spark, model_location).transform(table), output, keys)
 
 
 def score_rows(

@@ -18,7 +18,7 @@ from tabforest.presets import SCORING_SCHEMA, STAFF_SPEC
 from tabforest.queries import inputs
 from tabforest.sources.model_store import save_model
 from tabforest.sources.scratch import materialize, scratch_folder
-from tabforest.sources.tables import small_table, table_path
+from tabforest.sources.tables import StoredTable, small_table, table_path
 from tabforest.trees import NODE_COLUMNS
 
 
@@ -31,7 +31,8 @@ def _fit_on_all_records(spark: SparkSession, data_dir: str) -> tuple[FullModel,
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staff records to a training and a validation folder, 80 to 20, and list them."""
     records = split.random_split(inputs.employees(spark, data_dir), row_id="record_id")
-    return materialize(records, partition_by="split_name").select("record_id", "split_name")
+    sides = StoredTable(spark, scratch_folder(spark, "split"))
+    return sides.replace(records, partition_by="split_name").select("record_id", "split_name")
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,10 +64,13 @@ class StoredTable(_Output):
         current = self.folder.current()
         return self._scan([self.folder.path_of(current)] if current else [])
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Make ``df`` the table's whole content, and return the stored rows."""
+    def replace(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make ``df`` the table's whole content, and return the stored rows.
+
+        With ``partition_by``, each value of that column gets a folder of its own.
+        """
         with self.folder.new_version() as version:
-            df.write.parquet(self.folder.path_of(version))
+            df.write.parquet(self.folder.path_of(version), partitionBy=partition_by)
         self.schema = df.schema
         return self._scan([self.folder.path_of(version)])
 

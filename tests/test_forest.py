@@ -13,10 +13,11 @@ from tabforest.operators.forest import FOREST_SETTINGS
 from tabforest.operators.labels import usable_rows
 from tabforest.operators.stages import as_ml_vector
 from tabforest.plans.special_forests import category_baseline
-from tabforest.plans.training import fit_encoders
+from tabforest.plans.training import fit_encoders, fit_model
 from tabforest.presets import STAFF_SPEC
 from tabforest.sources.scratch import materialize
 from tabforest.sources.tables import small_table
+from tabforest.spec import FeatureSpec
 from tabforest.trees import Forest, Node
 from tests import by_hand, made_up
 
@@ -131,6 +132,17 @@ def test_more_categories_than_bins_are_each_given_their_mean(spark):
         assert (row_count, prediction) == (100, pytest.approx(int(role) / 100))
 
 
+@pytest.mark.parametrize("rare_label", [0, 1])
+def test_the_rarest_values_of_a_huge_vocabulary_are_learned_together(spark, rare_label):
+    rows = spark.range(40_000).selectExpr(
+        "IF(id % 2 = 0, string(id % 10), concat('rare ', id)) AS role",
+        f"IF(id % 2 = 0, int(id % 10 < 5), {rare_label}) AS label",
+    )
+    model = fit_model(rows, FeatureSpec(["role"], indexed=["role"]), numTrees=1, bootstrap=False)
+    assert max(code for node in model.forest.splits for code in node.left_codes) < 1_000
+    assert model.transform(rows).where("prediction = label").count() == 40_000
+
+
 def test_node_table_round_trip(model):
     rows = model.forest.rows()
     random.Random(1).shuffle(rows)

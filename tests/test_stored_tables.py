@@ -6,9 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from tabforest import SchemaError
 from tabforest.operators.ordering import latest
 from tabforest.plans import scoring
 from tabforest.plans.workforce import LatestScores, arrival_months
+from tabforest.presets import SCORING_SCHEMA
 from tabforest.sources.scratch import scratch_folder, short_lived_scratch
 from tabforest.sources.storage import OwnPath, exists
 from tabforest.sources.tables import (
@@ -104,6 +106,14 @@ def test_predictions_replace_earlier_ones_and_unscorable_rows_are_reported(
     assert f"{stored.count(None)} rows were unscorable" in caplog.text
 
 
+def test_the_scoring_job_refuses_input_that_departs_from_the_schema(spark, tmp_path, feed, odd_dir):
+    source, output = str(tmp_path / "input"), tmp_path / "output"
+    feed.drop("over18").withColumn("age", feed.age.cast("string")).write.parquet(source)
+    with pytest.raises(SchemaError, match="'age', 'over18'"):
+        scoring.score_table(spark, odd_dir, source, str(output), ["snapshot_id"], SCORING_SCHEMA)
+    assert not output.exists()
+
+
 def test_a_backfill_leaves_no_score_of_the_old_model(spark, tmp_path, feed, model, crashing):
     table = StoredTable(spark, str(tmp_path))
     scoring.backfill(feed, model, 1, "snapshot_id", table)
