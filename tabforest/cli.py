@@ -26,6 +26,7 @@ from tabforest.queries.listing import all_queries
 from tabforest.sources import storage
 from tabforest.sources.catalog import ModelCatalog
 from tabforest.sources.csv_files import read_csv
+from tabforest.sources.model_store import load_model
 from tabforest.sources.tables import GrowingTable, StoredTable
 from tabforest.spec import FeatureSpec
 from tabforest.streaming.feeds import read_feed
@@ -89,10 +90,10 @@ class Job:
             return read_csv(self.spark, options.input, self.schema(), options.check_header)
         return self.spark.read.parquet(options.input)
 
-    def feed(self) -> DataFrame:
+    def feed(self, in_portions: bool = True) -> DataFrame:
         """The input as a stream, with the columns of the files that it has so far."""
         path = self.options.input
-        return read_feed(self.spark, path, self.spark.read.parquet(path).schema)
+        return read_feed(self.spark, path, self.spark.read.parquet(path).schema, in_portions)
 
     def payloads(self, requests: DataFrame) -> DataFrame:
         """The requests, with JSON for every payload in an accepted notation."""
@@ -151,6 +152,8 @@ def _stream_answer(job: Job) -> None:
     requests = job.payloads(read_feed(job.spark, options.requests, REQUEST_SCHEMA))
     sink = (GrowingTable(job.spark, options.output), options.checkpoint, options.every)
     if options.follow:
+        # Replies are final, so a wrong path must stop the job before it fails every request.
+        load_model(job.spark, options.model)
         query = reply_once(requests, NewestModelReplies(job.spark, options.model, schema), *sink)
     else:
         query = answer_stream(requests, job.model(), schema, *sink)
@@ -161,7 +164,7 @@ def _stream_train(job: Job) -> None:
     """Collect arriving labelled rows in the output folder, and retrain on all of them each time."""
     options = job.options
     retrain_on_arrival(
-        job.feed(),
+        job.feed(in_portions=False),
         job.spec(),
         options.split_key,
         GrowingTable(job.spark, options.output),

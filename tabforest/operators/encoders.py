@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
 from tabforest.errors import ModelError
+from tabforest.functions.validity import all_present
 from tabforest.operators.stages import CodeBookEncoder, ColumnDropper, FeatureAssembler
 from tabforest.operators.vocabulary import (
     CategoryIndexer,
@@ -121,3 +122,8 @@ class Coding:
         if len(self._books) + len(self._indexers) == len(self._stages):
             self.spec.check(df.schema)
         return PipelineModel(self._stages).transform(df)
+
+    def scorable(self, df: DataFrame) -> DataFrame:
+        """The rows of :meth:`apply` that have a value in every slot."""
+        coded = self.apply(df)
+        return coded.where(all_present(coded.schema, self.slots))

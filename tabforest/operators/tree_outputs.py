@@ -68,6 +68,27 @@ def mean_output(tree_nos: range) -> Column:
     return F.expr(f"({total}) / {len(tree_nos)}")
 
 
+def range_numbers(forest: Forest, slots: Sequence[str]) -> Column:
+    """An array with, for each slot, which of the ranges that the forest treats alike a row is in.
+
+    A range is a category, or lies between neighbouring thresholds; an untested slot has just one.
+    So the number of ranges follows from the model, not from the data.
+    """
+
+    def number(slot: int, name: str) -> str:
+        thresholds = forest.thresholds(slot)
+        if thresholds is None:
+            return f"int({quoted(name)})"
+        cases = "".join(
+            f"WHEN {quoted(name)} <= {double(limit)} THEN {no} "
+            for no, limit in enumerate(thresholds)
+        )
+        return f"CASE {cases}ELSE {len(thresholds)} END" if cases else "0"
+
+    numbers = ", ".join(number(slot, name) for slot, name in enumerate(slots))
+    return compiled_apart(F.expr(f"array({numbers})"))
+
+
 def _is_small(forest: Forest) -> bool:
     splits = forest.splits
     return (

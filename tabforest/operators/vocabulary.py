@@ -10,13 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforest.functions.codes import encode
 from tabforest.functions.sql_text import quoted
 from tabforest.operators.ordering import with_position
 from tabforest.operators.stages import Stage, one_of, stage_param
+from tabforest.sources.scratch import materialize
 from tabforest.spec import CodeBook
 
 # Vocabularies with more entries than this, all columns together, stay in a table.
@@ -41,6 +42,10 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def index_categories(counts: DataFrame) -> DataFrame:
     """Add ``category_index`` to the result of :func:`category_counts`, whatever its size."""
+    counts = materialize(counts)
+    if counts.count() <= MAX_INLINE_CATEGORIES:
+        by_frequency = Window.partitionBy("col_name").orderBy(F.desc("row_count"), "category")
+        return counts.withColumn("category_index", F.row_number().over(by_frequency) - 1)
     numbered, _ = with_position(counts, ["col_name", F.desc("row_count"), "category"])
     starts = numbered.groupBy("col_name").agg(F.min("position").alias("start"))
     # One row per indexed column.

@@ -134,6 +134,29 @@ def gains_curve(scored: DataFrame, row_id: str) -> DataFrame:
     return curve.withColumn("pct", F.explode("pct"))
 
 
+def ranking_quality(scored: DataFrame, row_id: str) -> DataFrame:
+    """One row: ``scored_rows``, ``positives`` and ``auc``, the exact area under the ROC curve.
+
+    That is the chance that a row with label 1 scores above one with label 0, a tie counting half.
+    It follows from the ranks of the positives, so no pairs are formed. It is null without both.
+    """
+    narrow = scored.select(quoted(row_id), "label", "prediction")
+    ranked, total = with_position(narrow, ["prediction", quoted(row_id)])
+    ties = ranked.groupBy("prediction").agg(
+        F.expr("(min(position) + max(position)) / 2 AS rows_below"),
+        F.expr("count_if(label = 1) AS positives"),
+    )
+    totals = ties.selectExpr(
+        "coalesce(sum(positives), 0) AS positives", "sum(positives * rows_below) AS rows_below"
+    )
+    negatives_below = "try_divide(rows_below, positives) - (positives - 1) / 2"
+    return totals.selectExpr(
+        f"{total}L AS scored_rows",
+        "positives",
+        f"try_divide({negatives_below}, {total}L - positives) AS auc",
+    )
+
+
 def rmse_interval(scored: DataFrame, confidence: float = 0.95) -> DataFrame:
     """One row: ``scored_rows``, ``rmse``, and its bootstrap interval ``rmse_low``, ``rmse_high``.
 

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from tabforest.functions.draws import choice_sql, uniform_sql
 from tabforest.functions.metrics import rmse
 from tabforest.functions.sql_text import double, quoted, text_literal
-from tabforest.functions.validity import all_present
 from tabforest.operators.model import FullModel
 from tabforest.operators.parallelism import spread
 from tabforest.operators.projections import compiled_apart
 from tabforest.operators.split import SEED
-from tabforest.operators.tree_outputs import mean_output, with_predictions, with_tree_outputs
+from tabforest.operators.tree_outputs import (
+    mean_output,
+    range_numbers,
+    with_predictions,
+    with_tree_outputs,
+)
 from tabforest.sources.tables import small_table
 from tabforest.trees import Forest, Node
 
@@ -126,19 +130,23 @@ def reasons(rows: DataFrame, model: FullModel, key: str, top: int = 3) -> DataFr
     )
 
 
+def _slot_columns(model: FullModel) -> list[str]:
+    return [f"_slot{slot}" for slot in range(len(model.spec.features))]
+
+
 def _scorable(rows: DataFrame, model: FullModel, *columns: str) -> DataFrame:
-    """``columns`` and ``_slot<n>`` of the scorable rows, spread for work that multiplies them."""
-    coded, slots = model.coding.apply(rows), model.coding.slots
-    numbered = (f"{quoted(name)} AS _slot{slot}" for slot, name in enumerate(slots))
-    return spread(coded.where(all_present(coded.schema, slots)).selectExpr(*columns, *numbered))
+    """``columns`` and the slots of the scorable rows, spread for work that multiplies them."""
+    slots = zip(model.coding.slots, _slot_columns(model))
+    numbered = (f"{quoted(name)} AS {alias}" for name, alias in slots)
+    return spread(model.coding.scorable(rows).selectExpr(*columns, *numbered))
 
 
 def _score_altered(variants: DataFrame, model: FullModel, altered: Iterable[int]) -> DataFrame:
     """Score the rows with ``value`` put in the place that ``slot``, one of ``altered``, names."""
+    slots = _slot_columns(model)
     variants = variants.withColumns(
-        {f"_slot{no}": F.expr(f"IF(slot = {no}, value, double(_slot{no}))") for no in altered}
+        {slots[no]: F.expr(f"IF(slot = {no}, value, double({slots[no]}))") for no in altered}
     )
-    slots = [f"_slot{slot}" for slot in range(len(model.coding.slots))]
     return with_predictions(variants, {"prediction": model.forest}, slots)
 
 
@@ -149,42 +157,32 @@ def partial_dependence(
 
     Grid values of a text feature are codes. All of them are scored in the same scan.
     """
-    features = model.spec.features
-    points = [(features.index(name), float(value)) for name in grids for value in grids[name]]
-    listed = ", ".join(f"({slot}, {double(value)})" for slot, value in dict.fromkeys(points))
+    slots = {name: model.spec.features.index(name) for name in grids}
+    points = sorted({(slots[name], float(value), name) for name in grids for value in grids[name]})
+    listed = ", ".join(f"({slot}, {double(value)})" for slot, value, _ in points)
     variants = _scorable(rows, model).selectExpr("*", f"inline(array({listed})) AS (slot, value)")
-    scored = _score_altered(variants, model, [slot for slot, _ in points])
-    means = scored.groupBy("slot", "value").agg(F.count("*"), F.avg("prediction")).collect()
-    found = {(slot, value): figures for slot, value, *figures in means}
-    return small_table(
-        rows.sparkSession,
-        [(features[slot], value, *found.get((slot, value), (0, None))) for slot, value in points],
-        "col_name string, grid_value double, scored_rows long, prediction_mean double",
+    means = (
+        _score_altered(variants, model, slots.values())
+        .groupBy("slot", "value")
+        .agg(F.count("*").alias("rows"), F.avg("prediction").alias("prediction_mean"))
+    )
+    grid = small_table(rows.sparkSession, points, "slot int, value double, col_name string")
+    return grid.join(means, ["slot", "value"], "left").selectExpr(
+        "col_name", "value AS grid_value", "coalesce(rows, 0) AS scored_rows", "prediction_mean"
     )
 
 
-def _donor_values(vectors: DataFrame, forest: Forest) -> dict[int, list[tuple[float, int]]]:
-    """Per tested slot, one value and the row count of each range that the forest treats alike.
-
-    A range is a category, or lies between neighbouring thresholds. So the size of the result
-    follows from the model, not from the data.
-    """
-    categorical = {node.slot for node in forest.splits if node.kind == "category"}
-
-    def stand_in(slot: int) -> str:
-        if slot in categorical:
-            return f"double(_slot{slot})"
-        thresholds = {node.threshold for node in forest.splits if node.slot == slot}
-        limits = map(double, sorted(thresholds))
-        cases = " ".join(f"WHEN _slot{slot} <= {limit} THEN {limit}" for limit in limits)
-        return f"CASE {cases} ELSE {double(math.inf)} END"
-
-    slots = forest.slots
-    stand_ins = compiled_apart(F.expr(f"array({', '.join(map(stand_in, slots))})"))
-    ranges = vectors.select(stand_ins.alias("values")).select(F.posexplode_outer("values"))
+def _donor_values(vectors: DataFrame, model: FullModel) -> dict[int, list[tuple[float, int]]]:
+    """Per tested slot, one value and the row count of each range that the forest treats alike."""
+    forest = model.forest
+    numbers = vectors.select(range_numbers(forest, _slot_columns(model)).alias("numbers"))
+    ranges = numbers.select(F.posexplode_outer("numbers")).groupBy("pos", "col").count()
+    thresholds = {slot: forest.thresholds(slot) for slot in forest.slots}
     donors = defaultdict(list)
-    for place, value, count in sorted(ranges.groupBy("pos", "col").count().collect()):
-        donors[slots[place]].append((value, count))
+    for slot, number, count in sorted(ranges.collect()):
+        if slot in thresholds:
+            value = number if thresholds[slot] is None else [*thresholds[slot], math.inf][number]
+            donors[slot].append((value, count))
     return donors
 
 
@@ -196,9 +194,8 @@ def permutation_importance(
     No rows are paired or shuffled for this. A first pass finds each feature's distribution, as
     finely as the forest can tell, and a second draws from it by a hash of the unique ``row_id``.
     """
-    forest, unchanged = model.forest, -1
     vectors = _scorable(rows.where("label IS NOT NULL"), model, quoted(row_id), "label")
-    donors = _donor_values(vectors, forest) if forest.slots else {}
+    donors, unchanged = _donor_values(vectors, model), -1
 
     def drawn(slot: int) -> str:
         values, counts = zip(*donors[slot])
@@ -210,11 +207,17 @@ def permutation_importance(
         .withColumn("draw", F.expr(uniform_sql(seed, "slot", quoted(row_id))))
         .withColumn("value", compiled_apart(donated))
     )
-    scored = _score_altered(variants, model, list(donors))
-    errors = dict(scored.groupBy("slot").agg(rmse()).collect())
-    base = errors.get(unchanged)
-    return small_table(
-        rows.sparkSession,
-        [(no, name, base, errors.get(no, base)) for no, name in enumerate(model.spec.features)],
-        "slot int, col_name string, base_rmse double, shuffled_rmse double",
+    names = ", ".join(map(text_literal, model.spec.features))
+    return (
+        _score_altered(variants, model, donors)
+        .groupBy("slot")
+        .agg(rmse().alias("rmse"))
+        .selectExpr("map_from_entries(collect_list((slot, rmse))) AS errors")
+        .selectExpr(f"posexplode(array({names})) AS (slot, col_name)", "errors")
+        .selectExpr(
+            "slot",
+            "col_name",
+            f"errors[{unchanged}] AS base_rmse",
+            f"coalesce(errors[slot], errors[{unchanged}]) AS shuffled_rmse",
+        )
     )

@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforest.functions.codes import encode
 from tabforest.functions.sql_text import double, quoted, text_literal
+from tabforest.functions.times import month_of
 from tabforest.functions.validity import values_sql
+from tabforest.operators.model import FullModel
+from tabforest.operators.tree_outputs import range_numbers
 from tabforest.operators.vocabulary import category_counts, index_categories
 from tabforest.sources.tables import small_table
 from tabforest.spec import CodeBook, FeatureSpec
@@ -99,6 +102,37 @@ def unseen_categories(snapshots: DataFrame, codes: Mapping[str, CodeBook]) -> Da
     )
 
 
+def feature_drift(records: DataFrame, snapshots: DataFrame, model: FullModel) -> DataFrame:
+    """Per month and feature, how far the scorable snapshots have moved from the scorable records.
+
+    ``shifted_share`` is the share of snapshots that would have to change for the two distributions
+    to agree, their total variation distance. Values are compared only as finely as the model's
+    splits tell them apart, so a change that cannot move any score does not count.
+    """
+    numbers = range_numbers(model.forest, model.coding.slots).alias("numbers")
+
+    def shares(rows: DataFrame, *keys: str) -> DataFrame:
+        ranges = rows.selectExpr(*keys, "posexplode_outer(numbers) AS (slot, number)")
+        counts = ranges.groupBy(*keys, "slot", "number").count()
+        # This window sees one row per range.
+        total = F.sum("count").over(Window.partitionBy(*keys, "slot"))
+        return counts.withColumn("share", counts["count"] / total)
+
+    expected = shares(model.coding.scorable(records).select(numbers))
+    dated = model.coding.scorable(snapshots.where("taken_at IS NOT NULL"))
+    monthly = dated.select("snapshot_id", month_of("taken_at").alias("month_start"), numbers)
+    names = ", ".join(map(text_literal, model.spec.features))
+    return (
+        shares(monthly.distinct(), "month_start")
+        .join(expected.selectExpr("slot", "number", "share AS usual"), ["slot", "number"], "left")
+        .groupBy("month_start", F.expr(f"array({names})[slot] AS col_name"))
+        .agg(
+            F.sum("count").alias("snapshots"),
+            F.expr("sum(greatest(share - coalesce(usual, 0), 0)) AS shifted_share"),
+        )
+    )
+
+
 def vocabulary_shift(rows: DataFrame, saved: Mapping[str, CodeBook]) -> DataFrame:
     """How the ``saved`` vocabularies would change if they were learned again from ``rows``.
 

@@ -41,6 +41,12 @@ def score_gains_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.withColumnsRenamed({"positives": "leavers", "positive_share": "leaver_share"})
 
 
+def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a leaver scores above someone who stayed: is the score good for ranking people?"""
+    quality = evaluation.ranking_quality(_scored_records(spark, data_dir), "record_id")
+    return quality.withColumnRenamed("positives", "leavers")
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models, ranked by their error on the records that every one of them can score."""
     catalog = ModelCatalog(spark, data_dir)

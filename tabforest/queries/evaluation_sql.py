@@ -42,6 +42,18 @@ SCORE_GAINS_CURVE = f"""
         FROM range(1, 101))
     SELECT * FROM cuts JOIN running USING (reached_rows)"""
 
+SCORE_AUC = f"""
+    {_SCORED_RECORDS},
+    ties AS (
+        SELECT sum(label) AS left_rows, sum(1 - label) AS stayed_rows,
+               sum(sum(1 - label)) OVER (ORDER BY prediction) AS stayed_so_far
+        FROM scorable GROUP BY prediction)
+    SELECT coalesce(sum(left_rows + stayed_rows), 0)::BIGINT AS scored_rows,
+           coalesce(sum(left_rows), 0)::BIGINT AS leavers,
+           sum(left_rows * (stayed_so_far - stayed_rows / 2))
+               / nullif(sum(left_rows) * sum(stayed_rows), 0) AS auc
+    FROM ties"""
+
 COMPARE_SAVED_MODELS = f"""
     {with_scores(_RECORDS_PER_MODEL, "contender")},
     marked AS (

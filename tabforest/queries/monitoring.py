@@ -24,6 +24,12 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.unseen_categories(inputs.snapshots(spark, data_dir), codes)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, which features of the feed have moved away from the staff records, and how far."""
+    records, feed = inputs.employees(spark, data_dir), inputs.snapshots(spark, data_dir)
+    return monitoring.feature_drift(records, feed, inputs.current_model(spark, data_dir))
+
+
 def vocabulary_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's category indices beside those that retraining would give."""
     codes = inputs.current_codes(spark, data_dir)

@@ -1,7 +1,17 @@
 """What the exact queries of :mod:`tabforest.queries.monitoring` return, in DuckDB's SQL."""
 
 from tabforest.presets import STAFF_SPEC
-from tabforest.queries.inputs_sql import CURRENT_CODES, LABEL, SNAPSHOTS, USABLE, code, vocabulary
+from tabforest.queries.inputs_sql import (
+    CURRENT,
+    CURRENT_CODES,
+    DATED_SNAPSHOTS,
+    LABEL,
+    SNAPSHOTS,
+    USABLE,
+    code,
+    vocabulary,
+    with_scores,
+)
 
 _NAMES = [*STAFF_SPEC.features, STAFF_SPEC.target]
 _CODED = {name: code(name) for name in STAFF_SPEC.code_books} | {STAFF_SPEC.target: LABEL}
@@ -30,6 +40,31 @@ UNSEEN_CATEGORIES = f"""
     ANTI JOIN ({CURRENT_CODES}) USING (col_name, category)
     GROUP BY col_name, category"""
 
+_RECORDS_AND_MONTHS = f"""
+    SELECT *, NULL::DATE AS month_start FROM employees
+    UNION ALL BY NAME
+    SELECT *, date_trunc('month', taken_at)::DATE AS month_start FROM ({DATED_SNAPSHOTS})"""
+
+FEATURE_DRIFT = f"""
+    {with_scores(_RECORDS_AND_MONTHS)},
+    tests AS (
+        SELECT slot, list(DISTINCT threshold) AS cuts, bool_or(split_kind = 'category') AS by_code
+        FROM forest_nodes WHERE model_id = {CURRENT} GROUP BY slot),
+    ranges AS (
+        SELECT month_start, slot, count(*) AS size,
+               coalesce(IF(by_code, value, len([cut FOR cut IN cuts IF cut < value])), 0) AS number
+        FROM (SELECT month_start, unnest(features) AS value,
+                     generate_subscripts(features, 1) - 1 AS slot
+              FROM numbered JOIN vectors USING (row_key))
+        LEFT JOIN tests USING (slot) GROUP BY ALL),
+    shares AS (SELECT *, size / sum(size) OVER (PARTITION BY month_start, slot) AS part FROM ranges)
+    SELECT feed.month_start, {list(STAFF_SPEC.features)}[slot + 1] AS col_name,
+           sum(feed.size)::BIGINT AS snapshots,
+           1 - sum(least(feed.part, coalesce(usual.part, 0))) AS shifted_share
+    FROM shares AS feed
+    LEFT JOIN (FROM shares WHERE month_start IS NULL) AS usual USING (slot, number)
+    WHERE feed.month_start IS NOT NULL GROUP BY ALL"""
+
 VOCABULARY_SHIFT = f"""
     SELECT col_name, category, code AS saved_code, category_index AS new_code,
            coalesce(row_count, 0) AS row_count,

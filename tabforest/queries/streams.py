@@ -21,12 +21,11 @@ from tabforest.presets import (
 )
 from tabforest.queries import inputs
 from tabforest.sources.catalog import ModelCatalog
-from tabforest.sources.csv_files import stream_csv
 from tabforest.sources.line_archive import restore_exports
 from tabforest.sources.scratch import scratch_folder
 from tabforest.sources.tables import GrowingTable, table_path
 from tabforest.streaming import monitoring, scoring, training
-from tabforest.streaming.feeds import append_to_folder, read_feed
+from tabforest.streaming.feeds import append_to_folder, read_csv_feed, read_feed
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +123,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, what the training table holds after the files have landed in two waves."""
     landing = scratch_folder(spark, "landing")
     output, checkpoint = _output_and_checkpoint(spark)
-    rows = labelled(stream_csv(spark, landing, STAFF_SCHEMA), STAFF_SPEC)
+    rows = labelled(read_csv_feed(spark, landing, STAFF_SCHEMA), STAFF_SPEC)
     for wave in _waves(inputs.archived_lines(spark, data_dir), "file_name"):
         restore_exports(wave, landing)
         append_to_folder(rows, output, checkpoint).awaitTermination()
@@ -166,7 +165,7 @@ def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
         for records, requests in zip(record_waves, request_waves):
             records.write.parquet(record_feed, "append")
             training.retrain_on_arrival(
-                read_feed(spark, record_feed, RECORD_SCHEMA),
+                read_feed(spark, record_feed, RECORD_SCHEMA, in_portions=False),
                 STAFF_SPEC,
                 "employee_number",
                 history,

@@ -35,11 +35,6 @@ def read_csv(
     return scan_lines(spark.read, path, schema).drop("fault", "line_text")
 
 
-def stream_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of :func:`read_csv`, as files land in the folder."""
-    return scan_lines(spark.readStream, path, schema).drop("fault", "line_text")
-
-
 def scan_lines(
     reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading Parquet feeds as streams, and starting queries on them."""
+"""Reading folders of files as streams, and starting queries on them."""
 
 import threading
 from collections.abc import Iterator
@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabforest.sources import storage
+from tabforest.sources.csv_files import scan_lines
+
+_PORTION = {"maxBytesPerTrigger": str(512 * 2**30)}
 
 # State in RocksDB need not fit on the executors' heaps, and a batch uploads only its changes.
 # Counting the rows in it would cost a further read for every write.
@@ -23,16 +26,23 @@ _STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, schema: StructType, in_portions: bool = True
+) -> DataFrame:
     """A Parquet table as a stream, read in place: the files it has, then those added to it.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    A large backlog is worked off ``in_portions``, so that a failure costs only the last of them.
     """
     if storage.is_file(spark, path):
         # The source refuses the path of a single file, but takes a pattern that matches only it.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**_PORTION if in_portions else {}).parquet(path)
+
+
+def read_csv_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of :func:`tabforest.read_csv`, as files land in the folder."""
+    return scan_lines(spark.readStream.options(**_PORTION), path, schema).drop("fault", "line_text")
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 NODE_COLUMNS = (
@@ -111,7 +112,7 @@ class Forest:
     def __add__(self, other: Forest) -> Forest:
         return Forest(self.trees + other.trees)
 
-    @property
+    @cached_property
     def splits(self) -> list[Node]:
         """The nodes that are not leaves."""
         return [node for tree in self.trees for node in tree if node.children]
@@ -126,6 +127,13 @@ class Forest:
         """The depth of the deepest tree."""
         return max(tree.depth for tree in self.trees)
 
+    def thresholds(self, slot: int) -> list[float] | None:
+        """The rising values at which the trees divide a slot, or ``None`` if it is categorical."""
+        tests = [node for node in self.splits if node.slot == slot]
+        if any(node.kind == "category" for node in tests):
+            return None
+        return sorted({node.threshold for node in tests})
+
     def cut(self, num_trees: int, depth: int) -> Forest:
         """The first ``num_trees`` trees, down to ``depth``.
 

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tabforest import FeatureSpec, StoredTable, load_model
+from tabforest import FeatureSpec, ModelError, StoredTable, load_model
 from tabforest.cli import main
 from tabforest.presets import STAFF_SCHEMA
 from tabforest.queries import scoring_sql, serving_sql, streams_sql, training_sql
@@ -98,6 +98,13 @@ def test_stream_train_feeds_a_following_server(spark, odd_dir, tmp_path):
     assert {row.status for row in replies if row.model_version == 1} == {"ok", "empty", "error"}
 
 
+def test_a_following_server_does_not_start_without_a_model(spark, odd_dir, tmp_path):
+    folders = {name: tmp_path / name for name in ("model", "output", "checkpoint")}
+    with pytest.raises(ModelError, match="no complete model"):
+        run("stream-answer", "--follow", requests=table_path(odd_dir, "score_requests"), **folders)
+    assert not folders["output"].exists()
+
+
 def test_a_published_model_can_be_scored_with_sql_alone(spark, odd_tables, tmp_path):
     tables = {name: odd_tables[name] for name in ("employees", "staff_snapshots")}
     data_dir, model_dir = made_up.write_tables(tables, tmp_path / "data"), tmp_path / "model"

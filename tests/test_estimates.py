@@ -118,6 +118,17 @@ def test_all_reasons_and_the_roots_add_up_to_the_score(spark, odd_tables, model)
     assert {key: start + total for key, total in totals.items()} == pytest.approx(scores)
 
 
+def test_auc_is_the_share_of_pairs_in_the_right_order(spark):
+    scored = spark.range(300).selectExpr(
+        "id", "IF(id % 3 = 0, 0.5D, id % 17 / 17) AS prediction", "int(id % 17 > id % 23) AS label"
+    )
+    rows = scored.collect()
+    left, stayed = ([row.prediction for row in rows if row.label == label] for label in (1, 0))
+    expected = fmean((a > b) + (a == b) / 2 for a in left for b in stayed)
+    (found,) = evaluation.ranking_quality(scored, "id").collect()
+    assert found == (300, len(left), pytest.approx(expected))
+
+
 def test_estimates_of_no_rows(spark, empty_dir):
     assert feature_bin_edges(spark, empty_dir).collect() == []
     assert score_quantiles(spark, empty_dir).collect() == []

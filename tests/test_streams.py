@@ -16,10 +16,9 @@ from tabforest.presets import (
     STAFF_SPEC,
 )
 from tabforest.queries import streams_sql
-from tabforest.sources.csv_files import stream_csv
 from tabforest.sources.tables import GrowingTable
 from tabforest.streaming import monitoring, scoring, training
-from tabforest.streaming.feeds import append_to_folder, read_feed
+from tabforest.streaming.feeds import append_to_folder, read_csv_feed, read_feed
 from tests import by_hand, made_up
 from tests.duck import assert_matches_sql, assert_same_rows
 
@@ -138,7 +137,7 @@ def test_each_csv_file_is_taken_once(spark, tmp_path):
     landing.mkdir()
     for no in range(2):
         (landing / f"{no}.csv").write_text(f"age,attrition\n{no},Yes\n{no},Yes\nbad\n")
-        rows = stream_csv(spark, str(landing), STAFF_SCHEMA)
+        rows = read_csv_feed(spark, str(landing), STAFF_SCHEMA)
         append_to_folder(rows, output, str(tmp_path / "checkpoint")).awaitTermination()
     expected = read_csv(spark, str(landing), STAFF_SCHEMA).collect()
     assert len(expected) == 6
