@@ -1,0 +1,151 @@
+"""Fitting one forest per small group, each inside a task, with NumPy.
+
+MLlib fits a single forest across the cluster, at the price of some twenty Spark jobs. That is right
+for a large group, but thousands of small ones are better fitted side by side after one shuffle.
+"""
+
+import json
+import math
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabforest.functions.codes import encode
+from tabforest.functions.sql_text import quoted
+from tabforest.operators.forest import FOREST_SETTINGS
+from tabforest.operators.split import TRAIN
+from tabforest.spec import FeatureSpec
+
+# The helpers below travel with the task, so the executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+GROUP_COLUMNS = (
+    "group_value string, train_rows long, scored_rows long, baseline_rmse double, rmse double, "
+    "vocabularies string, nodes string"
+)
+
+
+def fit_small_groups(
+    rows: DataFrame, spec: FeatureSpec, group: str, min_train_rows: int
+) -> DataFrame:
+    """Fit and validate the standard forest for each group that has enough training rows.
+
+    ``rows`` are usable split rows, and the caller has made sure that every group fits in a task.
+    The result has ``GROUP_COLUMNS``; ``vocabularies`` and the table of ``nodes`` are JSON.
+    """
+    features, indexed = spec.features, spec.indexed
+
+    def fit(members: pd.DataFrame) -> pd.DataFrame:
+        if members["_is_train"].sum() < max(min_train_rows, 1):
+            return pd.DataFrame()
+        # Sorted, so that the seeded draws do not depend on the order in which rows arrive.
+        return pd.DataFrame([_fit_group(members.sort_values("_row_hash"), features, indexed)])
+
+    return (
+        rows.selectExpr(
+            f"{quoted(group)} AS _group",
+            f"split_name = '{TRAIN}' AS _is_train",
+            "label",
+            *map(quoted, features),
+        )
+        .withColumns({name: encode(name, codes) for name, codes in spec.code_books.items()})
+        .withColumn("_row_hash", F.expr("xxhash64(*)"))
+        .groupBy("_group")
+        .applyInPandas(fit, GROUP_COLUMNS)
+    )
+
+
+def _fit_group(members: pd.DataFrame, features: Sequence[str], indexed: Sequence[str]) -> dict:
+    vocabularies = {}
+    for name in indexed:
+        counts = members.loc[members["_is_train"], name].value_counts()
+        ranked = sorted((-count, value) for value, count in counts.items())
+        vocabularies[name] = {value: index for index, (_, value) in enumerate(ranked)}
+        members[name] = members[name].map(vocabularies[name])
+    scorable = members.dropna(subset=list(indexed))
+    labels, is_train = scorable["label"].to_numpy(float), scorable["_is_train"].to_numpy()
+    values = scorable[list(features)].to_numpy(float)
+    nodes, predictions = _grow_forest(values, np.isin(features, indexed), labels, is_train)
+
+    def error(predicted: np.ndarray | float) -> float | None:
+        misses = (predicted - labels)[~is_train]
+        return math.sqrt(np.mean(misses**2)) if len(misses) else None
+
+    return {
+        "group_value": members["_group"].iloc[0],
+        "train_rows": is_train.sum(),
+        "scored_rows": (~is_train).sum(),
+        "baseline_rmse": error(labels[is_train].mean()),
+        "rmse": error(predictions),
+        "vocabularies": json.dumps(vocabularies),
+        "nodes": json.dumps(nodes),
+    }
+
+
+def _grow_forest(
+    values: np.ndarray, is_category: np.ndarray, labels: np.ndarray, is_train: np.ndarray
+) -> tuple[list[tuple], np.ndarray]:
+    """The node table and every row's score. Validation rows go down the trees without weight."""
+    rng = np.random.default_rng(FOREST_SETTINGS["seed"])
+    shares = np.arange(1, FOREST_SETTINGS["maxBins"]) / FOREST_SETTINGS["maxBins"]
+    edges = np.quantile(values[is_train], shares, axis=0, method="lower").T
+    binned = np.column_stack(list(map(np.searchsorted, edges, values.T)))
+    bins = np.where(is_category, values, binned).astype(np.intp)
+    nodes, totals = [], np.zeros(len(labels))
+
+    def grow(tree_no: int, node_no: int, rows: np.ndarray, weights: np.ndarray, depth: int) -> None:
+        mean = np.average(labels[rows], weights=weights)
+        tried = rng.choice(len(edges), math.ceil(len(edges) / 3), replace=False)
+        split = None
+        if depth < FOREST_SETTINGS["maxDepth"] and np.ptp(labels[rows[weights > 0]]) > 0:
+            residuals = labels[rows] - mean
+            split = _best_split(bins[np.ix_(rows, tried)], is_category[tried], residuals, weights)
+        if split is None:
+            totals[rows] += mean
+            test, children = ("leaf", -1, 0.0, []), (-1, -1)
+        else:
+            slot, left_bins = int(tried[split[0]]), split[1]
+            if is_category[slot]:
+                test = ("category", slot, 0.0, left_bins.tolist())
+            else:
+                test = ("threshold", slot, edges[slot, left_bins[-1]], [])
+            children = (2 * node_no + 1, 2 * node_no + 2)
+            goes_left = np.isin(bins[rows, slot], left_bins)
+            for child_no, side in zip(children, (goes_left, ~goes_left)):
+                grow(tree_no, child_no, rows[side], weights[side], depth + 1)
+        nodes.append((tree_no, node_no, *test, *children, mean, float(weights.sum())))
+
+    for tree_no in range(FOREST_SETTINGS["numTrees"]):
+        draws = np.zeros(len(labels))
+        while not draws.any():
+            draws[is_train] = rng.poisson(1, is_train.sum())
+        grow(tree_no, 0, np.arange(len(labels)), draws, 0)
+    return nodes, totals / FOREST_SETTINGS["numTrees"]
+
+
+def _best_split(
+    bins: np.ndarray, is_category: np.ndarray, residuals: np.ndarray, weights: np.ndarray
+) -> tuple[int, np.ndarray] | None:
+    """The column, and its bins that go left, with the greatest fall in squared error."""
+    columns, width = bins.shape[1], bins.max() + 1
+    cells = (bins + width * np.arange(columns)).ravel()
+    weight, total = (
+        np.bincount(cells, amounts.repeat(columns), columns * width).reshape(columns, width)
+        for amounts in (weights, weights * residuals)
+    )
+    # The best division of categories keeps them in the order of their means. Absent ones go right.
+    means = np.divide(total, weight, out=np.full_like(total, np.inf), where=weight > 0)
+    order = np.where(is_category[:, None], means.argsort(kind="stable"), np.arange(width))
+    left_weight = np.take_along_axis(weight, order, 1).cumsum(1)
+    left_total = np.take_along_axis(total, order, 1).cumsum(1)
+    balance = left_weight * (weights.sum() - left_weight) / weights.sum()
+    fall = np.divide(left_total**2, balance, out=np.zeros_like(total), where=balance > 0)
+    column, last = np.unravel_index(fall.argmax(), fall.shape)
+    if fall[column, last] <= 1e-12 * (weights @ residuals**2):
+        return None
+    return column, order[column, : last + 1]

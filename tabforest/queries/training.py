@@ -11,6 +11,7 @@ from tabforest.operators.parallelism import spread_for_reuse
 from tabforest.plans import selection, special_forests
 from tabforest.plans.explanation import feature_importance
 from tabforest.plans.features import screen
+from tabforest.plans.group_models import GroupModels
 from tabforest.plans.scoring import open_model
 from tabforest.plans.serving import answer_table
 from tabforest.plans.training import fit_model, train
@@ -122,8 +123,8 @@ def forest_out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of a separate, saved model for each department with 100 training rows or more."""
-    rows, models_dir = inputs.split_employees(spark, data_dir), scratch_folder(spark, "models")
-    return special_forests.train_per_group(rows, STAFF_SPEC, "department", models_dir)
+    models = GroupModels(spark, scratch_folder(spark, "models"), STAFF_SPEC)
+    return models.train(inputs.split_employees(spark, data_dir), "department", min_train_rows=100)
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:

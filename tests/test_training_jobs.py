@@ -4,9 +4,10 @@ import logging
 
 import pytest
 
-from tabforest import NoTrainingRowsError, SchemaError, load_model, save_model, train
+from tabforest import ModelError, NoTrainingRowsError, SchemaError, load_model, save_model, train
 from tabforest.operators.labels import usable_rows
 from tabforest.plans import selection, special_forests
+from tabforest.plans.group_models import GroupModels
 from tabforest.plans.training import fit_model, split_rows
 from tabforest.presets import STAFF_SPEC
 from tabforest.sources.tables import read_table
@@ -36,7 +37,10 @@ def training(odd_tables):
 
 
 def saved_error(spark, folder, rows) -> float:
-    model = load_model(spark, str(folder))
+    return error_of(load_model(spark, str(folder)), rows)
+
+
+def error_of(model, rows) -> float:
     codes, forest = model.codes, model.forest
     return by_hand.rmse(
         (by_hand.score(forest, by_hand.vector(row, codes)), by_hand.label(row))
@@ -90,15 +94,47 @@ def test_growing_adds_new_trees_up_to_the_limit_and_saves_the_best(spark, split,
     assert min(row.rmse for row in report) == pytest.approx(saved_error(spark, tmp_path, valid))
 
 
-def test_each_groups_model_is_saved_on_its_own(spark, split, valid, tmp_path):
+@pytest.mark.parametrize("max_task_rows", [0, 20_000])
+def test_each_groups_model_is_saved_on_its_own(
+    spark, split, training, valid, tmp_path, max_task_rows
+):
     rows = split.where("department IN ('Legal, Risk', '品質', 'depot')")
-    report = special_forests.train_per_group(rows, STAFF_SPEC, "department", str(tmp_path))
-    errors = dict(report.select("department", "rmse").collect())
-    assert set(errors) == {"Legal, Risk", "品質"}
-    for name, error in errors.items():
-        own = [row for row in valid if row["department"] == name]
-        folder = special_forests.group_model_dir(str(tmp_path), name)
-        assert error == pytest.approx(saved_error(spark, folder, own))
+    report = GroupModels(spark, str(tmp_path), STAFF_SPEC, max_task_rows).train(rows, "department")
+    results = report.collect()
+    assert sorted(row.department for row in results) == ["Legal, Risk", "品質"]
+    models = GroupModels(spark, str(tmp_path), STAFF_SPEC)
+    for result in results:
+        own_training, own_valid = (
+            [row for row in side if row["department"] == result.department]
+            for side in (training, valid)
+        )
+        expected = by_hand.holdout(own_training, own_valid)
+        assert result[1:4] == pytest.approx([expected[name] for name in report.columns[1:4]])
+        loaded = models.load(result.department)
+        assert loaded.codes == by_hand.learn_codes(own_training)
+        assert (len(set(loaded.forest.trees)), loaded.forest.depth) == (10, 5)
+        assert result.rmse == pytest.approx(error_of(loaded, own_valid))
+        assert result.rmse < 0.95 * result.baseline_rmse
+    with pytest.raises(ModelError, match="no model for 'depot'"):
+        models.load("depot")
+
+
+def test_forests_fitted_in_tasks_are_as_good_as_mllibs_and_ignore_validation_rows(
+    spark, medium_dir, tmp_path
+):
+    rows = split_rows(read_table(spark, medium_dir, "employees"), STAFF_SPEC, KEY)
+    in_tasks = GroupModels(spark, str(tmp_path / "tasks"), STAFF_SPEC)
+    by_mllib = GroupModels(spark, str(tmp_path / "mllib"), STAFF_SPEC, max_task_rows=0)
+    ours, theirs = (
+        dict(models.train(rows, "gender").select("gender", "rmse").collect())
+        for models in (in_tasks, by_mllib)
+    )
+    assert ours == pytest.approx(theirs, rel=0.03)
+
+    forest = in_tasks.load("Female").forest
+    report = in_tasks.train(rows.where("split_name = 'train'").repartition(3), "gender")
+    assert in_tasks.load("Female").forest == forest
+    assert [row[2:] for row in report.collect()] == [(0, None, None)] * 2
 
 
 def test_promotion_leaves_the_better_model_in_the_serving_folder(
