@@ -8,7 +8,9 @@ from urllib.parse import unquote
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from tabforest.functions.sql_text import quoted
 from tabforest.sources import storage
 from tabforest.sources.scratch import materialize
 
@@ -18,6 +20,7 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 6
 SMALL_INPUT_BYTES = 2**30
 _MAX_FILES_MEASURED = 64
+_PLAIN = (NumericType, BooleanType, StringType)
 
 
 def is_small_input(df: DataFrame) -> bool:
@@ -57,7 +60,8 @@ def store_for_reuse(df: DataFrame) -> DataFrame:
     give the same result in every run.
     """
     if is_small_input(df):
-        hashed = df.withColumn("_row_hash", F.expr("xxhash64(*)"))
+        hashable = (quoted(field.name) for field in df.schema if isinstance(field.dataType, _PLAIN))
+        hashed = df.withColumn("_row_hash", F.expr(f"xxhash64({', '.join(hashable) or 0})"))
         dealt = hashed.hint("rebalance", "_row_hash").sortWithinPartitions("_row_hash")
         df = dealt.drop("_row_hash")
     return materialize(df)

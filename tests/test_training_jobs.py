@@ -79,6 +79,15 @@ def test_one_training_row_gives_a_constant_model_and_no_errors(spark, training,
     assert scores == [by_hand.label(training[0])]
 
 
+def test_columns_of_other_types_pass_through_training_and_scoring(records, tmp_path):
+    others = ["map('id', record_id) AS tags", "array(age) AS ages", "DATE'2025-01-01' AS day"]
+    table = records.selectExpr("*", *others).withColumnRenamed("job_role", "JOB_ROLE")
+    run = train(table, STAFF_SPEC, str(tmp_path), KEY, numTrees=1)
+    scored = run.model.transform(run.rows)
+    assert scored.columns == [*run.rows.columns, "prediction"]
+    assert all(row.tags == {"id": row.record_id} for row in scored.collect())
+
+
 def test_tuning_saves_the_best_setting(spark, split, valid, tmp_path):
     report = selection.tune_grid(split, STAFF_SPEC, str(tmp_path), (2, 6), (1, 4))
     (best,) = report.where("is_best").collect()
