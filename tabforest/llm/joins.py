@@ -1,0 +1,36 @@
+"""Joins with a stored table that may be tiny or as large as the corpus."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 250_000
+ROWS_PER_SALT = 100_000
+
+
+def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a table of short rows for broadcast if ``size``, by default its row count, is small."""
+    size = table.count() if size is None else size
+    return F.broadcast(table) if size <= BROADCAST_ROWS else table
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, uses: str, how: str = "inner", size_of_row: int = 1
+) -> DataFrame:
+    """Join ``rows`` to a stored table with one row per key, however hot a key is.
+
+    The table's column ``uses`` tells how many rows have each key. A small table is broadcast.
+    Otherwise each hot key is cut into one part per ``ROWS_PER_SALT`` rows, and its row of the table
+    is copied to all parts. ``how`` is ``inner`` or ``left``, and ``size_of_row`` tells for how many
+    short rows a row of the table counts.
+    """
+    if table.count() * size_of_row <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+
+    hottest = table.where(F.col(uses) > ROWS_PER_SALT).orderBy(F.desc(uses), key).limit(10_000)
+    parts = F.broadcast(hottest.select(key, F.ceil(F.col(uses) / ROWS_PER_SALT).alias("_salt")))
+    n_parts = F.coalesce("_salt", F.lit(1))
+    salted = rows.join(parts, key, "left").withColumn("_salt", F.spark_partition_id() % n_parts)
+    copied = table.join(parts, key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), n_parts - 1))
+    )
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
