@@ -4,6 +4,7 @@ from tabforest.errors import ModelError, NoTrainingRowsError, SchemaError
 from tabforest.operators.encoders import feature_pipeline
 from tabforest.operators.forest import ForestModel, ForestRegressor
 from tabforest.operators.model import FullModel
+from tabforest.operators.naming import NameMapping
 from tabforest.operators.stages import CodeBookEncoder, ColumnDropper, FeatureAssembler, Stage
 from tabforest.operators.vocabulary import CategoryIndexer
 from tabforest.plans.features import featurize
@@ -26,6 +27,7 @@ __all__ = [
     "ForestRegressor",
     "FullModel",
     "ModelError",
+    "NameMapping",
     "NoTrainingRowsError",
     "SchemaError",
     "Stage",

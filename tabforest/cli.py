@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tabforest.operators.forest import FOREST_SETTINGS
 from tabforest.operators.labels import labelled
 from tabforest.operators.model import FullModel
+from tabforest.operators.naming import NameMapping
 from tabforest.plans.evaluation import error_summary
 from tabforest.plans.ingest import CsvLoader
 from tabforest.plans.scoring import open_model, write_predictions
@@ -44,6 +45,12 @@ _OPTIONS = {
     "--keys": {"required": True, "nargs": "+", "help": "the columns to store with a prediction"},
     "--csv": {"action": "store_true", "help": "the input is headed CSV instead of Parquet"},
     "--check-header": {"action": "store_true", "help": "refuse CSV files with another header"},
+    "--names": {
+        "nargs": "?",
+        "const": "",
+        "metavar": "JSON_FILE",
+        "help": "bind columns by name, also under the file's spellings or else without underscores",
+    },
     "--split-key": {"help": "keep rows that agree in this column on one side of the split"},
     "--trees": {"type": int, "default": FOREST_SETTINGS["numTrees"], "help": "how many to grow"},
     "--depth": {"type": int, "default": FOREST_SETTINGS["maxDepth"], "help": "their depth at most"},
@@ -83,12 +90,19 @@ class Job:
         """The saved model."""
         return open_model(self.spark, self.options.model, self.options.encoders, self.spec())
 
+    def names(self) -> NameMapping | None:
+        """The other spellings of the columns, if they are to bind by name."""
+        if path := self.options.names:
+            return NameMapping.from_json(storage.read_text(self.spark, path))
+        return None if path is None else NameMapping.without_underscores(self.schema().names)
+
     def table(self) -> DataFrame:
         """The input as a table."""
-        options = self.options
+        options, names = self.options, self.names()
         if options.csv:
-            return read_csv(self.spark, options.input, self.schema(), options.check_header)
-        return self.spark.read.parquet(options.input)
+            return read_csv(self.spark, options.input, self.schema(), options.check_header, names)
+        table = self.spark.read.parquet(options.input)
+        return names.rename(table) if names else table
 
     def feed(self, in_portions: bool = True) -> DataFrame:
         """The input as a stream, with the columns of the files that it has so far."""
@@ -189,7 +203,7 @@ def _query(job: Job) -> None:
         result.show(truncate=40)
 
 
-_TABLE = ("--input", "--csv", "--check-header", "--schema")
+_TABLE = ("--input", "--csv", "--check-header", "--names", "--schema")
 _MODEL = ("--model", "--encoders", "--spec")
 _REQUESTS = ("--requests", "--literals", "--schema")
 _STREAM = ("--output", "--checkpoint", "--every")

@@ -22,7 +22,8 @@ _TRAILING_COMMA = r"(?<![\[,\s])\s*,\s*(?=\])"
 def literal_as_json(payload: Column) -> Column:
     """Rewrite tuples, single quotes, ``None``, booleans and trailing commas as standard JSON.
 
-    JSON keeps its meaning. Nothing is evaluated, and other text stays as unreadable as it was.
+    JSON keeps its meaning. Nothing is evaluated, and other text stays as unreadable as it was. That
+    includes the eight-digit escapes that ``repr`` uses for unprintable characters beyond U+FFFF.
     """
 
     def replaced(text: Column, replacements: tuple[tuple[str, str], ...]) -> Column:

@@ -14,7 +14,10 @@ def month_of(name: str) -> Column:
 
 
 def within(name: str, start: date | None, end: date | None) -> Column:
-    """Whether ``start <= timestamp < end``, in a form that scans can use. ``None`` is open."""
+    """Whether ``start <= timestamp < end``. ``None`` is open.
+
+    Spark's Parquet reader skips nothing for such a condition. Only partitions can narrow the scan.
+    """
     bounds = [
         f"{quoted(name)} {comparison} TIMESTAMP_NTZ'{moment.isoformat()}'"
         for comparison, moment in ((">=", start), ("<", end))

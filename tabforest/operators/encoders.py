@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabforest.errors import ModelError
 from tabforest.functions.validity import all_present
@@ -12,6 +12,7 @@ from tabforest.operators.vocabulary import (
     CategoryIndexer,
     IndexerModel,
     InlineIndexerModel,
+    code_table,
     index_column,
 )
 from tabforest.spec import CodeBook, FeatureSpec
@@ -68,10 +69,11 @@ def stored_encoders(
     return PipelineModel(_chain(stored, indexer, "null", drop_inputs=False))
 
 
-def _leaves(stage: Transformer) -> Iterator[Transformer]:
+def leaves(stage: Transformer) -> Iterator[Transformer]:
+    """The stages of a fitted chain and of the chains within it, in order."""
     if isinstance(stage, PipelineModel):
         for inner in stage.stages:
-            yield from _leaves(inner)
+            yield from leaves(inner)
     else:
         yield stage
 
@@ -85,7 +87,7 @@ class Coding:
     """
 
     def __init__(self, encoders: PipelineModel) -> None:
-        stages = list(_leaves(encoders))
+        stages = list(leaves(encoders))
         while stages and isinstance(stages[-1], ColumnDropper):
             stages.pop()
         assembler = stages.pop() if stages else None
@@ -112,10 +114,21 @@ class Coding:
         codes = dict(self.spec.code_books)
         for stage in self._indexers:
             if not isinstance(stage, InlineIndexerModel):
-                raise ModelError("the vocabularies are too large to list; read the stage's table")
+                raise ModelError("the vocabularies are too large to list; use code_table")
             codes |= stage.getVocabularies()
         return codes
 
+    def code_table(self, spark: SparkSession) -> DataFrame:
+        """The code books and vocabularies, of any size, as ``col_name, category, code``."""
+        table = code_table(spark, self.spec.code_books)
+        for stage in self._indexers:
+            table = table.union(stage.entries(spark))
+        return table
+
+    def slot_of(self, feature: str) -> str:
+        """The numeric column that stands for a feature once :meth:`apply` has run."""
+        return self.slots[self.spec.features.index(feature)]
+
     def apply(self, df: DataFrame) -> DataFrame:
         """Check the table's columns and add the coded ones."""
         # A stage of the user's own may derive a feature that the table does not have.

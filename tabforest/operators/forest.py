@@ -7,7 +7,6 @@ from a node table are scored, saved and explained in the same way.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -37,6 +36,8 @@ FOREST_SETTINGS = {
     "seed": 42,
 }
 
+_BYTES_PER_BIN = 24
+_MLLIB_MEGABYTES = 256
 _MLLIB_NODES = """
     treeID int,
     nodeData struct<
@@ -87,14 +88,12 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
     ``FOREST_SETTINGS``. With ``slots`` the trees test those slots only, but still read the whole
     vector. A null label or vector fails the fit, and no rows raise :class:`NoTrainingRowsError`.
 
-    The number of bins rises to the size of the largest vocabulary. The cost of a fit grows with the
-    square of that, so in a vocabulary beyond ``maxCategories`` the rarest values share the last
-    bin. Their rows are trained on and scored like all others; no split tells them apart.
+    Every category has a bin of its own, so the number of bins rises to the size of the largest
+    vocabulary. MLlib's search for a split takes time in the square of that size.
     """
 
     settings = stage_param("settings", "parameters for MLlib's RandomForestRegressor", dict)
     slots = stage_param("slots", "the slots that trees may test", TypeConverters.toListInt)
-    maxCategories = stage_param("maxCategories", "the most bins of a categorical slot", int)
 
     def __init__(
         self,
@@ -102,7 +101,6 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
         labelCol: str | None = None,
         weightCol: str | None = None,
         slots: Sequence[int] | None = None,
-        maxCategories: int = 1_000,
         **settings,
     ) -> None:
         super().__init__(
@@ -110,84 +108,73 @@ class ForestRegressor(Stage, Estimator, HasFeaturesCol, HasLabelCol, HasWeightCo
             labelCol=labelCol,
             weightCol=weightCol,
             slots=slots,
-            maxCategories=maxCategories,
             settings=FOREST_SETTINGS | settings,
         )
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
-        column = dataset.schema[self.getFeaturesCol()]
-        limit, sizes = self.getOrDefault(self.maxCategories), _category_sizes(column)
-        pooled = {slot: limit - 1 for slot, size in sizes.items() if size > limit}
-        slots = None
-        if self.isSet(self.slots):
-            slots = self.getOrDefault(self.slots)
-        elif sizes:
-            slots = range(column.metadata["ml_attr"]["num_attrs"])
-        bins = {no: min(sizes[slot], limit) for no, slot in enumerate(slots or ()) if slot in sizes}
-
-        points = self._points(dataset, column, slots, pooled)
-        if bins:
-            nominal = [{"idx": no, "num_vals": size} for no, size in bins.items()]
-            described = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(slots)}}
-            points = points.withMetadata("features", described)
-        settings = dict(self.getOrDefault(self.settings))
-        settings["maxBins"] = max([settings["maxBins"], *bins.values()])
-
-        forest = _without_empty_trees(_grow(points, settings, slots), points)
-        trees = tuple(_with_pools_on_the_right(tree, pooled) for tree in forest.trees)
-        return ForestModel(Forest(trees), self.getFeaturesCol())
-
-    def _points(
-        self,
-        df: DataFrame,
-        column: StructField,
-        slots: Sequence[int] | None,
-        pooled: Mapping[int, int],
-    ) -> DataFrame:
-        """``features`` as MLlib's vector of the slots to train on, ``label`` and ``weight``."""
-        features = quoted(column.name)
-
-        def value(slot: int) -> str:
-            own = f"get({quoted(column.name)}, {slot})"
-            return f"IF({own} > {pooled[slot]}, {pooled[slot]}, {own})" if slot in pooled else own
-
-        if pooled or self.isSet(self.slots):
-            features = f"array({', '.join(map(value, slots))})"
-        weight = quoted(self.getWeightCol()) if self.isSet(self.weightCol) else "1D"
-        return df.withColumn(column.name, _as_array(column)).select(
-            array_to_vector(F.expr(features)).alias("features"),
-            F.expr(f"{quoted(self.getLabelCol())} AS label"),
-            F.expr(f"{weight} AS weight"),
-        )
+        slots = self.getOrDefault(self.slots) if self.isSet(self.slots) else None
+        weight = self.getWeightCol() if self.isSet(self.weightCol) else None
+        points = training_points(dataset, self.getFeaturesCol(), self.getLabelCol(), weight, slots)
+        settings = sized_for_categories(self.getOrDefault(self.settings), points)
+        fitted = fit_cached(RandomForestRegressor(weightCol="weight", **settings), points)
+        forest = _without_empty_trees(trees_of(dataset.sparkSession, fitted, slots), points)
+        return ForestModel(forest, self.getFeaturesCol())
+
+
+def training_points(
+    df: DataFrame,
+    features: str = "features",
+    label: str = "label",
+    weight: str | None = None,
+    slots: Sequence[int] | None = None,
+) -> DataFrame:
+    """``features`` as MLlib's vector of all slots or the given ones, ``label`` and ``weight``."""
+    column = df.schema[features]
+    values, sizes, described = _as_array(column), category_sizes(column), {}
+    if slots is not None:
+        values = F.array(*(F.get(values, slot) for slot in slots))
+        sizes = {no: sizes[slot] for no, slot in enumerate(slots) if slot in sizes}
+    if sizes:
+        nominal = [{"idx": no, "num_vals": size} for no, size in sizes.items()]
+        width = column.metadata["ml_attr"]["num_attrs"] if slots is None else len(slots)
+        described = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": width}}
+    return df.select(
+        array_to_vector(values).alias("features", metadata=described),
+        F.expr(f"{quoted(label)} AS label"),
+        F.expr(f"{quoted(weight) if weight else '1D'} AS weight"),
+    )
+
+
+def sized_for_categories(settings: Mapping, points: DataFrame) -> dict:
+    """MLlib's tree settings, with the bins and the memory that all categories need."""
+    sizes = category_sizes(points.schema["features"]).values()
+    node_megabytes = sum(sizes) * _BYTES_PER_BIN // 2**20 + 1
+    return {
+        **settings,
+        "maxBins": max([settings["maxBins"], *sizes]),
+        "maxMemoryInMB": max(settings.get("maxMemoryInMB", _MLLIB_MEGABYTES), node_megabytes),
+    }
 
 
-def _grow(points: DataFrame, settings: Mapping, slots: Sequence[int] | None) -> Forest:
-    # MLlib reads its input three times before it makes a binned copy of its own.
+def fit_cached(learner: Estimator, points: DataFrame) -> Model:
+    """Fit one of MLlib's learners, which read their input several times before they copy it."""
     points.persist()
     try:
         if not points.count():
             raise NoTrainingRowsError
-        fitted = RandomForestRegressor(weightCol="weight", **settings).fit(points)
+        return learner.fit(points)
     finally:
         points.unpersist()
 
-    # MLlib shows the means and weights of its nodes only in its saved form.
-    spark = points.sparkSession
+
+def trees_of(spark: SparkSession, ensemble: Model, slots: Sequence[int] | None = None) -> Forest:
+    """The trees of an MLlib model, which shows their means and weights only in its saved form."""
     with short_lived_scratch():
         path = f"{scratch_folder(spark, 'forest')}/model"
-        fitted.write().session(spark).save(path)
+        ensemble.write().session(spark).save(path)
         return read_mllib_forest(spark, path, slots)
 
 
-def _with_pools_on_the_right(node: Node, pooled: Mapping[int, int]) -> Node:
-    """Mirror the splits that send a slot's ``pooled`` code left, so that higher codes follow it."""
-    children = tuple(_with_pools_on_the_right(child, pooled) for child in node.children)
-    if pooled.get(node.slot) not in node.left_codes:
-        return replace(node, children=children)
-    others = sorted(set(range(pooled[node.slot])) - set(node.left_codes))
-    return replace(node, left_codes=tuple(others), children=children[::-1])
-
-
 def _without_empty_trees(forest: Forest, points: DataFrame) -> Forest:
     """Of very few rows a tree may draw none. It gets the mean label, where MLlib would give 0."""
     if all(tree.weight > 0 for tree in forest.trees):
@@ -203,7 +190,7 @@ def _as_array(column: StructField) -> Column:
     return values
 
 
-def _category_sizes(column: StructField) -> dict[int, int]:
+def category_sizes(column: StructField) -> dict[int, int]:
     """The number of categories in each slot that has more than one."""
     nominal = column.metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
     sizes = {entry["idx"]: entry.get("num_vals", len(entry.get("vals", ()))) for entry in nominal}

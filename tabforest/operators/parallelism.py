@@ -7,20 +7,15 @@ from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from tabforest.functions.sql_text import quoted
 from tabforest.sources import storage
-from tabforest.sources.scratch import materialize
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 6
+PARALLEL_FITS = 3
 SMALL_INPUT_BYTES = 2**30
 _MAX_FILES_MEASURED = 64
-_PLAIN = (NumericType, BooleanType, StringType)
 
 
 def is_small_input(df: DataFrame) -> bool:
@@ -37,7 +32,10 @@ def is_small_input(df: DataFrame) -> bool:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a small input out to all cores; leave any other table alone."""
+    """Deal the rows of a small input out to all cores; leave any other table alone.
+
+    It is for work on single rows. A fit depends on the order of its rows, and must not follow it.
+    """
     if is_small_input(df):
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
@@ -53,32 +51,14 @@ def gather_by(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
-def store_for_reuse(df: DataFrame) -> DataFrame:
-    """Write down rows that many passes will read, in enough files for each pass to use all cores.
-
-    Rows that have to be dealt out for that are also sorted, so that seeded draws by row position
-    give the same result in every run.
-    """
-    if is_small_input(df):
-        hashable = (quoted(field.name) for field in df.schema if isinstance(field.dataType, _PLAIN))
-        hashed = df.withColumn("_row_hash", F.expr(f"xxhash64({', '.join(hashable) or 0})"))
-        dealt = hashed.hint("rebalance", "_row_hash").sortWithinPartitions("_row_hash")
-        df = dealt.drop("_row_hash")
-    return materialize(df)
-
-
-def spread_for_reuse(df: DataFrame) -> DataFrame:
-    """For a few passes: store a small input, and leave any other table to be read again."""
-    return store_for_reuse(df) if is_small_input(df) else df
-
-
 def run_together(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:
-    """Run a Spark job per item, several at a time, and return the results in the items' order.
+    """Run a Spark job per item, ``at_once`` at a time, and return the results in the items' order.
 
-    A forest is fitted in a chain of short stages, so independent fits fill each other's pauses.
+    A forest is fitted in a chain of short stages, so independent fits fill each other's pauses. But
+    each caches its own rows, so the cluster's memory sets the limit.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [run.result() for run in runs]

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforest.functions.codes import encode
@@ -18,10 +18,12 @@ from tabforest.functions.sql_text import quoted
 from tabforest.operators.ordering import with_position
 from tabforest.operators.stages import Stage, one_of, stage_param
 from tabforest.sources.scratch import materialize
+from tabforest.sources.tables import small_table
 from tabforest.spec import CodeBook
 
 # Vocabularies with more entries than this, all columns together, stay in a table.
 MAX_INLINE_CATEGORIES = 2_000
+_FREQUENT_CATEGORIES = 200
 
 
 def index_column(name: str) -> str:
@@ -29,6 +31,12 @@ def index_column(name: str) -> str:
     return f"{name}_idx"
 
 
+def code_table(spark: SparkSession, codes: Mapping[str, CodeBook]) -> DataFrame:
+    """Codes that are in memory as ``col_name, category, code``."""
+    entries = ((name, *entry) for name, book in codes.items() for entry in book.items())
+    return small_table(spark, entries, "col_name string, category string, code int")
+
+
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the values of all ``columns`` in one pass: ``col_name, category, row_count``."""
     values = F.create_map(*(part for name in columns for part in (F.lit(name), quoted(name))))
@@ -98,6 +106,10 @@ class CategoryIndexer(Stage, Estimator, _IndexerParams):
 class IndexerModel(Model, _IndexerParams):
     """Adds ``<column>_idx`` for each text column, marked as categorical for the trees."""
 
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """The vocabularies as ``col_name, category, code``."""
+        raise NotImplementedError
+
     def _size(self, name: str) -> int:
         raise NotImplementedError
 
@@ -141,6 +153,10 @@ class InlineIndexerModel(Stage, IndexerModel):
         """Per column, the index of each value."""
         return self.getOrDefault(self.vocabularies)
 
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """The vocabularies as ``col_name, category, code``."""
+        return code_table(spark, self.getVocabularies())
+
     def _size(self, name: str) -> int:
         return max(self.getVocabularies()[name].values(), default=-1) + 1
 
@@ -151,12 +167,13 @@ class InlineIndexerModel(Stage, IndexerModel):
 class TableIndexerModel(Stage, IndexerModel):
     """Applies vocabularies of any size by joining with their table.
 
-    Adaptive execution chooses each join's strategy from measured sizes, and splits the partition
-    of a category that holds a large part of the rows.
+    A column's most frequent values are looked up within the projection. Their rows, and those with
+    a null, go through the join under their partition's number, so no hot value meets in one task.
     """
 
     sizes = stage_param("sizes", "per column, the number of values", dict)
     table: DataFrame
+    _leading: list[Row] | None = None
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str], on_invalid: str) -> TableIndexerModel:
@@ -166,16 +183,31 @@ class TableIndexerModel(Stage, IndexerModel):
         model.table = table
         return model
 
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """The vocabularies as ``col_name, category, code``."""
+        own = self.table.where(F.col("col_name").isin(self.getInputCols()))
+        return own.selectExpr("col_name", "category", "category_index AS code")
+
+    def _frequent(self, name: str) -> CodeBook:
+        if self._leading is None:
+            entries = self.entries(self.table.sparkSession)
+            self._leading = entries.where(entries.code < _FREQUENT_CATEGORIES).collect()
+        own = sorted((code, value) for column, value, code in self._leading if column == name)
+        return {value: code for code, value in own}
+
     def _size(self, name: str) -> int:
         return self.getOrDefault(self.sizes)[name]
 
     def _look_up(self, dataset: DataFrame, name: str) -> tuple[DataFrame, Column]:
-        output = index_column(name)
+        output, value = index_column(name), F.col(quoted(name))
         entries = self.table.where(F.col("col_name") == name).selectExpr(
-            "category AS _category", f"category_index AS {quoted(output)}"
+            "concat('=', category) AS _category", f"category_index AS {quoted(output)}"
         )
-        joined = dataset.drop(output).join(entries, F.expr(f"{quoted(name)} = _category"), "left")
-        return joined.drop("_category"), F.col(quoted(output))
+        frequent = encode(name, self._frequent(name))
+        rare = F.when(frequent.isNull(), F.concat(F.lit("="), value))
+        keyed = dataset.withColumn("_key", F.coalesce(rare, F.spark_partition_id().cast("string")))
+        joined = keyed.drop(output).join(entries, F.expr("_key = _category"), "left")
+        return joined.drop("_key", "_category"), F.coalesce(F.col(quoted(output)), frequent)
 
     def write(self) -> DefaultParamsWriter:
         """A writer that saves the vocabulary table with the parameters."""

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 
 from tabforest.functions.validity import is_complete, is_usable
+from tabforest.operators.counting import RowCounter
 from tabforest.operators.encoders import feature_pipeline
 from tabforest.operators.labels import labelled
 from tabforest.spec import FeatureSpec
@@ -31,10 +32,13 @@ class Featurized(NamedTuple):
     screened: Screened
 
 
-def screen(df: DataFrame, condition: Column, fault: str) -> Screened:
-    """Set aside the rows that fail ``condition``, and log how many have that ``fault``."""
+def screen(df: DataFrame, condition: Column, fault: str, count: int | None = None) -> Screened:
+    """Set aside the rows that fail ``condition``, and log how many have that ``fault``.
+
+    They are counted unless their ``count`` is known.
+    """
     set_aside = df.where(~condition)
-    count = set_aside.count()
+    count = set_aside.count() if count is None else count
     log.info("set aside %d %s rows", count, fault)
     return Screened(df.where(condition), set_aside, count)
 
@@ -53,12 +57,19 @@ def featurize(
     """
     columns = list(spec.keys if keys is None else keys)
     if spec.target and spec.target.lower() in map(str.lower, table.columns):
-        rows = labelled(table, spec)
-        screened = screen(rows, is_usable(rows.schema, spec), "unusable")
+        table = labelled(table, spec)
+        condition, fault = is_usable(table.schema, spec), "unusable"
         columns.append("label")
     else:
         spec.check(table.schema)
-        screened = screen(table, is_complete(table.schema, spec), "incomplete")
-    encoders = encoders or feature_pipeline(spec).fit(screened.kept)
+        condition, fault = is_complete(table.schema, spec), "incomplete"
+
+    count = None
+    if encoders is None:
+        counter = RowCounter(table, ~condition)
+        encoders = feature_pipeline(spec).fit(counter.rows.where(condition))
+        # The pass that learns the vocabularies has seen every row.
+        count = counter.count() if spec.indexed else None
+    screened = screen(table, condition, fault, count)
     vectors = encoders.transform(screened.kept).select(*columns, "features")
     return Featurized(vectors, encoders, screened)

@@ -1,89 +1,93 @@
 """A separate model for each value of a text column."""
 
 import hashlib
-import json
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforest.errors import ModelError
 from tabforest.functions.sql_text import quoted
-from tabforest.operators.encoders import stored_encoders
-from tabforest.operators.forest import ForestModel
+from tabforest.operators.joins import lookup
 from tabforest.operators.model import FullModel
-from tabforest.operators.parallelism import run_together, spread_for_reuse
-from tabforest.operators.small_forests import GROUP_COLUMNS, fit_small_groups
+from tabforest.operators.parallelism import PARALLEL_FITS, run_together
 from tabforest.operators.split import TRAIN
-from tabforest.operators.vocabulary import InlineIndexerModel
 from tabforest.plans.training import Holdout
 from tabforest.sources.model_store import load_model, save_model
-from tabforest.sources.scratch import materialize, short_lived_scratch
-from tabforest.sources.tables import StoredTable, small_table
+from tabforest.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from tabforest.sources.tables import GrowingTable, StoredTable, small_table
 from tabforest.spec import FeatureSpec
-from tabforest.trees import Forest
+
+_FIGURES = (
+    "group_value string, train_rows long, scored_rows long, baseline_rmse double, rmse double"
+)
+_GROUPS_IN_MEMORY = 1_000
 
 
 class GroupModels:
-    """The models of all groups, in one folder, each of which can be loaded alone.
+    """The models of all groups, each in a model folder of its own and loadable alone.
 
-    A group of at most ``max_task_rows`` rows is fitted inside a task, and its model is one row of a
-    table. A larger group gets a distributed fit and a model folder of its own. So neither the size
-    of a group nor the number of small ones is limited.
+    Every group, whatever its size, gets the distributed fit of the training job.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, spec: FeatureSpec, max_task_rows: int = 20_000
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec) -> None:
         self._spark = spark
         self._folder = folder
         self._spec = spec
-        self._max_task_rows = max_task_rows
-        self._table = StoredTable(spark, f"{folder}/groups", GROUP_COLUMNS)
+        self._table = StoredTable(spark, f"{folder}/groups", _FIGURES)
 
     @short_lived_scratch()
-    def train(self, rows: DataFrame, group: str, min_train_rows: int = 100) -> DataFrame:
-        """Replace the models with those of the split ``rows``, and return each one's figures."""
-        value = F.col(quoted(group))
-        usable = spread_for_reuse(rows.where(value.isNotNull() & rows.split_name.isNotNull()))
-        sizes = usable.groupBy(value).agg(
-            F.count("*").alias("rows"), F.count_if(usable.split_name == TRAIN)
-        )
-        # The largest start first, so that smaller ones fill in behind.
-        large = sizes.where(sizes.rows > self._max_task_rows).collect()
-        large.sort(key=lambda size: -size.rows)
-
-        others = usable.where(~value.isin([size[0] for size in large]))
-        fitted = fit_small_groups(others, self._spec, group, min_train_rows)
-        if wanted := [name for name, _, train_rows in large if train_rows >= min_train_rows]:
-            fitted = fitted.unionByName(self._fit_large_groups(usable, group, wanted))
-        stored = self._table.replace(fitted)
-        return stored.drop("vocabularies", "nodes").withColumnRenamed("group_value", group)
-
-    def load(self, value: str) -> FullModel:
-        """The model of one group."""
-        stored = self._table.read().where(F.col("group_value") == value).first()
-        if stored is None:
-            raise ModelError(f"{self._folder} has no model for {value!r}")
-        if stored.nodes is None:
-            return load_model(self._spark, f"{self._folder}/{_digest(value)}")
-        indexer = InlineIndexerModel(json.loads(stored.vocabularies), "null")
-        encoders = stored_encoders(self._spec, self._spec.code_books, indexer)
-        return FullModel(encoders, ForestModel(Forest.from_rows(json.loads(stored.nodes))))
+    def train(
+        self,
+        rows: DataFrame,
+        group: str,
+        min_train_rows: int = 100,
+        parallel_fits: int = PARALLEL_FITS,
+    ) -> DataFrame:
+        """Replace the models with those of the split ``rows``, and return each one's figures.
 
-    def _fit_large_groups(self, rows: DataFrame, group: str, values: list[str]) -> DataFrame:
-        # Written once with a folder per group, so that each fit reads its own rows only.
-        members = rows.where(F.col(quoted(group)).isin(values))
-        by_group = materialize(members.withColumn("digest", F.sha2(quoted(group), 256)), "digest")
+        The rows are written once, to a folder per group, so that a fit reads its own rows only.
+        """
+        usable = rows.select(
+            *map(quoted, self._spec.features),
+            "label",
+            "split_name",
+            F.col(quoted(group)).alias("_group"),
+        ).dropna(subset=["split_name", "_group"])
+        sizes = usable.groupBy("_group").agg(
+            F.count("*").alias("_rows"), F.count_if(usable.split_name == TRAIN).alias("_train")
+        )
+        groups = materialize(sizes.where(F.col("_train") >= min_train_rows).drop("_train"))
+        by_group = f"{scratch_folder(self._spark, 'groups')}/rows"
+        members = lookup(usable, groups, "_group", "_rows")
+        members.withColumn("group_digest", F.sha2("_group", 256)).write.parquet(
+            by_group, partitionBy="group_digest"
+        )
 
         def fit(value: str) -> tuple:
-            holdout = Holdout(by_group.where(by_group.digest == _digest(value)), self._spec)
+            reader = self._spark.read.schema(usable.schema)
+            own_rows = reader.parquet(f"{by_group}/group_digest={_digest(value)}")
+            holdout = Holdout(own_rows, self._spec)
             model = holdout.model(holdout.fit())
-            save_model(self._spark, model, f"{self._folder}/{_digest(value)}")
+            save_model(self._spark, model, self.folder_of(value))
             result = holdout.assess(model.forest)
-            figures = (result.train_rows, result.scored_rows, result.baseline_rmse, result.rmse)
-            return value, *figures, None, None
+            return value, result.train_rows, result.scored_rows, result.baseline_rmse, result.rmse
+
+        figures = GrowingTable(self._spark, scratch_folder(self._spark, "figures"), _FIGURES)
+        for values in batched((row[0] for row in groups.toLocalIterator()), _GROUPS_IN_MEMORY):
+            results = run_together(self._spark, fit, values, parallel_fits)
+            figures.append(small_table(self._spark, results, _FIGURES))
+        return self._table.replace(figures.read()).withColumnRenamed("group_value", group)
 
-        return small_table(self._spark, run_together(self._spark, fit, values), GROUP_COLUMNS)
+    def folder_of(self, value: str) -> str:
+        """Where a group's model is saved."""
+        return f"{self._folder}/{_digest(value)}"
+
+    def load(self, value: str) -> FullModel:
+        """The model of a group that qualified when the models were last trained."""
+        if self._table.read().where(F.col("group_value") == value).isEmpty():
+            raise ModelError(f"{self._folder} has no model for {value!r}")
+        return load_model(self._spark, self.folder_of(value))
 
 
 def _digest(value: str) -> str:

@@ -1,19 +1,30 @@
 """Loading raw input into typed tables, with an account of everything that was turned away."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabforest.sources.csv_files import BAD_VALUE, BAD_WIDTH, scan_lines
+from tabforest.functions.sql_text import quoted
+from tabforest.operators.naming import NameMapping
+from tabforest.sources.csv_files import (
+    BAD_VALUE,
+    BAD_WIDTH,
+    list_files,
+    parse_lines,
+    read_csv_by_name,
+    scan_lines,
+)
 from tabforest.sources.row_batches import accepted_rows, rejections
 from tabforest.sources.scratch import materialize, short_lived_scratch
-from tabforest.sources.tables import GrowingTable, StoredTable
+from tabforest.sources.tables import GrowingTable, StoredTable, small_table
 
 log = logging.getLogger(__name__)
 
+FILES_PER_LOAD = 100_000
+
 
 def accept_batches(bound: DataFrame, keys: Sequence[str], report_dir: str) -> DataFrame:
     """The typed rows of the sound batches. ``report_dir`` lists the others, with reasons."""
@@ -25,12 +36,44 @@ def accept_batches(bound: DataFrame, keys: Sequence[str], report_dir: str) -> Da
     return accepted_rows(bound, keys)
 
 
+def gather_by_name(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    csv_path: str,
+    schema: StructType,
+    output: str,
+    names: NameMapping | None = None,
+) -> DataFrame:
+    """Store the rows of named tables and of CSV files as one typed table, and return it.
+
+    Columns bind by their own names or those that ``names`` accepts, in any order. A source without
+    every column exactly once gives no rows. ``<output>/table`` gets ``source_name`` and the columns
+    of ``schema``; ``<output>/refused`` lists those sources with their missing and doubled columns.
+    """
+    names = names or NameMapping({})
+    rows, refused = (
+        part.withColumnRenamed("file_name", "source_name")
+        for part in read_csv_by_name(spark, csv_path, schema, names)
+    )
+    for source_name, table in tables.items():
+        if any(faults := names.faults(table.columns, schema.names)):
+            refusal = small_table(spark, [(source_name, *faults)], refused.schema.toDDL())
+            refused = refused.union(refusal)
+        else:
+            typed = (F.col(quoted(column.name)).cast(column.dataType) for column in schema)
+            rows = rows.union(names.rename(table).select(F.lit(source_name), *typed))
+    report = StoredTable(spark, f"{output}/refused").replace(refused)
+    log.info("refused %d sources; they are listed in %s/refused", report.count(), output)
+    return StoredTable(spark, f"{output}/table").replace(rows)
+
+
 class CsvLoader:
     """Loads CSV files into a typed ``table``, and their malformed lines into a ``quarantine``.
 
     A line is malformed if it has the wrong number of fields, or else a value that is not of its
-    column's type. Each of the two tables takes a file's lines in one step and only if it has none
-    of them yet, so a load can be repeated, also after it stopped half way.
+    column's type. A file is known by its full path and parsed once. New files are first entered in
+    a list under a load number, and both tables then take that load as one batch. So loading can be
+    repeated, also after it stopped half way.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
@@ -40,21 +83,31 @@ class CsvLoader:
         self.quarantine = GrowingTable(
             spark, f"{folder}/quarantine", "file_name STRING, line_text STRING, reason STRING"
         )
+        self._files = GrowingTable(
+            spark, f"{folder}/files", "file STRING, root STRING, load_no INT"
+        )
 
-    @short_lived_scratch()
     def load(self, path: str) -> None:
         """Load the files at ``path`` that have not been loaded before."""
-        # Written down so that the files are parsed once, and in full, for both tables.
-        lines = materialize(scan_lines(self.spark.read, path, self.schema))
-        sound = lines.where("fault IS NULL").drop("line_text", "fault")
-        malformed = lines.where("fault IS NOT NULL").selectExpr(
-            "file_name", "line_text", "fault AS reason"
-        )
-        for target, rows in ((self.table, sound), (self.quarantine, malformed)):
-            if target.exists():
-                taken = target.read().select("file_name").distinct()
-                rows = rows.join(taken, "file_name", "left_anti")
-            target.append(rows)
+        load_no = self._files.read().agg(F.max("load_no")).first()[0] or 0
+        if load_no and not self.quarantine.has(load_no):
+            self._store(load_no)
+        landed = list_files(self.spark, path).withColumn("root", F.lit(path))
+        while not (new := landed.join(self._files.read(), "file", "left_anti")).isEmpty():
+            load_no += 1
+            entered = new.limit(FILES_PER_LOAD).withColumn("load_no", F.lit(load_no))
+            self._files.append(entered, load_no)
+            self._store(load_no)
+
+    @short_lived_scratch()
+    def _store(self, load_no: int) -> None:
+        entered = self._files.read().where(F.col("load_no") == load_no).collect()
+        lines = scan_lines(self.spark.read, entered[0].root, [entry.file for entry in entered])
+        # Written down so that the files are parsed once for both tables.
+        parsed = materialize(parse_lines(lines, self.schema))
+        self.table.append(parsed.where("fault IS NULL").drop("line_text", "fault"), load_no)
+        malformed = parsed.selectExpr("file_name", "line_text", "fault AS reason")
+        self.quarantine.append(malformed.where("reason IS NOT NULL"), load_no)
 
     def account(self) -> DataFrame:
         """Per file with data lines, how many the table and the quarantine hold."""

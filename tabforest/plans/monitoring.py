@@ -1,6 +1,6 @@
 """Checks on the data around a model: is it fit to train on, and has it moved away from training?"""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from tabforest.functions.codes import encode
 from tabforest.functions.sql_text import double, quoted, text_literal
 from tabforest.functions.times import month_of
 from tabforest.functions.validity import values_sql
+from tabforest.operators.encoders import Coding
 from tabforest.operators.model import FullModel
 from tabforest.operators.tree_outputs import range_numbers
 from tabforest.operators.vocabulary import category_counts, index_categories
 from tabforest.sources.tables import small_table
-from tabforest.spec import CodeBook, FeatureSpec
+from tabforest.spec import FeatureSpec
 
 
 def training_readiness(table: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -75,21 +76,22 @@ def bin_edges(
     )
 
 
-def unseen_categories(snapshots: DataFrame, codes: Mapping[str, CodeBook]) -> DataFrame:
-    """The text values in the snapshot feed that ``codes`` lacks, with their reach and first sight.
+def unseen_categories(snapshots: DataFrame, coding: Coding) -> DataFrame:
+    """The text values in the snapshot feed that have no code, with their reach and first sight.
 
     Known values are dropped within the scan, so only the unseen ones are shuffled.
     """
     unseen = [
         F.struct(
             F.lit(name).alias("col_name"),
-            F.when(F.isnull(encode(name, book)), F.col(quoted(name))).alias("category"),
+            F.when(F.isnull(quoted(coding.slot_of(name))), F.col(quoted(name))).alias("category"),
         )
-        for name, book in codes.items()
+        for name in coding.spec.text_features
     ]
     day = F.to_date("received_at").alias("day")
     return (
-        snapshots.select("snapshot_id", "employee_number", day, F.inline(F.array(*unseen)))
+        coding.apply(snapshots)
+        .select("snapshot_id", "employee_number", day, F.inline(F.array(*unseen)))
         .where("category IS NOT NULL")
         .distinct()
         .groupBy("col_name", "category")
@@ -133,17 +135,15 @@ def feature_drift(records: DataFrame, snapshots: DataFrame, model: FullModel) ->
     )
 
 
-def vocabulary_shift(rows: DataFrame, saved: Mapping[str, CodeBook]) -> DataFrame:
+def vocabulary_shift(rows: DataFrame, saved: Coding) -> DataFrame:
     """How the ``saved`` vocabularies would change if they were learned again from ``rows``.
 
     Each category's ``shift`` is ``same``, ``moved``, ``added`` or ``gone``.
     """
-    stored = small_table(
-        rows.sparkSession,
-        [(name, category, code) for name in saved for category, code in saved[name].items()],
-        "col_name string, category string, saved_code int",
-    )
-    learned = index_categories(category_counts(rows, list(saved)))
+    columns = list(saved.spec.indexed)
+    stored = saved.code_table(rows.sparkSession).where(F.col("col_name").isin(columns))
+    stored = stored.withColumnRenamed("code", "saved_code")
+    learned = index_categories(category_counts(rows, columns))
     return stored.join(learned, ["col_name", "category"], "full").selectExpr(
         "col_name",
         "category",

@@ -4,18 +4,22 @@ import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabforest.errors import SchemaError
-from tabforest.functions.times import within
+from tabforest.operators.chains import ready_to_score
+from tabforest.operators.counting import RowCounter
 from tabforest.operators.model import FullModel
+from tabforest.operators.naming import NameMapping
 from tabforest.presets import STAFF_SPEC
+from tabforest.sources.arrivals import received_between
 from tabforest.sources.catalog import ModelCatalog
 from tabforest.sources.model_store import load_model
 from tabforest.sources.row_batches import from_rows
-from tabforest.sources.tables import PartitionedTable, StoredTable
+from tabforest.sources.tables import StoredTable
 from tabforest.spec import FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -26,9 +30,12 @@ def open_model(
     location: str,
     encoders_location: str | None = None,
     catalog_spec: FeatureSpec = STAFF_SPEC,
-) -> FullModel:
+) -> FullModel | PipelineModel:
     """The model to score with, from a model folder or as the current one of a folder of tables.
 
+    The folder may also hold any fitted chain that ends in a forest, however it was saved, or the
+    best model of a comparison of learners, which can only ``transform``.
+
     A bare forest is refused unless ``encoders_location`` names the encoders it was trained with:
     vocabularies learned again from the rows to score would give the categories other indices.
     """
@@ -36,16 +43,16 @@ def open_model(
     if catalog.exists():
         return catalog.current_model()
     saved = load_model(spark, location)
-    if isinstance(saved, FullModel):
-        return saved
-    return FullModel(load_model(spark, encoders_location) if encoders_location else None, saved)
+    if encoders_location and not isinstance(saved, PipelineModel):
+        saved = PipelineModel([load_model(spark, encoders_location), saved])
+    return ready_to_score(spark, saved)
 
 
 def write_predictions(scored: DataFrame, output: str, keys: Sequence[str]) -> DataFrame:
     """Store ``keys`` and ``prediction`` in place of earlier output, and return the stored rows."""
-    stored = StoredTable(scored.sparkSession, output).replace(scored.select(*keys, "prediction"))
-    rows, scores = stored.agg(F.count("*"), F.count("prediction")).first()
-    log.info("wrote %d predictions to %s; %d rows were unscorable", rows, output, rows - scores)
+    counter = RowCounter(scored.select(*keys, "prediction"), F.isnull("prediction"))
+    stored = StoredTable(scored.sparkSession, output).replace(counter.rows)
+    log.info("wrote predictions to %s; %d rows were unscorable", output, counter.count())
     return stored
 
 
@@ -56,13 +63,15 @@ def score_table(
     output: str,
     keys: Sequence[str],
     schema: StructType,
+    names: NameMapping | None = None,
 ) -> DataFrame:
     """The batch scoring job: one stored prediction per row of a Parquet table.
 
-    The table must have the columns of the scoring ``schema``, with their types. An unscorable row
-    gets a null prediction.
+    The table must have the columns of the scoring ``schema``, with their types, under their own
+    names or others that ``names`` accepts. An unscorable row gets a null prediction.
     """
     table = spark.read.parquet(input_path)
+    table = names.rename(table) if names else table
     found = {column.name.lower(): column.dataType for column in table.schema}
     if wrong := [field.name for field in schema if found.get(field.name.lower()) != field.dataType]:
         raise SchemaError(f"{input_path} lacks these columns, or has them in other types: {wrong}")
@@ -78,14 +87,17 @@ def score_rows(
 
 
 def publish_daily(
-    feed: DataFrame, model: FullModel, key: str, table: PartitionedTable, day: date | None = None
+    feed: DataFrame, model: FullModel, key: str, table: StoredTable, day: date | None = None
 ) -> None:
-    """Store each row's prediction once, under its ``received_day``; with ``day``, rerun only it."""
+    """Store each row's prediction once, under its ``received_day``; with ``day``, rerun only it.
+
+    Of a feed that is partitioned by arrival, a rerun reads only that day's partition.
+    """
     if day is not None:
-        feed = feed.where(within("received_at", day, day + timedelta(days=1)))
+        feed = received_between(feed, day, day + timedelta(days=1))
     received_day = F.to_date("received_at").alias("received_day")
     predictions = model.transform(feed).select(key, "prediction", received_day).distinct()
-    table.replace_partitions(predictions, "received_day")
+    table.replace_partitions(predictions, "received_day", emptied=[day] if day else [])
 
 
 def backfill(
@@ -93,7 +105,7 @@ def backfill(
 ) -> DataFrame:
     """Replace all stored predictions with this model's, one per ``key``, and return them.
 
-    The table changes in one step, so it never mixes models and the job can simply be run again.
+    A job that stopped can simply be run again, and then leaves no score of another model.
     """
     predictions = model.transform(feed).select(key, "prediction").distinct()
     return table.replace(predictions.withColumn("model_id", F.lit(model_id).cast("long")))

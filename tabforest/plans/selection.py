@@ -1,25 +1,32 @@
 """Choosing between forests by their error on held-out rows.
 
 Every job takes the result of :func:`tabforest.plans.training.split_rows` with a key. Vocabularies
-are always learned from the rows that the forest is trained on, never from validation rows.
+are always learned from the rows that the forest is trained on, never from validation rows. Where
+fits are independent, ``parallel_fits`` of them run at a time.
 """
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabforest.errors import NoTrainingRowsError
 from tabforest.functions.draws import BUCKETS
-from tabforest.operators.forest import FOREST_SETTINGS
+from tabforest.functions.metrics import rmse
+from tabforest.functions.sql_text import quoted
+from tabforest.operators.forest import FOREST_SETTINGS, ForestRegressor
+from tabforest.operators.learners import ScoreClipper, fit_boosted_trees, fit_least_squares
 from tabforest.operators.model import FullModel
-from tabforest.operators.parallelism import run_together, spread_for_reuse, store_for_reuse
+from tabforest.operators.parallelism import PARALLEL_FITS, run_together
 from tabforest.operators.split import TRAIN, VALID, side
 from tabforest.plans.evaluation import compare_models
 from tabforest.plans.training import Holdout
 from tabforest.sources.model_store import save_model
+from tabforest.sources.scratch import materialize
 from tabforest.sources.tables import small_table
 from tabforest.spec import FeatureSpec
 
@@ -39,22 +46,29 @@ def _resplit(rows: DataFrame, spec: FeatureSpec, new_side: Column) -> Holdout:
     return Holdout(rows.withColumn("split_name", F.when(F.isnotnull("split_name"), new_side)), spec)
 
 
-def cross_validate(rows: DataFrame, spec: FeatureSpec, folds: int = 5) -> DataFrame:
+def cross_validate(
+    rows: DataFrame, spec: FeatureSpec, folds: int = 5, parallel_fits: int = PARALLEL_FITS
+) -> DataFrame:
     """One row per fold: the error on that range of buckets of a forest fitted on the others."""
-    rows = store_for_reuse(rows)
+    rows = materialize(rows)
 
     def assess(fold_no: int) -> dict:
         sides = F.lit([VALID if no == fold_no else TRAIN for no in range(folds)])
         holdout = _resplit(rows, spec, sides[F.expr(f"int(bucket_no * {folds} DIV {BUCKETS})")])
         return {"fold_no": fold_no, **holdout.assess(holdout.fit())._asdict()}
 
-    results = run_together(rows.sparkSession, assess, range(folds))
+    results = run_together(rows.sparkSession, assess, range(folds), parallel_fits)
     return _report(rows, results, f"fold_no int, train_rows long, valid_rows long, {_ERRORS}")
 
 
-def learning_curve(rows: DataFrame, spec: FeatureSpec, bucket_limits: Sequence[int]) -> DataFrame:
+def learning_curve(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    bucket_limits: Sequence[int],
+    parallel_fits: int = PARALLEL_FITS,
+) -> DataFrame:
     """One row per limit: the errors of a forest fitted on the training buckets below it."""
-    rows = store_for_reuse(rows)
+    rows = materialize(rows)
 
     def assess(limit: int) -> dict:
         in_use = F.expr(f"split_name = '{VALID}' OR bucket_no < {limit:d}")
@@ -63,14 +77,17 @@ def learning_curve(rows: DataFrame, spec: FeatureSpec, bucket_limits: Sequence[i
 
     return _report(
         rows,
-        run_together(rows.sparkSession, assess, bucket_limits),
+        run_together(rows.sparkSession, assess, bucket_limits, parallel_fits),
         "bucket_limit int, train_rows long, scored_rows long, "
         "baseline_rmse double, train_rmse double, rmse double",
     )
 
 
 def compare_feature_sets(
-    rows: DataFrame, spec: FeatureSpec, left_out: Mapping[str, Sequence[str]]
+    rows: DataFrame,
+    spec: FeatureSpec,
+    left_out: Mapping[str, Sequence[str]],
+    parallel_fits: int = PARALLEL_FITS,
 ) -> DataFrame:
     """One row per named set: the error of a forest that does without the listed features.
 
@@ -82,8 +99,10 @@ def compare_feature_sets(
         [slot for slot, name in enumerate(spec.features) if name not in names]
         for names in left_out.values()
     ]
-    holdout = Holdout(store_for_reuse(rows), spec)
-    forests = run_together(rows.sparkSession, lambda slots: holdout.fit(slots=slots), slot_sets)
+    holdout = Holdout(materialize(rows), spec)
+    forests = run_together(
+        rows.sparkSession, lambda slots: holdout.fit(slots=slots), slot_sets, parallel_fits
+    )
     results = (
         {"feature_set": name, "feature_count": len(slots), **result._asdict()}
         for name, slots, result in zip(left_out, slot_sets, holdout.compare(forests))
@@ -91,6 +110,57 @@ def compare_feature_sets(
     return _report(rows, results, f"feature_set string, feature_count int, {_ERRORS}")
 
 
+def compare_learners(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    row_id: str,
+    model_dir: str,
+    parallel_fits: int = PARALLEL_FITS,
+) -> DataFrame:
+    """Fit a forest, boosted trees and a linear model, and save the one with the least error.
+
+    One row per ``learner`` and scorable validation row, with the prediction clipped to [0, 1], the
+    learner's ``rmse`` and whether it ``is_best``. A tie goes to the first by name. Without such
+    rows nothing is saved.
+    """
+    learners = {
+        "boosted": fit_boosted_trees,
+        "forest": ForestRegressor().fit,
+        "linear": fit_least_squares,
+    }
+    spark, holdout = rows.sparkSession, Holdout(rows, spec)
+    points = materialize(holdout.points)
+    try:
+        models = run_together(spark, lambda fit: fit(points), learners.values(), parallel_fits)
+    except NoTrainingRowsError:
+        given = rows.select(quoted(row_id), "label").schema.toDDL()
+        results = "prediction double, rmse double, is_best boolean"
+        return small_table(spark, [], f"learner string, {given}, {results}")
+
+    scored = holdout.encoders.transform(side(rows, VALID))
+    for name, model in zip(learners, models):
+        clipped = ScoreClipper().transform(model.transform(scored))
+        scored = clipped.withColumnRenamed("prediction", name)
+    scored = materialize(scored.select(quoted(row_id), "label", *learners))
+    scored = scored.dropna(subset=[*learners])
+    errors = dict(zip(learners, scored.agg(*map(rmse, learners)).first()))
+    best = None if None in errors.values() else min(errors, key=errors.get)
+    for name, model in zip(learners, models):
+        log.info("validation RMSE of the %s model: %s", name, errors[name])
+        if name == best:
+            save_model(spark, PipelineModel([holdout.encoders, model, ScoreClipper()]), model_dir)
+
+    error = F.coalesce(*(F.when(F.col("learner") == name, errors[name]) for name in learners))
+    return scored.unpivot([quoted(row_id), "label"], [*learners], "learner", "prediction").select(
+        "learner",
+        quoted(row_id),
+        "label",
+        "prediction",
+        error.cast("double").alias("rmse"),
+        F.col("learner").eqNullSafe(best).alias("is_best"),
+    )
+
+
 def tune_grid(
     rows: DataFrame,
     spec: FeatureSpec,
@@ -104,7 +174,7 @@ def tune_grid(
     its settings would, without further passes over the data.
     """
     grid = sorted(product(tree_counts, depths))
-    holdout = Holdout(spread_for_reuse(rows), spec)
+    holdout = Holdout(rows, spec)
     largest = holdout.fit(numTrees=max(tree_counts), maxDepth=max(depths))
     forests = [largest.cut(*setting) if largest else None for setting in grid]
     results = holdout.compare(forests)
@@ -133,7 +203,7 @@ def grow_until_stable(
 
     Earlier trees are kept, so each size costs only the fit of its new trees.
     """
-    holdout = Holdout(store_for_reuse(rows), spec)
+    holdout = Holdout(materialize(rows), spec)
     forest, tried = None, []
     for size in range(step, max_trees + 1, step):
         # MLlib adds the partition number to the seed, so seeds lie far apart.
@@ -163,7 +233,7 @@ def eliminate_features(rows: DataFrame, spec: FeatureSpec, fits: int, drop: int)
     """
     if (fits - 1) * drop >= len(spec.features):
         raise ValueError("no feature would be left for the last fit")
-    holdout = Holdout(store_for_reuse(rows), spec)
+    holdout = Holdout(materialize(rows), spec)
     slots = list(range(len(spec.features)))
     forests, rankings = [], []
     for _ in range(fits):
@@ -188,7 +258,6 @@ def promote_if_better(
 
     Both are measured on the validation rows that both can score. A tie keeps the saved model.
     """
-    rows = spread_for_reuse(rows)
     holdout = Holdout(rows, spec)
     contenders = {"saved": saved}
     scored_rows, errors = 0, {"saved": None, "new": None}

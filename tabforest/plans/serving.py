@@ -5,26 +5,25 @@ same ``request_id`` are redeliveries. They are merged after scoring, in the aggr
 the reply, so payloads are parsed where they are read and only scores are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabforest.functions.codes import encode
 from tabforest.functions.literals import literal_as_json
 from tabforest.functions.sql_text import quoted, text_literal
 from tabforest.functions.times import month_of, within
+from tabforest.operators.encoders import Coding
 from tabforest.operators.model import FullModel
 from tabforest.operators.parallelism import spread
 from tabforest.operators.projections import with_computed_once
+from tabforest.operators.tree_outputs import with_predictions
 from tabforest.plans.scoring import open_model
 from tabforest.sources.catalog import ModelCatalog
 from tabforest.sources.payloads import bind_payloads
 from tabforest.sources.row_batches import submitted_rows
 from tabforest.sources.tables import StoredTable
-from tabforest.spec import CodeBook, FeatureSpec
 
 
 def _row_scores(bound: DataFrame, model: FullModel | None, keys: Sequence[str]) -> DataFrame:
@@ -88,37 +87,39 @@ def answer_table(
 def answer_as_of(requests: DataFrame, catalog: ModelCatalog, schema: StructType) -> DataFrame:
     """Answer each request with the last full model saved by the time it was received.
 
-    Each model's period is a filter on the scan, so a request is parsed and scored only once.
+    The requests are scanned and parsed once, and each forest is run only on the rows of its period.
     """
     entries = catalog.of_kind("full")
-    model_ids = [None, *(entry.model_id for entry in entries)]
-    models = [None, *catalog.load(entries)]
-    moments = [None, *(entry.saved_at for entry in entries), None]
-
-    keys, periods = ["request_id", "model_id"], []
-    for model_id, model, start, end in zip(model_ids, models, moments, moments[1:]):
-        received = requests.where(within("received_at", start, end))
-        received = received.withColumn("model_id", F.lit(model_id).cast("long"))
-        periods.append(_row_scores(_bound_requests(received, schema, keys), model, keys))
-    return _replies(reduce(DataFrame.unionByName, periods), keys)
+    in_force = F.lit(None).cast("long")
+    for entry in entries:
+        is_saved = within("received_at", entry.saved_at, None)
+        in_force = F.when(is_saved, entry.model_id).otherwise(in_force)
+
+    keys = ["request_id", "model_id"]
+    bound = _bound_requests(requests.withColumn("model_id", in_force), schema, keys)
+    rows = submitted_rows(bound, keys).withColumn("score", F.lit(None).cast("double"))
+    for entry, model in zip(entries, catalog.load(entries)):
+        own = (F.col("model_id") == entry.model_id) & F.isnull("bad_column")
+        coding, forest = model.coding, {"prediction": model.forest}
+        scored = with_predictions(coding.apply(rows), forest, coding.slots, own)
+        rows = scored.withColumn("score", F.coalesce("score", "prediction")).select(rows.columns)
+    return _replies(rows, keys)
 
 
 def _checked_rows(
-    requests: DataFrame,
-    spec: FeatureSpec,
-    codes: Mapping[str, CodeBook],
-    schema: StructType,
-    keys: Sequence[str],
+    requests: DataFrame, coding: Coding, schema: StructType, keys: Sequence[str]
 ) -> DataFrame:
     """Every submitted row with its first ``fault`` and that fault's ``col_name``, if any."""
-    features = [name for name in schema.names if name in spec.features]
+    features = [name for name in schema.names if name in coding.spec.features]
     missing = " ".join(
         f"WHEN {quoted(name)} IS NULL THEN {text_literal(name)}" for name in features
     )
     unknown = [
-        F.when(F.isnull(encode(name, codes[name])), name) for name in features if name in codes
+        F.when(F.isnull(quoted(coding.slot_of(name))), name)
+        for name in features
+        if name in coding.spec.text_features
     ]
-    rows = submitted_rows(_bound_requests(requests, schema, keys), keys).select(
+    rows = coding.apply(submitted_rows(_bound_requests(requests, schema, keys), keys)).select(
         *keys,
         "row_count",
         "row_pos",
@@ -139,31 +140,27 @@ def _checked_rows(
     )
 
 
-def row_faults(
-    requests: DataFrame, spec: FeatureSpec, codes: Mapping[str, CodeBook], schema: StructType
-) -> DataFrame:
-    """Why requests fail under a model's ``codes``: one row per faulty row of a payload.
+def row_faults(requests: DataFrame, coding: Coding, schema: StructType) -> DataFrame:
+    """Why requests fail under a model's ``coding``: one row per faulty row of a payload.
 
     ``fault`` is the first that applies of ``shape``, ``type``, ``missing`` and ``unknown``, and
     ``col_name`` the first column with it. A payload that is not a JSON array is ``unreadable``,
     at ``row_pos`` -1.
     """
     return (
-        _checked_rows(requests, spec, codes, schema, ["request_id"])
+        _checked_rows(requests, coding, schema, ["request_id"])
         .where("fault IS NOT NULL")
         .selectExpr("request_id", "coalesce(row_pos, -1) AS row_pos", "fault", "col_name")
         .distinct()
     )
 
 
-def outcomes_by_caller(
-    requests: DataFrame, spec: FeatureSpec, codes: Mapping[str, CodeBook], schema: StructType
-) -> DataFrame:
-    """Serving traffic per caller and month. It needs a model's ``codes`` but not its trees."""
+def outcomes_by_caller(requests: DataFrame, coding: Coding, schema: StructType) -> DataFrame:
+    """Serving traffic per caller and month. It needs a model's ``coding`` but not its trees."""
     keys = ["request_id", "caller", "month_start"]
     dated = requests.withColumn("month_start", month_of("received_at"))
     return (
-        _checked_rows(dated, spec, codes, schema, keys)
+        _checked_rows(dated, coding, schema, keys)
         .groupBy(*keys, "row_count")
         .agg(
             F.expr("count_if(coalesce(row_pos, 0) = 0) AS deliveries"),

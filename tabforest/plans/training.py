@@ -16,7 +16,7 @@ from tabforest.operators.encoders import Coding, feature_pipeline
 from tabforest.operators.forest import ForestModel, ForestRegressor
 from tabforest.operators.labels import labelled
 from tabforest.operators.model import FullModel
-from tabforest.operators.parallelism import spread_for_reuse
+from tabforest.operators.naming import NameMapping
 from tabforest.operators.split import TRAIN, VALID, keyed_split, random_split, side
 from tabforest.operators.tree_outputs import with_predictions
 from tabforest.sources.model_store import save_model
@@ -74,7 +74,6 @@ def fit_encoders(rows: DataFrame, spec: FeatureSpec) -> PipelineModel:
 
 def fit_model(rows: DataFrame, spec: FeatureSpec, **settings) -> FullModel:
     """Learn encoders and forest from all ``rows``, which must be usable."""
-    rows = spread_for_reuse(rows)
     encoders = fit_encoders(rows, spec)
     return FullModel(encoders, ForestRegressor(**settings).fit(encoders.transform(rows)))
 
@@ -89,12 +88,12 @@ class Holdout:
         training = side(rows, TRAIN)
         self.encoders = fit_encoders(training, spec)
         self._rows = rows
-        self._points = self.encoders.transform(training).select("label", "features")
+        self.points = self.encoders.transform(training).select("label", "features")
 
     def fit(self, **settings) -> Forest | None:
         """A forest with the given :class:`ForestRegressor` arguments; ``None`` without rows."""
         try:
-            return ForestRegressor(**settings).fit(self._points).forest
+            return ForestRegressor(**settings).fit(self.points).forest
         except NoTrainingRowsError:
             return None
 
@@ -153,14 +152,19 @@ class Holdout:
 
 
 def train(
-    table: DataFrame, spec: FeatureSpec, model_dir: str, split_key: str | None = None, **settings
+    table: DataFrame,
+    spec: FeatureSpec,
+    model_dir: str,
+    split_key: str | None = None,
+    names: NameMapping | None = None,
+    **settings,
 ) -> TrainingRun:
     """Fit on four fifths of a labelled table, validate on the rest and save the model.
 
     The new model replaces any earlier one in ``model_dir``. If none can be fitted, this raises and
-    leaves the earlier one in force.
+    leaves the earlier one in force. With ``names``, the table may spell its columns otherwise.
     """
-    rows = spread_for_reuse(split_rows(table, spec, split_key))
+    rows = split_rows(names.rename(table) if names else table, spec, split_key)
     holdout = Holdout(rows, spec)
     model = holdout.model(holdout.fit(**settings))
     result = holdout.assess(model.forest)

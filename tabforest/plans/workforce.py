@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforest.functions.metrics import rmse
-from tabforest.functions.times import month_of, within
+from tabforest.functions.times import month_of
 from tabforest.operators.model import FullModel
 from tabforest.operators.ordering import latest, with_previous
+from tabforest.sources.arrivals import received_between
 from tabforest.sources.tables import UpsertTable
 
 PERSON = "employee_number"
@@ -171,15 +172,9 @@ class LatestScores:
     def merge_month(self, snapshots: DataFrame, month_start: date) -> None:
         """Merge the snapshots that were received in one calendar month."""
         next_month = (month_start + timedelta(days=31)).replace(day=1)
-        self.merge(snapshots.where(within("received_at", month_start, next_month)))
+        self.merge(received_between(snapshots, month_start, next_month))
 
     @staticmethod
     def _combine(scores: DataFrame) -> DataFrame:
         merged = latest(scores, [PERSON], RECENCY, F.max("peak_prediction").alias("peak"))
         return merged.withColumn("peak_prediction", merged.peak).drop("peak")
-
-
-def arrival_months(snapshots: DataFrame) -> list[date]:
-    """The first days of the months in which snapshots were received."""
-    months = snapshots.select(month_of("received_at")).distinct().collect()
-    return sorted(month_start for (month_start,) in months)

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tabforest.operators.naming import NameMapping
 from tabforest.spec import FeatureSpec
 
 _INT, _LONG, _TEXT, _TIME = IntegerType(), LongType(), StringType(), TimestampNTZType()
@@ -74,6 +75,9 @@ STAFF_SPEC = FeatureSpec.from_columns(
 
 SCORING_SCHEMA = STAFF_SPEC.scoring_schema(STAFF_SCHEMA)
 
+# For sources that spell their columns like BusinessTravel.
+STAFF_NAMES = NameMapping.without_underscores(STAFF_SCHEMA.names)
+
 # The feeds: labelled records, unlabelled snapshots and scoring requests.
 RECORD_SCHEMA = StructType([*_schema(record_id=_LONG), *STAFF_SCHEMA])
 SNAPSHOT_SCHEMA = StructType(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabforest.operators.encoders import Coding
 from tabforest.operators.labels import labelled, usable_rows
 from tabforest.operators.model import FullModel
 from tabforest.plans.training import split_rows
@@ -11,7 +12,6 @@ from tabforest.sources.csv_files import read_csv
 from tabforest.sources.line_archive import restore_exports
 from tabforest.sources.scratch import scratch_folder
 from tabforest.sources.tables import read_table
-from tabforest.spec import CodeBook
 
 
 def employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def current_model(spark: SparkSession, data_dir: str) -> FullModel:
     return ModelCatalog(spark, data_dir).current_model()
 
 
-def current_codes(spark: SparkSession, data_dir: str) -> dict[str, CodeBook]:
+def current_coding(spark: SparkSession, data_dir: str) -> Coding:
     """That model's code books and vocabularies, without its trees."""
     catalog = ModelCatalog(spark, data_dir)
-    return catalog.codes(catalog.newest())
+    return Coding(catalog.encoders(catalog.newest()))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabforest.functions.codes import encode
 from tabforest.plans import monitoring
+from tabforest.plans.correlation import correlations
 from tabforest.presets import STAFF_SPEC
 from tabforest.queries import inputs
 
@@ -18,10 +20,18 @@ def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.bin_edges(inputs.usable_employees(spark, data_dir), integers)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the integer and code-book features of the usable records, and the label, correlate."""
+    codes = {name: encode(name, book) for name, book in STAFF_SPEC.code_books.items()}
+    ordered = [name for name in STAFF_SPEC.features if name not in STAFF_SPEC.indexed]
+    records = inputs.usable_employees(spark, data_dir).withColumns(codes)
+    return correlations(records.select(*ordered, "label"))
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text values in the feed that the current model has no code for."""
-    codes = inputs.current_codes(spark, data_dir)
-    return monitoring.unseen_categories(inputs.snapshots(spark, data_dir), codes)
+    coding = inputs.current_coding(spark, data_dir)
+    return monitoring.unseen_categories(inputs.snapshots(spark, data_dir), coding)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +42,5 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's category indices beside those that retraining would give."""
-    codes = inputs.current_codes(spark, data_dir)
-    saved = {name: codes[name] for name in STAFF_SPEC.indexed}
-    return monitoring.vocabulary_shift(inputs.usable_employees(spark, data_dir), saved)
+    coding = inputs.current_coding(spark, data_dir)
+    return monitoring.vocabulary_shift(inputs.usable_employees(spark, data_dir), coding)

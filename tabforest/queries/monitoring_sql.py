@@ -74,3 +74,17 @@ VOCABULARY_SHIFT = f"""
                 ELSE 'moved' END AS shift
     FROM ({CURRENT_CODES} AND col_name IN {STAFF_SPEC.indexed})
     FULL JOIN ({vocabulary(USABLE)}) USING (col_name, category)"""
+
+_VARIABLES = [*(name for name in STAFF_SPEC.features if name not in STAFF_SPEC.indexed), "label"]
+
+FEATURE_CORRELATIONS = f"""
+    WITH numbers AS (
+        SELECT [{", ".join(_CODED.get(name, name) for name in _VARIABLES)}] AS items
+        FROM ({USABLE})),
+    pairs AS (
+        SELECT a, unnest(range(a + 1, {len(_VARIABLES) + 1})) AS b
+        FROM range(1, {len(_VARIABLES)}) AS firsts(a))
+    SELECT {_VARIABLES}[a] AS first_col, {_VARIABLES}[b] AS second_col, count(items) AS row_count,
+           CASE WHEN min(items[a]) < max(items[a]) AND min(items[b]) < max(items[b])
+                THEN corr(items[a], items[b]) END AS correlation
+    FROM pairs LEFT JOIN numbers ON true GROUP BY a, b"""

@@ -1,15 +1,21 @@
 """Scoring tables with the saved models, and storing the predictions."""
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforest.operators.chains import fit_mllib_chain
+from tabforest.operators.encoders import feature_pipeline
+from tabforest.operators.forest import ForestRegressor
 from tabforest.operators.model import FullModel
 from tabforest.plans import scoring
-from tabforest.presets import SCORING_SCHEMA
+from tabforest.plans.calibration import ChanceCurve
+from tabforest.plans.evaluation import scored_rows
+from tabforest.presets import SCORING_SCHEMA, STAFF_SPEC
 from tabforest.queries import inputs
 from tabforest.sources.catalog import ModelCatalog
-from tabforest.sources.scratch import scratch_folder
-from tabforest.sources.tables import PartitionedTable, StoredTable, table_path
+from tabforest.sources.scratch import materialize, scratch_folder
+from tabforest.sources.tables import StoredTable, table_path
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +39,30 @@ def score_with_bare_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.write_predictions(scored, scratch_folder(spark, "predictions"), ["snapshot_id"])
 
 
+def score_with_user_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's prediction by two ordinary Spark ML pipelines, as fitted and as saved."""
+    records, feed = inputs.usable_employees(spark, data_dir), inputs.snapshots(spark, data_dir)
+    custom = Pipeline(stages=[feature_pipeline(STAFF_SPEC, on_invalid="skip"), ForestRegressor()])
+    chains = {"custom": custom.fit(records), "stock": fit_mllib_chain(records, STAFF_SPEC)}
+
+    def before_and_after(kind: str) -> DataFrame:
+        folder, source = scratch_folder(spark, "chain"), table_path(data_dir, "staff_snapshots")
+        chains[kind].save(f"{folder}/model")
+        after = scoring.score_table(
+            spark, f"{folder}/model", source, f"{folder}/output", ["snapshot_id"], SCORING_SCHEMA
+        )
+        before = chains[kind].transform(feed).selectExpr("snapshot_id", "prediction AS before")
+        return after.distinct().join(before.distinct(), "snapshot_id", "left").select(
+            F.lit(kind).alias("chain_kind"),
+            "snapshot_id",
+            F.isnotnull("prediction").alias("scorable"),
+            F.col("before").alias("prediction_before"),
+            F.col("prediction").alias("prediction_after"),
+        )
+
+    return before_and_after("custom").union(before_and_after("stock"))
+
+
 def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's stored prediction for every data line of the CSV exports."""
     scored = inputs.current_model(spark, data_dir).transform(inputs.exported_staff(spark, data_dir))
@@ -44,7 +74,7 @@ def write_daily_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish predictions by day of arrival, rerun the last day, and total what is stored."""
     feed, model = inputs.snapshots(spark, data_dir), inputs.current_model(spark, data_dir)
     columns = "snapshot_id long, prediction double, received_day date"
-    table = PartitionedTable(spark, scratch_folder(spark, "daily"), columns)
+    table = StoredTable(spark, scratch_folder(spark, "daily"), columns)
     scoring.publish_daily(feed, model, "snapshot_id", table)
     if last_day := feed.agg(F.to_date(F.max("received_at"))).first()[0]:
         scoring.publish_daily(feed, model, "snapshot_id", table, last_day)
@@ -64,8 +94,20 @@ def rescore_after_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, feed = ModelCatalog(spark, data_dir), inputs.snapshots(spark, data_dir)
     entries = [catalog.newest(skip=1), catalog.newest()]
     table = StoredTable(spark, scratch_folder(spark, "predictions"))
-    old, new = (
-        scoring.backfill(feed, model, entry.model_id, "snapshot_id", table)
-        for entry, model in zip(entries, catalog.load(entries))
-    )
+    previous, current = catalog.load(entries)
+    old = materialize(scoring.backfill(feed, previous, entries[0].model_id, "snapshot_id", table))
+    new = scoring.backfill(feed, current, entries[1].model_id, "snapshot_id", table)
     return scoring.prediction_changes(old, new, "snapshot_id")
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's stored score and chance of leaving, by a curve learned from the records."""
+    catalog, folder = ModelCatalog(spark, data_dir), scratch_folder(spark, "chances")
+    model, model_id = catalog.current_model(), catalog.newest().model_id
+    records = scored_rows(inputs.labelled_employees(spark, data_dir), model)
+    ChanceCurve.fit(records, model_id).save(spark, f"{folder}/curve")
+
+    chance = ChanceCurve.load(spark, f"{folder}/curve", model_id).chance(F.col("prediction"))
+    scores = model.transform(inputs.snapshots(spark, data_dir)).select("snapshot_id", "prediction")
+    chances = scores.distinct().withColumn("leave_chance", chance)
+    return StoredTable(spark, f"{folder}/output").replace(chances)

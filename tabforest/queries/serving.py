@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabforest.operators.parallelism import spread
 from tabforest.plans import serving
-from tabforest.presets import SCORING_SCHEMA, STAFF_SPEC
+from tabforest.presets import SCORING_SCHEMA
 from tabforest.queries import inputs
 from tabforest.sources.catalog import ModelCatalog
 from tabforest.sources.row_batches import bind_batches
@@ -43,11 +43,11 @@ def requests_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, column and kind of each fault that makes a request fail under the current model."""
-    requests, codes = inputs.requests(spark, data_dir), inputs.current_codes(spark, data_dir)
-    return serving.row_faults(requests, STAFF_SPEC, codes, SCORING_SCHEMA)
+    requests, coding = inputs.requests(spark, data_dir), inputs.current_coding(spark, data_dir)
+    return serving.row_faults(requests, coding, SCORING_SCHEMA)
 
 
 def request_outcomes_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered, empty and failed requests and rows scored, per caller and month."""
-    requests, codes = inputs.requests(spark, data_dir), inputs.current_codes(spark, data_dir)
-    return serving.outcomes_by_caller(requests, STAFF_SPEC, codes, SCORING_SCHEMA)
+    requests, coding = inputs.requests(spark, data_dir), inputs.current_coding(spark, data_dir)
+    return serving.outcomes_by_caller(requests, coding, SCORING_SCHEMA)

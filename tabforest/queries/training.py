@@ -7,7 +7,6 @@ from tabforest.functions.validity import is_usable
 from tabforest.operators import split
 from tabforest.operators.labels import usable_rows
 from tabforest.operators.model import FullModel
-from tabforest.operators.parallelism import spread_for_reuse
 from tabforest.plans import selection, special_forests
 from tabforest.plans.explanation import feature_importance
 from tabforest.plans.features import screen
@@ -77,7 +76,7 @@ def retrain_replace_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = scratch_folder(spark, "model")
     exported = usable_rows(inputs.exported_staff(spark, data_dir), STAFF_SPEC)
     exported = materialize(exported.drop("file_name"))
-    records = spread_for_reuse(inputs.usable_employees(spark, data_dir).drop("record_id"))
+    records = inputs.usable_employees(spark, data_dir).drop("record_id")
     for rows in (exported, exported.unionByName(records)):
         save_model(spark, fit_model(rows, STAFF_SPEC), model_dir)
     scored = open_model(spark, model_dir).transform(inputs.snapshots(spark, data_dir))
@@ -149,6 +148,12 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.compare_feature_sets(rows, STAFF_SPEC, left_out)
 
 
+def compare_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation predictions of a forest, boosted trees and a linear model. The best is saved."""
+    rows, model_dir = inputs.split_employees(spark, data_dir), scratch_folder(spark, "model")
+    return selection.compare_learners(rows, STAFF_SPEC, "record_id", model_dir)
+
+
 def tune_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of 10 and 30 trees of depth 3, 5 and 8. The best model is saved."""
     rows, model_dir = inputs.split_employees(spark, data_dir), scratch_folder(spark, "model")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabforest.operators.model import FullModel
 from tabforest.plans import workforce
 from tabforest.queries import inputs
+from tabforest.sources.arrivals import arrival_months, by_arrival_month
 from tabforest.sources.scratch import scratch_folder
 
 
@@ -49,6 +50,7 @@ def latest_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each person's latest score, after merging the feed month by month."""
     feed, model = _feed_and_model(spark, data_dir)
     table = workforce.LatestScores(spark, scratch_folder(spark, "latest-scores"), model)
-    for month_start in workforce.arrival_months(feed):
+    feed = by_arrival_month(feed)
+    for month_start in arrival_months(feed):
         table.merge_month(feed, month_start)
     return table.read().select("employee_number", "snapshot_id", "department", "prediction")

@@ -5,27 +5,29 @@
 whose codes it was trained with.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforest.errors import ModelError
 from tabforest.operators.encoders import stored_encoders
 from tabforest.operators.forest import ForestModel
 from tabforest.operators.model import FullModel
+from tabforest.operators.ordering import with_position
 from tabforest.operators.vocabulary import (
     MAX_INLINE_CATEGORIES,
+    IndexerModel,
     InlineIndexerModel,
     TableIndexerModel,
 )
 from tabforest.presets import STAFF_SPEC
 from tabforest.sources import storage
 from tabforest.sources.tables import small_table, table_path
-from tabforest.spec import CodeBook, FeatureSpec
+from tabforest.spec import FeatureSpec
 from tabforest.trees import Forest
 
 _SCHEMAS = {
@@ -37,9 +39,6 @@ _SCHEMAS = {
     ),
 }
 
-# Models are held in memory. A read beyond this many rows is refused, never cut short.
-MAX_MODEL_ROWS = 1_000_000
-
 
 class CatalogEntry(NamedTuple):
     """A row of ``saved_models``."""
@@ -67,7 +66,7 @@ class ModelCatalog:
     def entries(self) -> list[CatalogEntry]:
         """All models, oldest first. They are listed once, so a job sees the same throughout."""
         if self._entries is None:
-            entries = (CatalogEntry(*row) for row in self._rows("saved_models"))
+            entries = (CatalogEntry(*row) for row in self._table("saved_models").collect())
             self._entries = sorted(entries, key=lambda entry: entry.saved_at)
         return self._entries
 
@@ -87,21 +86,14 @@ class ModelCatalog:
         return self.load([self.newest()])[0]
 
     def load(self, entries: Sequence[CatalogEntry]) -> list[FullModel]:
-        """Each entry's forest with the encoders that it needs. Each table is read once."""
-        codes = self._codes(entry.codes_model_id for entry in entries)
+        """Each entry's forest with the encoders that it needs."""
+        encoders = self._encoders({entry.codes_model_id for entry in entries})
         forests = self._forests(entry.model_id for entry in entries)
-        return [
-            FullModel(self._encoders(codes_model_id, codes[codes_model_id]), forests[model_id])
-            for model_id, _, _, codes_model_id in entries
-        ]
-
-    def codes(self, entry: CatalogEntry) -> dict[str, CodeBook]:
-        """The codes that a model uses, by column."""
-        return self._codes([entry.codes_model_id])[entry.codes_model_id]
+        return [FullModel(encoders[one.codes_model_id], forests[one.model_id]) for one in entries]
 
     def encoders(self, entry: CatalogEntry) -> PipelineModel:
         """The encoders that a model uses, without its forest."""
-        return self._encoders(entry.codes_model_id, self.codes(entry))
+        return self._encoders({entry.codes_model_id})[entry.codes_model_id]
 
     def forest_model(self, entry: CatalogEntry) -> ForestModel:
         """A model's forest, without encoders."""
@@ -112,51 +104,55 @@ class ModelCatalog:
 
         The model is listed last, so one that was only half written is never seen.
         """
-        if model.spec.features != self.spec.features:
-            raise ModelError(f"the model does not have the features of those in {self.folder}")
+        if not isinstance(model, FullModel) or model.spec.features != self.spec.features:
+            raise ModelError(f"the model is no forest on the features of those in {self.folder}")
         model_id = 1
         if storage.exists(self.spark, table_path(self.folder, "forest_nodes")):
             model_id += self._table("forest_nodes").agg(F.max("model_id")).first()[0] or 0
-        codes = [(name, *entry) for name, book in model.codes.items() for entry in book.items()]
-        nodes = [node[:-1] for node in model.forest.rows()]
-        for name, key, rows in (("forest_nodes", "node", nodes), ("model_codes", "entry", codes)):
-            keyed = (((model_id << 32) + no, model_id, *row) for no, row in enumerate(rows))
-            self._append(name, keyed, f"{key}_id long, {_SCHEMAS[name]}")
+        nodes = [(model_id, *node[:-1]) for node in model.forest.rows()]
+        codes = model.coding.code_table(self.spark).selectExpr(f"{model_id}L AS model_id", "*")
+        for name, key, rows in (
+            ("forest_nodes", "node_id", small_table(self.spark, nodes, _SCHEMAS["forest_nodes"])),
+            ("model_codes", "entry_id", codes),
+        ):
+            numbered, _ = with_position(rows, rows.columns[1:3])
+            row_id = f"{model_id << 32}L + position AS {key}"
+            self._append(name, numbered.selectExpr(row_id, *rows.columns))
         entry = CatalogEntry(model_id, "full", saved_at, model_id)
-        self._append("saved_models", [entry], _SCHEMAS["saved_models"])
+        self._append("saved_models", small_table(self.spark, [entry], _SCHEMAS["saved_models"]))
         self._entries = None
         return entry
 
-    def _append(self, name: str, rows: Iterable[Sequence], columns: str) -> None:
-        table = small_table(self.spark, rows, columns)
-        table.coalesce(1).write.parquet(table_path(self.folder, name), mode="append")
-
-    def _encoders(self, model_id: int, codes: Mapping[str, CodeBook]) -> PipelineModel:
-        vocabularies = {name: codes[name] for name in self.spec.indexed}
-        if sum(map(len, vocabularies.values())) <= MAX_INLINE_CATEGORIES:
-            indexer = InlineIndexerModel(vocabularies, "null")
-        else:
-            entries = self._table("model_codes").where(F.col("model_id") == model_id)
-            table = entries.selectExpr("col_name", "category", "code AS category_index")
-            indexer = TableIndexerModel.of(table, self.spec.indexed, "null")
-        return stored_encoders(self.spec, codes, indexer)
-
-    def _codes(self, model_ids: Iterable[int]) -> dict[int, dict[str, CodeBook]]:
+    def _append(self, name: str, rows: DataFrame) -> None:
+        rows.write.parquet(table_path(self.folder, name), mode="append")
+
+    def _encoders(self, model_ids: set[int]) -> dict[int, PipelineModel]:
+        """Small vocabularies become lookups. Large ones stay in their table, and are joined."""
+        entries = self._of_models("model_codes", model_ids)
+        book_entries = sum(map(len, self.spec.code_books.values()))
+        limit = MAX_INLINE_CATEGORIES + len(model_ids) * book_entries
+        # Lookups try a book's entries in order, and low indices are the frequent values.
+        fetched = entries.orderBy("code").limit(limit + 1).collect()
+        if is_large := len(fetched) > limit:
+            fetched = entries.where(entries.col_name.isin(list(self.spec.code_books))).collect()
         codes = {model_id: {name: {} for name in self.spec.text_features} for model_id in model_ids}
-        for model_id, name, category, code in self._rows("model_codes", list(codes)):
+        for model_id, name, category, code in fetched:
             codes[model_id][name][category] = code
-        # Lookups try a book's entries in order, and low indices are the frequent values.
-        return {
-            model_id: {
-                name: dict(sorted(book.items(), key=lambda entry: entry[1]))
-                for name, book in books.items()
-            }
-            for model_id, books in codes.items()
-        }
+
+        def indexer(model_id: int) -> IndexerModel:
+            if not is_large:
+                vocabularies = {name: codes[model_id][name] for name in self.spec.indexed}
+                return InlineIndexerModel(vocabularies, "null")
+            own = entries.where(entries.model_id == model_id)
+            table = own.selectExpr("col_name", "category", "code AS category_index")
+            return TableIndexerModel.of(table, self.spec.indexed, "null")
+
+        return {no: stored_encoders(self.spec, codes[no], indexer(no)) for no in model_ids}
 
     def _forests(self, model_ids: Iterable[int]) -> dict[int, ForestModel]:
+        """A forest's nodes are bounded by its number of trees and their depth, not by any data."""
         nodes = {model_id: [] for model_id in model_ids}
-        for model_id, *node in self._rows("forest_nodes", list(nodes)):
+        for model_id, *node in self._of_models("forest_nodes", nodes).collect():
             nodes[model_id].append(node)
         if missing := [model_id for model_id, rows in nodes.items() if not rows]:
             raise ModelError(f"{self.folder} has no trees for the models {missing}")
@@ -165,11 +161,5 @@ class ModelCatalog:
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[name]).parquet(table_path(self.folder, name))
 
-    def _rows(self, name: str, model_ids: list[int] | None = None) -> list[Row]:
-        table = self._table(name)
-        if model_ids is not None:
-            table = table.where(table.model_id.isin(model_ids))
-        rows = table.limit(MAX_MODEL_ROWS + 1).collect()
-        if len(rows) > MAX_MODEL_ROWS:
-            raise ModelError(f"more than {MAX_MODEL_ROWS} rows of {name} would have to be loaded")
-        return rows
+    def _of_models(self, name: str, model_ids: Iterable[int]) -> DataFrame:
+        return self._table(name).where(F.col("model_id").isin(list(model_ids)))

@@ -1,73 +1,180 @@
 """Headed CSV files, read against a declared schema.
 
-Blank lines are ignored and each file's first other line is its header. Fields bind by position.
-A field that is empty, missing or not of its column's type is null and leaves the rest of its line
-intact; surplus fields are discarded.
+Lines that are empty or all spaces are ignored, and each file's first other line is its header.
+Fields bind by position, or by name if a mapping is given. A field that is empty, missing or not of
+its column's type is null and leaves the rest of its line intact; surplus fields are discarded.
 
-A folder holds either plain files, or one subfolder ``file_name=<name>`` per export, which may then
-come in several headed parts.
+A folder holds either plain files, at any depth, or one subfolder ``file_name=<name>`` per export,
+which may then come in several headed parts. A plain file is named by its path within the folder.
 """
 
-from collections.abc import Sequence
+import json
+import re
+import string
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tabforest.errors import SchemaError
 from tabforest.functions.sql_text import quoted
-from tabforest.operators.projections import compiled_apart
+from tabforest.operators.joins import lookup
+from tabforest.operators.naming import NameMapping
+from tabforest.operators.projections import compiled_apart, with_computed_once
+from tabforest.sources import storage
+from tabforest.sources.scratch import materialize
 
 BAD_WIDTH, BAD_VALUE = "bad_width", "bad_value"
 NOT_BLANK = "trim(line_text) != ''"
 
+_LATIN_1 = "ISO-8859-1"
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, check_header: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    check_header: bool = False,
+    names: NameMapping | None = None,
 ) -> DataFrame:
     """One row per data line: ``file_name`` and the columns of ``schema``.
 
-    With ``check_header``, raise :class:`SchemaError` if any header disagrees with the schema.
+    With ``check_header``, raise :class:`SchemaError` if any header disagrees with the schema. With
+    ``names``, each file's fields bind by its own header instead, and it is that error unless the
+    header has every column once.
     """
+    if names:
+        rows, refused = read_csv_by_name(spark, path, schema, names)
+        if examples := refused.orderBy("file_name").take(5):
+            raise SchemaError(f"headers do not have every column once, as in {examples}")
+        return rows
     if check_header:
         require_headers(spark, path, schema.names)
-    return scan_lines(spark.read, path, schema).drop("fault", "line_text")
+    return parse_lines(scan_lines(spark.read, path), schema).drop("fault", "line_text")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` names, in full, of what :func:`read_csv` would read. None of them is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.select(F.col("path").alias("file"))
 
 
 def scan_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+    reader: DataFrameReader | DataStreamReader, path: str, files: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows of :func:`read_csv`, with the ``fault`` and ``line_text`` of a malformed line.
+    """``file_name``, ``file_path``, ``line_text`` and ``is_header`` of each line that is not blank.
 
-    The fault is a bad width or else a bad value. Spark parses only the columns that a query uses,
-    so a query that asks for faults must use them all. Large files are split among tasks.
+    With ``files``, only these results of :func:`list_files` are read. Large files are split among
+    tasks. The lines are read as text because Spark's CSV source drops any that has only tabs or
+    control characters.
     """
-    # Java reads the digits of any script as a number. Taken as Latin-1, the bytes of UTF-8 have no
-    # digits but 0 to 9, and text fields can be turned back into the same bytes.
-    fields = reader.schema(f"{schema.toDDL()}, line_text STRING").csv(
-        path,
-        header=True,
-        encoding="ISO-8859-1",
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="line_text",
-        recursiveFileLookup=True,
+
+    def mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task reads a file's first split in order, so it meets the header before other lines."""
+        begun = {None}
+        for batch in batches:
+            files = batch["begins"].dictionary_encode(null_encoding="encode")
+            is_header = np.zeros(len(batch), bool)
+            first_rows = np.unique(files.indices, return_index=True)[1]
+            is_header[first_rows] = [file not in begun for file in files.dictionary.tolist()]
+            begun.update(files.dictionary.tolist())
+            yield batch.drop_columns("begins").append_column("is_header", pa.array(is_header))
+
+    chosen = path if files is None else [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+    text = reader.text(chosen, recursiveFileLookup=True)
+    lines = text.selectExpr(
+        "_metadata.file_path",
+        "make_valid_utf8(value) AS line_text",
+        "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), NULL) AS begins",
     )
+    marked = lines.where(NOT_BLANK).mapInArrow(
+        mark_headers, "file_path string, line_text string, is_header boolean"
+    )
+    return marked.select(_export_name(storage.uri(text.sparkSession, path)).alias("file_name"), "*")
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The data lines of :func:`scan_lines` bound by position, with ``line_text`` and any ``fault``.
+
+    The fault is a bad width or else a bad value.
+    """
+
+    def unless_ascii(text: Column, changed: Column) -> Column:
+        return F.when(F.length(text) == F.octet_length(text), text).otherwise(changed)
 
     def value(column: StructField) -> Column:
-        name = quoted(column.name)
-        if not isinstance(column.dataType, StringType):
-            return F.expr(name)
-        as_utf8 = compiled_apart(F.expr(f"make_valid_utf8(string(encode({name}, 'ISO-8859-1')))"))
-        is_ascii = F.expr(f"length({name}) = octet_length({name})")
-        return F.when(is_ascii, F.expr(name)).otherwise(as_utf8).alias(column.name)
-
-    width = F.array_size(split_fields(F.col("line_text")))
-    return fields.select(
-        F.expr(_export_name()).alias("file_name"),
+        field = F.col("fields")[column.name]
+        if isinstance(column.dataType, StringType):
+            field = unless_ascii(field, compiled_apart(F.encode(field, _LATIN_1).cast("string")))
+        return field.alias(column.name)
+
+    # Java reads the digits of any script as a number. Taken as Latin-1, the bytes of UTF-8 have no
+    # digits but 0 to 9, and text fields can be turned back into the same bytes.
+    line = F.col("line_text")
+    fields = F.from_csv(
+        unless_ascii(line, F.decode(line.cast("binary"), _LATIN_1)),
+        f"{schema.toDDL()}, _malformed STRING",
+        {"columnNameOfCorruptRecord": "_malformed"},
+    )
+    fault = F.when(F.size(split_fields(line)) == len(schema), BAD_VALUE).otherwise(BAD_WIDTH)
+    return with_computed_once(lines.where("NOT is_header"), "fields", fields).select(
+        "file_name",
         *map(value, schema),
         "line_text",
-        F.when(width == len(schema), BAD_VALUE).when(width.isNotNull(), BAD_WIDTH).alias("fault"),
+        F.when(F.isnotnull("fields._malformed"), fault).alias("fault"),
+    )
+
+
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: StructType, names: NameMapping
+) -> tuple[DataFrame, DataFrame]:
+    """The typed data lines of the files whose header has every column once, and the other files.
+
+    The latter come as ``file_name`` with the ``missing`` and the ``doubled`` columns. A header is
+    read as in :func:`header_report`, and its further columns are discarded.
+    """
+    lines = scan_lines(spark.read, path)
+    files = lines.groupBy("file_path", "file_name").agg(
+        F.expr("max(IF(is_header, line_text, NULL)) AS header"), F.count("*").alias("lines")
+    )
+    known = F.from_json(F.lit(json.dumps(names.covering(schema.names))), "map<string, int>")
+    header_names = _header_names(F.col("header"))
+    column_nos = F.transform(header_names, lambda name: F.try_element_at(known, name))
+
+    def named(times: str) -> Column:
+        found = F.expr(f"transform(wanted, (_, no) -> size(filter(header, n -> n = no)) {times})")
+        return F.filter("wanted", lambda _, no: found[no])
+
+    files = materialize(
+        files.withColumns({"header": column_nos, "wanted": F.lit(schema.names)}).select(
+            "file_path",
+            "file_name",
+            "lines",
+            F.expr("transform(wanted, (_, no) -> int(array_position(header, no)) - 1) AS places"),
+            named("= 0").alias("missing"),
+            named("> 1").alias("doubled"),
+        )
+    )
+    is_accepted = F.size("missing") + F.size("doubled") == 0
+
+    def value(no: int, column: StructField) -> str:
+        text = f"nullif(fields[{no}], '')"
+        if isinstance(column.dataType, IntegralType):
+            text = f"IF({text} RLIKE '[^-+0-9]', NULL, {text})"
+        return f"try_cast({text} AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+
+    accepted = files.where(is_accepted).select("file_path", "lines", "places")
+    placed = lookup(lines.where("NOT is_header"), accepted, "file_path", "lines", size_of_row=8)
+    split = with_computed_once(placed, "line_text", split_fields(F.col("line_text")))
+    ordered = F.transform("places", lambda place: _unquoted(F.get("line_text", place)))
+    rows = with_computed_once(split, "fields", ordered)
+    return (
+        rows.selectExpr("file_name", *(value(*numbered) for numbered in enumerate(schema))),
+        files.where(~is_accepted).select("file_name", "missing", "doubled").distinct(),
     )
 
 
@@ -76,6 +183,19 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*"(?=,|\z)|[^,]*)'))
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field, r'^"([^"]*)"\z', "$1")
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _plain(name: Column) -> Column:
+    return F.translate(_unquoted(name), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _header_names(header: Column) -> Column:
+    return F.transform(split_fields(F.regexp_replace(header, "^\ufeff", "")), _plain)
+
+
 def header_report(lines: DataFrame, names: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Compare each file's header with ``names``, position by position.
 
@@ -88,13 +208,8 @@ def header_report(lines: DataFrame, names: Sequence[str], order: Sequence[str])
         F.min(F.when(filled, F.struct(*order, "line_text")))["line_text"].alias("header"),
         F.greatest(F.count_if(filled) - 1, F.lit(0)).alias("data_lines"),
     )
-
-    def plain(name: Column) -> Column:
-        unquoted = F.regexp_replace(name, r'^"([^"]*)"\z', "$1")
-        return F.translate(unquoted, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-    fields = F.coalesce(split_fields(F.regexp_replace("header", "^\ufeff", "")), F.array())
-    agree = F.zip_with(fields, F.lit(list(names)), lambda a, b: plain(a).eqNullSafe(plain(b)))
+    fields = F.coalesce(_header_names(F.col("header")), F.array())
+    agree = F.zip_with(fields, F.lit(list(names)), lambda a, b: a.eqNullSafe(_plain(b)))
     first_mismatch = F.nullif(F.array_position(agree, False), F.lit(0)).cast("int")
     return files.select(
         "file_name",
@@ -119,17 +234,17 @@ def require_headers(spark: SparkSession, path: str, names: Sequence[str]) -> Non
         raise SchemaError(f"headers disagree with the schema, as in {examples}")
 
 
-def _export_name() -> str:
-    """SQL for the name in the path's ``file_name=`` folder, or else that of the file itself."""
+def _export_name(root: str) -> Column:
+    """The name in the path's ``file_name=`` folder, or else the path below ``root``."""
 
-    def unescaped(text: str, times: int) -> str:
-        plain = text
-        for _ in range(times):
-            plain = f"url_decode(replace({plain}, '+', '%2B'))"
-        return f"IF(contains(_metadata.file_path, '%'), {plain}, {text})"
+    def unescaped(text: Column) -> Column:
+        plain = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.when(path.contains("%"), plain).otherwise(text)
 
+    path, root = F.col("file_path"), f"{root.rstrip('/')}/"
+    below_root = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+    relative = F.coalesce(below_root, F.substring_index(path, "/", -1))
     # Spark escapes a value to make a folder name of it, and again to make a URI of the path.
-    folder = "substring_index(substring_index(_metadata.file_path, '/file_name=', -1), '/', 1)"
-    named = unescaped(f"replace({folder}, '__HIVE_DEFAULT_PARTITION__')", times=2)
-    in_parts = "contains(_metadata.file_path, '/file_name=')"
-    return f"IF({in_parts}, {named}, {unescaped('_metadata.file_name', times=1)})"
+    folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
+    named = unescaped(unescaped(F.replace(folder, F.lit("__HIVE_DEFAULT_PARTITION__"))))
+    return F.when(path.contains("/file_name="), named).otherwise(unescaped(relative))

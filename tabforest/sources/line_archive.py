@@ -31,17 +31,11 @@ def restore_exports(lines: DataFrame, folder: str, part_lines: int = 250_000) ->
         .where("first_line != header")
         .select("file_name", "part", "header.*")
     )
-
-    # Spark's reader would skip a line of tabs or other invisible characters, which is not blank.
-    # In quotes it reads as the same single field.
-    line = F.col("line_text")
-    invisible = line.rlike(r"^[\x00-\x20\ufeff]+\z") & F.expr(NOT_BLANK)
-    text = F.when(invisible, F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line)
     (
         parts.unionByName(repeated_headers)
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", *LINE_ORDER)
-        .select("file_name", "part", text.alias("value"))
+        .select("file_name", "part", "line_text")
         .write.mode("append")
         .partitionBy("file_name", "part")
         .text(folder)

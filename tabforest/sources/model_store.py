@@ -10,6 +10,7 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Params
+from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import SparkSession
@@ -32,7 +33,10 @@ _MLLIB_STAGES = (
 
 
 def save_model(spark: SparkSession, model: Params, path: str) -> Version:
-    """Save a stage or chain, fitted or not, in place of whatever the folder held."""
+    """Save a stage or chain, fitted or not, in place of whatever the folder held.
+
+    Of the versions that one run saves there, the last three are kept.
+    """
     folder = VersionedFolder(spark, path, keep=3)
     with folder.new_version() as version:
         root = folder.path_of(version)
@@ -45,7 +49,8 @@ def load_model(spark: SparkSession, path: str, version: Version | None = None) -
     """Load what was saved last, as the kind of object that it was.
 
     The files hold data only. A kind that is not registered raises :class:`ModelError` instead of
-    being imported. A forest that MLlib saved by itself loads as a bare :class:`ForestModel`.
+    being imported. The folder may also be one that a stage's or chain's own ``save`` wrote; a
+    forest that MLlib saved by itself then loads as a bare :class:`ForestModel`.
     """
     folder = VersionedFolder(spark, path)
     if version := version or folder.current():
@@ -53,8 +58,9 @@ def load_model(spark: SparkSession, path: str, version: Version | None = None) -
         document = json.loads(storage.read_text(spark, f"{root}/model.json"))
         return _restore(spark, document, f"{root}/stage")
     if storage.exists(spark, f"{folder.path}/metadata"):
-        _require_saved_class(spark, folder.path, RandomForestRegressionModel)
-        return ForestModel(read_mllib_forest(spark, folder.path))
+        if _saved_class(spark, folder.path)[0] is RandomForestRegressionModel:
+            return ForestModel(read_mllib_forest(spark, folder.path))
+        return _load_ordinary(spark, folder.path)
     raise ModelError(f"there is no complete model in {path}")
 
 
@@ -92,15 +98,32 @@ def _restore(spark: SparkSession, document: dict, data_path: str) -> Params:
     if issubclass(cls, (Pipeline, PipelineModel)):
         members = enumerate(document["stages"])
         stages = [_restore(spark, inner, f"{data_path}_{no}") for no, inner in members]
-        return FullModel(*stages) if cls is FullModel else cls(stages=stages)
+        return _chain(cls, stages)
     if _has_own_files(cls):
-        _require_saved_class(spark, data_path, cls)
-        return cls.read().session(spark).load(data_path)
+        return _load_ordinary(spark, data_path)
     return cls().setParams(**document["params"])
 
 
-def _require_saved_class(spark: SparkSession, path: str, cls: type) -> None:
-    """Spark's readers instantiate whichever class the metadata names, so look at it first."""
-    saved = DefaultParamsReader.loadMetadata(path, spark)["class"]
-    if saved.replace("org.apache.spark", "pyspark") != _kind(cls):
-        raise ModelError(f"{path} holds a {saved}, not a {cls.__name__}")
+def _chain(cls: type, stages: list[Params]) -> Params:
+    return FullModel(*stages) if cls is FullModel else cls(stages=stages)
+
+
+def _saved_class(spark: SparkSession, path: str) -> tuple[type, dict]:
+    """The known class that Spark's metadata names, and its saved parameters."""
+    metadata = DefaultParamsReader.loadMetadata(path, spark)
+    kind = metadata["class"].replace("org.apache.spark", "pyspark")
+    kind = kind.replace("pyspark.ml.Pipeline", "pyspark.ml.pipeline.Pipeline")
+    return _known_class(kind), metadata["paramMap"]
+
+
+def _load_ordinary(spark: SparkSession, path: str) -> Params:
+    """Spark's readers instantiate whichever class the metadata names, so look at each first."""
+    cls, params = _saved_class(spark, path)
+    if not issubclass(cls, (Pipeline, PipelineModel)):
+        return cls.read().session(spark).load(path)
+    uids = params["stageUids"]
+    folders = (
+        PipelineSharedReadWrite.getStagePath(uid, no, len(uids), f"{path}/stages")
+        for no, uid in enumerate(uids)
+    )
+    return _chain(cls, [_load_ordinary(spark, folder) for folder in folders])

@@ -20,7 +20,8 @@ def bind_payloads(requests: DataFrame, schema: StructType, column: str = "payloa
 
     A payload is empty if it is null, blank or an array without elements, and unreadable if it is
     not a standard JSON array. An integer column takes null or an unquoted integer in its range.
-    A text column takes any value, one that is not a string as its JSON text.
+    A text column takes any value. One that is not a string becomes the JSON text of that value,
+    not its spelling in the payload: ``1.50`` gives ``1.5``, and ``1e2`` gives ``100.0``.
     """
     payload = F.col(quoted(column))
     filled = F.when(payload.rlike(r"[^ \t\r\n]"), payload).otherwise("[]")

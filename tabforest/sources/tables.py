@@ -1,15 +1,20 @@
-"""Parquet tables: plain ones to read from, and four kinds of output that change atomically."""
+"""Parquet tables: plain ones to read from, and output that is replaced, grown or merged into."""
 
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabforest.operators.parallelism import gather_by
 from tabforest.sources import storage
-from tabforest.sources.versions import Version, VersionedFolder
+from tabforest.sources.versions import VersionedFolder
+
+# How the names of a stored table's files begin, and by path those files that this run has written.
+_OWN_PREFIX = "tabforest-"
+_written: dict[str, storage.OwnPath] = {}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,49 +35,126 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 
 
 class _Output:
-    """A versioned folder of Parquet files. With a schema, it reads as empty before any write."""
+    """A folder of Parquet files, for one writer at a time.
 
-    versions_kept: int | None = None
+    With a schema, it reads as empty before any write.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
-        self.folder = VersionedFolder(spark, path, self.versions_kept)
+        self.path = path.rstrip("/")
         self.schema = schema
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self.folder.current() is not None
+        return bool(storage.names_in(self.spark, self.path))
+
+    def read(self) -> DataFrame:
+        """The rows as they are now."""
+        return self._scan([self.path] if self.exists() else [])
 
-    def _scan(self, paths: list[str], **options: str) -> DataFrame:
+    def _scan(self, paths: list[str]) -> DataFrame:
         if self.schema is None:
             if not paths:
-                raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-            return self.spark.read.options(**options).parquet(*paths)
+                raise FileNotFoundError(f"nothing has been written to {self.path}")
+            return self.spark.read.parquet(*paths)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).options(**options).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
+    @contextmanager
+    def _staged(self, df: DataFrame, partition_by: str | None = None) -> Iterator[str]:
+        """A hidden subfolder to which all of ``df`` has been written."""
+        staged = storage.OwnPath(self.spark, f"{self.path}/_incoming-{uuid.uuid4().hex}")
+        try:
+            df.write.parquet(staged.path, partitionBy=partition_by)
+            yield staged.path
+        finally:
+            staged.remove()
 
-class StoredTable(_Output):
-    """A table that is replaced whole. The new content may be computed from the old."""
 
-    # A job that rewrites the table again and again leaves time for readers of recent versions.
-    versions_kept = 3
+class StoredTable(_Output):
+    """Plain Parquet that is replaced whole or by partition. The new rows may derive from the old.
 
-    def read(self) -> DataFrame:
-        """The rows as they are now."""
-        current = self.folder.current()
-        return self._scan([self.folder.path_of(current)] if current else [])
+    They are written in full before they take the old files' place, so a job that fails changes
+    nothing. One that is killed during that exchange leaves both, until it is run again. Replaced
+    files of the same run are removed. Those of earlier runs are kept in ``_replaced``, which
+    readers skip. A folder that holds files from elsewhere is refused.
+    """
 
     def replace(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``df`` the table's whole content, and return the stored rows.
 
         With ``partition_by``, each value of that column gets a folder of its own.
         """
-        with self.folder.new_version() as version:
-            df.write.parquet(self.folder.path_of(version), partitionBy=partition_by)
+        old = self._own_files()
+        with self._staged(df, partition_by) as staged:
+            self._exchange(old, staged)
         self.schema = df.schema
-        return self._scan([self.folder.path_of(version)])
+        return self.read()
+
+    def replace_partitions(self, df: DataFrame, column: str, emptied: Iterable = ()) -> None:
+        """Replace the partitions that ``df`` has rows for, and those of the ``emptied`` values."""
+        with self._staged(gather_by(df, column), column) as staged:
+            folders = {*storage.names_in(self.spark, staged), *(f"{column}={v}" for v in emptied)}
+            self._exchange([old for name in folders for old in self._own_files(f"{name}/")], staged)
+
+    def _files(self, root: str, folder: str = "") -> Iterator[str]:
+        """The paths below ``root`` of what is in a folder and in its partition folders."""
+        for name in storage.names_in(self.spark, f"{root}/{folder}"):
+            if "=" in name and not storage.is_file(self.spark, f"{root}/{folder}{name}"):
+                yield from self._files(root, f"{folder}{name}/")
+            else:
+                yield f"{folder}{name}"
+
+    def _own_files(self, folder: str = "") -> list[str]:
+        files = list(self._files(self.path, folder))
+        for file in files:
+            if not file.rpartition("/")[2].startswith(_OWN_PREFIX):
+                raise FileExistsError(f"{self.path} holds {file}, which tabforest did not write")
+        return files
+
+    def _exchange(self, old_files: list[str], staged: str) -> None:
+        with ExitStack() as undo:
+            for file in self._files(staged):
+                folder, slash, name = file.rpartition("/")
+                own = storage.OwnPath(self.spark, f"{self.path}/{folder}{slash}{_OWN_PREFIX}{name}")
+                undo.callback(own.remove)
+                storage.rename(self.spark, f"{staged}/{file}", own.path)
+                _written[own.path] = own
+            undo.pop_all()
+        for file in old_files:
+            if own := _written.pop(f"{self.path}/{file}", None):
+                own.remove()
+            else:
+                storage.rename(self.spark, f"{self.path}/{file}", f"{self.path}/_replaced/{file}")
+
+
+class GrowingTable(_Output):
+    """Plain Parquet that grows by batches, each stored at most once in a folder of its own.
+
+    A batch appears when its finished folder is renamed. Storing it looks at no other batch.
+    """
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return super().read().drop("stored_batch")
+
+    def has(self, batch_no: int) -> bool:
+        """Whether this batch is stored."""
+        return storage.exists(self.spark, self._folder_of(batch_no))
+
+    def append(self, df: DataFrame, batch_no: int | None = None) -> bool:
+        """Store a new batch, or batch ``batch_no``. False if an earlier attempt stored that."""
+        if batch_no is not None and self.has(batch_no):
+            return False
+        with self._staged(df) as staged:
+            name = uuid.uuid4() if batch_no is None else batch_no
+            storage.rename(self.spark, staged, self._folder_of(name))
+        return True
+
+    def _folder_of(self, name: object) -> str:
+        return f"{self.path}/stored_batch={name}"
 
 
 class UpsertTable(_Output):
@@ -96,6 +178,7 @@ class UpsertTable(_Output):
     ) -> None:
         super().__init__(spark, path, schema)
         self._combine = combine
+        self.folder = VersionedFolder(spark, path, self.versions_kept)
         self._loads = VersionedFolder(spark, f"{path}/loads", keep=2 * self.max_waiting_loads)
 
     def read(self) -> DataFrame:
@@ -128,45 +211,3 @@ class UpsertTable(_Output):
             return False
         table_bytes, *load_bytes = (storage.size(self.spark, path) for path in paths)
         return table_bytes > max(self.small_bytes, 2 * sum(load_bytes))
-
-
-class GrowingTable(_Output):
-    """A table that grows by numbered batches, each of which is stored at most once."""
-
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self._scan([self.folder.path_of(version) for version in self.folder.versions()])
-
-    def append(self, df: DataFrame, batch_no: int | None = None) -> bool:
-        """Store the next batch, or batch ``batch_no``. False if an earlier attempt stored that."""
-        if batch_no is not None and self.folder.has(batch_no):
-            return False
-        with self.folder.new_version(batch_no) as version:
-            df.write.parquet(self.folder.path_of(version))
-        return True
-
-
-class PartitionedTable(_Output):
-    """A table with one folder per value of a column, each replaced on its own.
-
-    The layout is ``<path>/<column>=<value>/version=<version>/``.
-    """
-
-    def read(self) -> DataFrame:
-        """The newest complete version of every partition."""
-        complete = set(self.folder.versions())
-        newest: dict[str, Version] = {}
-        for path in storage.matching(self.spark, f"{self.folder.path}/*=*/version=*"):
-            partition, _, name = path.rpartition("/version=")
-            if (version := Version.parse(name)) in complete:
-                newest[partition] = max(version, newest.get(partition, version))
-        paths = [f"{partition}/version={version}" for partition, version in newest.items()]
-        return self._scan(paths, basePath=self.folder.path).drop("version")
-
-    def replace_partitions(self, df: DataFrame, column: str) -> None:
-        """Replace the partitions that ``df`` has rows for, and leave the others untouched."""
-        gathered = gather_by(df, column)
-        with self.folder.new_version() as version:
-            gathered.withColumn("version", F.lit(str(version))).write.parquet(
-                self.folder.path, mode="append", partitionBy=[column, "version"]
-            )

@@ -20,6 +20,9 @@ from pyspark.sql import SparkSession
 
 from tabforest.sources import storage
 
+# Per folder, the marker and the content of each version that this run has written and still keeps.
+_written: dict[str, list[tuple[storage.OwnPath, storage.OwnPath]]] = {}
+
 
 class Version(NamedTuple):
     """A rising number, and a token that sets this write apart from abandoned ones."""
@@ -40,15 +43,14 @@ class Version(NamedTuple):
 class VersionedFolder:
     """A folder of versions, for one writer at a time and any number of readers.
 
-    With ``keep``, this object removes the versions that it wrote itself once it has written that
-    many newer ones. Versions of earlier runs are never removed.
+    With ``keep``, a run removes the versions that it wrote itself once it has written that many
+    newer ones. Versions of earlier runs are never removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._keep = keep
-        self._written: list[tuple[storage.OwnPath, storage.OwnPath]] = []
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
@@ -59,10 +61,6 @@ class VersionedFolder:
         """The newest complete version, if there is one."""
         return max(self.versions(), default=None)
 
-    def has(self, number: int) -> bool:
-        """Whether a version with this number is complete."""
-        return bool(storage.matching(self.spark, f"{self.path}/_complete/{Version(number, '*')}"))
-
     def path_of(self, version: Version) -> str:
         """Where the version's files are."""
         return f"{self.path}/{version}"
@@ -79,7 +77,8 @@ class VersionedFolder:
         yield version
         storage.write_text(self.spark, marker.path, "")
         if self._keep is not None:
-            self._written.append((marker, content))
-            if len(self._written) > self._keep:
-                for superseded in self._written.pop(0):
+            written = _written.setdefault(self.path, [])
+            written.append((marker, content))
+            if len(written) > self._keep:
+                for superseded in written.pop(0):
                     superseded.remove()

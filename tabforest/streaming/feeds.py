@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabforest.sources import storage
-from tabforest.sources.csv_files import scan_lines
+from tabforest.sources.csv_files import parse_lines, scan_lines
 
 _PORTION = {"maxBytesPerTrigger": str(512 * 2**30)}
 
@@ -42,7 +42,8 @@ def read_feed(
 
 def read_csv_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of :func:`tabforest.read_csv`, as files land in the folder."""
-    return scan_lines(spark.readStream.options(**_PORTION), path, schema).drop("fault", "line_text")
+    lines = scan_lines(spark.readStream.options(**_PORTION), path)
+    return parse_lines(lines, schema).drop("fault", "line_text")
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:

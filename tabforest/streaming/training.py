@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabforest.errors import NoTrainingRowsError
+from tabforest.operators.chains import ready_to_score
 from tabforest.plans.serving import answer
 from tabforest.plans.training import train
 from tabforest.sources.model_store import load_model
@@ -63,7 +64,8 @@ class NewestModelReplies:
     def __call__(self, requests: DataFrame) -> DataFrame:
         newest = self._folder.current()
         if newest != self._version:
-            self._model = load_model(self._folder.spark, self._folder.path, newest)
+            spark = self._folder.spark
+            self._model = ready_to_score(spark, load_model(spark, self._folder.path, newest))
             self._version = newest
             log.info("now answering with model version %s", newest)
         version = F.lit(newest.number if newest else None).cast("long")

@@ -72,6 +72,18 @@ def rmse(pairs: Iterable[tuple[float, float]]) -> float:
     return math.sqrt(fmean((prediction - outcome) ** 2 for prediction, outcome in pairs))
 
 
+def rising_means(groups: Sequence[Sequence[int]]) -> list[float]:
+    """A value per group that never falls and has the least squared error, by pooling neighbours."""
+    pools: list[tuple[list[int], int]] = []
+    for group in groups:
+        labels, size = list(group), 1
+        while pools and fmean(pools[-1][0]) >= fmean(labels):
+            earlier, earlier_size = pools.pop()
+            labels, size = earlier + labels, earlier_size + size
+        pools.append((labels, size))
+    return [mean for labels, size in pools for mean in [fmean(labels)] * size]
+
+
 def holdout(train: Sequence[dict], valid: Sequence[dict]) -> dict:
     """The figures of a validation that do not depend on the forest."""
     scored, mean = scorable(valid, learn_codes(train)), fmean(map(label, train))

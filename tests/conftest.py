@@ -34,14 +34,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _given_tables(scale: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(folder, scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -89,7 +95,7 @@ def start_ahead(request) -> Iterator[Callable]:
 
 @pytest.fixture
 def crashing(monkeypatch) -> Callable:
-    """A block in which a job stops just before it marks a write as complete."""
+    """A block in which a job stops just before it makes a finished write visible."""
     write_text = storage.write_text
 
     def stop_at_marker(session: SparkSession, path: str, text: str) -> None:
@@ -97,10 +103,14 @@ def crashing(monkeypatch) -> Callable:
             raise InterruptedError("stopped while writing")
         write_text(session, path, text)
 
+    def stop(*_) -> None:
+        raise InterruptedError("stopped while writing")
+
     @contextmanager
     def block() -> Iterator[None]:
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped while"):
             patch.setattr(storage, "write_text", stop_at_marker)
+            patch.setattr(storage, "rename", stop)
             yield
 
     return block

@@ -71,6 +71,21 @@ def test_another_domain_needs_only_a_schema_and_a_specification(spark, tmp_path,
     assert replies.collect() == [(1, "ok", [900.5, 500.0])]
 
 
+def test_columns_that_are_spelled_otherwise_train_and_score_by_name(spark, odd_tables, tmp_path):
+    records, names = odd_tables["employees"], STAFF_SCHEMA.names[::-1]
+    respelled = {name: name.title().replace("_", "") for name in names}
+    lines = [respelled.values(), *(map(row.get, names) for row in records)]
+    (tmp_path / "staff.csv").write_text("\n".join(map(made_up.csv_line, lines)), encoding="utf-8")
+    model_dir, source, output = (tmp_path / name for name in ("model", "table", "output"))
+    run("train", "--csv", "--names", input=tmp_path / "staff.csv", model=model_dir, trees=2)
+
+    table = made_up.frame(spark, "employees", records)
+    table.withColumnsRenamed(respelled).write.parquet(str(source))
+    run("score", "--names", model=model_dir, input=source, output=output, keys="record_id")
+    expected = load_model(spark, str(model_dir)).transform(table).select("record_id", "prediction")
+    assert dict(spark.read.parquet(str(output)).collect()) == dict(expected.collect())
+
+
 def test_stream_score(spark, odd_dir, tmp_path):
     source, output = table_path(odd_dir, "staff_snapshots"), str(tmp_path / "output")
     keys = ("--keys", "snapshot_id", "employee_number")

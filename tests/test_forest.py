@@ -1,16 +1,18 @@
 """Fitting forests and sending rows down their trees."""
 
+import math
 import random
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tabforest import ForestModel, ForestRegressor, FullModel, ModelError, SchemaError, load_model
 from tabforest.operators import tree_outputs
 from tabforest.operators.forest import FOREST_SETTINGS
 from tabforest.operators.labels import usable_rows
+from tabforest.operators.learners import BOOSTING_SETTINGS, fit_boosted_trees, fit_least_squares
 from tabforest.operators.stages import as_ml_vector
 from tabforest.plans.special_forests import category_baseline
 from tabforest.plans.training import fit_encoders, fit_model
@@ -132,15 +134,44 @@ def test_more_categories_than_bins_are_each_given_their_mean(spark):
         assert (row_count, prediction) == (100, pytest.approx(int(role) / 100))
 
 
-@pytest.mark.parametrize("rare_label", [0, 1])
-def test_the_rarest_values_of_a_huge_vocabulary_are_learned_together(spark, rare_label):
-    rows = spark.range(40_000).selectExpr(
-        "IF(id % 2 = 0, string(id % 10), concat('rare ', id)) AS role",
-        f"IF(id % 2 = 0, int(id % 10 < 5), {rare_label}) AS label",
-    )
+def test_twenty_thousand_categories_with_different_means_are_each_given_theirs(spark):
+    rows = spark.range(40_000).selectExpr("string(id DIV 2) AS role", "sqrt(id) AS label")
+    found = category_baseline(rows, "role").collect()
+    assert len(found) == 20_000
+    for role, row_count, prediction in found:
+        mean = (math.sqrt(2 * int(role)) + math.sqrt(2 * int(role) + 1)) / 2
+        assert row_count == 2 and math.isclose(prediction, mean)
+
+
+def test_one_mean_for_all_categories_needs_no_split(spark):
+    rows = spark.range(6).selectExpr("string(id DIV 2) AS role", "id % 2 AS label")
+    assert [row.prediction for row in category_baseline(rows, "role").collect()] == [0.5] * 3
+
+
+def test_the_rarest_of_many_categories_are_told_apart(spark):
+    rows = spark.range(4_500).selectExpr("string(id % 1500) AS role", "id % 2 AS label")
     model = fit_model(rows, FeatureSpec(["role"], indexed=["role"]), numTrees=1, bootstrap=False)
-    assert max(code for node in model.forest.splits for code in node.left_codes) < 1_000
-    assert model.transform(rows).where("prediction = label").count() == 40_000
+    assert model.transform(rows).where("prediction = label").count() == 4_500
+
+
+def test_boosted_trees_predict_what_mllibs_do(points):
+    vectors = as_ml_vector(points)
+    theirs = GBTRegressor(**BOOSTING_SETTINGS).fit(vectors).transform(vectors)
+    ours = fit_boosted_trees(points).transform(points)
+    assert predictions(ours) == pytest.approx(predictions(theirs), abs=1e-12)
+
+
+def test_least_squares_recovers_factors_and_the_effects_of_categories(spark):
+    rows = spark.range(300).selectExpr(
+        "id + 1e12 AS large",
+        "1 AS constant",
+        "string(id % 3) AS role",
+        "2 + id / 100 + array(0.5, -3, 1)[id % 3] AS label",
+    )
+    spec = FeatureSpec(["large", "constant", "role"], indexed=["role"])
+    encoded = fit_encoders(rows, spec).transform(rows)
+    for row in fit_least_squares(encoded).transform(encoded).collect():
+        assert row.prediction == pytest.approx(row.label, abs=1e-3)
 
 
 def test_node_table_round_trip(model):

@@ -13,21 +13,27 @@ from pyspark.sql import functions as F
 from tabforest import (
     ColumnDropper,
     FeatureAssembler,
+    FeatureSpec,
     ForestModel,
     ForestRegressor,
     FullModel,
     ModelError,
     Stage,
+    answer,
     feature_pipeline,
     load_model,
     open_model,
     save_model,
 )
+from tabforest.operators import vocabulary
+from tabforest.operators.labels import usable_rows
 from tabforest.operators.stages import stage_param
-from tabforest.presets import STAFF_SPEC
+from tabforest.plans.training import fit_model
+from tabforest.presets import SCORING_SCHEMA, STAFF_SPEC
+from tabforest.queries import monitoring, monitoring_sql, serving, serving_sql, streams, streams_sql
 from tabforest.sources import catalog
 from tabforest.sources.tables import read_table
-from tests.duck import assert_same_rows
+from tests.duck import assert_matches_sql, assert_same_rows
 
 
 class Capper(Stage, Transformer):
@@ -130,8 +136,50 @@ def test_an_unknown_kind_is_neither_saved_nor_imported(spark, tmp_path, folder):
     assert "this" not in sys.modules
 
 
-def test_another_object_that_mllib_saved_is_refused(spark, folder):
-    Binarizer().save(folder)
+def test_six_saves_leave_three_models_and_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    for limit in range(6):
+        save_model(spark, Capper(limit=limit), str(tmp_path))
+    assert len(list(tmp_path.glob("*/model.json"))) == 3 and (tmp_path / "notes.txt").exists()
+    assert load_model(spark, str(tmp_path)).getOrDefault("limit") == 5
+
+
+def test_a_strict_chain_that_was_saved_the_ordinary_way_scores_and_answers(spark, odd_dir, folder):
+    records = read_table(spark, odd_dir, "employees")
+    usable = usable_rows(records, STAFF_SPEC)
+    chain = Pipeline(stages=[feature_pipeline(STAFF_SPEC), ForestRegressor(numTrees=2)]).fit(usable)
+    chain.save(folder)
+    opened = open_model(spark, folder)
+    before, after = (
+        dict(scored.select("record_id", "prediction").collect())
+        for scored in (chain.transform(usable), opened.transform(records))
+    )
+    assert before.items() < after.items() and None in after.values()
+    replies = answer(read_table(spark, odd_dir, "score_requests"), opened, SCORING_SCHEMA)
+    assert {reply.status for reply in replies.collect()} == {"ok", "empty", "error"}
+
+
+@pytest.mark.parametrize("handling", ["error", "keep"])
+def test_a_chain_of_mllibs_stages_scores_as_it_did(spark, folder, handling):
+    rows = spark.range(90).selectExpr("id", "string(id % 3) AS text", "id % 3 + id / 50 AS label")
+    stages = [
+        StringIndexer(inputCol="text", outputCol="index", handleInvalid=handling),
+        VectorAssembler(inputCols=["id", "index"], outputCol="vector"),
+        RandomForestRegressor(featuresCol="vector", numTrees=3, seed=1),
+    ]
+    chain = Pipeline(stages=stages).fit(rows)
+    chain.save(folder)
+    opened = open_model(spark, folder)
+    expected = chain.transform(rows).drop("index", "vector")
+    assert opened.transform(rows).collect() == expected.collect()
+    strange = spark.sql("FROM VALUES (1L, 'unseen'), (NULL, '1') AS strange(id, text)")
+    scored = [row.prediction is not None for row in opened.transform(strange).collect()]
+    assert scored == [handling == "keep", False]
+
+
+@pytest.mark.parametrize("in_chain", [False, True])
+def test_another_object_that_mllib_saved_is_refused(spark, folder, in_chain):
+    (PipelineModel([Binarizer()]) if in_chain else Binarizer()).save(folder)
     with pytest.raises(ModelError, match="Binarizer"):
         load_model(spark, folder)
 
@@ -140,7 +188,8 @@ def test_model_tables_are_ordered_by_time_of_saving_and_kind(spark, odd_dir):
     models = catalog.ModelCatalog(spark, odd_dir)
     found = (models.newest(), models.newest(skip=1), models.newest("bare"))
     assert [entry.model_id for entry in found] == [2, 5, 9]
-    assert models.codes(found[2]) == models.codes(found[1]) != models.codes(found[0])
+    current, previous, bare = models.load(found)
+    assert bare.codes == previous.codes != current.codes
     with pytest.raises(ModelError, match="only 1 bare"):
         models.newest("bare", skip=1)
 
@@ -177,7 +226,27 @@ def test_large_stored_vocabularies_are_joined_and_give_the_same_scores(
     assert_same_rows(joined.collect(), model.transform(feed).collect())
 
 
-def test_a_model_too_large_for_memory_is_refused_not_cut_short(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(catalog, "MAX_MODEL_ROWS", 50)
-    with pytest.raises(ModelError, match="more than 50 rows of forest_nodes"):
-        open_model(spark, odd_dir)
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (serving.request_row_faults, serving_sql.REQUEST_ROW_FAULTS),
+        (monitoring.unseen_categories, monitoring_sql.UNSEEN_CATEGORIES),
+        (monitoring.vocabulary_shift, monitoring_sql.VOCABULARY_SHIFT),
+        (streams.stream_daily_scores, streams_sql.STREAM_DAILY_SCORES),
+    ],
+    ids=["faults", "unseen", "shift", "stream"],
+)
+def test_reports_are_the_same_with_joined_vocabularies(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(catalog, "MAX_INLINE_CATEGORIES", 5)
+    monkeypatch.setattr(vocabulary, "_FREQUENT_CATEGORIES", 2)
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_a_model_with_thousands_of_categories_can_be_published(spark, folder):
+    rows = spark.range(6_000).selectExpr("string(id % 3000) AS role", "id % 2 AS label")
+    spec = FeatureSpec(["role"], indexed=["role"])
+    fitted = fit_model(rows, spec, numTrees=1, bootstrap=False)
+    catalog.ModelCatalog(spark, folder, spec).add(fitted, datetime(2025, 3, 1))
+    assert read_table(spark, folder, "model_codes").select("entry_id").distinct().count() == 3_000
+    scored = open_model(spark, folder, catalog_spec=spec).transform(rows)
+    assert scored.where("prediction = label").count() == 6_000

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -10,6 +11,9 @@ from tabforest.plans import evaluation, workforce
 from tabforest.presets import SCORING_SCHEMA, STAFF_SPEC
 from tabforest.queries import inputs
 from tabforest.queries.encoding import codebook_lookup
+from tabforest.queries.serving import requests_model_in_force
+from tabforest.sources.arrivals import by_arrival_month, received_between
+from tabforest.sources.scratch import materialize
 
 LARGEST_COMPILED_METHOD = 8_000
 
@@ -70,13 +74,34 @@ def test_payloads_are_parsed_once_and_only_scores_are_grouped(plan, session, sma
     assert "payload" not in shuffled
 
 
+def test_requests_are_scanned_and_parsed_once_for_all_models(plan, session, small_dir):
+    text = plan(requests_model_in_force(session, small_dir))
+    assert text.count("score_requests.parquet") == 1
+    assert text.count("from_json(ArrayType(ArrayType(ArrayType(") == 1
+
+
+def rows_scanned(df) -> int:
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_period_of_a_partitioned_feed_scans_only_its_own_rows(session, odd_dir):
+    feed = inputs.snapshots(session, odd_dir)
+    by_day = materialize(feed.selectExpr("*", "to_date(received_at) received_day"), "received_day")
+    for laid_out, end in ((by_arrival_month(feed), date(2025, 3, 1)), (by_day, date(2025, 2, 2))):
+        wanted = received_between(feed, date(2025, 2, 1), end).count()
+        assert 0 < wanted < feed.count()
+        assert rows_scanned(received_between(laid_out, date(2025, 2, 1), end)) == wanted
+
+
 def test_only_a_small_input_is_shuffled_to_fill_the_cores(plan, session, tmp_path, monkeypatch):
     folder = str(tmp_path / "100% odd+name")
     session.range(1_000).coalesce(1).write.parquet(folder)
     table = session.read.parquet(folder)
     assert "Exchange" in plan(parallelism.spread(table))
     monkeypatch.setattr(parallelism, "SMALL_INPUT_BYTES", 100)
-    assert parallelism.spread(table) is parallelism.spread_for_reuse(table) is table
+    assert parallelism.spread(table) is table
 
 
 def test_people_and_departments_are_reduced_before_their_shuffles(plan, feed, current):

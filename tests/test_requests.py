@@ -76,6 +76,12 @@ def test_a_text_column_takes_other_values_as_their_json_text(spark):
     assert [row.role for row in rows.collect()] == texts
 
 
+def test_that_text_is_the_values_and_not_its_spelling(spark):
+    texts = {"1.50": "1.5", "1e2": "100.0", "[1, 2]": "[1,2]", '"1.50"': "1.50"}
+    rows = accepted_rows(bind(spark, [f"[[1, {text}, 2]]" for text in texts]), ["no"])
+    assert [row.role for row in rows.collect()] == list(texts.values())
+
+
 def test_a_long_payload_with_long_strings_is_read_whole(spark):
     rows = [[no, '\\"' * (50_000 if no == 0 else 1), no] for no in range(20_000)]
     found = accepted_rows(bind(spark, [json.dumps(rows)]), []).drop("row_pos").collect()
@@ -137,6 +143,7 @@ def test_rows_in_pythons_notation_and_in_json_keep_their_values(spark):
 
 def test_broken_literals_stay_unreadable(spark):
     broken = ["[(1, 'a)]", "[(1, 'a'", "[,]", "[(1,, 2)]", "[(1, a)]", "[(1, 'a\")]", "print('a')"]
+    broken.append(repr([(1, "\U000e0001")]))
     assert as_json(spark, broken) == [None] * len(broken)
 
 

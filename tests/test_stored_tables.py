@@ -1,25 +1,22 @@
-"""Output that changes in one step, and the batch jobs that rely on it when they are run again."""
+"""Output that is replaced or added to, and the batch jobs that rely on it when run again."""
 
 import logging
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tabforest import SchemaError
 from tabforest.operators.ordering import latest
 from tabforest.plans import scoring
-from tabforest.plans.workforce import LatestScores, arrival_months
+from tabforest.plans.workforce import LatestScores
 from tabforest.presets import SCORING_SCHEMA
+from tabforest.sources import storage, tables
+from tabforest.sources.arrivals import arrival_months
 from tabforest.sources.scratch import scratch_folder, short_lived_scratch
 from tabforest.sources.storage import OwnPath, exists
-from tabforest.sources.tables import (
-    GrowingTable,
-    PartitionedTable,
-    StoredTable,
-    UpsertTable,
-    read_table,
-)
+from tabforest.sources.tables import GrowingTable, StoredTable, UpsertTable, read_table
 from tests.duck import assert_same_rows
 
 
@@ -42,16 +39,35 @@ def test_a_table_can_be_replaced_from_its_own_content(spark, tmp_path, crashing)
     assert ids(StoredTable(spark, str(tmp_path))) == [10, 11]
 
 
-def test_only_what_the_same_run_wrote_is_ever_removed(spark, tmp_path):
+def test_any_reader_sees_just_the_new_rows_and_only_this_runs_files_are_removed(
+    spark, tmp_path, monkeypatch
+):
+    StoredTable(spark, str(tmp_path)).replace(spark.range(100, 101))
+    monkeypatch.setattr(tables, "_written", {})  # As in a new process.
+    for size in (5, 3):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(size))
+    assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == [0, 1, 2]
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+    assert pq.read_table(tmp_path / "_replaced")["id"].to_pylist() == [100]
+
+
+def test_a_folder_with_other_files_is_refused_and_left_as_it_is(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
-    earlier = StoredTable(spark, str(tmp_path)).replace(spark.range(1))
-    table = StoredTable(spark, str(tmp_path))
-    for size in range(2, 8):
-        table.replace(spark.range(size))
-    assert [version.number for version in table.folder.versions()] == [1, 5, 6, 7]
-    assert earlier.count() == 1 and (tmp_path / "notes.txt").exists()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(1))
     with pytest.raises(FileExistsError):
         OwnPath(spark, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_storing_a_batch_lists_no_other(spark, tmp_path, monkeypatch):
+    table = GrowingTable(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.delattr(storage, "names_in")
+        patch.delattr(storage, "matching")
+        for no in (0, 1, 1, None):
+            table.append(spark.range(1), no)
+    assert ids(table) == [0, 0, 0]
 
 
 def test_a_numbered_batch_is_stored_once(spark, tmp_path, crashing):
@@ -82,18 +98,21 @@ def test_a_large_table_is_rewritten_only_for_many_or_large_loads(
 
 
 def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path, feed, model, crashing):
-    table, day = PartitionedTable(spark, str(tmp_path)), date(2025, 2, 1)
+    table, day = StoredTable(spark, str(tmp_path)), date(2025, 2, 1)
     scoring.publish_daily(feed, model, "snapshot_id", table)
     before = table.read()
+    expected = before.where((before.received_day != day) | (before.snapshot_id < 100)).collect()
     with crashing():
-        scoring.publish_daily(feed.limit(1), model, "snapshot_id", table)
+        scoring.publish_daily(feed, model, "snapshot_id", table, day)
     scoring.publish_daily(feed.where("snapshot_id < 100"), model, "snapshot_id", table, day)
 
-    expected = before.where((before.received_day != day) | (before.snapshot_id < 100))
-    assert_same_rows(table.read().collect(), expected.collect())
+    assert_same_rows(spark.read.parquet(str(tmp_path)).collect(), expected)
     changed = set(before.inputFiles()) ^ set(table.read().inputFiles())
     assert changed and all(f"/received_day={day}/" in path for path in changed)
 
+    scoring.publish_daily(feed.limit(0), model, "snapshot_id", table, day)
+    assert_same_rows(table.read().collect(), [row for row in expected if row.received_day != day])
+
 
 def test_predictions_replace_earlier_ones_and_unscorable_rows_are_reported(
     spark, tmp_path, feed, model, caplog
@@ -101,7 +120,7 @@ def test_predictions_replace_earlier_ones_and_unscorable_rows_are_reported(
     scoring.write_predictions(model.transform(feed), str(tmp_path), ["snapshot_id"])
     with caplog.at_level(logging.INFO, "tabforest"):
         scoring.write_predictions(model.transform(feed), str(tmp_path), ["snapshot_id"])
-    stored = [row.prediction for row in StoredTable(spark, str(tmp_path)).read().collect()]
+    stored = [row.prediction for row in spark.read.parquet(str(tmp_path)).collect()]
     assert len(stored) == feed.count()
     assert f"{stored.count(None)} rows were unscorable" in caplog.text
 

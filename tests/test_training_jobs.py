@@ -1,15 +1,25 @@
 """What the training jobs log and save, and how they behave with too few rows."""
 
 import logging
+from dataclasses import replace
 
 import pytest
 
-from tabforest import ModelError, NoTrainingRowsError, SchemaError, load_model, save_model, train
+from tabforest import (
+    ModelError,
+    NoTrainingRowsError,
+    SchemaError,
+    load_model,
+    open_model,
+    save_model,
+    train,
+)
 from tabforest.operators.labels import usable_rows
 from tabforest.plans import selection, special_forests
 from tabforest.plans.group_models import GroupModels
 from tabforest.plans.training import fit_model, split_rows
-from tabforest.presets import STAFF_SPEC
+from tabforest.presets import ORDER_SPEC, STAFF_SPEC
+from tabforest.queries.inputs import customer_orders
 from tabforest.sources.tables import read_table
 from tests import by_hand, made_up
 
@@ -63,6 +73,18 @@ def test_the_saved_model_is_the_one_that_was_validated(
     assert train(records, STAFF_SPEC, str(tmp_path), KEY).model.forest == loaded.forest
 
 
+def test_training_on_a_table_of_many_files(spark, odd_tables, training, valid, tmp_path):
+    for no in range(24):
+        part = odd_tables["employees"][no::24]
+        made_up.write_file("employees", part, tmp_path / "records" / f"{no}.parquet")
+    table, folder = spark.read.parquet(str(tmp_path / "records")), str(tmp_path / "model")
+    first, second = (train(table, STAFF_SPEC, folder, KEY) for _ in range(2))
+    assert first.rows.inputFiles() == table.inputFiles()
+    assert first.model.forest == second.model.forest
+    assert first.assessment[1:5] == pytest.approx(tuple(by_hand.holdout(training, valid).values()))
+    assert first.assessment.rmse < 0.95 * first.assessment.baseline_rmse
+
+
 def test_training_fails_visibly_and_leaves_the_earlier_model(spark, records, model, tmp_path):
     save_model(spark, model, str(tmp_path))
     with pytest.raises(NoTrainingRowsError):
@@ -103,12 +125,9 @@ def test_growing_adds_new_trees_up_to_the_limit_and_saves_the_best(spark, split,
     assert min(row.rmse for row in report) == pytest.approx(saved_error(spark, tmp_path, valid))
 
 
-@pytest.mark.parametrize("max_task_rows", [0, 20_000])
-def test_each_groups_model_is_saved_on_its_own(
-    spark, split, training, valid, tmp_path, max_task_rows
-):
+def test_each_groups_model_is_saved_on_its_own(spark, split, training, valid, tmp_path):
     rows = split.where("department IN ('Legal, Risk', '品質', 'depot')")
-    report = GroupModels(spark, str(tmp_path), STAFF_SPEC, max_task_rows).train(rows, "department")
+    report = GroupModels(spark, str(tmp_path), STAFF_SPEC).train(rows, "department")
     results = report.collect()
     assert sorted(row.department for row in results) == ["Legal, Risk", "品質"]
     models = GroupModels(spark, str(tmp_path), STAFF_SPEC)
@@ -120,6 +139,7 @@ def test_each_groups_model_is_saved_on_its_own(
         expected = by_hand.holdout(own_training, own_valid)
         assert result[1:4] == pytest.approx([expected[name] for name in report.columns[1:4]])
         loaded = models.load(result.department)
+        assert load_model(spark, models.folder_of(result.department)).forest == loaded.forest
         assert loaded.codes == by_hand.learn_codes(own_training)
         assert (len(set(loaded.forest.trees)), loaded.forest.depth) == (10, 5)
         assert result.rmse == pytest.approx(error_of(loaded, own_valid))
@@ -128,22 +148,20 @@ def test_each_groups_model_is_saved_on_its_own(
         models.load("depot")
 
 
-def test_forests_fitted_in_tasks_are_as_good_as_mllibs_and_ignore_validation_rows(
-    spark, medium_dir, tmp_path
-):
-    rows = split_rows(read_table(spark, medium_dir, "employees"), STAFF_SPEC, KEY)
-    in_tasks = GroupModels(spark, str(tmp_path / "tasks"), STAFF_SPEC)
-    by_mllib = GroupModels(spark, str(tmp_path / "mllib"), STAFF_SPEC, max_task_rows=0)
-    ours, theirs = (
-        dict(models.train(rows, "gender").select("gender", "rmse").collect())
-        for models in (in_tasks, by_mllib)
-    )
-    assert ours == pytest.approx(theirs, rel=0.03)
+def test_a_groups_forest_ignores_its_validation_rows(spark, split, tmp_path):
+    models, rows = GroupModels(spark, str(tmp_path), STAFF_SPEC), split.where("gender = 'Female'")
+    models.train(rows, "gender")
+    forest = models.load("Female").forest
+    report = models.train(rows.where("split_name = 'train'"), "gender", parallel_fits=1)
+    assert models.load("Female").forest == forest
+    assert [row[2:] for row in report.collect()] == [(0, None, None)]
+
 
-    forest = in_tasks.load("Female").forest
-    report = in_tasks.train(rows.where("split_name = 'train'").repartition(3), "gender")
-    assert in_tasks.load("Female").forest == forest
-    assert [row[2:] for row in report.collect()] == [(0, None, None)] * 2
+def test_the_best_learner_is_saved_and_scores_unlabelled_rows(spark, records, split, tmp_path):
+    report = selection.compare_learners(split, STAFF_SPEC, "record_id", str(tmp_path))
+    best = dict(report.where("is_best").select("record_id", "prediction").collect())
+    scored = open_model(spark, str(tmp_path)).transform(records.drop("attrition"))
+    assert best and best.items() < dict(scored.select("record_id", "prediction").collect()).items()
 
 
 def test_promotion_leaves_the_better_model_in_the_serving_folder(
@@ -165,6 +183,7 @@ def test_selection_without_scored_rows_chooses_nothing(split, model, tmp_path, o
     tuned = selection.tune_grid(rows, STAFF_SPEC, folder, (2,), (1, 2))
     assert [row[2:] for row in tuned.collect()] == [(0, None, None, False)] * 2
     assert selection.grow_until_stable(rows, STAFF_SPEC, folder, step=2).collect() == []
+    assert selection.compare_learners(rows, STAFF_SPEC, "record_id", folder).collect() == []
     assert selection.promote_if_better(rows, STAFF_SPEC, model, folder).collect() == [
         ("saved", 0, None, None, True),
         ("new", 0, None, None, False),
@@ -179,3 +198,16 @@ def test_out_of_bag_predictions_cannot_recall_a_label_of_pure_noise(records):
     in_bag = fit_model(noise, STAFF_SPEC).transform(noise)
     assert abs(predictions.corr("prediction", "label")) < 0.08
     assert in_bag.corr("prediction", "label") > 0.3
+
+
+def test_the_training_chain_learns_a_rule_on_orders(spark, odd_dir, tmp_path):
+    # An outcome made up for the test, from a category and a threshold.
+    rule = "int(o_orderpriority = '1-URGENT' OR o_totalprice > 400000) AS outcome"
+    orders = customer_orders(spark, odd_dir).selectExpr("*", rule)
+    run = train(orders, replace(ORDER_SPEC, target="outcome"), str(tmp_path), "row_id")
+    scored = open_model(spark, str(tmp_path)).transform(orders).dropna(subset="prediction")
+    held_out = [row for row in scored.collect() if by_hand.bucket(row.row_id) >= 8_000]
+    error = by_hand.rmse((row.prediction, row.outcome) for row in held_out)
+    assert run.assessment.scored_rows == len(held_out)
+    assert run.assessment.rmse == pytest.approx(error)
+    assert error < 0.6 * run.assessment.baseline_rmse

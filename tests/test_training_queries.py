@@ -9,6 +9,7 @@ from functools import cached_property
 from itertools import product
 from statistics import fmean, pstdev
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -241,6 +242,47 @@ def check_compare_feature_sets(rows, tables):
         assert_holdout(row, tables.holdout)
 
 
+def check_compare_learners(rows, tables):
+    scorable = by_hand.scorable(tables.valid, by_hand.learn_codes(tables.train))
+    errors = {row.learner: row.rmse for row in rows}
+    assert sorted(errors) == ["boosted", "forest", "linear"] and len(set(errors.values())) == 3
+    for learner, error in errors.items():
+        own = [row for row in rows if row.learner == learner]
+        expected = ((row["record_id"], by_hand.label(row)) for row in scorable)
+        duck.assert_same_rows((row[1:3] for row in own), expected)
+        assert all(0 <= row.prediction <= 1 for row in own)
+        assert {row[4:] for row in own} == {(error, error == min(errors.values()))}
+        assert error == pytest.approx(by_hand.rmse((row.prediction, row.label) for row in own))
+        assert error < 0.95 * tables.holdout["baseline_rmse"]
+
+
+def check_score_with_user_chains(rows, tables):
+    snapshots = {row["snapshot_id"]: row for row in tables.read("staff_snapshots")}
+    codes = by_hand.learn_codes(tables.usable)
+    assert sorted(row[:2] for row in rows) == sorted(product(["custom", "stock"], snapshots))
+    for row in rows:
+        assert row.prediction_before == row.prediction_after
+        assert row.scorable == bool(by_hand.vector(snapshots[row.snapshot_id], codes))
+        assert row.scorable == (row.prediction_after is not None)
+    for kind in ("custom", "stock"):
+        own = (row for row in rows if row.scorable and row.chain_kind == kind)
+        assert_overtime_scores_higher([(snapshots[row[1]], row.prediction_after) for row in own])
+
+
+def check_recalibrate_scores(rows, tables):
+    labels = defaultdict(list)
+    for row in tables.select(f"{inputs_sql.with_scores(inputs_sql.LABELLED)} FROM scorable"):
+        labels[row["prediction"]].append(row["label"])
+    scores = sorted(labels)
+    chances = by_hand.rising_means([labels[score] for score in scores])
+    feed = tables.select(f"{inputs_sql.with_scores(inputs_sql.SNAPSHOTS)} FROM scored")
+    expected = [
+        (key, score, None if score is None else float(np.interp(score, scores, chances)))
+        for key, score in ((row["snapshot_id"], row["prediction"]) for row in feed)
+    ]
+    duck.assert_same_rows(rows, expected)
+
+
 def check_tune_forest_grid(rows, tables):
     assert [row[:2] for row in rows] == list(product((10, 30), (3, 5, 8)))
     best = min(rows, key=lambda row: row.rmse)
