@@ -85,7 +85,7 @@ def _mentions(docs: DataFrame, text_col: str) -> DataFrame:
     return materialize(exploded.select("key", "copies", "no", "found.*", entity.alias("entity")))
 
 
-def _keyed_hash(key: bytes, message: Column) -> Column:
+def keyed_hash(key: bytes, message: Column) -> Column:
     """HMAC-SHA-256."""
     inner, outer = (F.lit(bytes(byte ^ pad for byte in key.ljust(64, b"\0"))) for pad in (0x36, 0x5C))
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
@@ -105,7 +105,7 @@ def _surrogates(found: DataFrame, key: bytes) -> DataFrame:
     def successor(name: Column) -> Column:
         return F.when(kind == NAME.name, F.try_element_at(successors, name))
 
-    seed = _keyed_hash(key, F.concat_ws("\n", kind, value, attempt.cast("string")))
+    seed = keyed_hash(key, F.concat_ws("\n", kind, value, attempt.cast("string")))
     surrogate = F.coalesce("surrogate", successor(value), let(seed, draw))
 
     entities = found.groupBy("entity").count()
