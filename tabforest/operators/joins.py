@@ -1,36 +1,49 @@
-"""Joins with a stored table that may be tiny or as large as the corpus."""
+"""Joins with a stored table that may be tiny or as large as the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 250_000
 ROWS_PER_SALT = 100_000
+_MAX_SALTED_KEYS = 10_000
 
 
-def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark a table of short rows for broadcast if ``size``, by default its row count, is small."""
-    size = table.count() if size is None else size
-    return F.broadcast(table) if size <= BROADCAST_ROWS else table
+def _is_small(table: DataFrame, row_size: Column | int) -> bool:
+    return (table.agg(F.sum(F.lit(row_size))).first()[0] or 0) <= BROADCAST_ROWS
+
+
+def sized_for_join(table: DataFrame, row_size: Column | int = 1) -> DataFrame:
+    """Mark a stored table for broadcast if it is measured to be small, and else for a shuffle.
+
+    ``row_size`` tells for how many short rows each of its rows counts. Spark is not left to choose,
+    as it would broadcast the other side on an estimate that ignores any ``explode``.
+    """
+    return table.hint("broadcast" if _is_small(table, row_size) else "merge")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, uses: str, how: str = "inner", size_of_row: int = 1
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    uses: str,
+    how: str = "inner",
+    row_size: Column | int = 1,
 ) -> DataFrame:
     """Join ``rows`` to a stored table with one row per key, however hot a key is.
 
-    The table's column ``uses`` tells how many rows have each key. A small table is broadcast.
-    Otherwise each hot key is cut into one part per ``ROWS_PER_SALT`` rows, and its row of the table
-    is copied to all parts. ``how`` is ``inner`` or ``left``, and ``size_of_row`` tells for how many
-    short rows a row of the table counts.
+    The table's column ``uses`` tells how many rows have each key. A small table is broadcast, as in
+    :func:`sized_for_join`. Otherwise each hot key is cut into one part per ``ROWS_PER_SALT`` rows,
+    and its row of the table is copied to all parts. ``how`` is ``inner`` or ``left``.
     """
-    if table.count() * size_of_row <= BROADCAST_ROWS:
+    if _is_small(table, row_size):
         return rows.join(F.broadcast(table), key, how)
 
-    hottest = table.where(F.col(uses) > ROWS_PER_SALT).orderBy(F.desc(uses), key).limit(10_000)
-    parts = F.broadcast(hottest.select(key, F.ceil(F.col(uses) / ROWS_PER_SALT).alias("_salt")))
-    n_parts = F.coalesce("_salt", F.lit(1))
+    # A key beyond these has at most a ten-thousandth of the rows, and is joined without a salt.
+    hot = table.where(F.col(uses) > ROWS_PER_SALT).orderBy(F.desc(uses), key)
+    parts = hot.limit(_MAX_SALTED_KEYS).select(key, F.ceil(F.col(uses) / ROWS_PER_SALT))
+    parts, n_parts = F.broadcast(parts.toDF(key, "_salt")), F.coalesce("_salt", F.lit(1))
     salted = rows.join(parts, key, "left").withColumn("_salt", F.spark_partition_id() % n_parts)
     copied = table.join(parts, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_parts - 1))
     )
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -168,7 +168,7 @@ def read_csv_by_name(
         return f"try_cast({text} AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
 
     accepted = files.where(is_accepted).select("file_path", "lines", "places")
-    placed = lookup(lines.where("NOT is_header"), accepted, "file_path", "lines", size_of_row=8)
+    placed = lookup(lines.where("NOT is_header"), accepted, "file_path", "lines", row_size=8)
     split = with_computed_once(placed, "line_text", split_fields(F.col("line_text")))
     ordered = F.transform("places", lambda place: _unquoted(F.get("line_text", place)))
     rows = with_computed_once(split, "fields", ordered)

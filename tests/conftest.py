@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from tabforest.operators import joins
 from tabforest.operators.model import FullModel
 from tabforest.sources import storage
 from tabforest.sources.catalog import ModelCatalog
@@ -93,6 +94,13 @@ def start_ahead(request) -> Iterator[Callable]:
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def large_scale_joins(monkeypatch) -> None:
+    """Makes the joins take the plans of large tables: nothing is broadcast, and keys are salted."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+
+
 @pytest.fixture
 def crashing(monkeypatch) -> Callable:
     """A block in which a job stops just before it makes a finished write visible."""
