@@ -58,9 +58,9 @@ def encode_texts(
     No special token is added, but one that is spelled out in a text gets its id. ``with_decoded``
     adds ``decoded``, as :func:`decode_ids` would, in the same pass.
 
-    A null text is empty and has no ids. A word of any length takes time n log n, and of equal merges
-    the leftmost goes first. Repeated rows and null ids are carried along, other columns are ignored,
-    and an empty table gives an empty result.
+    A null text is empty and has no ids. A word of any length takes time n log n, and of equal
+    merges the leftmost goes first. Repeated rows and null ids are carried along, other columns are
+    ignored, and an empty table gives an empty result.
     """
     codec = _shared_codec(docs, tokenizer_path)
 
@@ -180,7 +180,7 @@ class BytePairCodec:
         return pack(ids[kept].astype(TOKEN_ID), offsets_of(kept)[word_offsets[text_ends]])
 
     def _split(self, texts: np.ndarray) -> tuple[list[str], list[int], dict[int, int]]:
-        """All words, where each text ends among them, and the ids of those that are added tokens."""
+        """All words, where each text ends among them, and the ids of the added tokens."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         words, text_ends, added = [], [0], {}
         for text in texts:

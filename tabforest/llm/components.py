@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforest.llm.joins import lookup
+from tabforest.operators.joins import lookup
 from tabforest.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between ``node`` and ``other``: each ``node`` and the least ``root`` that it reaches.
+    """For edges between ``node`` and ``other``: each ``node`` and the least ``root`` it reaches.
 
     The number of steps grows with the logarithm of a component's size, even along a chain. A node's
     neighbours are only ever aggregated, never gathered, and every step is stored.

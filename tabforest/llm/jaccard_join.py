@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tabforest.llm.columns import column, fingerprint, whole_text
 from tabforest.llm.components import connected_components
-from tabforest.llm.joins import broadcast_if_small, lookup
 from tabforest.llm.minhash import SIGNATURE_VALUE, Similarity
 from tabforest.llm.workers import in_slices, unpack
+from tabforest.operators.joins import lookup, sized_for_join
 from tabforest.operators.parallelism import spread
 from tabforest.sources.scratch import materialize
 
@@ -107,7 +107,7 @@ class JaccardJoin:
         wanted = materialize(self._screened.select("node", "key", "first_id").distinct())
         wanted = wanted.select("node", F.struct("key", F.col("first_id").alias("doc_id")).alias("of"))
         texts = self._docs.select("text", F.struct("key", "doc_id").alias("of"))
-        texts = texts.join(broadcast_if_small(wanted), "of").select("node", "text")
+        texts = texts.join(sized_for_join(wanted), "of").select("node", "text")
         tiles = self._screened.join(texts.dropDuplicates(["node"]), "node")
         return tiles.groupBy("low_block", "high_block").applyInArrow(verify, schema)
 

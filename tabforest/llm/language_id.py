@@ -131,7 +131,8 @@ def _word_counts(labelled: DataFrame, sizes: dict[str, int], bound: int) -> Data
         for batch in in_slices(batches, "text"):
             for lang_no, rows in _by_language(batch):
                 word, count = split_words(rows["text"]).values.value_counts().flatten()
-                yield pa.record_batch({"lang_no": np.full(len(word), lang_no), "word": word, "n": count})
+                language = np.full(len(word), lang_no)
+                yield pa.record_batch({"lang_no": language, "word": word, "n": count})
 
     lang_no = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
     size = F.get(F.lit(list(sizes.values())), lang_no.cast("int"))
@@ -144,16 +145,17 @@ def _word_counts(labelled: DataFrame, sizes: dict[str, int], bound: int) -> Data
 
 def _expected_counts(words: DataFrame, pieces: list[bytes], log_probs: np.ndarray) -> np.ndarray:
     """The expectation step. At most one row per piece and language comes back."""
-    shared = PerWorker(words.sparkSession, lambda p, probs: (PieceTrie(p), probs), pieces, log_probs)
+    trie = PerWorker(words.sparkSession, PieceTrie, pieces)
+    current = words.sparkSession.sparkContext.broadcast(log_probs)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, current = shared.get()
-        counts = np.zeros_like(current)
+        counts = np.zeros_like(current.value)
         for batch in batches:
             for lang_no, rows in _by_language(batch):
+                own_probs, weights = current.value[:, lang_no], rows["count"].to_numpy()
                 for part in slices(byte_lengths(rows["word"]), _LATTICE_CELLS):
-                    lattice, weights = _lattice(trie, rows["word"][part]), rows["count"][part]
-                    counts[:, lang_no] += lattice.expected_counts(current[:, lang_no], weights.to_numpy())
+                    lattice = _lattice(trie.get(), rows["word"][part])
+                    counts[:, lang_no] += lattice.expected_counts(own_probs, weights[part])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 

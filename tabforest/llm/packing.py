@@ -19,9 +19,9 @@ def pack_documents(
 ) -> DataFrame:
     """One boundary record for each piece of a document that falls into one sequence.
 
-    A piece has the ``length`` ids from ``start`` on of the ``doc_tokens`` ids of ``doc_id``. It lies
-    at ``offset`` in ``sequence_id``, and carries its ``token_ids`` and their ``ids_crc32``. Every id
-    is in exactly one piece, and every sequence but the last is full.
+    A piece has the ``length`` ids from ``start`` on of the ``doc_tokens`` ids of ``doc_id``. It
+    lies at ``offset`` in ``sequence_id``, and carries its ``token_ids`` and their ``ids_crc32``.
+    Every id is in exactly one piece, and every sequence but the last is full.
 
     Documents follow each other as the table stores them, so no id is shuffled: see
     :func:`token_stream` for the offsets. A null or empty text is just ``end_id``, a long one spans

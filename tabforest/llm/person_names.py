@@ -4,8 +4,8 @@
 GIVEN_NAMES = {
     ("Latin", "female"): """
         Alice Amanda Angela Anna Barbara Camille Carmen Catherine Claudia Elena Elizabeth Emily Emma
-        Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria María
-        Marie Mary Monika Nathalie Olivia Patricia Sabine Sarah Sophie Susan Ursula
+        Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria
+        María Marie Mary Monika Nathalie Olivia Patricia Sabine Sarah Sophie Susan Ursula
     """.split(),
     ("Latin", "male"): """
         Ahmed Alejandro Andreas Andrew Antonio Carlos Charles Christopher Daniel David François
@@ -31,3 +31,4 @@ LETTER_CLASSES = {
     "Cyrillic": ("аеиоуыэюя", "бвгджзклмнпрстфхцчш"),
     "Greek": ("αεηιουω", "βγδζθκλμνξπρτφχψ"),
 }
+ACCENTED_VOWELS = "àáâãäåèéêëìíîïòóôõöøùúûüёάέήίόύώ"

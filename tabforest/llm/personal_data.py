@@ -5,6 +5,7 @@ the form that all spellings share, such as the digits of a phone number.
 """
 
 import hmac
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -13,10 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabforest.llm.columns import let
-from tabforest.llm.person_names import GENDERED_ENDINGS, GIVEN_NAMES, LETTER_CLASSES, TITLES
+from tabforest.llm.person_names import (
+    ACCENTED_VOWELS,
+    GENDERED_ENDINGS,
+    GIVEN_NAMES,
+    LETTER_CLASSES,
+    TITLES,
+)
 
 _DIGITS, _HEX_DIGITS = "0123456789", "0123456789abcdef"
-_ACCENTED_VOWELS = "àáâãäåèéêëìíîïòóôõöøùúûüёάέήίόύώ"
+_VOWELS = ACCENTED_VOWELS + "".join(vowels for vowels, _ in LETTER_CLASSES.values())
 
 
 def _characters(text: Column) -> Column:
@@ -33,20 +40,24 @@ def _number(seed: Column, place: Column | int, count: Column | int) -> Column:
 
 
 def _drawn(alphabet: Column, seed: Column, place: Column) -> Column:
-    return let(alphabet, lambda among: F.substring(among, _number(seed, place, F.length(among)) + 1, 1))
+    def one_of(letters: Column) -> Column:
+        return F.substring(letters, _number(seed, place, F.length(letters)) + 1, 1)
+
+    return let(alphabet, one_of)
 
 
 def scrambled(text: Column, seed: Column) -> Column:
     """Digits for digits, and vowels and consonants of the same script and case for letters."""
 
     def replace(character: Column, place: Column) -> Column:
-        small = F.lower(character)
-        alphabet = F.when(character.rlike(r"\p{N}"), _DIGITS).when(~character.rlike(r"\p{L}"), small)
+        is_vowel = F.lit(_VOWELS).contains(F.lower(character))
+        alphabet = F.when(character.rlike(r"\p{N}"), _DIGITS)
+        alphabet = alphabet.when(~character.rlike(r"\p{L}"), character)
         for script, (vowels, consonants) in LETTER_CLASSES.items():
-            is_vowel = F.lit(vowels + _ACCENTED_VOWELS).contains(small)
             letters = F.when(is_vowel, vowels).otherwise(consonants)
             alphabet = alphabet.when(character.rlike(rf"\p{{Is{script}}}"), letters)
-        return _cased_as(character, _drawn(alphabet.otherwise(LETTER_CLASSES["Latin"][1]), seed, place))
+        alphabet = alphabet.otherwise(string.ascii_lowercase)
+        return _cased_as(character, _drawn(alphabet, seed, place))
 
     return _respelled(text, replace)
 
@@ -55,12 +66,12 @@ def _cased_as(model: Column, character: Column) -> Column:
     return let(character, lambda new: F.when(model == F.lower(model), new).otherwise(F.upper(new)))
 
 
-def _keeping(head: str = "", tail: str = "") -> Callable[[Column, Column], Column]:
-    """Scrambling that spares what the two patterns match at the ends."""
+def _keeping_end(ending: str) -> Callable[[Column, Column], Column]:
+    """Scrambling that spares the longest end which matches a pattern."""
 
     def invent(entity: Column, seed: Column) -> Column:
-        first, middle, last = (F.regexp_extract(entity, f"^({head})(.*?)({tail})$", n) for n in (1, 2, 3))
-        return F.concat(first, scrambled(middle, seed), last)
+        stem, end = (F.regexp_extract(entity, f"^(.{{2,}}?)({ending}|)$", no) for no in (1, 2))
+        return F.concat(scrambled(stem, seed), end)
 
     return invent
 
@@ -109,7 +120,8 @@ def _iban(entity: Column, seed: Column) -> Column:
 
     def checked(account: Column) -> Column:
         number = _respelled(F.concat(account, country, F.lit("00")), lambda c, _: F.conv(c, 36, 10))
-        rest = F.aggregate(_characters(number), F.lit(0), lambda r, d: (10 * r + d.cast("int")) % 97)
+        digits = _characters(number).cast("array<int>")
+        rest = F.aggregate(digits, F.lit(0), lambda so_far, digit: (10 * so_far + digit) % 97)
         return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
 
     return let(scrambled(F.substr(entity, F.lit(5)), seed), checked)
@@ -134,8 +146,8 @@ def _ungrouped(mention: Column) -> Column:
 
 def _regrouped(surrogate: Column, mention: Column) -> Column:
     def replace(character: Column, place: Column) -> Column:
-        nth = F.length(_ungrouped(F.substring(mention, 1, place + 1)))
-        return F.when(_ungrouped(character) == "", character).otherwise(F.substring(surrogate, nth, 1))
+        new = F.substring(surrogate, F.length(_ungrouped(F.substring(mention, 1, place + 1))), 1)
+        return F.when(_ungrouped(character) == "", character).otherwise(new)
 
     beyond = F.substr(surrogate, F.length(_ungrouped(mention)) + 1)
     return F.concat(_respelled(mention, replace), beyond)
@@ -176,9 +188,10 @@ _HEXTET = "[0-9A-Fa-f]{1,4}"
 PATTERN_KINDS = (
     Kind(
         "email",
-        rf"[{_LETTER}0-9][{_LETTER}0-9._%+-]{{0,63}}+@(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
+        rf"[{_LETTER}0-9][{_LETTER}0-9._%+-]{{0,63}}+@"
+        rf"(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
         ANY_CASE,
-        _keeping(tail=r"\.[^.]+"),
+        _keeping_end(r"\.[^.]+"),
     ),
     Kind(
         "secret",
@@ -227,7 +240,7 @@ _PERSON = (
     rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN_NAME}{_NAME_WORD}))"
     rf"((?:{_GIVEN_NAME}){{0,2}}{_NAME_WORD}(?: {_NAME_WORD})?)"
 )
-NAME = Kind("name", _NAME_WORD, ANY_CASE, _keeping(tail=f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})|"))
+NAME = Kind("name", _NAME_WORD, ANY_CASE, _keeping_end("|".join(GENDERED_ENDINGS)))
 KINDS = (*PATTERN_KINDS, NAME)
 
 
@@ -241,10 +254,11 @@ def given_name_surrogates(key: bytes) -> dict[str, str]:
 
 
 def mentions(text: Column) -> Column:
-    """A text's mentions in order: ``kind``, ``mention``, and the size of the gap ``before`` each.
+    """A text's mentions in order: ``kind``, ``mention``, and the size of the gap before each.
 
     A person is a title or a known given name followed by capitalised words. Each word of the name
-    is then a mention wherever the text has it, so a bare surname further on is found as well.
+    is then a mention wherever the text has it, so a bare surname further on is found as well. A
+    text without any mention gives null.
     """
     choices = "|".join(f"(?:{kind.lead})(?:{kind.pattern})" for kind in PATTERN_KINDS)
     patterned = f"(?<![A-Za-z0-9])(?:{choices})(?![A-Za-z0-9])"
@@ -269,14 +283,16 @@ def mentions(text: Column) -> Column:
 def _described(gap: Column, match: Column) -> Column:
     def parsed(kind: Kind) -> Column:
         whole = f"^({kind.lead})(?:{kind.pattern})$"
-        return F.when(match.rlike(whole), F.array(F.lit(kind.name), F.regexp_extract(match, whole, 1)))
+        lead = F.regexp_extract(match, whole, 1)
+        return F.when(match.rlike(whole), F.array(F.lit(kind.name), lead))
 
     def described(kind_and_lead: Column) -> Column:
         before = F.concat(gap, kind_and_lead[1])
         return F.struct(
             kind_and_lead[0].alias("kind"),
             F.substr(match, F.length(kind_and_lead[1]) + 1).alias("mention"),
-            F.struct(F.length(before).alias("chars"), F.octet_length(before).alias("bytes")).alias("before"),
+            F.length(before).alias("gap_chars"),
+            F.octet_length(before).alias("gap_bytes"),
         )
 
     return let(F.coalesce(*map(parsed, PATTERN_KINDS), F.lit([NAME.name, ""])), described)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabforest.llm import quantile_sketch
 from tabforest.llm.columns import column, let, whole_text
-from tabforest.llm.joins import lookup
+from tabforest.operators.joins import lookup
 from tabforest.operators.parallelism import spread
 from tabforest.operators.projections import with_computed_once
 from tabforest.sources.scratch import materialize
@@ -129,7 +129,7 @@ def text_counts(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting brings those together."""
+    """How many words lie in a three-word window that occurs twice. Sorting pairs those up."""
 
     def covered(ranked: Column) -> Column:
         twins = F.filter(
@@ -139,10 +139,11 @@ def _repeated_words(words: Column) -> Column:
         starts = F.flatten(
             F.transform(twins, lambda no: F.array(ranked[no - 1]["at"], ranked[no]["at"]))
         )
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda s: F.sequence(s, s + 2)))))
+        places = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))
+        return F.size(F.array_distinct(places))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("at")))
+        placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("at")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tabforest.functions.sql_text import quoted
 from tabforest.llm import personal_data
 from tabforest.llm.columns import fingerprint, let, whole_text
-from tabforest.llm.joins import lookup
 from tabforest.llm.personal_data import NAME
+from tabforest.operators.joins import lookup
 from tabforest.operators.parallelism import spread
 from tabforest.operators.projections import with_computed_once
 from tabforest.sources.scratch import materialize
@@ -29,8 +29,7 @@ ATTEMPTS_IN_FORMAT = 8
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """The same rows and columns, with surrogates in the texts. See :func:`with_surrogates`."""
-    edited = _edited(docs, key, text_col)
-    return edited.select(F.col("row").withField(quoted(text_col), F.col("text")).alias("row")).select("row.*")
+    return _edited(docs, key, text_col).select("row.*")
 
 
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -38,8 +37,8 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
 
     A span has the ``kind``, the ``start`` (from 0) and ``length`` of the mention in the original
     text, and the ``surrogate``. The same ``key`` and corpus give the same surrogates. Whoever knows
-    the key can test guesses, and a digest that serves as well appears in Spark's plans, so guard the
-    event logs and the scratch folder like the corpus.
+    the key can test guesses, and a digest that serves as well appears in Spark's plans, so guard
+    the event logs and the scratch folder like the corpus.
 
     Texts are searched whole. One without a mention stays as it is, null included, and has no spans.
     Repeated rows stay, and are replaced alike; other columns pass through whatever their names; an
@@ -47,27 +46,25 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     first or else sorts first keeps it. If a format is so crowded that ``ATTEMPTS_IN_FORMAT`` draws
     all collide, later ones grow longer rather than repeat a value.
     """
-    edited = _edited(docs, key, text_col)
-    row = F.col("row").withField(quoted(text_col), F.col("text")).withField("spans", F.col("spans"))
-    return edited.select(row.alias("row")).select("row.*")
+    row = F.col("row").withField("spans", F.col("spans"))
+    return _edited(docs, key, text_col).select(row.alias("row")).select("row.*")
 
 
 def _edited(docs: DataFrame, key: str, text_col: str) -> DataFrame:
-    """Each ``row`` with its new ``text`` and its ``spans``."""
+    """Each ``row`` with its new text, and its ``spans``."""
     if not key:
         raise ValueError("surrogates need a key")
     found = _mentions(docs, text_col)
     surrogates = _surrogates(found, hashlib.sha256(key.encode()).digest())
     edits = materialize(_edits(lookup(found, surrogates, "entity", "count")))
-    mean_edits = edits.agg(F.ceil(F.avg(F.size("edits")))).first()[0] or 1
 
     rows = docs.select(F.struct("*").alias("row"), fingerprint(whole_text(text_col)).alias("key"))
-    joined = lookup(rows, edits, "key", "copies", "left", size_of_row=mean_edits)
+    joined = lookup(rows, edits, "key", "copies", "left", row_size=F.size("edits"))
     original = F.col("row")[text_col].cast("string")
     spliced = _spliced(F.make_valid_utf8(original), F.col("edits"))
+    text = F.when(F.col("edits").isNull(), original).otherwise(spliced)
     return joined.select(
-        "row",
-        F.when(F.col("edits").isNull(), original).otherwise(spliced).alias("text"),
+        F.col("row").withField(quoted(text_col), text).alias("row"),
         F.coalesce("edits.span", F.array()).alias("spans"),
     )
 
@@ -76,19 +73,19 @@ def _mentions(docs: DataFrame, text_col: str) -> DataFrame:
     """A row for each mention in each distinct text, with that text's ``key`` and ``copies``."""
     texts = spread(docs).select(whole_text(text_col).alias("text"))
     searched = with_computed_once(texts, "found", let(F.col("text"), personal_data.mentions))
-    keyed = searched.where("found IS NOT NULL").groupBy(fingerprint(F.col("text")).alias("key"), "found")
-    exploded = keyed.agg(F.count("*").alias("copies")).select(
-        "key", "copies", F.posexplode("found").alias("no", "found")
-    )
+    keyed = searched.where("found IS NOT NULL").withColumn("key", fingerprint(F.col("text")))
+    distinct = keyed.groupBy("key", "found").agg(F.count("*").alias("copies"))
+    exploded = distinct.select("key", "copies", F.posexplode("found").alias("no", "found"))
     kind, mention = F.col("found.kind"), F.col("found.mention")
     entity = F.struct(kind, personal_data.entity_of(kind, mention).alias("value"))
     return materialize(exploded.select("key", "copies", "no", "found.*", entity.alias("entity")))
 
 
 def keyed_hash(key: bytes, message: Column) -> Column:
-    """HMAC-SHA-256."""
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in key.ljust(64, b"\0"))) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    """HMAC-SHA-256 in hexadecimal, for a key of up to 64 bytes."""
+    inner, outer = (bytes(byte ^ pad for byte in key.ljust(64, b"\0")) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(F.lit(inner), message.cast("binary")), 256))
+    return F.sha2(F.concat(F.lit(outer), digest), 256)
 
 
 def _surrogates(found: DataFrame, key: bytes) -> DataFrame:
@@ -98,7 +95,8 @@ def _surrogates(found: DataFrame, key: bytes) -> DataFrame:
     successors = F.str_to_map(F.lit(",".join(map(":".join, given_names.items()))))
 
     def draw(seed: Column) -> Column:
-        growth = F.repeat(F.when(kind == NAME.name, "n").otherwise("0"), attempt - ATTEMPTS_IN_FORMAT + 1)
+        filler = F.when(kind == NAME.name, "n").otherwise("0")
+        growth = F.repeat(filler, attempt - ATTEMPTS_IN_FORMAT + 1)
         extra = personal_data.scrambled(growth, F.reverse(seed))
         return F.concat(personal_data.invented(kind, value, seed), extra)
 
@@ -133,17 +131,18 @@ def _edits(found: DataFrame) -> DataFrame:
     n_chars, n_bytes = F.length("mention"), F.octet_length("mention")
     placed = found.withColumns(
         {
-            "end_char": F.sum(F.col("before.chars") + n_chars).over(so_far).cast("int"),
-            "end_byte": F.sum(F.col("before.bytes") + n_bytes).over(so_far).cast("int"),
+            "end_char": F.sum(F.col("gap_chars") + n_chars).over(so_far).cast("int"),
+            "end_byte": F.sum(F.col("gap_bytes") + n_bytes).over(so_far).cast("int"),
         }
     )
     span = F.struct(
         "kind",
         (F.col("end_char") - n_chars).alias("start"),
         n_chars.alias("length"),
-        personal_data.dressed(F.col("kind"), F.col("surrogate"), F.col("mention")).alias("surrogate"),
+        personal_data.dressed(*map(F.col, ("kind", "surrogate", "mention"))).alias("surrogate"),
     )
-    edit = F.struct((F.col("end_byte") - n_bytes).alias("first_byte"), "end_byte", span.alias("span"))
+    first_byte = (F.col("end_byte") - n_bytes).alias("first_byte")
+    edit = F.struct(first_byte, "end_byte", span.alias("span"))
     return placed.groupBy("key", "copies").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
 
 

@@ -43,8 +43,8 @@ def write_token_files(
     """Write the ids of all texts, each followed by ``end_id``, in ascending order of document ids.
 
     The frequency table counts every id of the corpus. It is written last and so marks the folder as
-    complete. ``path`` must not exist. A block has up to ``block_tokens`` ids plus one document, so a
-    very long text is never cut.
+    complete. ``path`` must not exist. A block has up to ``block_tokens`` ids plus one document, so
+    a very long text is never cut.
 
     A null text is empty. Null ids come first, equal ids go by a hash of their texts, and repeated
     rows are each written. Other columns are ignored, and an empty table reads back as empty.
@@ -98,7 +98,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    return blocks.mapInArrow(decode, f"doc_id {id_type}, start long, n_tokens long, token_ids binary")
+    schema = f"doc_id {id_type}, start long, n_tokens long, token_ids binary"
+    return blocks.mapInArrow(decode, schema)
 
 
 def read_token_range(spark: SparkSession, path: str, first: int, end: int) -> DataFrame:

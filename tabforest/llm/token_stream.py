@@ -121,7 +121,8 @@ def token_stream(
     stored = spark.read.schema(encoded.schema).parquet(path)
 
     totals = dict(sorted(stored.groupBy("part").sum("n_tokens").collect()))
-    bases = small_table(spark, zip(totals, accumulate(totals.values(), initial=0)), "part long, base long")
+    prefix_sums = accumulate(totals.values(), initial=0)
+    bases = small_table(spark, zip(totals, prefix_sums), "part long, base long")
     start = (F.col("base") + F.col("start")).alias("start")
     return stored.join(F.broadcast(bases), "part").select("doc_id", start, "n_tokens", "token_ids")
 

@@ -47,14 +47,14 @@ def judge_urls(
         listed = BloomCascade.of(rules, pages.select(F.explode(keys).alias("key")))
         blocking = BloomCascade.of(rules.where(F.col("verdict") == BLOCK), rules)
 
+    def verdict_of(rule: Column) -> Column:
+        return F.when(rule.isNull(), default).when(blocking.contains(rule), BLOCK).otherwise(ALLOW)
+
     def judge(parts: Column) -> Column:
         fitting = F.filter(_keys(parts, shapes), listed.contains)
         return let(
             F.array_max(F.transform(fitting, _precedence))["key"],
-            lambda rule: parts.withField("rule", rule).withField(
-                "verdict",
-                F.when(rule.isNull(), default).when(blocking.contains(rule), BLOCK).otherwise(ALLOW),
-            ),
+            lambda rule: parts.withField("rule", rule).withField("verdict", verdict_of(rule)),
         )
 
     judged = with_computed_once(pages, "host", let(address, judge))
@@ -78,7 +78,8 @@ def _checked(rules: DataFrame) -> DataFrame:
 
 def _shapes(rules: DataFrame) -> Column:
     """The distinct pairs of a rule's number of host labels and its path's length, as a constant."""
-    shape = F.struct(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars"))
+    labels = F.size(F.split("host", r"\."))
+    shape = F.struct(labels.alias("labels"), F.length("path").alias("chars"))
     shapes = sorted(row[0] for row in rules.select(F.to_json(shape)).distinct().collect())
     return F.from_json(F.lit(f"[{','.join(shapes)}]"), "array<struct<labels: int, chars: int>>")
 

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 import pytest
 
-from tabforest.llm import joins
 from tabforest.llm.queries import END_ID, WORD_TOKENIZER
 from tabforest.llm.token_stream import load_tokenizer
 from tabforest.llm.workers import read_vocabulary
@@ -15,10 +14,3 @@ def library_ids() -> Callable[[str | None], list[int]]:
     """A whole text's ids as the tokenizers library gives them, followed by the end id."""
     tokenizer = load_tokenizer(read_vocabulary(WORD_TOKENIZER))
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
-
-
-@pytest.fixture
-def large_scale_joins(monkeypatch) -> None:
-    """Makes the joins take the plans of large tables: nothing is broadcast, and keys are salted."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)

@@ -49,7 +49,7 @@ def prose(n_words: int, seed: object, lang: str = "en") -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """Ids and texts: the odd texts, ordinary and very long ones, repeats, and ids null or shared."""
+    """Ids and texts: odd, ordinary and very long texts, repeats, and ids null or shared."""
     texts = [*ODD_TEXTS, *(prose(40, no, lang) for no, lang in enumerate(SYLLABLES))]
     rows = list(enumerate([*texts, prose(20_000, "long")], start=-3))
     return [*rows, rows[5], rows[5], (None, "no id"), (2, "a shared id")]

@@ -14,7 +14,8 @@ from tests.llm import made_up
 
 def assert_exact(spark, rows, queries, k):
     def numbers(table) -> set[tuple[int, int]]:
-        return {(no, int.from_bytes(code.ljust(9, b"\0"))) for no, code in table if None not in (no, code)}
+        whole = (row for row in table if None not in row)
+        return {(no, int.from_bytes(code.ljust(9, b"\0"))) for no, code in whole}
 
     expected = []
     for query_id, query in numbers(queries):

@@ -1,4 +1,4 @@
-"""The joins, sketches, components and task helpers that the operators are built from."""
+"""The sketches, components and task helpers that the operators are built from."""
 
 import math
 import random
@@ -11,21 +11,11 @@ from pyspark.sql import functions as F
 
 from tabforest.llm import quantile_sketch
 from tabforest.llm.components import connected_components
-from tabforest.llm.joins import lookup
 from tabforest.llm.workers import WordMemo, pack, slices, split_words, sum_runs, unpack
 from tabforest.sources.tables import small_table
 from tests.duck import assert_same_rows
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_lookup_equals_a_plain_join(spark, large_scale_joins, how):
-    rows = spark.range(0, 200, numPartitions=7).selectExpr("id", "IF(id < 120, 0, id % 30) AS key")
-    table = rows.groupBy("key").count().where("key != 7")
-    found = lookup(rows, table, "key", "count", how)
-    assert "_salt" in found._jdf.queryExecution().optimizedPlan().toString()
-    assert_same_rows(found.collect(), rows.join(table, "key", how).collect())
-
-
 def test_merged_sketches_give_quantiles_within_one_percent(spark):
     draw = random.Random(1)
     values = [draw.lognormvariate(0, 2) for _ in range(3_000)]

@@ -51,12 +51,12 @@ def corpus() -> tuple[list[tuple], set[int]]:
 def test_counts_agree_with_plain_python(spark):
     half = "a b c d e f g h i j k l m"
     others = " ".join(f"w{no}" for no in range(26))
-    texts = ["a a a", "a a a a", "a b c x a b c", "x\n \nx\n \nx \ny\r\ny", f"{half} {others} {half}"]
-    texts += [f"{half} {others[3:]} {half}", "spam " * 30_000]
+    texts = ["a a a", "a a a a", "a b c x a b c", "x\n \nx\n \nx \ny\r\ny"]
+    texts += [f"{half} {others} {half}", f"{half} {others[3:]} {half}", "spam " * 30_000]
     rows = [*made_up.odd_rows(), *enumerate(texts, start=100)]
     found = judge_quality(made_up.with_clashing_columns(made_up.documents(spark, rows))).collect()
     assert_same_rows([row[:7] for row in found], [(no, *by_hand(text)) for no, text in rows])
-    assert [row.base_failed for row in sorted(found, key=str) if row.doc_id in (104, 105)] == [False, True]
+    assert {(104, False), (105, True)} < {(row.doc_id, row.base_failed) for row in found}
     assert not any(row.kept for row in found if row.base_failed)
 
 
@@ -65,8 +65,8 @@ def test_thresholds_follow_the_source(spark):
     verdicts = judge_quality(made_up.documents(spark, rows))
     failed = dict(verdicts.where("NOT kept").select("doc_id", "failed_rules").collect())
     assert failed.keys() == bad
-    for doc_id, rule in {-1: "symbols", -2: "word_length", -3: "non_letters", -4: "repeated_lines"}.items():
-        assert rule in failed[doc_id]
+    for no, rule in enumerate(["symbols", "word_length", "non_letters", "repeated_lines"], start=1):
+        assert rule in failed[-no]
     assert not re.search("Python|Arrow|Pandas", made_up.plan_of(verdicts))
 
 

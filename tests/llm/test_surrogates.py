@@ -20,7 +20,7 @@ KEY = "a key for the tests"
 
 # The text before a mention, the mention, the text after it, its kind, and its surrogate's pattern.
 CASES = [
-    ("Écrivez à ", "Jo.Smith7@mail.example.com", ".", "email", r"[A-Z][aeiou]\.[A-Z][a-z]{4}\d@[a-z]{4}\.[a-z]{7}\.com"),
+    ("Écris à ", "Jo.li7@m.example.com", ".", "email", r"[A-Z][aeiou]\.[a-z]{2}\d@\w\.\w{7}\.com"),
     ("😀 <", "иван@почта.рф", ">", "email", r"[а-я]{4}@[а-я]{5}\.рф"),
     ("call +1 ", "(743) 555-3824", " 12 times", "phone", r"\([2-9]\d\d\) \d{3}-\d{4}"),
     ("", "743.555.3824", "", "phone", r"\d{3}\.\d{3}\.\d{4}"),
@@ -41,7 +41,7 @@ CLEAN = [
     "Release 1.2.3.4.5 of the secret: everything about New York. Maria went home. 999.1.1.1",
 ]
 PEOPLE = [
-    "Maria Lopez met Mr. John O'Neil. Later Lopez thanked Maria, not Lopezville.",
+    "Maria Lopez met Mr. John O'Neil. Later Lopez saw Maria, not Lopezville.",
     "Ms. Lopez and Prof. Dr. Müller-Lüdenscheidt",
     "Ольга Иванова и Иван Иванов",
     "Γεώργιος Παπαδόπουλος",
@@ -93,7 +93,7 @@ def test_clean_texts_stay(results):
 
 def test_names_keep_gender_script_and_coreference(results):
     story, titled, russian, greek = (results[text].text for text in PEOPLE)
-    pattern = r"(\w+) (\w{5}) met Mr\. (\w+) [A-Z]'[A-Z]\w{3}\. Later \2 thanked \1, not Lopezville\."
+    pattern = r"(\w+) (\w{5}) met Mr\. (\w+) [A-Z]'[A-Z]\w{3}\. Later \2 saw \1, not Lopezville\."
     first_given, surname, second_given = re.fullmatch(pattern, story).groups()
     assert first_given in set(GIVEN_NAMES["Latin", "female"]) - {"Maria"}
     assert second_given in set(GIVEN_NAMES["Latin", "male"]) - {"John"}
@@ -101,7 +101,8 @@ def test_names_keep_gender_script_and_coreference(results):
     assert re.fullmatch(rf"Ms\. {surname} and Prof\. Dr\. [A-Z][a-z]{{5}}-[A-Z][a-z]+", titled)
 
     given = re.fullmatch(r"(\w+) [А-Я][а-я]{3}ова и (\w+) [А-Я][а-я]{3}ов", russian).groups()
-    assert given[0] in GIVEN_NAMES["Cyrillic", "female"] and given[1] in GIVEN_NAMES["Cyrillic", "male"]
+    assert given[0] in GIVEN_NAMES["Cyrillic", "female"]
+    assert given[1] in GIVEN_NAMES["Cyrillic", "male"]
     assert "Иванов" not in russian
     assert re.fullmatch(r"(\w+) [Α-Ω][α-ω]{9}ος", greek)[1] in GIVEN_NAMES["Greek", "male"]
 

@@ -49,7 +49,8 @@ def test_odd_rows(spark):
 
 
 def test_a_control_piece_in_a_text_is_ordinary_text(spark):
-    counted = with_token_counts(made_up.documents(spark, [(1, "<s>"), (2, "<t>")]), PIECE_VOCABULARY)
+    docs = made_up.documents(spark, [(1, "<s>"), (2, "<t>")])
+    counted = with_token_counts(docs, PIECE_VOCABULARY)
     assert [row.n_tokens for row in counted.collect()] == [3, 3]
 
 

@@ -45,7 +45,8 @@ def test_blocks_decode_whole_and_from_checkpoints(count):
     ids = skewed_ids(count)
     codec = codec_for(ids)
     block = codec.encode(ids)
-    for first, end in [(0, None), (count // 2, count), (count - 1, count + 9), (0, 0), (count // 3, count // 2)]:
+    half = count // 2
+    for first, end in [(0, None), (half, count), (count - 1, count + 9), (0, 0), (half // 2, half)]:
         assert codec.decode(block, first, end).tolist() == ids[first:end].tolist()
 
 
