@@ -19,7 +19,7 @@ import numpy as np
 from tabforest.llm.workers import TOKEN_ID, offsets_of
 
 SCALE_BITS = 20
-MAX_LANES = 1024
+MAX_LANES = 2048
 SPAN_STEPS = 256
 
 _LOWEST_STATE = 2**31
@@ -43,36 +43,37 @@ def scaled_frequencies(counts: Mapping[int, int]) -> list[int]:
 
 
 def _checkpoint_type(lanes: int) -> np.dtype:
-    return np.dtype([("word", "<u4"), ("crc", "<u4"), ("states", "<u8", (lanes,))])
+    return np.dtype([("word", "<u4"), ("crc", "<u4"), ("states", "<i8", (lanes,))])
 
 
 class BlockCodec:
     """Encodes and decodes independent blocks with one table of scaled frequencies."""
 
     def __init__(self, frequencies: list[int]) -> None:
-        self._frequency = np.array(frequencies, np.uint64)
-        self._first_slot = offsets_of(frequencies)[:-1].astype(np.uint64)
-        self._id_of_slot = np.repeat(np.arange(len(frequencies), dtype=TOKEN_ID), frequencies)
+        self._frequency = np.array(frequencies, np.int64)
+        self._first_slot = offsets_of(frequencies)[:-1]
+        ids = np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies)))
+        self._id_of_slot = np.repeat(ids, frequencies)
         self._table_crc = zlib.crc32(self._frequency.astype(_WORD))
 
     def encode(self, ids: np.ndarray) -> bytes:
         """A block of one or more ids, all of which have a frequency."""
-        if not self._frequency[ids].all():
-            raise ValueError("an id is missing from the frequency table")
         lanes = min(MAX_LANES, len(ids) // SPAN_STEPS + 1)
         steps = np.pad(ids, (0, -len(ids) % lanes), "edge").reshape(-1, lanes)
         checkpoints = np.zeros(-(-len(steps) // SPAN_STEPS), _checkpoint_type(lanes))
-        states, words = np.full(lanes, _LOWEST_STATE, np.uint64), []
+        states, words = np.full(lanes, _LOWEST_STATE), []
         # The code works like a stack, so the last ids go in first.
         for step in reversed(range(len(steps))):
-            frequency = self._frequency[steps[step]]
-            full = np.flatnonzero(states >= frequency << (63 - SCALE_BITS))
-            words.append(states[full].astype(_WORD))
-            states[full] >>= 32
-            quotient, remainder = np.divmod(states, frequency)
-            states = (quotient << SCALE_BITS) + remainder + self._first_slot[steps[step]]
+            step_ids = steps[step].astype(np.intp)
+            if not (frequency := self._frequency.take(step_ids)).all():
+                raise ValueError("an id is missing from the frequency table")
+            full = np.flatnonzero(states >> (63 - SCALE_BITS) >= frequency)
+            words.append((overflowing := states.take(full)).astype(_WORD))
+            states[full] = overflowing >> 32
+            states += states // frequency * (2**SCALE_BITS - frequency)
+            states += self._first_slot.take(step_ids)
             if step % SPAN_STEPS == 0:
-                span = ids[step * lanes : (step + SPAN_STEPS) * lanes].astype(TOKEN_ID)
+                span = np.asarray(ids[step * lanes : (step + SPAN_STEPS) * lanes], TOKEN_ID)
                 checkpoints[step // SPAN_STEPS] = (0, zlib.crc32(span), states)
         words.reverse()
         checkpoints["word"] = offsets_of([len(some) for some in words])[:-1:SPAN_STEPS]
@@ -105,10 +106,11 @@ class BlockCodec:
         steps = np.empty((-(-count // len(states)), len(states)), TOKEN_ID)
         for step in steps:
             slots = states & (2**SCALE_BITS - 1)
-            step[:] = ids = self._id_of_slot[slots].astype(np.intp)
-            states = self._frequency[ids] * (states >> SCALE_BITS) + slots - self._first_slot[ids]
+            step[:] = ids = self._id_of_slot.take(slots).astype(np.intp)
+            states = self._frequency.take(ids) * (states >> SCALE_BITS)
+            states += slots - self._first_slot.take(ids)
             low = np.flatnonzero(states < _LOWEST_STATE)
-            states[low] = states[low] << 32 | words[at : at + len(low)]
+            states[low] = states.take(low) << 32 | words[at : at + len(low)]
             at += len(low)
         ids = steps.ravel()[:count]
         if zlib.crc32(ids) != checkpoint["crc"]:
