@@ -99,32 +99,41 @@ def _phone_or_social(entity: Column, seed: Column) -> Column:
     return F.concat(first.cast("string"), _digits(F.length(entity) - 1, seed))
 
 
-def _card(entity: Column, seed: Column) -> Column:
-    """The same network and length, with a right Luhn digit."""
+def _with_luhn_digit(digits: Column) -> Column:
+    def weighed(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, _DIGITS, "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
-    def checked(digits: Column) -> Column:
-        def weighed(digit: Column, place: Column) -> Column:
-            doubled = F.translate(digit, _DIGITS, "0246813579")
-            return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
+    weights = F.transform(_characters(F.reverse(digits)), weighed)
+    total = F.aggregate(weights, F.lit(0), lambda so_far, weight: so_far + weight)
+    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
-        weights = F.transform(_characters(F.reverse(digits)), weighed)
-        total = F.aggregate(weights, F.lit(0), lambda so_far, weight: so_far + weight)
-        return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
-    return let(F.concat(F.substring(entity, 1, 1), _digits(F.length(entity) - 2, seed)), checked)
+def _is_card(entity: Column) -> Column:
+    return entity == _with_luhn_digit(F.left(entity, F.length(entity) - 1))
 
 
-def _iban(entity: Column, seed: Column) -> Column:
-    """The same country and layout, with right check digits."""
-    country = F.substring(entity, 1, 2)
+def _card(entity: Column, seed: Column) -> Column:
+    """The same network and length."""
+    digits = F.concat(F.substring(entity, 1, 1), _digits(F.length(entity) - 2, seed))
+    return let(digits, _with_luhn_digit)
+
+
+def _with_check_digits(country: Column, account: Column) -> Column:
+    number = _respelled(F.concat(account, country, F.lit("00")), lambda c, _: F.conv(c, 36, 10))
+    digits = _characters(number).cast("array<int>")
+    rest = F.aggregate(digits, F.lit(0), lambda so_far, digit: (10 * so_far + digit) % 97)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+
 
-    def checked(account: Column) -> Column:
-        number = _respelled(F.concat(account, country, F.lit("00")), lambda c, _: F.conv(c, 36, 10))
-        digits = _characters(number).cast("array<int>")
-        rest = F.aggregate(digits, F.lit(0), lambda so_far, digit: (10 * so_far + digit) % 97)
-        return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+def _is_iban(entity: Column) -> Column:
+    return entity == _with_check_digits(F.substring(entity, 1, 2), F.substr(entity, F.lit(5)))
 
-    return let(scrambled(F.substr(entity, F.lit(5)), seed), checked)
+
+def _iban(entity: Column, seed: Column) -> Column:
+    """The same country and layout."""
+    country, account = F.substring(entity, 1, 2), scrambled(F.substr(entity, F.lit(5)), seed)
+    return let(account, lambda new: _with_check_digits(country, new))
 
 
 def _ipv4(_: Column, seed: Column) -> Column:
@@ -170,7 +179,8 @@ SPELLINGS = (VERBATIM, ANY_CASE, GROUPED)
 class Kind:
     """Mentions match ``pattern`` right after ``lead``, which stays in the text.
 
-    ``invent`` takes an entity and a seed, and gives a surrogate in the entity's form.
+    ``invent`` takes an entity and a seed, and gives a surrogate in the entity's form. A match whose
+    entity fails ``is_valid``, such as an order number as long as a card's, is no mention.
     """
 
     name: str
@@ -178,6 +188,7 @@ class Kind:
     spelling: Spelling
     invent: Callable[[Column, Column], Column]
     lead: str = ""
+    is_valid: Callable[[Column], Column] = F.isnotnull
 
 
 _LETTER = r"A-Za-zÀ-ɏͰ-ӿ"
@@ -208,12 +219,19 @@ PATTERN_KINDS = (
         scrambled,
         lead="AKIA|ASIA|gh[pousr]_|sk-|sk_live_",
     ),
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", GROUPED, _iban),
+    Kind(
+        "iban",
+        r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
+        GROUPED,
+        _iban,
+        is_valid=_is_iban,
+    ),
     Kind(
         "card",
-        r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
+        r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}",
         GROUPED,
         _card,
+        is_valid=_is_card,
     ),
     Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", VERBATIM, _ipv4),
     Kind(
@@ -257,8 +275,9 @@ def mentions(text: Column) -> Column:
     """A text's mentions in order: ``kind``, ``mention``, and the size of the gap before each.
 
     A person is a title or a known given name followed by capitalised words. Each word of the name
-    is then a mention wherever the text has it, so a bare surname further on is found as well. A
-    text without any mention gives null.
+    is then a mention wherever the text has it, so a bare surname further on is found as well.
+
+    A match that fails its kind's check has a null kind, and a text without a match gives null.
     """
     choices = "|".join(f"(?:{kind.lead})(?:{kind.pattern})" for kind in PATTERN_KINDS)
     patterned = f"(?<![A-Za-z0-9])(?:{choices})(?![A-Za-z0-9])"
@@ -284,7 +303,8 @@ def _described(gap: Column, match: Column) -> Column:
     def parsed(kind: Kind) -> Column:
         whole = f"^({kind.lead})(?:{kind.pattern})$"
         lead = F.regexp_extract(match, whole, 1)
-        return F.when(match.rlike(whole), F.array(F.lit(kind.name), lead))
+        name = F.when(kind.is_valid(kind.spelling.entity_of(match)), kind.name)
+        return F.when(match.rlike(whole), F.array(name, lead))
 
     def described(kind_and_lead: Column) -> Column:
         before = F.concat(gap, kind_and_lead[1])

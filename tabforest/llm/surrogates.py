@@ -70,15 +70,24 @@ def _edited(docs: DataFrame, key: str, text_col: str) -> DataFrame:
 
 
 def _mentions(docs: DataFrame, text_col: str) -> DataFrame:
-    """A row for each mention in each distinct text, with that text's ``key`` and ``copies``."""
+    """A row for each mention in each distinct text: where it ends, and the text's ``key``."""
     texts = spread(docs).select(whole_text(text_col).alias("text"))
     searched = with_computed_once(texts, "found", let(F.col("text"), personal_data.mentions))
     keyed = searched.where("found IS NOT NULL").withColumn("key", fingerprint(F.col("text")))
     distinct = keyed.groupBy("key", "found").agg(F.count("*").alias("copies"))
     exploded = distinct.select("key", "copies", F.posexplode("found").alias("no", "found"))
     kind, mention = F.col("found.kind"), F.col("found.mention")
-    entity = F.struct(kind, personal_data.entity_of(kind, mention).alias("value"))
-    return materialize(exploded.select("key", "copies", "no", "found.*", entity.alias("entity")))
+    so_far = Window.partitionBy("key").orderBy("no")
+    placed = exploded.select(
+        "key",
+        "copies",
+        kind,
+        mention,
+        F.sum(F.col("found.gap_chars") + F.length(mention)).over(so_far).alias("end_char"),
+        F.sum(F.col("found.gap_bytes") + F.octet_length(mention)).over(so_far).alias("end_byte"),
+        F.struct(kind, personal_data.entity_of(kind, mention).alias("value")).alias("entity"),
+    )
+    return materialize(placed.where("kind IS NOT NULL"))
 
 
 def keyed_hash(key: bytes, message: Column) -> Column:
@@ -127,23 +136,16 @@ def _surrogates(found: DataFrame, key: bytes) -> DataFrame:
 
 def _edits(found: DataFrame) -> DataFrame:
     """Per text: its ``edits`` in order, each with the byte range that it replaces and its span."""
-    so_far = Window.partitionBy("key").orderBy("no")
     n_chars, n_bytes = F.length("mention"), F.octet_length("mention")
-    placed = found.withColumns(
-        {
-            "end_char": F.sum(F.col("gap_chars") + n_chars).over(so_far).cast("int"),
-            "end_byte": F.sum(F.col("gap_bytes") + n_bytes).over(so_far).cast("int"),
-        }
-    )
     span = F.struct(
         "kind",
-        (F.col("end_char") - n_chars).alias("start"),
+        (F.col("end_char") - n_chars).cast("int").alias("start"),
         n_chars.alias("length"),
         personal_data.dressed(*map(F.col, ("kind", "surrogate", "mention"))).alias("surrogate"),
     )
     first_byte = (F.col("end_byte") - n_bytes).alias("first_byte")
     edit = F.struct(first_byte, "end_byte", span.alias("span"))
-    return placed.groupBy("key", "copies").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+    return found.groupBy("key", "copies").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
 
 
 def _spliced(text: Column, edits: Column) -> Column:

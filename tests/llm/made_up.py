@@ -70,6 +70,12 @@ def ids_of(packed: bytes) -> list[int]:
     return np.frombuffer(packed, "<u4").tolist()
 
 
+def passes_luhn(number: str) -> bool:
+    """Whether a card number's check digit is right."""
+    digits = [int(digit) for digit in reversed(number) if digit.isdigit()]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

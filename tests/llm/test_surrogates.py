@@ -26,7 +26,7 @@ CASES = [
     ("", "743.555.3824", "", "phone", r"\d{3}\.\d{3}\.\d{4}"),
     ("电话+49 ", "030 1234567", "。", "phone", r"0\d\d \d{7}"),
     ("+44", "2079460958", ",", "phone", r"\d{10}"),
-    ("card ", "4111 1111 1111 1111", "!", "card", r"4\d{3}( \d{4}){3}"),
+    ("order 1234567812345678, card ", "4111 1111 1111 1111", "!", "card", r"4\d{3}( \d{4}){3}"),
     ("", "378282246310005", "\n", "card", r"3\d{14}"),
     ("IBAN ", "DE89 3704 0044 0532 0130 00", " ok", "iban", r"DE\d\d( \d{4}){4} \d\d"),
     ("from ", "203.0.113.7", ".", "ipv4", r"[\d.]+"),
@@ -39,6 +39,7 @@ CASES = [
 CLEAN = [
     "Apache License, Version 2.0. On 2024-05-17 at 12:30:45 we sold 1,234,567 units, or 3.14159%.",
     "Release 1.2.3.4.5 of the secret: everything about New York. Maria went home. 999.1.1.1",
+    "Order 4111111111111112, part DE88370400440532013000.",
 ]
 PEOPLE = [
     "Maria Lopez met Mr. John O'Neil. Later Lopez saw Maria, not Lopezville.",
@@ -74,8 +75,7 @@ def test_a_mention_is_replaced_in_its_format(results, before, mention, after, ki
 
 def test_surrogates_are_valid_numbers(results):
     for card in ("4111 1111", "378282"):
-        digits = [int(digit) for digit in surrogate_of(results, card)[::-1] if digit != " "]
-        assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        assert made_up.passes_luhn(surrogate_of(results, card))
     iban = surrogate_of(results, "DE89").replace(" ", "")
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.ip_address(surrogate_of(results, "203.0.113.7")).version == 4
