@@ -52,8 +52,9 @@ class LanguageModel:
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add or replace ``lang_pred`` and ``score``, from each whole text and nothing else.
 
-        The score is the language's posterior probability for the text's average word. It is near 1
-        for a text in one language and lower for a mixed one, whatever their lengths.
+        The score is the language's posterior probability for the text's average word, against the
+        other languages and an untrained model. Whatever a text's length, it is near 1 for one known
+        language, lower for a mixture, and near 0 for a text that is unlike all of them.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if the model
         knows no language. A tie goes to the first language in code point order. Every row comes
@@ -180,19 +181,21 @@ class TextScorer:
 
     def __init__(self, languages: Sequence[str], pieces: Sequence[bytes], log_probs: np.ndarray):
         self._names = pa.array([*languages, UNDETERMINED])
-        self._trie, self._log_probs, self._width = PieceTrie(pieces), log_probs, len(languages)
+        untrained = _log_probs(np.zeros((len(pieces), 1)))
+        self._log_probs, self._width = np.hstack([log_probs, untrained]), len(languages) + 1
+        self._trie = PieceTrie(pieces)
         self._memo = WordMemo(self._score_words)
         # Each word of a slice has a number for each language.
         self.slice_bytes = 2**24 // max(self._width, 4)
 
     def guess(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``lang`` and ``score``."""
-        best, scores = np.full(len(texts), self._width), np.zeros(len(texts))
+        best, scores = np.full(len(texts), self._width - 1), np.zeros(len(texts))
         lettered = pc.indices_nonzero(pc.match_substring_regex(texts, r"\pL")).to_numpy()
-        if self._width and len(lettered):
+        if self._width > 1 and len(lettered):
             means = self.mean_log_likelihoods(texts.take(lettered))
-            best[lettered] = means.argmax(axis=1)
-            scores[lettered] = 1 / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
+            best[lettered] = means[:, :-1].argmax(axis=1)
+            scores[lettered] = np.exp(means[:, :-1].max(axis=1) - np.logaddexp.reduce(means, 1))
         return pa.StructArray.from_arrays([self._names.take(best), scores], ["lang", "score"])
 
     def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
