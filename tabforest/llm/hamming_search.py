@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforest.llm.columns import column, let
-from tabforest.llm.joins import broadcast_if_small, lookup
+from tabforest.operators.joins import lookup, sized_for_join
 from tabforest.sources.scratch import materialize
 
 
@@ -66,7 +66,7 @@ def nearest_codes(
     parts = _segments(F.col("code"), n_bytes, n_segments)
     index = rows.select("id", parts.alias("row_parts"))
     index = materialize(index.select("*", F.posexplode("row_parts").alias("segment", "value")))
-    index = broadcast_if_small(index, n_rows * n_segments**2)
+    index = sized_for_join(index, row_size=n_segments)
 
     nothing = F.array().cast(f"array<struct<distance: int, id: {rows.dtypes[0][1]}>>")
     searching = queries.groupBy("code").count().withColumns({"parts": parts, "found": nothing})
@@ -79,7 +79,7 @@ def nearest_codes(
         if (searching := state.where(~covered)).isEmpty():
             break
 
-    answered = lookup(queries, reduce(DataFrame.union, finished), "code", "count", size_of_row=k)
+    answered = lookup(queries, reduce(DataFrame.union, finished), "code", "count", row_size=k)
     return answered.select("id", F.posexplode("found").alias("place", "hit")).select(
         F.col("id").alias("query_id"),
         (F.col("place") + 1).alias("rank"),
@@ -93,15 +93,18 @@ def _segments(code: Column, n_bytes: int, n_segments: int) -> Column:
 
     def segment(first: int, end: int) -> Column:
         first_byte, end_byte = first // 8, math.ceil(end / 8)
-        digits = F.substring(F.rpad(F.hex(code), 2 * n_bytes, "0"), 2 * first_byte + 1, 2 * (end_byte - first_byte))
+        digits = F.hex(F.substring(padded, first_byte + 1, end_byte - first_byte))
         bits = F.shiftright(F.conv(digits, 16, 10).cast("long"), 8 * end_byte - end)
         return bits % 2 ** (end - first) + 2 ** (end - first)
 
+    padded = F.rpad(code, n_bytes, F.lit(b"\0"))
     edges = (8 * n_bytes * no // n_segments for no in range(n_segments + 1))
     return F.array(*(segment(first, end) for first, end in pairwise(edges)))
 
 
-def _probe(searching: DataFrame, index: DataFrame, radius: int, n_segments: int, k: int) -> DataFrame:
+def _probe(
+    searching: DataFrame, index: DataFrame, radius: int, n_segments: int, k: int
+) -> DataFrame:
     """The same queries, with ``found`` improved by the rows at this radius in some segment."""
     probes = searching.select(
         "code",
@@ -110,6 +113,9 @@ def _probe(searching: DataFrame, index: DataFrame, radius: int, n_segments: int,
         F.get("found", k - 1).alias("to_beat"),
         F.posexplode("parts").alias("segment", "value"),
     ).withColumn("bit", F.length(F.bin("value")) - 1)
+    # Few bytes of queries make many probes, so the number of tasks is not left to their size.
+    n_tasks = int(searching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = probes.repartition(n_tasks, "code", "segment")
     for _ in range(radius):  # Flipping ever lower bits makes each set of bits once.
         probes = probes.where("bit > 0").withColumn("bit", F.expr("explode(sequence(0, bit - 1))"))
         probes = probes.withColumn("value", F.expr("value ^ shiftleft(1L, bit)"))
