@@ -1,10 +1,9 @@
 """A similarity self-join on word shingles with Bayesian pruning (Satuluri and Parthasarathy, 2012).
 
 1. Equal texts become one node, so a group of copies costs as much as one document.
-2. Nodes that share a band of their MinHash signatures share a bucket.
-3. Each such node joins one block of bounded weight, named after its fullest bucket. Two blocks that
-   meet in a bucket form a tile, and so does each block with itself. Every candidate pair thus lies
-   in exactly one tile, and a hot bucket is spread over many.
+2. Nodes whose MinHash signatures share a band are candidates. See :mod:`~tabforest.llm.tiles`.
+3. In crowded buckets, the texts that lie very close to their consensus form a *core*. Its members
+   are provably linked with each other, so their links are counted instead of being looked for.
 4. Each tile compares signatures a few values at a time, and drops the pairs that are unlikely to
    reach the threshold. Only nodes that are left with a partner have their texts fetched.
 5. The tiles verify those pairs exactly. They return counts and a spanning forest, not all pairs.
@@ -21,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabforest.llm import tiles
 from tabforest.llm.columns import column, fingerprint, whole_text
 from tabforest.llm.components import connected_components
 from tabforest.llm.minhash import SIGNATURE_VALUE, Similarity
@@ -29,13 +29,15 @@ from tabforest.operators.joins import lookup, sized_for_join
 from tabforest.operators.parallelism import spread
 from tabforest.sources.scratch import materialize
 
-# A node weighs its shingles plus a constant, which bounds both a block's text and its nodes.
-BLOCK_WEIGHT = 2**19
-_NODE_WEIGHT = 2**10
+_TILE = ("low_block", "high_block")
 
 
 class JaccardJoin:
-    """The links among the texts of ``docs``. Building it signs all texts and screens the pairs."""
+    """The links among the texts of ``docs``. Building it signs all texts and finds the buckets.
+
+    ``block_weight`` bounds a task's memory, and cores are looked for in buckets of ``crowd`` texts
+    or more. Both change only how the work is divided.
+    """
 
     def __init__(
         self,
@@ -43,9 +45,10 @@ class JaccardJoin:
         similarity: Similarity = Similarity(),
         id_col: str = "doc_id",
         text_col: str = "text",
-        block_weight: int = BLOCK_WEIGHT,
+        block_weight: int = tiles.BLOCK_WEIGHT,
+        crowd: int = 500,
     ) -> None:
-        self._similarity = similarity
+        self._similarity, self._block_weight, self._crowd = similarity, block_weight, crowd
         self._docs = docs.select(
             F.struct("*").alias("row"),
             column(id_col).alias("doc_id"),
@@ -60,7 +63,7 @@ class JaccardJoin:
             F.any_value("signature").alias("signature"),
         )
         self._nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-        self._screened = materialize(_screened(self._nodes, similarity, block_weight))
+        self._entries = tiles.shared_buckets(self._nodes, similarity)
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, ``class_id``, ``n_links`` and ``n_copies``.
@@ -68,8 +71,7 @@ class JaccardJoin:
         A class is a connected component of the links, and is named by its least id. ``n_links``
         counts the other rows that reach the threshold, of which ``n_copies`` have the same text.
         """
-        rows = lookup(self._signed.select("doc_id", "key"), self._grouped(), "key", "copies", "left")
-        return rows.select(
+        return lookup(self._signed, self._grouped(), "key", "copies", "left").select(
             "doc_id",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce(F.col("copies") - 1 + F.col("links"), F.lit(0)).alias("n_links"),
@@ -77,7 +79,7 @@ class JaccardJoin:
         )
 
     def representatives(self) -> DataFrame:
-        """One row of each class, that with the least id, with all its columns whatever their names."""
+        """The row with the least id of each class, with all its columns whatever their names."""
         rows = lookup(self._docs.drop("text"), self._grouped(), "key", "copies", "left")
         leading = rows.where(F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id")))
         alone = rows.where(F.col("leads").isNull())
@@ -93,27 +95,71 @@ class JaccardJoin:
             return {"a": tile["first_id"].take(links[0]), "b": tile["first_id"].take(links[1])}
 
         id_type = dict(self._nodes.dtypes)["first_id"]
-        found = self._verified(listed, f"a {id_type}, b {id_type}")
+        homes = tiles.homes_of(self._entries).withColumn("core", F.lit(None).cast("binary"))
+        found = self._verified(homes, listed, f"a {id_type}, b {id_type}")
         return found.selectExpr("if(a < b, a, b) AS doc_a", "if(a < b, b, a) AS doc_b")
 
-    def _verified(self, report: Callable[[pa.Table, np.ndarray], dict], schema: str) -> DataFrame:
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        """Add ``text`` to a stored table of nodes with their ``key`` and ``first_id``."""
+        of_first_row = F.struct("key", F.col("first_id").alias("doc_id")).alias("row_id")
+        wanted = materialize(members.select("node", of_first_row).distinct())
+        texts = self._docs.select("text", F.struct("key", "doc_id").alias("row_id"))
+        texts = texts.join(sized_for_join(wanted), "row_id").select("node", "text")
+        return members.join(texts.dropDuplicates(["node"]).hint("merge"), "node")
+
+    def _cores(self, homes: DataFrame) -> DataFrame:
+        """The ``core`` and the ``copies`` of each ``node`` that belongs to one."""
+        similarity = self._similarity
+
+        def find_core(block: pa.Table) -> pa.Table:
+            digest, close = similarity.core(block["text"].combine_chunks())
+            members = block.select(["node", "copies"]).take(close)
+            return members.append_column("core", pa.repeat(digest, len(close)))
+
+        crowded = homes.where(F.col("crowd") >= self._crowd)
+        if crowded.isEmpty():
+            return self._nodes.limit(0).selectExpr("node", "copies", "binary(NULL) AS core")
+        blocks = tiles.with_blocks(crowded, self._block_weight).select("node", "block")
+        members = self._with_texts(materialize(blocks.join(self._nodes.drop("signature"), "node")))
+        schema = "node long, copies long, core binary"
+        return materialize(members.groupBy("block").applyInArrow(find_core, schema))
+
+    def _verified(
+        self, homes: DataFrame, report: Callable[[pa.Table, np.ndarray], dict], schema: str
+    ) -> DataFrame:
         """What ``report`` makes of each tile and its links."""
         similarity = self._similarity
 
+        def screen(tile: pa.Table) -> pa.Table:
+            partners = np.bincount(_plausible_pairs(tile, similarity).ravel())
+            return tile.take(np.flatnonzero(partners))
+
         def verify(tile: pa.Table) -> pa.Table:
             pairs = _plausible_pairs(tile, similarity)
             return pa.table(report(tile, similarity.linked(tile["text"].combine_chunks(), pairs)))
 
-        wanted = materialize(self._screened.select("node", "key", "first_id").distinct())
-        wanted = wanted.select("node", F.struct("key", F.col("first_id").alias("doc_id")).alias("of"))
-        texts = self._docs.select("text", F.struct("key", "doc_id").alias("of"))
-        texts = texts.join(sized_for_join(wanted), "of").select("node", "text")
-        tiles = self._screened.join(texts.dropDuplicates(["node"]), "node")
-        return tiles.groupBy("low_block", "high_block").applyInArrow(verify, schema)
+        blocks = tiles.with_blocks(homes, self._block_weight).select("node", "block", "core")
+        members = tiles.tile_members(self._entries, blocks).join(self._nodes.hint("merge"), "node")
+        screened = materialize(members.groupBy(*_TILE).applyInArrow(screen, members.schema))
+        return self._with_texts(screened).groupBy(*_TILE).applyInArrow(verify, schema)
+
+    def _reports(self) -> DataFrame:
+        """Rows that each give some ``links`` of a ``node``, and an ``other`` node of its class."""
+        homes = tiles.homes_of(self._entries)
+        cores = self._cores(homes)
+        totals = cores.groupBy("core").agg(
+            F.count("*").alias("size"), F.min("node").alias("other"), F.sum("copies").alias("total")
+        )
+        within_cores = lookup(cores, materialize(totals), "core", "size")
+
+        home = F.when(F.isnull("core"), F.col("home")).otherwise(F.xxhash64("core"))
+        homes = homes.join(cores, "node", "left").withColumn("home", home)
+        in_tiles = self._verified(homes, _counts_and_forest, "node long, other long, links long")
+        return in_tiles.union(within_cores.selectExpr("node", "other", "total - copies"))
 
     def _grouped(self) -> DataFrame:
-        """Per ``key`` that has a copy or a link: ``copies``, ``links``, ``class_id`` and ``leads``."""
-        reports = materialize(self._verified(_counts_and_forest, "node long, other long, links long"))
+        """Per ``key`` with a copy or a link: ``copies``, ``links``, ``class_id`` and ``leads``."""
+        reports = materialize(self._reports())
         links = reports.groupBy("node").agg(F.sum("links").alias("links"))
         linked = connected_components(reports).join(links, "node")
         members = self._nodes.drop("signature").join(linked, "node", "left")
@@ -122,8 +168,8 @@ class JaccardJoin:
         )
         members = materialize(members)
 
-        seniority = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "key")
-        heads = members.groupBy("root").agg(F.min(seniority).alias("head"), F.count("*").alias("size"))
+        head = F.min(F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "key"))
+        heads = members.groupBy("root").agg(head.alias("head"), F.count("*").alias("size"))
         return materialize(
             lookup(members, materialize(heads), "root", "size").select(
                 "key",
@@ -141,60 +187,17 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
             columns = [batch["doc_id"], batch["key"], *similarity.signatures(batch["text"])]
             yield pa.record_batch(columns, ["doc_id", "key", "n_shingles", "signature"])
 
-    id_type = dict(texts.dtypes)["doc_id"]
-    return texts.mapInArrow(sign, f"doc_id {id_type}, key binary, n_shingles long, signature binary")
-
-
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node``, with its ``weight``, in each ``bucket`` whose ``count`` of nodes is above 1."""
-    width = similarity.band_rows * SIGNATURE_VALUE.itemsize
-    banded = nodes.where("n_shingles > 0").withColumn(
-        "band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
-    )
-    entries = banded.select(
-        "node",
-        (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"),
-        F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)).alias("bucket"),
-    )
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    return materialize(lookup(entries, shared, "bucket", "count"))
-
-
-def _tile_members(entries: DataFrame, block_weight: int) -> DataFrame:
-    """Each ``node`` and its ``block``, once for every tile of ``low_block`` and ``high_block``."""
-    fullest = F.max(F.struct("count", "bucket"))["bucket"]
-    homes = materialize(entries.groupBy("node", "weight").agg(fullest.alias("home")))
-    loads = homes.groupBy("home").agg(
-        F.count("*").alias("count"), F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
-    )
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-    blocks = lookup(homes, materialize(loads), "home", "count").select("node", block)
-
-    placed = materialize(entries.select("node", "bucket").join(blocks, "node"))
-    meeting = placed.groupBy("bucket").agg(F.collect_set("block").alias("met"))
-    met = F.explode(F.array_distinct(F.flatten(F.collect_list("met")))).alias("met")
-    visits = placed.join(materialize(meeting), "bucket").groupBy("node", "block").agg(met)
-    return visits.withColumns(
-        {"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")}
-    ).drop("met")
-
-
-def _screened(nodes: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    """The members of each tile that have a plausible partner in it."""
-
-    def screen(tile: pa.Table) -> pa.Table:
-        return tile.take(np.flatnonzero(np.bincount(_plausible_pairs(tile, similarity).ravel())))
-
-    members = _tile_members(_shared_buckets(nodes, similarity), block_weight).join(nodes, "node")
-    return members.groupBy("low_block", "high_block").applyInArrow(screen, members.schema)
+    carried = texts.drop("text").schema.toNullable().toDDL()
+    return texts.mapInArrow(sign, f"{carried}, n_shingles long, signature binary")
 
 
 def _plausible_pairs(tile: pa.Table, similarity: Similarity) -> np.ndarray:
-    """Of the pairs across a tile's two blocks, or within its only one, those that survive pruning."""
-    is_low = tile["block"].to_numpy() == tile["low_block"].to_numpy()
-    compared = np.tri(len(tile), k=-1, dtype=bool) if is_low.all() else np.outer(is_low, ~is_low)
+    """The pairs across a tile's two blocks, or within its only one, that survive pruning."""
     signatures, _ = unpack(tile["signature"].combine_chunks(), SIGNATURE_VALUE)
-    return similarity.plausible(signatures.reshape(len(tile), -1), np.array(np.nonzero(compared)))
+    blocks = tile["block"].to_numpy()
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in _TILE)
+    pairs = similarity.plausible(signatures.reshape(len(tile), -1), low, high)
+    return pairs[:, pairs[0] < pairs[1]] if len(low) == len(tile) else pairs
 
 
 def _counts_and_forest(tile: pa.Table, links: np.ndarray) -> dict:
@@ -202,8 +205,8 @@ def _counts_and_forest(tile: pa.Table, links: np.ndarray) -> dict:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     ends, other_ends = links.ravel(), links[::-1].ravel()
     counts = np.bincount(ends, copies[other_ends], len(nodes)).astype(np.int64)
-    roots = np.arange(len(nodes))
+    roots, linked = np.arange(len(nodes)), np.flatnonzero(counts)
     while (roots[ends] != roots[other_ends]).any():
         np.minimum.at(roots, ends, roots[other_ends])
         roots = roots[roots]
-    return {"node": nodes[counts > 0], "other": nodes[roots[counts > 0]], "links": counts[counts > 0]}
+    return {"node": nodes[linked], "other": nodes[roots[linked]], "links": counts[linked]}

@@ -1,5 +1,6 @@
-"""Shingles, their MinHash signatures, and the comparison of pairs within one task."""
+"""Shingles, their MinHash signatures, and the comparison of texts within one task."""
 
+import hashlib
 import math
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,20 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tabforest.llm.workers import hash_words, offsets_of, pack, split_words
+from tabforest.llm.workers import hash_words, offsets_of, pack, split_words, unpack
 
 SIGNATURE_VALUE = np.dtype("<u2")
 
 _CELLS_AT_ONCE = 2**20
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
-
-
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are linked, and how such pairs are looked for.
@@ -71,60 +65,111 @@ class Similarity:
 
     def signatures(self, texts: pa.Array) -> tuple[np.ndarray, pa.BinaryArray]:
         """Each text's number of shingles, repeats included, and its signature."""
-        words = split_words(pc.utf8_lower(texts))
-        coded = words.values.dictionary_encode()
-        windows, starts, counts = self._windows(words, hash_words(coded.dictionary)[coded.indices])
-        hashes = np.zeros(len(windows), np.uint64)
-        for nth_words in windows.T:
-            hashes = hashes * 0x9E3779B97F4A7C15 + nth_words
-        hashes = _scrambled(hashes[starts]).astype(np.uint32) | 1
+        shingles = Shingles(texts, self.shingle_words)
+        hashes, filled = shingles.hashes().astype(np.uint32) | 1, np.flatnonzero(shingles.counts)
+        firsts, permuted = offsets_of(shingles.counts)[filled], np.empty_like(hashes)
 
         # Multiplying by an odd number permutes the odd numbers. 16 bits of each minimum are kept.
         factors = _scrambled(np.arange(1, self.n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        filled = np.flatnonzero(counts)
-        firsts, permuted = offsets_of(counts)[filled], np.empty_like(hashes)
         values = np.zeros((len(texts), self.n_hashes), SIGNATURE_VALUE)
         for no, factor in enumerate(factors):
-            values[filled, no] = np.minimum.reduceat(np.multiply(hashes, factor, permuted), firsts) >> 1
-        return counts, pack(values.ravel(), np.arange(len(texts) + 1) * self.n_hashes)
+            np.multiply(hashes, factor, out=permuted)
+            values[filled, no] = np.minimum.reduceat(permuted, firsts) >> 1
+        return shingles.counts, pack(values.ravel(), np.arange(len(texts) + 1) * self.n_hashes)
+
+    def plausible(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The pairs of a ``left`` and a ``right`` row that survive pruning, as two rows of numbers.
 
-    def plausible(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The pairs, as two rows of row numbers, that survive the comparison of their signatures."""
-        matches = np.zeros(pairs.shape[1], np.int32)
+        A row takes no further part once all its pairs have been dropped.
+        """
+        matches = np.zeros((len(left), len(right)), np.uint16)
+        alive = np.ones(matches.shape, bool)
         for span, least in self._stages:
-            values = signatures[:, span]
-            matches += (values.take(pairs[0], 0) == values.take(pairs[1], 0)).sum(1, np.int32)
-            pairs, matches = pairs[:, matches >= least], matches[matches >= least]
-        return pairs
+            values = signatures[:, span].T
+            agree = values.take(left, 1)[:, :, None] == values.take(right, 1)[:, None, :]
+            matches += agree.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(self.step))
+            alive &= matches >= least
+            rows, columns = alive.any(axis=1), alive.any(axis=0)
+            if not (rows.all() and columns.all()):
+                left, right = left[rows], right[columns]
+                matches, alive = matches[rows][:, columns], alive[rows][:, columns]
+        rows, columns = np.nonzero(alive)
+        return np.array([left[rows], right[columns]])
 
     def linked(self, texts: pa.Array, pairs: np.ndarray) -> np.ndarray:
         """The pairs that reach the threshold, by the words of their shingles and not by hashes."""
-        words = split_words(pc.utf8_lower(texts))
-        windows, starts, counts = self._windows(words, words.values.dictionary_encode().indices.to_numpy() + 1)
-        spelled = pack(windows[starts].ravel(), np.arange(len(starts) + 1) * self.shingle_words)
-        numbers = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
-        held = np.sort(np.repeat(np.arange(len(texts)), counts) << 32 | numbers)
-        owners, shingles = np.divmod(held[np.diff(held, prepend=-1) > 0], 2**32)
+        owners, shingles, _ = Shingles(texts, self.shingle_words).sets()
         sizes = np.bincount(owners, minlength=len(texts))
 
         # A bit for each shingle that several texts have; no other can be in an intersection.
         is_shared = np.bincount(shingles) > 1
-        owners, bits = owners[is_shared[shingles]], offsets_of(is_shared)[shingles[is_shared[shingles]]]
+        owners, shingles = owners[is_shared[shingles]], shingles[is_shared[shingles]]
+        words, bits = np.divmod(offsets_of(is_shared)[shingles], 64)
         sets = np.zeros((len(texts), is_shared.sum() // 64 + 1), np.uint64)
-        np.bitwise_or.at(sets, (owners, bits >> 6), 1 << (bits & 63).astype(np.uint64))
+        np.bitwise_or.at(sets, (owners, words), 1 << bits.astype(np.uint64))
+
         parts = np.array_split(pairs, pairs.shape[1] * sets.shape[1] // _CELLS_AT_ONCE + 1, axis=1)
-        common = np.concatenate([np.bitwise_count(sets[a] & sets[b]).sum(1, np.int64) for a, b in parts])
-        return pairs[:, common / (sizes[pairs].sum(0) - common) >= self.threshold]
-
-    def _windows(self, words: pa.ListArray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All windows over the words' values, those that are shingles, and how many each text has."""
-        n_words = np.diff(words.offsets.to_numpy()).astype(np.int64)
-        counts = np.where(n_words > 0, np.maximum(n_words - self.shingle_words + 1, 1), 0)
-        # Zeros between the texts fill up the one shingle of a short text.
-        firsts = offsets_of(n_words + self.shingle_words)
-        padded = np.zeros(firsts[-1], values.dtype)
-        padded[_ranges(firsts[:-1], n_words)] = values
-        return sliding_window_view(padded, self.shingle_words), _ranges(firsts[:-1], counts), counts
+        common = [np.bitwise_count(sets[a] & sets[b]).sum(axis=1, dtype=int) for a, b in parts]
+        common = np.concatenate(common)
+        return pairs[:, common / (sizes[pairs].sum(axis=0) - common) >= self.threshold]
+
+    def core(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        """A digest of the shingles that most of the texts have, and the texts close to that set.
+
+        Jaccard distance is a metric. So all texts within half the allowed distance of the same set,
+        here or elsewhere, are certain to be linked with each other.
+        """
+        found = Shingles(texts, self.shingle_words)
+        owners, shingles, word_nos = found.sets()
+        is_usual = 2 * np.bincount(shingles) > len(texts)
+        common = np.bincount(owners[is_usual[shingles]], minlength=len(texts))
+        similarities = common / (np.bincount(owners) + is_usual.sum() - common)
+
+        spelled = (found.words.take(nth_words) for nth_words in word_nos[is_usual].T)
+        listed = "\n".join(sorted(pc.binary_join_element_wise(*spelled, " ").tolist()))
+        close = np.flatnonzero(similarities >= (1 + self.threshold) / 2)
+        return hashlib.sha256(listed.encode()).digest()[:16], close
+
+
+class Shingles:
+    """The runs of ``size`` words in some texts. ``counts`` has their number per text."""
+
+    def __init__(self, texts: pa.Array, size: int) -> None:
+        word_lists = split_words(pc.utf8_lower(texts))
+        coded = word_lists.values.dictionary_encode()
+        n_words = np.diff(word_lists.offsets.to_numpy()).astype(np.int64)
+        self.counts = np.where(n_words > 0, np.maximum(n_words - size + 1, 1), 0)
+
+        # Empty words between the texts fill up the one shingle of a short text.
+        self.words = pa.concat_arrays([pa.array([""]), coded.dictionary])
+        firsts = offsets_of(n_words + size)
+        self._word_nos = np.zeros(firsts[-1], np.int32)
+        self._word_nos[_ranges(firsts[:-1], n_words)] = coded.indices.to_numpy() + 1
+        self._starts, self._size = _ranges(firsts[:-1], self.counts), size
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every shingle, text by text."""
+        windows = sliding_window_view(hash_words(self.words)[self._word_nos], self._size)
+        hashes = np.zeros(len(windows), np.uint64)
+        for nth_words in windows.T:
+            hashes = hashes * 0x9E3779B97F4A7C15 + nth_words
+        return _scrambled(hashes[self._starts])
+
+    def sets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text and shingle that it has, once and by number, and the words of each shingle."""
+        windows = sliding_window_view(self._word_nos, self._size)[self._starts]
+        coded = pack(windows.ravel(), np.arange(len(windows) + 1) * self._size).dictionary_encode()
+        owners = np.repeat(np.arange(len(self.counts)), self.counts)
+        held = np.sort(owners << 32 | coded.indices.to_numpy())
+        word_nos = unpack(coded.dictionary, np.int32)[0].reshape(-1, self._size)
+        return *np.divmod(held[np.diff(held, prepend=-1) > 0], 2**32), word_nos
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
 
 
 def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
