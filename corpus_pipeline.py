@@ -6,7 +6,6 @@ empty texts, ties and repeated rows; an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabforest.llm.jaccard_join import JaccardJoin
 from tabforest.llm.language_id import fit_language_model
@@ -34,8 +33,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def put_in_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and bring ``n_chars`` up to date. No document is dropped."""
-    replaced = replace_personal_data(docs, surrogate_key(spark))
-    return replaced.withColumn("n_chars", F.length("text").cast("long"))
+    return replace_personal_data(docs, surrogate_key(spark), length_col="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

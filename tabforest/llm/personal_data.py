@@ -251,11 +251,12 @@ PATTERN_KINDS = (
     ),
 )
 
+_WORD_START = r"(?=\p{Lu})(?<!\p{L})"
 _NAME_WORD = r"(?:\p{Lu}['’]|\p{Lu}\p{Ll}{1,30}-?)?\p{Lu}\p{Ll}{1,30}(?!\p{L})"
 _GIVEN_NAME = f"(?:{'|'.join(chain(*GIVEN_NAMES.values()))}) "
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _PERSON = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN_NAME}{_NAME_WORD}))"
+    rf"{_WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN_NAME}{_NAME_WORD}))"
     rf"((?:{_GIVEN_NAME}){{0,2}}{_NAME_WORD}(?: {_NAME_WORD})?)"
 )
 NAME = Kind("name", _NAME_WORD, ANY_CASE, _keeping_end("|".join(GENDERED_ENDINGS)))
@@ -283,7 +284,7 @@ def mentions(text: Column) -> Column:
     patterned = f"(?<![A-Za-z0-9])(?:{choices})(?![A-Za-z0-9])"
 
     def pattern_with(names: Column) -> Column:
-        also = F.concat(F.lit(rf"{patterned}|(?<!\p{{L}})(?:"), names, F.lit(r")(?!\p{L})"))
+        also = F.concat(F.lit(f"{patterned}|{_WORD_START}(?:"), names, F.lit(r")(?!\p{L})"))
         return F.when(names == "", patterned).otherwise(also)
 
     def found_by(pattern: Column) -> Column:

@@ -27,9 +27,19 @@ from tabforest.sources.scratch import materialize
 ATTEMPTS_IN_FORMAT = 8
 
 
-def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """The same rows and columns, with surrogates in the texts. See :func:`with_surrogates`."""
-    return _edited(docs, key, text_col).select("row.*")
+def replace_personal_data(
+    docs: DataFrame, key: str, text_col: str = "text", length_col: str | None = None
+) -> DataFrame:
+    """The same rows and columns, with surrogates in the texts. See :func:`with_surrogates`.
+
+    If the table has ``length_col``, that gets the new length of each text that was edited.
+    """
+    row = F.col("row")
+    if length_col in docs.columns:
+        length = F.length(row[text_col]).cast(docs.schema[length_col].dataType)
+        length = F.when(F.size("spans") > 0, length).otherwise(row[length_col])
+        row = row.withField(quoted(length_col), length)
+    return _edited(docs, key, text_col).select(row.alias("row")).select("row.*")
 
 
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
