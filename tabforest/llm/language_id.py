@@ -63,10 +63,11 @@ class LanguageModel:
         guess = self._guess(docs.sparkSession, whole_text(text_col))
         return spread(docs).withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
 
-    def filter(self, docs: DataFrame, min_score: float = 0.65, text_col: str = "text") -> DataFrame:
+    def filter(self, docs: DataFrame, min_score: float = 0.25, text_col: str = "text") -> DataFrame:
         """The rows, unchanged, whose language is determined with a score of ``min_score`` or more.
 
-        A model that knows no language has no grounds to reject, and keeps all rows.
+        The default keeps a text that mixes two or three known languages, and drops one in none. A
+        model that knows no language has no grounds to reject, and keeps all rows.
         """
         if not self.languages:
             return docs
