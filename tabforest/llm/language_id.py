@@ -20,6 +20,7 @@ from tabforest.llm.columns import column, whole_text
 from tabforest.llm.lattice import Lattice, PieceTrie
 from tabforest.llm.token_counts import piece_scores
 from tabforest.llm.workers import (
+    SLICE_BYTES,
     PerWorker,
     WordMemo,
     byte_lengths,
@@ -187,7 +188,7 @@ class TextScorer:
         self._trie = PieceTrie(pieces)
         self._memo = WordMemo(self._score_words)
         # Each word of a slice has a number for each language.
-        self.slice_bytes = 2**24 // max(self._width, 4)
+        self.slice_bytes = SLICE_BYTES * 8 // max(self._width, 8)
 
     def guess(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``lang`` and ``score``."""
@@ -202,10 +203,11 @@ class TextScorer:
     def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Per text, which must have a word, and language: the mean over its words."""
         by_word = self._memo(split_words(texts))
-        values, offsets = unpack(by_word.values, np.float64)[0], by_word.offsets.to_numpy()
+        values, offsets = unpack(by_word.values, np.float32)[0], by_word.offsets.to_numpy()
         return sum_runs(values.reshape(-1, self._width), offsets) / np.diff(offsets)[:, None]
 
     def _score_words(self, words: pa.Array) -> pa.BinaryArray:
         parts = slices(byte_lengths(words), _LATTICE_CELLS // self._width)
         scores = [_lattice(self._trie, words[p]).log_likelihoods(self._log_probs) for p in parts]
-        return pack(np.concatenate(scores).ravel(), np.arange(len(words) + 1) * self._width)
+        values = np.concatenate(scores, dtype=np.float32)
+        return pack(values.ravel(), np.arange(len(words) + 1) * self._width)

@@ -1,6 +1,7 @@
 """Helpers for Python tasks: bounded slices of Arrow batches, words, and state kept per worker."""
 
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2**21
 
 # Token ids travel as binary values of little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -94,12 +95,35 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
 
 
+class _Shelf:
+    """Binary values in buffers that grow in place. Row 0 is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + 4 * len(self._offsets)
+
+    def add(self, values: pa.Array) -> np.ndarray:
+        """Append values, and return their rows."""
+        data, offsets = unpack(values, np.uint8)
+        rows = len(self._offsets) - 1 + np.arange(len(values))
+        self._offsets.frombytes((len(self._data) + offsets[1:]).astype(np.int32).tobytes())
+        self._data += data.data
+        return rows
+
+    def take(self, rows: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._offsets) - 1, buffers).take(rows)
+
+
 class WordMemo:
     """A function from words to binary values that computes a word only if it has not just met it.
 
-    Most words of a corpus are repeats. Known words sit in Arrow arrays behind a direct-mapped hash
+    Most words of a corpus are repeats. Known words sit in flat buffers behind a direct-mapped hash
     table, in a fraction of a dictionary's memory, and are forgotten once they fill ``max_bytes``.
-    A hit is confirmed by comparing the words, so results are exact.
+    A hit is confirmed by comparing the words, so results are exact. No word may be empty.
     """
 
     _SLOTS = 2**23
@@ -110,21 +134,21 @@ class WordMemo:
 
     def _forget(self) -> None:
         self._row_of_slot = np.zeros(self._SLOTS, np.int32)
-        self._words, self._values = pa.nulls(1, pa.string()), pa.array([b""], pa.binary())
+        self._words, self._values = _Shelf(), _Shelf()
 
     def __call__(self, word_lists: pa.ListArray) -> pa.ListArray:
         """The lists, with each word's value in its place."""
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
             self._forget()
+        pa.default_memory_pool().release_unused()
         coded = word_lists.values.dictionary_encode()
         slots = hash_words(coded.dictionary) % self._SLOTS
         rows = self._row_of_slot[slots]
-        differs = pc.not_equal(self._words.take(rows), coded.dictionary).fill_null(True)
-        if len(new := np.flatnonzero(differs.to_numpy(zero_copy_only=False))):
+        differs = pc.not_equal(self._words.take(rows), coded.dictionary.cast(pa.binary()))
+        if len(new := pc.indices_nonzero(differs).to_numpy()):
             words = coded.dictionary.take(new)
-            self._values = pa.concat_arrays([self._values, self._compute(words)])
-            rows[new] = self._row_of_slot[slots[new]] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, words])
+            self._values.add(self._compute(words))
+            rows[new] = self._row_of_slot[slots[new]] = self._words.add(words)
         values = self._values.take(rows).take(coded.indices)
         return pa.ListArray.from_arrays(word_lists.offsets, values)
 
