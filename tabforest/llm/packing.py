@@ -16,6 +16,7 @@ def pack_documents(
     sequence_length: int = SEQUENCE_LENGTH,
     id_col: str = "doc_id",
     text_col: str = "text",
+    by_id: bool = False,
 ) -> DataFrame:
     """One boundary record for each piece of a document that falls into one sequence.
 
@@ -23,14 +24,17 @@ def pack_documents(
     lies at ``offset`` in ``sequence_id``, and carries its ``token_ids`` and their ``ids_crc32``.
     Every id is in exactly one piece, and every sequence but the last is full.
 
-    Documents follow each other as the table stores them, so no id is shuffled: see
-    :func:`token_stream` for the offsets. A null or empty text is just ``end_id``, a long one spans
-    many sequences, and repeated rows are each packed. A null id is carried along, other columns are
-    ignored, and an empty table has no pieces.
+    Documents follow each other as Spark reads them, so nothing is shuffled. ``by_id`` sorts them
+    first, which makes the sequences independent of the table's partitions. See :func:`token_stream`
+    for the offsets.
+
+    A null or empty text is just ``end_id``, a long one spans many sequences, and repeated rows are
+    each packed. A null id is carried along, other columns are ignored, and an empty table has no
+    pieces.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    stream = token_stream(docs, tokenizer_path, end_id, id_col, text_col)
+    stream = token_stream(docs, tokenizer_path, end_id, id_col, text_col, by_id)
     touched = F.sequence(
         F.expr(f"start DIV {sequence_length:d}"),
         F.expr(f"(start + n_tokens - 1) DIV {sequence_length:d}"),

@@ -17,9 +17,9 @@ from tabforest.llm.quality import judge_quality
 from tabforest.llm.surrogates import with_surrogates
 from tabforest.llm.token_counts import with_token_counts
 from tabforest.llm.token_files import read_token_files, write_token_files
-from tabforest.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, judge_urls
+from tabforest.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from tabforest.sources.scratch import scratch_folder
-from tabforest.sources.tables import read_table, small_table
+from tabforest.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -48,8 +48,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of the ``URL_RULES``."""
-    rules = small_table(spark, URL_RULES, RULE_COLUMNS)
-    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

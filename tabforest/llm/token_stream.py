@@ -86,7 +86,7 @@ def token_stream(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``start``, ``n_tokens`` and ``token_ids``, which end with ``end_id``.
 
-    ``start`` counts the ids of all rows before this one, in the order in which the table is stored.
+    ``start`` counts the ids of all rows before this one, in the order of the table's partitions.
     With ``by_id`` it is the order of ascending ids instead, which costs a shuffle; null ids come
     first, and equal ids go by a hash of their texts.
 

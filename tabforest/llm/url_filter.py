@@ -1,6 +1,9 @@
 """Allow and block rules for URLs, decided by Bloom filter cascades instead of joins."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforest.llm.bloom_cascade import BloomCascade
@@ -9,21 +12,28 @@ from tabforest.operators.projections import with_computed_once
 from tabforest.sources.scratch import materialize, short_lived_scratch
 
 ALLOW, BLOCK = "allow", "block"
-RULE_COLUMNS = "host string, path string, verdict string"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """Rules that are in memory, as a table of ``host``, ``path`` and ``verdict``."""
+    listed = F.from_json(F.lit(json.dumps(list(rules))), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("rule"))
+    return rows.selectExpr("rule[0] AS host", "rule[1] AS path", "rule[2] AS verdict")
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = ALLOW
 ) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that decides each URL, and its ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and
-    the path runs from there to ``?`` or ``#``. A rule (``RULE_COLUMNS``) fits its host and all
-    subdomains if the path starts with the rule's. The longest rule wins, and of two equally long
-    the one with the longer host. Without a fitting rule, ``rule`` is null and ``default`` holds.
+    the path runs from there to ``?`` or ``#``. A rule has a ``host``, a ``path`` and a ``verdict``.
+    It fits its host and all subdomains if the path starts with the rule's. The longest rule wins,
+    and of two equally long the one with the longer host. Without a fitting rule, ``rule`` is null
+    and ``default`` holds.
 
     A URL's keys are the rules that could fit it: endings of its host with beginnings of its path.
     One cascade, built over the keys of all pages, tells exactly which keys are rules, and a second

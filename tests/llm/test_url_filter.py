@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabforest.llm import bloom_cascade
 from tabforest.llm.bloom_cascade import BloomCascade
 from tabforest.llm.queries import URL_RULES
-from tabforest.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, judge_urls
+from tabforest.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from tabforest.sources.tables import small_table
 from tests.duck import assert_same_rows
 from tests.llm import made_up
@@ -33,8 +33,7 @@ WORKED = [
 
 def judged(spark, urls, rules, **options):
     pages = small_table(spark, [(url,) for url in urls], "url string")
-    rules = small_table(spark, rules, RULE_COLUMNS)
-    return judge_urls(made_up.with_clashing_columns(pages), rules, **options)
+    return judge_urls(made_up.with_clashing_columns(pages), rule_table(spark, rules), **options)
 
 
 def test_urls_worked_by_hand(spark):
