@@ -38,7 +38,7 @@ from tabforest.sources.scratch import materialize, short_lived_scratch
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
-_SMOOTHING = 0.05
+_UNIFORM_SHARE = 0.01
 _LATTICE_CELLS = 2**18
 
 
@@ -123,7 +123,8 @@ def fit_language_model(
 
 
 def _log_probs(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts + _SMOOTHING
+    """Every language keeps the same share for unseen pieces, however much text it had."""
+    smoothed = counts / np.maximum(counts.sum(axis=0), 1) + _UNIFORM_SHARE / len(counts)
     return np.log(smoothed / smoothed.sum(axis=0))
 
 
