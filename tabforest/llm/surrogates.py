@@ -19,7 +19,7 @@ from tabforest.functions.sql_text import quoted
 from tabforest.llm import personal_data
 from tabforest.llm.columns import fingerprint, let, whole_text
 from tabforest.llm.personal_data import NAME
-from tabforest.operators.joins import lookup
+from tabforest.operators import joins
 from tabforest.operators.parallelism import spread
 from tabforest.operators.projections import with_computed_once
 from tabforest.sources.scratch import materialize
@@ -64,12 +64,16 @@ def _edited(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     """Each ``row`` with its new text, and its ``spans``."""
     if not key:
         raise ValueError("surrogates need a key")
-    found = _mentions(docs, text_col)
+    listed = _mentions(docs, text_col)
+    found = listed.where("kind IS NOT NULL")
     surrogates = _surrogates(found, hashlib.sha256(key.encode()).digest())
-    edits = materialize(_edits(lookup(found, surrogates, "entity", "count")))
+    edits = _edits(joins.lookup(found, surrogates, "entity", "count"))
+    # A text with very many copies is listed even without an edit, so that the join spreads it.
+    hot = listed.where(_is_hot()).select("key", "copies").distinct()
+    edits = materialize(edits.join(hot, ["key", "copies"], "full"))
 
     rows = docs.select(F.struct("*").alias("row"), fingerprint(whole_text(text_col)).alias("key"))
-    joined = lookup(rows, edits, "key", "copies", "left", row_size=F.size("edits"))
+    joined = joins.lookup(rows, edits, "key", "copies", "left", row_size=F.size("edits"))
     original = F.col("row")[text_col].cast("string")
     spliced = _spliced(F.make_valid_utf8(original), F.col("edits"))
     text = F.when(F.col("edits").isNull(), original).otherwise(spliced)
@@ -79,13 +83,23 @@ def _edited(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     )
 
 
+def _is_hot() -> Column:
+    return F.col("copies") > joins.ROWS_PER_SALT
+
+
 def _mentions(docs: DataFrame, text_col: str) -> DataFrame:
-    """A row for each mention in each distinct text: where it ends, and the text's ``key``."""
+    """A row for each mention in each distinct text: where it ends, and the text's ``key``.
+
+    A hot text may also have rows with a null ``kind``, and has at least one row.
+    """
     texts = spread(docs).select(whole_text(text_col).alias("text"))
     searched = with_computed_once(texts, "found", let(F.col("text"), personal_data.mentions))
-    keyed = searched.where("found IS NOT NULL").withColumn("key", fingerprint(F.col("text")))
-    distinct = keyed.groupBy("key", "found").agg(F.count("*").alias("copies"))
-    exploded = distinct.select("key", "copies", F.posexplode("found").alias("no", "found"))
+    exploded = (
+        searched.groupBy(fingerprint(F.col("text")).alias("key"), "found")
+        .agg(F.count("*").alias("copies"))
+        .where(F.isnotnull("found") | _is_hot())
+        .select("key", "copies", F.posexplode_outer("found").alias("no", "found"))
+    )
     kind, mention = F.col("found.kind"), F.col("found.mention")
     so_far = Window.partitionBy("key").orderBy("no")
     placed = exploded.select(
@@ -97,7 +111,7 @@ def _mentions(docs: DataFrame, text_col: str) -> DataFrame:
         F.sum(F.col("found.gap_bytes") + F.octet_length(mention)).over(so_far).alias("end_byte"),
         F.struct(kind, personal_data.entity_of(kind, mention).alias("value")).alias("entity"),
     )
-    return materialize(placed.where("kind IS NOT NULL"))
+    return materialize(placed.where(F.isnotnull("kind") | _is_hot()))
 
 
 def keyed_hash(key: bytes, message: Column) -> Column:

@@ -125,9 +125,9 @@ def test_the_key_decides(spark, results):
     assert digest == hmac.digest(b"key", "é".encode(), "sha256").hex()
 
 
-def test_odd_rows_and_a_long_text_full_of_mentions(spark):
+def test_odd_rows_and_a_long_text_full_of_mentions(spark, large_scale_joins):
     long_text = " é ".join(f"user{no % 2_000}@example.org" for no in range(4_000))
-    rows = [*made_up.odd_rows(), (None, long_text), (None, long_text)]
+    rows = [*made_up.odd_rows(), *[(7, "a hot text")] * 9, (None, long_text), (None, long_text)]
     docs = made_up.with_clashing_columns(made_up.documents(spark, rows))
     result = replace_personal_data(docs, KEY)
     assert result.dtypes == docs.dtypes
