@@ -71,7 +71,8 @@ class JaccardJoin:
         A class is a connected component of the links, and is named by its least id. ``n_links``
         counts the other rows that reach the threshold, of which ``n_copies`` have the same text.
         """
-        return lookup(self._signed, self._grouped(), "key", "copies", "left").select(
+        grouped = materialize(self._grouped())
+        return lookup(self._signed, grouped, "key", "copies", "left").select(
             "doc_id",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce(F.col("copies") - 1 + F.col("links"), F.lit(0)).alias("n_links"),
@@ -80,10 +81,20 @@ class JaccardJoin:
 
     def representatives(self) -> DataFrame:
         """The row with the least id of each class, with all its columns whatever their names."""
-        rows = lookup(self._docs.drop("text"), self._grouped(), "key", "copies", "left")
-        leading = rows.where(F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id")))
-        alone = rows.where(F.col("leads").isNull())
-        return alone.select("row.*").union(leading.dropDuplicates(["key"]).select("row.*"))
+        twins = self._signed.groupBy("key", "doc_id").count().where("count > 1")
+        twins = twins.selectExpr("key", "true AS repeated").distinct()
+        grouped = materialize(self._grouped().join(twins, "key", "left"))
+        docs = self._docs.drop("text")
+        is_head = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+        stays = F.isnull("leads") | (is_head & F.isnull("repeated"))
+        kept = lookup(docs, grouped, "key", "copies", "left").where(stays).select("row.*")
+
+        # Only a row that is repeated with its id has to meet its copies.
+        repeated = grouped.where("leads AND repeated")
+        if repeated.isEmpty():
+            return kept
+        heads = lookup(docs, repeated, "key", "copies").where(is_head)
+        return kept.union(heads.dropDuplicates(["key"]).select("row.*"))
 
     def pairs(self) -> DataFrame:
         """Every link between two different texts, as the least ids ``doc_a`` and ``doc_b`` of each.
@@ -170,14 +181,12 @@ class JaccardJoin:
 
         head = F.min(F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "key"))
         heads = members.groupBy("root").agg(head.alias("head"), F.count("*").alias("size"))
-        return materialize(
-            lookup(members, materialize(heads), "root", "size").select(
-                "key",
-                "copies",
-                "links",
-                F.col("head.first_id").alias("class_id"),
-                (F.col("head.key") == F.col("key")).alias("leads"),
-            )
+        return lookup(members, materialize(heads), "root", "size").select(
+            "key",
+            "copies",
+            "links",
+            F.col("head.first_id").alias("class_id"),
+            (F.col("head.key") == F.col("key")).alias("leads"),
         )
 
 
