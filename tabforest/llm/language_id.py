@@ -34,6 +34,7 @@ from tabforest.llm.workers import (
 )
 from tabforest.operators.parallelism import spread
 from tabforest.sources.scratch import materialize, short_lived_scratch
+from tabforest.sources.tables import StoredTable
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -50,6 +51,22 @@ class LanguageModel:
     pieces: Sequence[bytes]
     log_probs: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table with a row per piece, in place of any earlier one."""
+        by_language = (list(zip(self.languages, row)) for row in self.log_probs.tolist())
+        log_probs = pa.array(by_language, pa.map_(pa.string(), pa.float64()))
+        table = pa.table({"piece": self.pieces, "log_probs": log_probs})
+        StoredTable(spark, path).replace(spark.createDataFrame(table))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`save` stored."""
+        table = StoredTable(spark, path).read().toArrow().sort_by("piece")
+        cells = table["log_probs"].combine_chunks()
+        languages = [name for name, _ in cells[0].as_py()]
+        log_probs = cells.items.to_numpy().reshape(len(table), len(languages))
+        return cls(languages, table["piece"].to_pylist(), log_probs)
+
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add or replace ``lang_pred`` and ``score``, from each whole text and nothing else.
 
