@@ -206,7 +206,7 @@ PATTERN_KINDS = (
     ),
     Kind(
         "secret",
-        r"""[^\s"']{5,4096}[A-Za-z0-9=!#$%*]""",
+        r"""(?=[^\s"']{0,64}\w\w)[^\s"']{5,4096}[A-Za-z0-9=!#$%*]""",
         VERBATIM,
         _secret,
         lead=r"""(?i:password|passwd|pwd|secret|token|(?:api|access)[_-]?key)["']? ?"""

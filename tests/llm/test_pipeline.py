@@ -26,6 +26,7 @@ COPIES = [CLEAN[0], (80, *CLEAN[1][1:]), (81, f"{CLEAN[2][1]} and more", "en", "
 def test_each_stage_acts_on_what_the_last_one_kept(spark, library_ids):
     rows = [*COPIES, *IN_NO_LANGUAGE, *POOR, *ODD_BUT_SOUND, *CLEAN]
     docs = made_up.documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = docs.selectExpr("*", "map('id', doc_id) AS tags", "array(struct(lang)) AS nested")
     docs = given = made_up.with_clashing_columns(docs)
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), dropped in zip(filters, (POOR, IN_NO_LANGUAGE, COPIES, []), strict=True):

@@ -5,6 +5,7 @@ All names, addresses, numbers and credentials here are made up for the tests.
 
 import hmac
 import ipaddress
+import random
 import re
 
 import pytest
@@ -39,7 +40,7 @@ CASES = [
 CLEAN = [
     "Apache License, Version 2.0. On 2024-05-17 at 12:30:45 we sold 1,234,567 units, or 3.14159%.",
     "Release 1.2.3.4.5 of the secret: everything about New York. Maria went home. 999.1.1.1",
-    "Order 4111111111111112, part DE88370400440532013000.",
+    "Order 4111111111111112, part DE88370400440532013000, password=********",
 ]
 PEOPLE = [
     "Maria Lopez met Mr. John O'Neil. Later Lopez saw Maria, not Lopezville.",
@@ -117,6 +118,18 @@ def test_a_crowded_format_stays_distinct(spark, monkeypatch, large_scale_joins):
     assert min(map(len, found)) == 2 < max(map(len, found))
 
 
+def test_in_any_jumble_the_spans_tell_exactly_what_changed(spark):
+    draw = random.Random(7)
+    parts = [*(part for case in CASES for part in case[:3]), *" ".join(PEOPLE).split()]
+    parts += [*" " * 20, *"+-.:=@'\"\nİß0", "token=******", "Dr. "]
+    texts = ["".join(draw.choices(parts, k=30)) for _ in range(400)]
+    for text, row in zip(texts, replaced(spark, texts)):
+        for _, start, length, surrogate in reversed(row.spans):
+            assert surrogate != text[start : start + length]
+            text = text[:start] + surrogate + text[start + length :]
+        assert row.text == text
+
+
 def test_the_key_decides(spark, results):
     text = "".join(CASES[0][:3])
     assert replaced(spark, [text])[0].text == results[text].text
