@@ -21,7 +21,6 @@ from tabforest.llm import quantile_sketch
 from tabforest.llm.columns import column, let, whole_text
 from tabforest.operators.joins import lookup
 from tabforest.operators.parallelism import spread
-from tabforest.operators.projections import with_computed_once
 from tabforest.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -83,7 +82,7 @@ def judge_quality(
     The texts are read once. Other columns of the input are ignored.
     """
     doc_id = column(id_col).alias("doc_id")
-    measured = materialize(_measured(docs, doc_id, text_col, lang_col, source_col))
+    measured = _measured(docs, doc_id, text_col, lang_col, source_col)
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return _with_verdicts(measured, policy).select(
         "doc_id", *(f"counts.{name}" for name in shown), "base_failed", "kept", "failed_rules"
@@ -99,7 +98,7 @@ def filter_quality(
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns whatever their names.
 
-    The texts are measured twice, for the sketches and for the verdicts, rather than stored again.
+    The rows are stored with their counts, which costs far less than measuring the texts again.
     """
     measured = _measured(docs, F.struct("*").alias("row"), text_col, lang_col, source_col)
     return _with_verdicts(measured, policy).where("kept").select("row.*")
@@ -161,8 +160,8 @@ def _measured(
         column(lang_col).cast("string").alias("lang"),
         column(source_col).cast("string").alias("source"),
     )
-    rows = spread(docs).select(carried, group.alias("group"), whole_text(text_col).alias("counts"))
-    return with_computed_once(rows, "counts", text_counts(F.col("counts")))
+    counts = text_counts(whole_text(text_col))
+    return materialize(spread(docs).select(carried, group.alias("group"), counts.alias("counts")))
 
 
 def _fences(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
