@@ -5,11 +5,14 @@ last return the columns that they were given. The operators' docstrings tell wha
 empty texts, ties and repeated rows; an empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforest.llm.jaccard_join import JaccardJoin
 from tabforest.llm.language_id import fit_language_model
-from tabforest.llm.packing import pack_documents
+from tabforest.llm.packing import assemble_sequences, pack_documents
 from tabforest.llm.quality import filter_quality
 from tabforest.llm.queries import END_ID, PIECE_VOCABULARY, WORD_TOKENIZER, documents, surrogate_key
 from tabforest.llm.surrogates import replace_personal_data
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write a folder's documents as training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    pieces = run(SparkSession.builder.getOrCreate(), options.data)
+    assemble_sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -47,4 +47,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, library_ids):
 @pytest.mark.parametrize("rows, kept", [([], set()), ([*CLEAN[:4], *POOR, *COPIES], {0, 1, 2, 3})])
 def test_running_on_a_folder(spark, tmp_path, rows, kept):
     made_up.documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
-    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept
+    corpus_pipeline.main([f"--data={tmp_path}", f"--output={tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert {piece.doc_id for row in sequences for piece in row.boundaries} == kept
