@@ -3,6 +3,8 @@
 PySpark has no API for these, so this is the one module that reaches into the JVM.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,12 +44,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, if it exists, without those that start with ``_`` or ``.``."""
+    """The names in a folder, if it exists, without those that Spark's readers take as hidden."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
     names = (found.getPath().getName() for found in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not re.fullmatch(r"\..*|_[^=]*", name))
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
