@@ -149,7 +149,7 @@ class JaccardJoin:
             pairs = _plausible_pairs(tile, similarity)
             return pa.table(report(tile, similarity.linked(tile["text"].combine_chunks(), pairs)))
 
-        blocks = tiles.with_blocks(homes, self._block_weight).select("node", "block", "core")
+        blocks = tiles.with_blocks(homes, self._block_weight)
         members = tiles.tile_members(self._entries, blocks).join(self._nodes.hint("merge"), "node")
         screened = materialize(members.groupBy(*_TILE).applyInArrow(screen, members.schema))
         return self._with_texts(screened).groupBy(*_TILE).applyInArrow(verify, schema)

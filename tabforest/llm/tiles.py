@@ -6,7 +6,7 @@ form a *tile*, and so does each block with itself. Every candidate pair thus lie
 tile, and a hot bucket is spread over many.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforest.llm.minhash import SIGNATURE_VALUE, Similarity
@@ -40,30 +40,49 @@ def homes_of(entries: DataFrame) -> DataFrame:
 
 
 def with_blocks(homes: DataFrame, block_weight: int) -> DataFrame:
-    """Add each node's ``block``."""
+    """Add each node's ``block``, which is one of the ``n_blocks`` of its home."""
     homes = materialize(homes)
     loads = homes.groupBy("home").agg(
         F.count("*").alias("n_nodes"), F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
     )
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-    return lookup(homes, materialize(loads), "home", "n_nodes").select(*homes.columns, block)
+    loaded = lookup(homes, materialize(loads), "home", "n_nodes")
+    return loaded.select(*homes.columns, "n_blocks", block)
 
 
 def tile_members(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each ``node`` and its ``block``, once for every tile of ``low_block`` and ``high_block``.
 
-    Blocks that have the same ``core``, if any, need no comparing and form no tile.
+    Blocks that have the same ``core``, if any, need no comparing and form no tile. A bucket lists a
+    core once, however many blocks it has, so a member's work does not grow with its core's size.
     """
-    placed = materialize(entries.select("node", "bucket").join(blocks, "node"))
+    core = F.when(F.isnotnull("core"), F.struct("core", "home", "n_blocks")).alias("core")
+    placed = entries.select("node", "bucket").join(blocks.select("node", "block", core), "node")
+    placed = materialize(placed)
     meeting = placed.groupBy("bucket").agg(
-        F.count("*").alias("count"), F.collect_set(F.struct("block", "core")).alias("met")
+        F.count("*").alias("count"),
+        F.collect_set(F.when(F.isnull("core"), F.col("block"))).alias("blocks"),
+        F.collect_set("core").alias("cores"),
     )
+    n_listed = F.size("blocks") + F.size("cores")
+    met = F.concat("blocks", F.flatten(F.transform("cores", _blocks_of)))
     visits = (
-        lookup(placed, materialize(meeting), "bucket", "count", row_size=F.size("met"))
-        .withColumn("met", F.expr("filter(met, other -> (other.core = core) IS NOT TRUE).block"))
+        lookup(placed, materialize(meeting), "bucket", "count", row_size=n_listed)
+        .withColumn("cores", F.filter("cores", lambda other: ~other.eqNullSafe(F.col("core"))))
+        .where(n_listed > 0)
         .groupBy("node", "block")
-        .agg(F.explode(F.array_distinct(F.flatten(F.collect_list("met")))).alias("met"))
+        .agg(_united("blocks"), _united("cores"))
+        .select("node", "block", F.explode(met).alias("met"))
     )
     return visits.withColumns(
         {"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")}
     ).drop("met")
+
+
+def _united(name: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
+
+
+def _blocks_of(core: Column) -> Column:
+    numbers = F.sequence(F.lit(0).cast("long"), core["n_blocks"] - 1)
+    return F.transform(numbers, lambda no: F.xxhash64(core["home"], no))
