@@ -1,4 +1,4 @@
-"""Word lists by which names of people are recognised and replaced."""
+"""Word lists by which names of people and streets are recognised and replaced."""
 
 # Common given names by script and gender. Names that are also ordinary words are left out.
 GIVEN_NAMES = {
@@ -22,6 +22,20 @@ GIVEN_NAMES = {
 # Forms of address that are followed by a name.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Phrases that are followed by a name, in any case.
+INTRODUCTIONS = (
+    "her name is, his name is, ich heiße, je m'appelle, me llamo, mein Name ist, mi nombre es, "
+    "my name is, меня зовут"
+).split(", ")
+
+# Small words within the name of a person or street. They stay as they are.
+PARTICLES = "bin da de del den der des di du ibn la le ten van von zu".split()
+
+# Words for a street: after its name, as the end of its name, and before its name. They stay too.
+STREET_LAST_WORDS = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street".split()
+STREET_ENDINGS = "allee gasse platz strasse straße weg".split()
+STREET_FIRST_WORDS = "avenida avenue boulevard calle impasse paseo rue".split()
+
 # Endings that tell a name's gender, and that its surrogate therefore keeps.
 GENDERED_ENDINGS = "a dóttir ová ska ski son ев ева ин ина ов ова ская ский ας ης ος ου".split()
 

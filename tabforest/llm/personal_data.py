@@ -18,7 +18,12 @@ from tabforest.llm.person_names import (
     ACCENTED_VOWELS,
     GENDERED_ENDINGS,
     GIVEN_NAMES,
+    INTRODUCTIONS,
     LETTER_CLASSES,
+    PARTICLES,
+    STREET_ENDINGS,
+    STREET_FIRST_WORDS,
+    STREET_LAST_WORDS,
     TITLES,
 )
 
@@ -26,6 +31,10 @@ _DIGITS, _HEX_DIGITS = "0123456789", "0123456789abcdef"
 _VOWELS = ACCENTED_VOWELS + "".join(vowels for vowels, _ in LETTER_CLASSES.values())
 
 
+def _any_of(*words: str) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
@@ -93,6 +102,24 @@ def _secret(entity: Column, seed: Column) -> Column:
     return F.when(is_hex, _hex_scrambled(entity, seed)).otherwise(scrambled(entity, seed))
 
 
+def _private_key(entity: Column, seed: Column) -> Column:
+    """Line breaks stay, also those that are escaped for JSON."""
+    return F.regexp_replace(scrambled(entity, seed), r"\\[a-z]", r"\\n")
+
+
+def _street_address(entity: Column, seed: Column) -> Column:
+    """Another house number and name for the same type of street."""
+    words = _any_of(*PARTICLES, *STREET_FIRST_WORDS, *STREET_LAST_WORDS).lower()
+    spared = rf"(?:(?<!\p{{L}}){words}|{_any_of(*STREET_ENDINGS)})(?!\p{{L}})"
+
+    def replace(piece: Column, place: Column) -> Column:
+        new = scrambled(piece, F.xxhash64(seed, place))
+        return F.when(F.length(piece) > 1, piece).otherwise(new)
+
+    pieces = F.transform(F.regexp_extract_all(entity, F.lit(f"{spared}|."), 0), replace)
+    return F.regexp_replace(F.array_join(pieces, ""), r"(?<!\d)0", "1")
+
+
 def _phone_or_social(entity: Column, seed: Column) -> Column:
     """A leading 0 stays. Any other becomes 2 to 8, which is valid for both kinds of number."""
     first = F.when(entity.startswith("0"), 0).otherwise(2 + _number(seed, 0, 7))
@@ -166,7 +193,8 @@ def _recased(surrogate: Column, mention: Column) -> Column:
     def replace(character: Column, place: Column) -> Column:
         return _cased_as(F.substring(mention, F.least(place + 1, F.length(mention)), 1), character)
 
-    return _respelled(surrogate, replace)
+    in_capitals = (mention == F.upper(mention)) & (mention != F.lower(mention))
+    return F.when(in_capitals, F.upper(surrogate)).otherwise(_respelled(surrogate, replace))
 
 
 VERBATIM = Spelling(lambda mention: mention, lambda surrogate, _: surrogate)
@@ -177,7 +205,7 @@ SPELLINGS = (VERBATIM, ANY_CASE, GROUPED)
 
 @dataclass(frozen=True)
 class Kind:
-    """Mentions match ``pattern`` right after ``lead``, which stays in the text.
+    """Mentions match ``pattern`` between ``lead`` and ``trail``, which stay in the text.
 
     ``invent`` takes an entity and a seed, and gives a surrogate in the entity's form. A match whose
     entity fails ``is_valid``, such as an order number as long as a card's, is no mention.
@@ -188,12 +216,18 @@ class Kind:
     spelling: Spelling
     invent: Callable[[Column, Column], Column]
     lead: str = ""
+    trail: str = ""
     is_valid: Callable[[Column], Column] = F.isnotnull
 
 
 _LETTER = r"A-Za-zÀ-ɏͰ-ӿ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_NAME_WORD = r"(?:\p{Lu}['’]|\p{Lu}\p{Ll}{1,30}-?)?\p{Lu}\p{Ll}{1,30}(?!\p{L})"
+_PARTICLES = f"(?:{_any_of(*PARTICLES)} ){{0,2}}"
+_NEXT_NAME_WORD = rf"(?:\p{{Lu}}\. ?){{0,3}}{_PARTICLES}{_NAME_WORD}"
+_HOUSE_NUMBER = r"(?!(?:19|20)\d\d\b)\d{1,5}[A-Da-d]?"
+_STREET_THEN_NAME = rf"(?i){_any_of(*STREET_FIRST_WORDS)}(?-i)(?: {_PARTICLES}{_NAME_WORD}){{1,3}}"
 
 # Where several fit at one place, the first counts.
 PATTERN_KINDS = (
@@ -212,12 +246,35 @@ PATTERN_KINDS = (
         lead=r"""(?i:password|passwd|pwd|secret|token|(?:api|access)[_-]?key)["']? ?"""
         r"""(?:= ?["']?|: ?["']|: ?(?=\S{0,64}\d))""",
     ),
+    Kind(
+        "secret",
+        r"(?=[^\s/@]{0,64}[A-Za-z0-9]{2})[^\s/@]{3,256}",
+        VERBATIM,
+        _secret,
+        lead=r"//[^\s:/@]{0,64}:",
+        trail="@",
+    ),
     Kind(
         "access_key",
-        "[A-Za-z0-9]{16,256}",
+        r"(?<![A-Z])(?=[\w-]{0,64}\d)(?=[\w-]{0,64}[A-Za-z0-9]{12})[\w-]{19,256}[A-Za-z0-9]"
+        "|[A-Za-z0-9]{16,256}",
         VERBATIM,
         scrambled,
-        lead="AKIA|ASIA|gh[pousr]_|sk-|sk_live_",
+        lead="AIza|AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|sk-(?:proj-)?|sk_live_|xox[abprs]-",
+    ),
+    Kind(
+        "bearer_token",
+        r"(?=[\w.~+/-]{0,64}\d)[\w.~+/-]{15,4096}\w",
+        VERBATIM,
+        _secret,
+        lead=r"Bearer |(?=eyJ[\w-]{8,1024}+\.eyJ)",
+    ),
+    Kind(
+        "private_key",
+        r"[A-Za-z0-9+/]{40}[A-Za-z0-9+/=\\\r\n]{0,16384}(?<![\r\n])",
+        VERBATIM,
+        _private_key,
+        lead=r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----(?:\s{1,8}|\\n)",
     ),
     Kind(
         "iban",
@@ -240,24 +297,36 @@ PATTERN_KINDS = (
         ANY_CASE,
         _hex_scrambled,
     ),
+    Kind("mac_address", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}", ANY_CASE, _hex_scrambled),
     Kind("social_security", r"\d{3}-\d\d-\d{4}", GROUPED, _phone_or_social),
     Kind(
         "phone",
         r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|(?<=\+\d{1,3}[ .-]?)(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}",
+        r"|(?<=\+\d{1,3}[ .-]?)(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"
+        r"|0[1-9](?:(?:[ .]\d\d){4}|\d \d{4} \d{4}|\d\d \d{3} \d{4}|\d{1,3}[ /]\d{6,8})",
         GROUPED,
         _phone_or_social,
         lead=r"(?:\+(?:\d{1,3}[ .-]|[17]|\d\d))?",
     ),
+    Kind(
+        "street_address",
+        rf"(?=\d){_HOUSE_NUMBER}"
+        rf"(?:(?: {_NAME_WORD}){{1,3}} {_any_of(*STREET_LAST_WORDS)}|,? {_STREET_THEN_NAME})"
+        rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}{_any_of(*STREET_ENDINGS)}|{_STREET_THEN_NAME},?)"
+        f" {_HOUSE_NUMBER}",
+        ANY_CASE,
+        _street_address,
+    ),
 )
 
 _WORD_START = r"(?=\p{Lu})(?<!\p{L})"
-_NAME_WORD = r"(?:\p{Lu}['’]|\p{Lu}\p{Ll}{1,30}-?)?\p{Lu}\p{Ll}{1,30}(?!\p{L})"
-_GIVEN_NAME = f"(?:{'|'.join(chain(*GIVEN_NAMES.values()))}) "
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_GIVEN_NAME = f"{_any_of(*chain(*GIVEN_NAMES.values()))} "
+_TITLE = rf"{_any_of(*TITLES)}\.? "
+_INTRODUCED = rf"(?<=(?<!\p{{L}})(?iu:{_any_of(*INTRODUCTIONS)}) )"
 _PERSON = (
-    rf"{_WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN_NAME}{_NAME_WORD}))"
-    rf"((?:{_GIVEN_NAME}){{0,2}}{_NAME_WORD}(?: {_NAME_WORD})?)"
+    rf"{_WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN_NAME}{_NEXT_NAME_WORD})"
+    rf"|(?<=\p{{Ll}} ){_INTRODUCED})"
+    rf"((?:{_GIVEN_NAME}){{0,2}}{_NEXT_NAME_WORD}(?: (?!{_TITLE}){_NEXT_NAME_WORD})?)"
 )
 NAME = Kind("name", _NAME_WORD, ANY_CASE, _keeping_end("|".join(GENDERED_ENDINGS)))
 KINDS = (*PATTERN_KINDS, NAME)
@@ -275,13 +344,14 @@ def given_name_surrogates(key: bytes) -> dict[str, str]:
 def mentions(text: Column) -> Column:
     """A text's mentions in order: ``kind``, ``mention``, and the size of the gap before each.
 
-    A person is a title or a known given name followed by capitalised words. Each word of the name
-    is then a mention wherever the text has it, so a bare surname further on is found as well.
+    A person is a title, an introduction or a known given name followed by capitalised words, with
+    perhaps initials and particles between them. Each of these words is then a mention wherever the
+    text has it, also in capitals, so a bare surname further on is found as well.
 
     A match that fails its kind's check has a null kind, and a text without a match gives null.
     """
-    choices = "|".join(f"(?:{kind.lead})(?:{kind.pattern})" for kind in PATTERN_KINDS)
-    patterned = f"(?<![A-Za-z0-9])(?:{choices})(?![A-Za-z0-9])"
+    choices = (f"(?:{kind.lead})(?:{kind.pattern})(?={kind.trail})" for kind in PATTERN_KINDS)
+    patterned = f"(?<![A-Za-z0-9]){_any_of(*choices)}(?![A-Za-z0-9])"
 
     def pattern_with(names: Column) -> Column:
         also = F.concat(F.lit(f"{patterned}|{_WORD_START}(?:"), names, F.lit(r")(?!\p{L})"))
@@ -294,10 +364,11 @@ def mentions(text: Column) -> Column:
 
         return let(F.regexp_extract_all(text, pattern, 0), described)
 
-    people = F.regexp_extract_all(text, F.lit(_PERSON), 1)
+    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
+    words = F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0))
     # In falling order, a double name comes before its first half.
-    words = F.sort_array(F.array_distinct(F.split(F.array_join(people, " "), " ")), asc=False)
-    return let(let(F.array_join(words, "|"), pattern_with), found_by)
+    spellings = F.transform(F.sort_array(words, asc=False), lambda w: F.array(w, F.upper(w)))
+    return let(let(F.array_join(F.flatten(spellings), "|"), pattern_with), found_by)
 
 
 def _described(gap: Column, match: Column) -> Column:

@@ -1,8 +1,8 @@
 """Replacing personal data with keyed surrogates that look like the real thing.
 
-E-mail addresses, phone, card, bank account and social security numbers, IP addresses, secrets and
-names are found by :mod:`~tabforest.llm.personal_data`. Each keeps its kind and format, and a name
-its script and gender. Throughout the corpus:
+Names, secrets, e-mail, street and network addresses, and phone, card, bank account and social
+security numbers are found by :mod:`~tabforest.llm.personal_data`. Each keeps its kind and format,
+and a name its script and gender. Throughout the corpus:
 
 - all mentions of an entity get the same surrogate, however they are spelled;
 - different entities get different surrogates;

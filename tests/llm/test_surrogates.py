@@ -18,6 +18,8 @@ from tests.duck import assert_same_rows
 from tests.llm import made_up
 
 KEY = "a key for the tests"
+WEB_TOKEN = "eyJtYWRlIjoxfQ.eyJ1cCI6Mn0.bm90LXNpZ25lZA"
+KEY_START, KEY_LINE, KEY_END = "-----BEGIN PRIVATE KEY-----", "MadeUp+1" * 8, "-----END"
 
 # The text before a mention, the mention, the text after it, its kind, and its surrogate's pattern.
 CASES = [
@@ -36,11 +38,27 @@ CASES = [
     ("password=", "a3e12ff8a0f0", " x", "secret", "[0-9a-f]{12}"),
     ('api_key: "', "Tr0ub4dor$3x", '"', "secret", r"[A-Z][a-z]\d[a-z]{2}\d[a-z]{3}\$\d[a-z]"),
     ("AKIA", "IOSFODNN7EXAMPLE", "", "access_key", "[A-Z0-9]{16}"),
+    ("xoxb-", "1234567-madeupforatest", ".", "access_key", r"\d{7}-[a-z]{14}"),
+    ("postgres://admin:", "hunter2!", "@db.example.com/x", "secret", r"[a-z]{6}\d!"),
+    ("Authorization: Bearer ", WEB_TOKEN, ".", "bearer_token", r"\w{14}\.\w{11}\.\w{14}"),
+    ("cookie (", WEB_TOKEN, ")", "bearer_token", r"\w{14}\.\w{11}\.\w{14}"),
+    (f"{KEY_START}\n", f"{KEY_LINE}\nab==", f"\n{KEY_END}", "private_key", r"\S{64}\n\w\w=="),
+    (rf"{KEY_START}\n", rf"{KEY_LINE}\nab\n", KEY_END, "private_key", r"\S{64}\\n\w\w\\n"),
+    ("MAC ", "00:1A:2B:3C:4D:5E", "", "mac_address", r"[0-9A-F]{2}(:[0-9A-F]{2}){5}"),
+    ("ring ", "020 7946 0123", ".", "phone", r"0\d\d \d{4} \d{4}"),
+    ("au ", "01 99 00 67 89", "", "phone", r"0\d( \d\d){4}"),
+    ("at ", "22 Old Mill Lane", ",", "street_address", r"[1-9]\d [A-Z]\w\w [A-Z]\w{3} Lane"),
+    ("in der ", "Mühlenstraße 7", ".", "street_address", r"[A-Z][a-z]{5}straße [1-9]"),
+    ("au ", "8, rue de la Forêt", " à", "street_address", r"[1-9], rue de la [A-Z][a-z]{4}"),
+    ("en ", "Calle del Río, 14", "", "street_address", r"Calle del [A-Z][aeiou]{2}, [1-9]\d"),
 ]
 CLEAN = [
     "Apache License, Version 2.0. On 2024-05-17 at 12:30:45 we sold 1,234,567 units, or 3.14159%.",
     "Release 1.2.3.4.5 of the secret: everything about New York. Maria went home. 999.1.1.1",
     "Order 4111111111111112, part DE88370400440532013000, password=********",
+    "In 2008 Wall Street lost 1 050 000 000, says http://example.com:8080",
+    "The Bearer misunderstandings of ASIA-PACIFIC-2024-INTERNATIONAL and sk-learn-0-24-what-is-new",
+    "Its name is Widget. A PRIVATE KEY is kept secret. Der Ausweg ist die rue Nationale.",
 ]
 PEOPLE = [
     "Maria Lopez met Mr. John O'Neil. Later Lopez saw Maria, not Lopezville.",
@@ -108,6 +126,25 @@ def test_names_keep_gender_script_and_coreference(results):
     assert re.fullmatch(r"(\w+) [Α-Ω][α-ω]{9}ος", greek)[1] in GIVEN_NAMES["Greek", "male"]
 
 
+def test_a_token_is_the_same_with_and_without_its_scheme(results):
+    assert len({row.spans[0].surrogate for text, row in results.items() if WEB_TOKEN in text}) == 1
+
+
+def test_no_spelling_of_a_surname_is_left_behind(spark):
+    cases = {
+        "Mr. John F. Quill left. Quill is back.": r"Mr\. \w+ F\. (\w+) left\. \1 is back\.",
+        "Anna von der Quill, or just Quill": r"\w+ von der (\w+), or just \1",
+        "Dr. J.R. Quill and Mrs. van Quill": r"Dr\. J\.R\. (\w+) and Mrs\. van \1",
+        "Hi, my name is Zed Quill.": r"Hi, my name is (?!Zed)\w{3} (\w+)\.",
+        "Ich heiße Quill": r"Ich heiße (\w+)",
+        "Herr Quill Frau Quill": r"Herr (\w+) Frau \1",
+        "Ms. Quill signs as QUILL.": r"Ms\. (\w+) signs as (?=[A-Z]{5})(?i:\1)\.",
+    }
+    rows = replaced(spark, list(cases))
+    (surname,) = {re.fullmatch(shape, row.text)[1] for shape, row in zip(cases.values(), rows)}
+    assert surname != "Quill" and surname.istitle()
+
+
 def test_a_crowded_format_stays_distinct(spark, monkeypatch, large_scale_joins):
     # There are only 105 names of a consonant and a vowel, too few for 84 and their surrogates.
     monkeypatch.setattr(surrogates, "ATTEMPTS_IN_FORMAT", 2)
