@@ -6,7 +6,8 @@ Codes are cut into ``m`` segments and indexed under each. Two codes that differ
 finds. A query is finished once its k-th distance is below that bound.
 
 Each radius is one equi-join of the unfinished queries' probes with the index, whose condition
-already drops whatever does not beat a query's k-th neighbour.
+already drops whatever does not beat a query's k-th neighbour. The rows that share a hot segment
+value, as near copies do, are dealt over several shards, and a probe of that value visits them all.
 """
 
 import math
@@ -18,9 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforest.llm.columns import column, let
-from tabforest.operators.joins import lookup, sized_for_join
+from tabforest.operators import joins
 from tabforest.sources.scratch import materialize
 
+_BUCKET = ["segment", "value"]
+
 
 def sign_code(embedding: Column) -> Column:
     """A binary code with one bit per dimension, set if that is positive. Null and NaN are not."""
@@ -65,21 +68,22 @@ def nearest_codes(
     n_segments = math.ceil(8 * n_bytes / max(n_rows.bit_length() - 1, 4))
     parts = _segments(F.col("code"), n_bytes, n_segments)
     index = rows.select("id", parts.alias("row_parts"))
-    index = materialize(index.select("*", F.posexplode("row_parts").alias("segment", "value")))
-    index = sized_for_join(index, row_size=n_segments)
+    index, hot = _sharded(index.select("*", F.posexplode("row_parts").alias(*_BUCKET)))
+    index = joins.sized_for_join(index, row_size=n_segments)
 
     nothing = F.array().cast(f"array<struct<distance: int, id: {rows.dtypes[0][1]}>>")
     searching = queries.groupBy("code").count().withColumns({"parts": parts, "found": nothing})
     finished = []
     for radius in range(math.ceil(8 * n_bytes / n_segments) + 1):
-        state = materialize(_probe(searching, index, radius, n_segments, k))
+        state = materialize(_probe(searching, index, hot, radius, n_segments, k))
         last = F.get("found", min(k, n_rows) - 1)["distance"]
         covered = F.coalesce(last < n_segments * (radius + 1), F.lit(n_rows == 0))
         finished.append(state.where(covered))
         if (searching := state.where(~covered)).isEmpty():
             break
 
-    answered = lookup(queries, reduce(DataFrame.union, finished), "code", "count", row_size=k)
+    answers = reduce(DataFrame.union, finished)
+    answered = joins.lookup(queries, answers, "code", "count", row_size=k)
     return answered.select("id", F.posexplode("found").alias("place", "hit")).select(
         F.col("id").alias("query_id"),
         (F.col("place") + 1).alias("rank"),
@@ -102,8 +106,18 @@ def _segments(code: Column, n_bytes: int, n_segments: int) -> Column:
     return F.array(*(segment(first, end) for first, end in pairwise(edges)))
 
 
+def _sharded(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored index with each entry's ``shard``, and the buckets with ``n_shards`` above 1."""
+    n_shards = F.ceil(F.count("*") / joins.ROWS_PER_SALT).alias("n_shards")
+    sizes = entries.groupBy(*_BUCKET).agg(n_shards)
+    hot = joins.sized_for_join(materialize(sizes.where("n_shards > 1")))
+    shard = F.pmod(F.xxhash64("id", "row_parts"), F.coalesce("n_shards", F.lit(1)))
+    index = entries.join(hot, _BUCKET, "left").withColumn("shard", shard).drop("n_shards")
+    return materialize(index), hot
+
+
 def _probe(
-    searching: DataFrame, index: DataFrame, radius: int, n_segments: int, k: int
+    searching: DataFrame, index: DataFrame, hot: DataFrame, radius: int, n_segments: int, k: int
 ) -> DataFrame:
     """The same queries, with ``found`` improved by the rows at this radius in some segment."""
     probes = searching.select(
@@ -111,7 +125,7 @@ def _probe(
         "count",
         "parts",
         F.get("found", k - 1).alias("to_beat"),
-        F.posexplode("parts").alias("segment", "value"),
+        F.posexplode("parts").alias(*_BUCKET),
     ).withColumn("bit", F.length(F.bin("value")) - 1)
     # Few bytes of queries make many probes, so the number of tasks is not left to their size.
     n_tasks = int(searching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -119,12 +133,14 @@ def _probe(
     for _ in range(radius):  # Flipping ever lower bits makes each set of bits once.
         probes = probes.where("bit > 0").withColumn("bit", F.expr("explode(sequence(0, bit - 1))"))
         probes = probes.withColumn("value", F.expr("value ^ shiftleft(1L, bit)"))
+    every_shard = F.expr("explode(sequence(0, coalesce(n_shards, 1) - 1))")
+    probes = probes.join(hot, _BUCKET, "left").withColumn("shard", every_shard)
 
     distance = " + ".join(f"bit_count(parts[{no}] ^ row_parts[{no}])" for no in range(n_segments))
     hit = F.struct(F.expr(distance).alias("distance"), "id")
     better = F.col("to_beat").isNull() | (hit < F.col("to_beat"))
     query = ["code", "count", "parts"]
-    new = probes.join(index, ["segment", "value"]).where(better).select(*query, hit.alias("hit"))
+    new = probes.join(index, [*_BUCKET, "shard"]).where(better).select(*query, hit.alias("hit"))
     known = searching.select(*query, F.explode_outer("found").alias("hit"))
 
     # Spark applies this limit within each task before it shuffles.

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tabforest.llm import hamming_search
 from tabforest.llm.hamming_search import nearest_codes, sign_code
 from tabforest.sources.tables import small_table
 from tests.duck import assert_same_rows
@@ -38,6 +39,20 @@ def test_random_codes_with_a_hot_code_and_odd_rows(spark, large_scale_joins, n_b
     assert_exact(spark, rows, queries, k=5)
 
 
+def test_near_copies_are_spread_over_shards_and_all_found(spark, large_scale_joins, monkeypatch):
+    indexes, probe = [], hamming_search._probe
+
+    def watched(searching, index, *others):
+        indexes.append(index)
+        return probe(searching, index, *others)
+
+    monkeypatch.setattr(hamming_search, "_probe", watched)
+    rows = [(no, b"hot" + bytes([no])) for no in range(256)]
+    assert_exact(spark, rows, rows[::50], k=12)
+    shards = indexes[0].groupBy("segment", "value", "shard").count()
+    assert shards.agg(F.max("count")).first()[0] < 16
+
+
 def test_fewer_rows_than_wanted_even_at_the_greatest_distance(spark):
     assert_exact(spark, [(1, b"\x00"), (2, b"\xff")], [(1, b"\x00")], k=10)
 
