@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField
 
 from tabforest.errors import NoTrainingRowsError
 from tabforest.functions.sql_text import quoted
+from tabforest.operators.parallelism import in_bounded_partitions
 from tabforest.operators.stages import Stage, stage_param
 from tabforest.operators.tree_outputs import with_predictions
 from tabforest.sources.scratch import scratch_folder, short_lived_scratch
@@ -36,6 +37,9 @@ FOREST_SETTINGS = {
     "seed": 42,
 }
 
+# While it is fitted, a row of some thirty features takes 300 to 600 bytes.
+ROWS_PER_FIT_TASK = 200_000
+
 _BYTES_PER_BIN = 24
 _MLLIB_MEGABYTES = 256
 _MLLIB_NODES = """
@@ -157,8 +161,12 @@ def sized_for_categories(settings: Mapping, points: DataFrame) -> dict:
 
 
 def fit_cached(learner: Estimator, points: DataFrame) -> Model:
-    """Fit one of MLlib's learners, which read their input several times before they copy it."""
-    points.persist()
+    """Fit one of MLlib's learners, which read their input several times before they copy it.
+
+    Files are split among tasks by their compressed size, and their rows take many times that once
+    cached. So the cache, whose partitions MLlib's copies inherit, is divided by rows instead.
+    """
+    points = in_bounded_partitions(points, ROWS_PER_FIT_TASK).persist()
     try:
         if not points.count():
             raise NoTrainingRowsError

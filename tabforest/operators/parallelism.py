@@ -1,5 +1,6 @@
-"""Keeping the cluster busy when one job alone would not."""
+"""Keeping the cluster busy when one job alone would not, and its tasks of a workable size."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -7,7 +8,9 @@ from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabforest.functions.sql_text import quoted
 from tabforest.sources import storage
 
 Item = TypeVar("Item")
@@ -51,6 +54,20 @@ def gather_by(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
+def in_bounded_partitions(df: DataFrame, partition_rows: int) -> DataFrame:
+    """All rows of ``df``, in partitions of about ``partition_rows`` rows at most.
+
+    The rows are counted, and dealt out evenly only if some partition has more. A shuffle delivers
+    them in any order, so they are then sorted by content, for a seeded fit to be repeatable.
+    """
+    counts = df.groupBy(F.spark_partition_id()).count().collect()  # One row per partition.
+    sizes = [size for _, size in counts]
+    if max(sizes, default=0) <= partition_rows:
+        return df
+    dealt = df.repartition(math.ceil(sum(sizes) / partition_rows))
+    return dealt.sortWithinPartitions(F.xxhash64(*map(quoted, df.columns)))
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:

@@ -81,7 +81,7 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, **settings) -> FullModel:
 class Holdout:
     """Split rows with encoders learned from the training side, ready to try forests on.
 
-    The rows are read once for the encoders, once per fit and once per assessment.
+    The rows are read once for the encoders, twice per fit and once per assessment.
     """
 
     def __init__(self, rows: DataFrame, spec: FeatureSpec) -> None:

@@ -6,7 +6,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.ml.wrapper import JavaEstimator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabforest.operators import joins
 from tabforest.operators.model import FullModel
@@ -101,6 +103,21 @@ def large_scale_joins(monkeypatch) -> None:
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
 
 
+@pytest.fixture
+def fitted_partitions(monkeypatch) -> list[list[int]]:
+    """Per fit of one of MLlib's regressors, the number of rows in each partition of its input."""
+    fits, fit = [], JavaEstimator.fit
+
+    def counted(learner: JavaEstimator, points: DataFrame):
+        if learner.hasParam("labelCol"):
+            counts = points.groupBy(F.spark_partition_id()).count().collect()
+            fits.append([size for _, size in counts])
+        return fit(learner, points)
+
+    monkeypatch.setattr(JavaEstimator, "fit", counted)
+    return fits
+
+
 @pytest.fixture
 def crashing(monkeypatch) -> Callable:
     """A block in which a job stops just before it makes a finished write visible."""

@@ -120,6 +120,25 @@ def test_trees_test_only_the_given_slots_and_keep_their_kind(points):
     assert kinds == {(14, "threshold"), (17, "threshold"), (32, "category")}
 
 
+def test_a_large_partition_is_fitted_in_several_tasks_even_if_its_rows_are_equal(
+    spark, fitted_partitions
+):
+    rows = spark.range(450_000, numPartitions=1).selectExpr("array(1D) AS features", "1 AS label")
+    (tree,) = ForestRegressor(numTrees=1, bootstrap=False).fit(rows).forest.trees
+    assert fitted_partitions == [[150_000] * 3]
+    assert tree.weight == 450_000
+
+
+def test_rows_that_are_dealt_out_give_the_same_forest_in_whatever_order_they_come(
+    points, monkeypatch
+):
+    monkeypatch.setattr("tabforest.operators.forest.ROWS_PER_FIT_TASK", 500)
+    backwards = points.sortWithinPartitions(F.desc("record_id"))
+    forest = ForestRegressor().fit(points).forest
+    assert ForestRegressor().fit(backwards).forest == forest
+    assert "category" in {node.kind for node in forest.splits}
+
+
 def test_a_cut_tree_is_the_tree_that_a_shallower_fit_grows(points):
     exact = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "all"}
     deep, shallow = (ForestRegressor(maxDepth=depth, **exact).fit(points) for depth in (6, 3))

@@ -164,6 +164,15 @@ def test_the_best_learner_is_saved_and_scores_unlabelled_rows(spark, records, sp
     assert best and best.items() < dict(scored.select("record_id", "prediction").collect()).items()
 
 
+def test_every_learner_gets_all_training_rows_in_tasks_of_bounded_size(
+    split, training, fitted_partitions, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tabforest.operators.forest.ROWS_PER_FIT_TASK", 1_000)
+    selection.compare_learners(split.coalesce(1), STAFF_SPEC, "record_id", str(tmp_path))
+    assert list(map(sum, fitted_partitions)) == [len(training)] * 3
+    assert max(map(max, fitted_partitions)) <= 1_000 < len(training)
+
+
 def test_promotion_leaves_the_better_model_in_the_serving_folder(
     spark, records, split, model, tmp_path, caplog
 ):
