@@ -19,7 +19,8 @@ from tabforest.plans import selection, special_forests
 from tabforest.plans.group_models import GroupModels
 from tabforest.plans.training import fit_model, split_rows
 from tabforest.presets import ORDER_SPEC, STAFF_SPEC
-from tabforest.queries.inputs import customer_orders
+from tabforest.queries.inputs import customer_orders, exported_staff
+from tabforest.queries.training import retrain_replace_model
 from tabforest.sources.tables import read_table
 from tests import by_hand, made_up
 
@@ -173,6 +174,17 @@ def test_every_learner_gets_all_training_rows_in_tasks_of_bounded_size(
     assert max(map(max, fitted_partitions)) <= 1_000 < len(training)
 
 
+def test_retraining_evens_out_exports_and_records_among_tasks_of_bounded_size(
+    spark, odd_dir, odd_tables, fitted_partitions, monkeypatch
+):
+    monkeypatch.setattr("tabforest.operators.forest.ROWS_PER_FIT_TASK", 500)
+    retrain_replace_model(spark, odd_dir)
+    lines = usable_rows(exported_staff(spark, odd_dir), STAFF_SPEC).count()
+    usable = len(by_hand.usable(odd_tables["employees"]))
+    assert list(map(sum, fitted_partitions)) == [lines, lines + usable]
+    assert max(map(max, fitted_partitions)) <= 500 < usable
+
+
 def test_promotion_leaves_the_better_model_in_the_serving_folder(
     spark, records, split, model, tmp_path, caplog
 ):
